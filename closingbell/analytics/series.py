@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.functions.numbers import change_rate
+from closingbell.functions.numbers import change_rate, wide_sum
 from closingbell.marts.prices import stock_timeline, usable_closes
 from closingbell.sources.tables import BAR_VALUES
 
@@ -25,7 +25,7 @@ def period_bars(bars: DataFrame) -> DataFrame:
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "trade_date").alias("close"),
-        F.try_sum("volume").alias("volume"),
+        wide_sum(F.col("volume")).try_cast("bigint").alias("volume"),
         F.count(F.lit(1)).cast("int").alias("bars"),
     )
     previous = F.lag("close").over(Window.partitionBy("stock_code", "period").orderBy("period_start"))

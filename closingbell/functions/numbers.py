@@ -92,6 +92,11 @@ def mean_ratio(hundredths: Column, count: Column) -> Column:
     return (mean.cast("decimal(10,0)") * Decimal("0.01")).cast(RATIO)
 
 
+def wide_sum(value: Column) -> Column:
+    """The exact sum of 64-bit integers, as a decimal that can't overflow. `try_cast` brings it back."""
+    return F.sum(value.cast("decimal(28,0)"))
+
+
 def share(part: Column, whole: Column) -> Column:
     """`part / whole`, or 0 when `whole` is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

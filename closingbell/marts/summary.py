@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.functions.numbers import mean_ratio, to_hundredths
+from closingbell.functions.numbers import mean_ratio, to_hundredths, wide_sum
 from closingbell.functions.times import local_time
 
 _AVERAGED = ("per", "pbr", "roe")
@@ -32,7 +32,7 @@ def sector_rollup(bars: DataFrame, dimension: DataFrame) -> DataFrame:
     groups = ["trade_date", "market_type", "sector"]
     sectors = _totals(bars, dimension, groups)
     level = F.when(F.grouping("market_type") == 1, "all").when(F.grouping("sector") == 1, "market").otherwise("sector")
-    sums = [F.try_sum(name).alias(name) for name in sectors.columns if name not in groups]
+    sums = [F.sum(name).alias(name) for name in sectors.columns if name not in groups]
     levels = sectors.groupingSets([groups, groups[:2], groups[:1]], *groups).agg(level.alias("level"), *sums)
     return levels.select("trade_date", "level", "market_type", "sector", *_measures())
 
@@ -49,8 +49,8 @@ def _totals(bars: DataFrame, stocks: DataFrame, groups: Sequence[str]) -> DataFr
             F.count(F.lit(1)).alias("total_stocks"),
             *(F.sum(name).alias(f"{name}_sum") for name in _AVERAGED),
             *(F.count(name).alias(f"{name}_count") for name in _AVERAGED),
-            F.try_sum("volume").alias("total_volume"),
-            F.try_sum("market_cap").alias("total_market_cap"),
+            wide_sum(F.col("volume")).alias("total_volume"),
+            wide_sum(F.col("market_cap")).alias("total_market_cap"),
         )
     )
 
@@ -59,6 +59,6 @@ def _measures() -> list[Column]:
     return [
         F.col("total_stocks").cast("int"),
         *(mean_ratio(F.col(f"{name}_sum"), F.col(f"{name}_count")).alias(f"avg_{name}") for name in _AVERAGED),
-        F.col("total_volume"),
-        F.col("total_market_cap"),
+        F.col("total_volume").try_cast("bigint"),
+        F.col("total_market_cap").try_cast("bigint"),
     ]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.operators.skew import salted_join
-from closingbell.serving.reads import LIMITS, as_records, is_complete
+from closingbell.serving.reads import LIMITS, as_records
 from closingbell.sources.tables import BAR_KEY, BAR_VALUES, DIM_STOCK, FACT_DAILY_PRICE
 
 
@@ -52,7 +52,7 @@ def request_outcomes(
 ) -> DataFrame:
     """Say of every request whether it is `ok`, `not_found` or `invalid`, and how many rows it would get."""
     endpoint = F.col("endpoint")
-    served = stocks.where(is_complete(DIM_STOCK))
+    served = stocks.where(DIM_STOCK.is_complete())
     calendars = bars.select(*BAR_KEY).groupBy(F.col("stock_code").alias("argument"))
     available = {
         "stock": served.select(F.col("stock_code").alias("argument"), F.lit(1).alias("count")),

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +34,14 @@ class Limit:
 LIMITS = {"stocks": Limit(50, 500), "prices": Limit(30, 365), "summary": Limit(10, 100), "logs": Limit(20, 100)}
 
 
-def is_complete(table: Table) -> Column:
-    """True for a row that has all of a table's required fields."""
-    return reduce(and_, map(F.isnotnull, table.required))
-
-
 def incomplete_records(rows: DataFrame, table: Table) -> DataFrame:
     """The rows that the read queries set aside for lack of a required field."""
-    return rows.where(~is_complete(table))
+    return rows.where(~table.is_complete())
 
 
 def as_records(rows: DataFrame, table: Table) -> DataFrame:
     """The complete rows in the shape that is served."""
-    return table.as_served.conform(rows.where(is_complete(table)))
+    return table.as_served.conform(rows.where(table.is_complete()))
 
 
 def list_stocks(dimension: DataFrame, market_type: str | None = None, limit: int | None = None) -> DataFrame:

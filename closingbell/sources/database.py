@@ -33,7 +33,7 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         """Read a table in its declared types, over several connections if it is keyed by stock."""
         predicates = self._code_ranges() if "stock_code" in table.key and self.connections > 1 else None
-        properties = {"fetchsize": "10000", **self.properties}
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         return table.conform(self.spark.read.jdbc(self.url, table.name, predicates=predicates, properties=properties))
 
     def _code_ranges(self) -> list[str]:

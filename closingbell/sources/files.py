@@ -48,5 +48,7 @@ def read_csv(spark: SparkSession, table: Table, path: str) -> tuple[DataFrame, D
     # Spark takes "" for null unless null is given some other spelling, here one that no value has.
     reader = spark.read.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex, columnNameOfCorruptRecord="record")
     records = checkpoint(reader.csv(path, schema=f"{table.ddl}, record string", enforceSchema=False))
-    malformed = records.where(F.isnotnull("record")).select(F.lit(table.name).alias("table_name"), "record")
-    return records.where(F.isnull("record")).drop("record"), malformed
+    fits = F.isnull("record") & table.is_complete()
+    text = F.coalesce("record", F.to_csv(F.struct(*table.columns), {"escape": '"'}))
+    malformed = records.where(~fits).select(F.lit(table.name).alias("table_name"), text.alias("record"))
+    return records.where(fits).drop("record"), malformed

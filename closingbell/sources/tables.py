@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Layout(Enum):
@@ -43,6 +46,10 @@ class Table:
         served = {name: "double" if kind.startswith("decimal") else kind for name, kind in self.columns.items()}
         return replace(self, columns=served)
 
+    def is_complete(self) -> Column:
+        """True for a row that has all required columns."""
+        return reduce(and_, map(F.isnotnull, self.required), F.lit(True))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep the declared columns in their declared types: unknown ones go, absent ones are null."""
         present = set(rows.columns)

@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 # Each input table, with the columns that are never null in it.
@@ -69,3 +70,15 @@ def write_empty_copy(source: str, target: Path) -> str:
         table = pq.read_table(f"{source}/{name}.parquet")
         pq.write_table(table if name == "default_stocks" else table.slice(0, 0), target / f"{name}.parquet")
     return str(target)
+
+
+def write_recent_copy(source: str, target: Path, first_trade_date: dt.date, landed_before: dt.date) -> str:
+    """Copy the input tables with a short price history and only the first landed days."""
+    for name in _ALWAYS_FILLED:
+        table = pq.read_table(f"{source}/{name}.parquet")
+        if name == "raw_prices":
+            table = table.filter(pc.field("trade_date") >= first_trade_date)
+        if "fetched_at" in table.column_names:
+            table = table.filter(pc.field("fetched_at") < landed_before)
+        pq.write_table(table, target / f"{name}.parquet")
+    return str(target)

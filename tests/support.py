@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from closingbell.runtime import small_frame
+from closingbell.sources import warehouse
 from closingbell.sources.tables import Table
 
 
@@ -107,6 +109,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a process that was killed."""
+
+
+@contextmanager
+def stop_at(table: Table, when: Callable[[], bool] = lambda: True) -> Iterator[None]:
+    """Make any write to a stored table raise `Stopped` before it begins."""
+    write = warehouse._write
+
+    def stopping(rows: DataFrame, path: str, *args, **kwargs) -> int:
+        if table.name in path.split("/") and when():
+            raise Stopped(table.name)
+        return write(rows, path, *args, **kwargs)
+
+    with mock.patch.object(warehouse, "_write", stopping):
+        yield
+
+
 def _filled(table: Table, records: Iterable[Mapping]) -> list[dict]:
     counted = [name for name in table.key if table.columns[name] == "bigint"]
     filled = []
