@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _end_of_day(warehouse: str, landed: str, clock: dt.datetime, load_id: str | None, incremental: bool, gate: bool):
     """Run the listing, price and aggregation jobs on everything in a folder."""
     run = Run(clock, load_id) if load_id else Run(clock)
-    return {"inserted": asdict(daily.end_of_day(_open(warehouse), Folder(_spark(), landed), run, incremental, gate))}
+    return asdict(daily.end_of_day(_open(warehouse), Folder(_spark(), landed), run, incremental, gate))
 
 
 def _catch_up(warehouse: str, landed: str, gate: bool):

@@ -21,8 +21,3 @@ def flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Apply `use` to `value`, evaluating `value` once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
-
-
-def middle(values: Column) -> Column:
-    """The median of a short array without nulls, taking the lower of two; null if it is empty."""
-    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))

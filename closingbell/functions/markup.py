@@ -1,7 +1,7 @@
 """Picking tables, links and form fields out of scraped HTML.
 
-The pages aren't XML, so `xpath` is no use, and a Python parser would be the slowest step of a load by
-far. These expressions allow for what such pages do: end tags of cells and rows left out, names in
+The pages aren't XML, so `xpath` is no use, and a Python parser would mean copying every page out of
+the JVM. These expressions allow for what such pages do: end tags of cells and rows left out, names in
 either case, any style of quoting, entities, nested divs and tables, and markup inside comments and
 scripts. Classes match as whole words. Tags written unescaped inside an attribute's value would be
 taken for elements.
@@ -20,7 +20,7 @@ from closingbell.functions.arrays import once
 from closingbell.functions.text import strip_space
 
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_ATTRIBUTES = r"""(?>[^>=]*)(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*+"""
 _ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _TAG = rf"<[A-Za-z/!?]{_ATTRIBUTES}>?"
 _NOT_RENDERED = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style|textarea){_NAME_END}.*?(?:</\1\s*>|\z))"
@@ -59,7 +59,12 @@ def start_tags(markup: Column, name: str) -> Column:
 
 def links(markup: Column, css_class: str | None = None) -> Column:
     """Every `a` element, from its start tag to the end of its content."""
-    return _find_all(markup, rf"<a{_tag_rest(css_class)}{_content_until(f'(?:a|{_CELL_ENDS})(?:@[0-9]+)?')}", 0)
+    return _find_all(markup, _link(css_class), 0)
+
+
+def first_link(markup: Column, css_class: str) -> Column:
+    """The first of `links`, or "" if there is none."""
+    return F.regexp_extract(markup, f"(?i){_link(css_class)}", 0)
 
 
 def first_child_link(content: Column) -> Column:
@@ -117,12 +122,12 @@ def sections(markup: Column, name: str) -> Column:
 
 def rows(section: Column) -> Column:
     """The content of every `tr`."""
-    return _find_all(section, rf"{_table_tag('tr')}(?=({_content_until(_at_same_depth(_ROW_ENDS))}))", 2)
+    return _contents(section, _table_tag("tr"), _ROW_ENDS)
 
 
 def cells(markup: Column, name: str, css_class: str | None = None) -> Column:
     """The content of every `td` or `th`, optionally only those of a class."""
-    return _find_all(markup, rf"{_table_tag(name, css_class)}(?=({_content_until(_at_same_depth(_CELL_ENDS))}))", 2)
+    return _contents(markup, _table_tag(name, css_class), _CELL_ENDS)
 
 
 def has_cell(markup: Column, css_class: str) -> Column:
@@ -133,6 +138,11 @@ def _find_all(markup: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract_all(markup, F.lit(f"(?i){pattern}"), group)
 
 
+def _contents(markup: Column, start_tag: str, ends: str) -> Column:
+    """The content of each table part. The search skips over it, unless a depth mark says that more may lie inside."""
+    return _find_all(markup, rf"{start_tag}(?=({_content_until(_at_same_depth(ends))}))(?:\1\2)?", 2)
+
+
 def _up_to_attribute(name: str) -> str:
     return rf"(?:{_ATTRIBUTE})*?[\s/]*+{name}(?![^\s/>=])"
 
@@ -146,6 +156,10 @@ def _tag_rest(css_class: str | None = None) -> str:
     return rf"{_NAME_END}(?={_up_to_attribute('class')}\s*+=\s*+{value}){_ATTRIBUTES}>"
 
 
+def _link(css_class: str | None) -> str:
+    return f"<a{_tag_rest(css_class)}" + _content_until(f"(?:a|{_CELL_ENDS})(?:@[0-9]+)?")
+
+
 def _table_tag(name: str, css_class: str | None = None) -> str:
     """Pattern for the start tag of a table part; group 1 is its depth mark, if any."""
     return rf"<{name}((?:@[0-9]+)?){_tag_rest(css_class)}"
@@ -157,7 +171,7 @@ def _at_same_depth(names: str) -> str:
 
 def _content_until(names: str) -> str:
     """Pattern for everything up to the next start or end tag with one of the names."""
-    return rf"(?:[^<]++|<(?!/?{names}[\s/>]))*+"
+    return rf"(?>[^<]*)(?:<(?!/?{names}[\s/>])[^<]*)*+"
 
 
 def _decode_entities(text: Column, may_have_any: Column) -> Column:

@@ -97,6 +97,11 @@ def wide_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(28,0)"))
 
 
+def median_of_three(first: Column, second: Column, third: Column) -> Column:
+    """The middle of three values, or the larger of two if one is null."""
+    return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
+
+
 def share(part: Column, whole: Column) -> Column:
     """`part / whole`, or 0 when `whole` is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

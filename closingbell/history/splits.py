@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.functions.arrays import middle
-from closingbell.functions.numbers import parse_whole
+from closingbell.functions.numbers import median_of_three, parse_whole
 from closingbell.history.listings import daily_listings
 from closingbell.marts.prices import DAILY_LIMIT, price_level, stock_timeline
-from closingbell.operators.asof import asof_join
+from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY, BAR_VALUES, PRICES
 
 # New shares per old share that companies choose; reverse splits use their inverses.
-USUAL_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 10, 20, 25, 50, 100)
+USUAL_RATIOS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0, 10.0, 20.0, 25.0, 50.0, 100.0)
 
-_ONE_DAY = math.log(1 + DAILY_LIMIT)
 # A generous daily volatility, and how many times that a price may drift while a stock has no bars.
 _VOLATILITY = 0.03
-_DRIFT_SIGMAS = 5
-_STEADY_BARS = 3
+_DRIFT_DEVIATIONS = 5
 
 
 def detect_splits(bars: DataFrame, raw_listings: DataFrame) -> DataFrame:
@@ -32,19 +30,19 @@ def detect_splits(bars: DataFrame, raw_listings: DataFrame) -> DataFrame:
     too. Otherwise it is "prices": the jump must then be too sudden for trading, and the listings must
     not show the same jump with an unchanged share count.
     """
-    price = parse_whole(F.col("current_price"))
-    listings = daily_listings(raw_listings).withColumns({"price": price, "cap": parse_whole(F.col("market_cap"))})
-    listings = listings.where((F.col("price") > 0) & (F.col("cap") > 0))
-    state = F.struct("price", (F.col("cap") / F.col("price")).alias("shares"))
-
-    jumps = _lasting_jumps(bars)
-    jumps = asof_join(jumps, listings.select(*BAR_KEY, state.alias("before")), ["stock_code"], "trade_date")
-    jumps = asof_join(jumps, listings.select(*BAR_KEY, state.alias("after")), ["stock_code"], "trade_date", forward=True)
+    listings = daily_listings(raw_listings).withColumnRenamed("trade_date", "listed_on")
+    nearby = _lasting_jumps(bars).join(listings, "stock_code", "left")
+    nearby = nearby.withColumns({"price": parse_whole(F.col("current_price")), "cap": parse_whole(F.col("market_cap"))})
+    price, listed_on, day = F.col("price"), F.col("listed_on"), F.col("trade_date")
+    state = F.when((price > 0) & (F.col("cap") > 0), F.struct(listed_on, price, (F.col("cap") / price).alias("shares")))
+    jumps = nearby.groupBy(*BAR_KEY, "split_ratio", "gap_days").agg(
+        F.max(F.when(listed_on < day, state)).alias("before"), F.min(F.when(listed_on > day, state)).alias("after")
+    )
 
     ratio = F.col("split_ratio")
     share_growth = F.col("after.shares") / F.col("before.shares")
     real_move = _near(share_growth, F.lit(1)) & _near(F.col("before.price") / F.col("after.price"), ratio)
-    sudden = F.abs(F.log(ratio)) > _DRIFT_SIGMAS * _VOLATILITY * F.sqrt("gap_days")
+    sudden = F.abs(F.log(ratio)) > _DRIFT_DEVIATIONS * _VOLATILITY * F.sqrt("gap_days")
     evidence = F.when(_near(share_growth, ratio), "listings").when(sudden & ~real_move.eqNullSafe(True), "prices")
     return jumps.select(*BAR_KEY, ratio, evidence.alias("evidence")).dropna(subset="evidence")
 
@@ -56,48 +54,51 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
     volumes multiplied, so traded value is unchanged. `adj_change_rate` is the return of `adj_close`.
     """
     later = Window.partitionBy("stock_code").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
-    factor = F.col("split_factor")
-    # Joining on the stock alone leaves the bars partitioned as the windows need them.
-    ratios = splits.groupBy("stock_code").agg(
-        F.map_from_entries(F.collect_list(F.struct("trade_date", "split_ratio"))).alias("ratios")
-    )
-    previous = F.lag("adj_close").over(stock_timeline())
+    factor, previous = F.col("split_factor"), F.lag("adj_close").over(stock_timeline())
     return (
-        bars.join(ratios, "stock_code", "left")
-        .select(*BAR_KEY, *BAR_VALUES, F.col("ratios")[F.col("trade_date")].alias("split_ratio"))
+        bars.join(splits, list(BAR_KEY), "left")
+        .select(*BAR_KEY, *BAR_VALUES, "split_ratio")
         .withColumn("split_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
-        .withColumns({**{f"adj_{name}": F.col(name) / factor for name in PRICES}, "adj_volume": F.col("volume") * factor})
+        .withColumns({f"adj_{name}": F.col(name) / factor for name in PRICES})
+        .withColumn("adj_volume", F.col("volume") * factor)
         .withColumn("adj_change_rate", F.when(previous > 0, F.col("adj_close") / previous - 1))
     )
 
 
 def _lasting_jumps(bars: DataFrame) -> DataFrame:
     """The bars at which a stock's price level moves by about a usual ratio and stays there."""
-    timeline, level = stock_timeline(), F.col("level")
+    timeline, level, overnight, ratio = stock_timeline(), F.col("level"), F.col("overnight"), F.col("split_ratio")
 
     def trusted(name: str) -> Column:
         return F.when(_near(F.col(name), level), F.col(name)).otherwise(level)
 
-    levelled = bars.where(F.greatest(*PRICES) > 0).withColumn("level", price_level())
-    compared = levelled.select(
-        *BAR_KEY,
-        (F.lag(trusted("close")).over(timeline) / trusted("open")).alias("overnight"),
-        F.datediff("trade_date", F.lag("trade_date").over(timeline)).alias("gap_days"),
-        F.array(*(F.lag(level, back).over(timeline) for back in range(1, _STEADY_BARS + 1))).alias("earlier"),
-        F.array(level, *(F.lead(level, ahead).over(timeline) for ahead in range(1, _STEADY_BARS))).alias("onward"),
+    def steady_level(*offsets: int) -> Column:
+        """The level of three neighbouring bars, or null if there aren't even two."""
+        levels = [F.lead(level, offset).over(timeline) for offset in offsets]
+        return F.when(levels[1].isNotNull(), median_of_three(*levels))
+
+    compared = (
+        bars.withColumn("level", price_level())
+        .where(level.isNotNull())
+        .select(*BAR_KEY, level, trusted("open").alias("open"), trusted("close").alias("close"))
+        .select(
+            *BAR_KEY,
+            (F.lag("close").over(timeline) / F.col("open")).alias("overnight"),
+            (steady_level(-1, -2, -3) / steady_level(0, 1, 2)).alias("lasting"),
+            F.datediff("trade_date", F.lag("trade_date").over(timeline)).alias("gap_days"),
+        )
     )
-    candidates = [*USUAL_RATIOS, *(1 / ratio for ratio in USUAL_RATIOS)]
-    distance = F.log("overnight")
-    nearest = F.array_min(
-        F.transform(F.lit([float(c) for c in candidates]), lambda c: F.struct(F.abs(distance - F.log(c)), c.alias("ratio")))
-    )
-    earlier, onward, ratio = F.array_compact("earlier"), F.array_compact("onward"), F.col("split_ratio")
-    steady = (F.size(earlier) > 1) & (F.size(onward) > 1) & _near(middle(earlier) / middle(onward), ratio)
-    beyond_limit = ~F.col("overnight").between(float(1 / (1 + DAILY_LIMIT)), float(1 / (1 - DAILY_LIMIT)))
-    jumps = compared.where(beyond_limit).withColumn("split_ratio", nearest["ratio"])
-    return jumps.where(_near(F.col("overnight"), ratio) & steady).select(*BAR_KEY, ratio, "gap_days")
+    jumps = checkpoint(compared.where(F.abs(1 / overnight - 1) > float(DAILY_LIMIT)))
+    jumps = jumps.withColumn("split_ratio", _nearest_usual_ratio(overnight))
+    return jumps.where(_near(overnight, ratio) & _near(F.col("lasting"), ratio)).select(*BAR_KEY, ratio, "gap_days")
+
+
+def _nearest_usual_ratio(observed: Column) -> Column:
+    ratios = sorted([*USUAL_RATIOS, *(1 / ratio for ratio in USUAL_RATIOS)])
+    below_midpoints = (F.when(observed < math.sqrt(lower * higher), lower) for lower, higher in pairwise(ratios))
+    return F.coalesce(*below_midpoints, F.lit(ratios[-1]))
 
 
 def _near(value: Column, target: Column) -> Column:
     """True if two positive numbers differ by no more than one day's trading can explain."""
-    return F.abs(F.log(value / target)) <= _ONE_DAY
+    return (value / target).between(float(1 / (1 + DAILY_LIMIT)), float(1 + DAILY_LIMIT))

@@ -22,14 +22,14 @@ def parse_listing_pages(pages: DataFrame, layout: PageLayout = SITE) -> DataFram
     def read_row(row: Column) -> Column:
         return F.struct(
             markup.has_cell(row, layout.rank_class).alias("ranked"),
-            F.get(markup.links(row, layout.name_class), 0).alias("link"),
+            markup.first_link(row, layout.name_class).alias("link"),
             markup.cells(row, "td", layout.figure_class).alias("figures"),
         )
 
     def read_texts(row: Column) -> Column:
         return F.struct(
             row.ranked.alias("ranked"),
-            row.link.isNotNull().alias("linked"),
+            (row.link != "").alias("linked"),
             first_group(markup.attribute(row.link, "href"), layout.stock_code_pattern).alias("stock_code"),
             F.transform(F.array_prepend(row.figures, row.link), markup.text_of).alias("cells"),
         )

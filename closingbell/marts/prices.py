@@ -13,10 +13,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closingbell.functions.arrays import middle
-from closingbell.functions.numbers import change_rate
+from closingbell.functions.numbers import change_rate, median_of_three
 from closingbell.operators.versions import first_per_key, newest_per_key
-from closingbell.sources.tables import BAR_KEY, BAR_VALUES, PRICES
+from closingbell.sources.tables import BAR_KEY, BAR_VALUES
 
 # The exchange stops a stock from moving further than this in one day.
 DAILY_LIMIT = Decimal("0.3")
@@ -49,8 +48,9 @@ def usable_closes(bars: DataFrame) -> DataFrame:
 
 
 def price_level() -> Column:
-    """The middle one of a bar's positive prices, which is sound even when another is a bad tick."""
-    return middle(F.array_remove(F.array(*(F.greatest(name, F.lit(0)) for name in PRICES)), 0))
+    """A price for the whole bar that one bad tick doesn't spoil; null unless it is positive."""
+    level = median_of_three(F.col("open"), F.col("close"), F.col("low"))
+    return F.when(level > 0, level)
 
 
 def plausible_returns(fact: DataFrame) -> DataFrame:

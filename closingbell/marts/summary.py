@@ -41,17 +41,19 @@ def _totals(bars: DataFrame, stocks: DataFrame, groups: Sequence[str]) -> DataFr
     # Ratios become integers once per stock, not once per bar. Both keys are unique, so rows count stocks.
     listed = stocks.where(F.col("market_type").isNotNull())
     listed = listed.withColumns({name: to_hundredths(F.col(name)) for name in _AVERAGED})
+    # An outer join keeps Spark from broadcasting the bars when their compressed files look the smaller side.
     return (
         bars.select("stock_code", "trade_date", "volume")
-        .join(listed, "stock_code")
+        .join(listed, "stock_code", "left")
         .groupBy(*groups)
         .agg(
-            F.count(F.lit(1)).alias("total_stocks"),
+            F.count("market_type").alias("total_stocks"),
             *(F.sum(name).alias(f"{name}_sum") for name in _AVERAGED),
             *(F.count(name).alias(f"{name}_count") for name in _AVERAGED),
             wide_sum(F.col("volume")).alias("total_volume"),
             wide_sum(F.col("market_cap")).alias("total_market_cap"),
         )
+        .where(F.col("total_stocks") > 0)
     )
 
 

@@ -7,22 +7,22 @@ throughout, because that history has errors too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.functions.arrays import middle
+from closingbell.functions.numbers import median_of_three
 from closingbell.marts.prices import price_level, stock_timeline
 from closingbell.operators.skew import salted_join
+from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY, PRICES
 
 # How many robust standard deviations from normal make an error as likely as not.
 SUSPECT_DEVIATIONS = 6.0
 
-# What a stock is assumed to be like until its own history outweighs this many bars.
+# The spread of a stock's log return, log range and log volume until its own history outweighs this many bars.
+_PRIOR_SPREADS = {"move": 0.03, "range": 0.02, "size": 0.8}
 _PRIOR_BARS = 10
-_PRIOR_SPREAD = {"move": 0.03, "range": 0.02, "size": 0.8}
-_QUARTILES_PER_DEVIATION = 1.349
-_RECENT_BARS = 5
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
 
 
 def score_bars(landed: DataFrame, history: DataFrame) -> DataFrame:
@@ -30,30 +30,27 @@ def score_bars(landed: DataFrame, history: DataFrame) -> DataFrame:
 
     `price_deviation` compares its prices with `expected_price`, the stock's level just before that
     day; `range_deviation` and `volume_deviation` compare with the stock's usual day. `reason` names
-    the largest of a `suspect` bar. A deviation that nothing earlier allows judging is null.
+    the largest deviation of a `suspect` bar. One that nothing earlier allows judging is null, and so
+    is that of a halt's zero volume.
     """
-    context = salted_join(landed, _daily_context(landed, history), BAR_KEY, "left")
-    expected, level = F.col("expected_price"), price_level()
+    landed = checkpoint(landed)
+    bars = salted_join(landed, _daily_context(landed, history), BAR_KEY, "left")
+    bars = bars.fillna({"range_usual": 0.0, **{f"{name}_spread": prior for name, prior in _PRIOR_SPREADS.items()}})
 
-    def log_distance(value: Column, target: Column) -> Column:
-        return F.abs(F.log(F.greatest(value, F.lit(0.01)) / target))
-
-    # The last level follows real jumps at once, and the median of recent ones outlives a bad last bar.
-    last, recent = F.col("last_level"), F.col("recent_level")
-    context = context.withColumn(
-        "expected_price", F.when(log_distance(level, recent) < log_distance(level, last), recent).otherwise(last)
-    )
-    farthest = F.greatest(*(log_distance(F.col(name), expected) for name in PRICES))
-    day_range = log_distance(F.greatest(*PRICES), F.greatest(F.least(*PRICES), F.lit(0.01)))
-    volume = F.col("volume")
-    size = F.when(volume > 0, F.log(volume)).when(volume < 0, -F.log(-volume.cast("double")))
+    # The last level follows a real jump at once, and the median of recent ones outlives a bad last bar.
+    level, last, recent = price_level(), F.col("last_level"), F.col("recent_level")
+    nearer = F.when(F.abs(F.log(level / recent)) < F.abs(F.log(level / last)), recent).otherwise(last)
+    highest, lowest, expected = _log(F.greatest(*PRICES)), _log(F.least(*PRICES)), F.log("expected_price")
+    move, day_range, volume = F.col("move_spread"), F.col("range_spread"), F.col("volume")
     deviations = {
-        "price": farthest / (F.col("move_spread") * F.sqrt("gap_days") + F.col("range_spread")),
-        "range": F.greatest(day_range - F.coalesce("range_usual", F.lit(0.0)), F.lit(0.0))
-        / F.coalesce(F.col("range_spread") + F.col("move_spread"), F.lit(_PRIOR_SPREAD["range"] + _PRIOR_SPREAD["move"])),
-        "volume": F.abs(size - F.col("size_usual")) / F.col("size_spread"),
+        "price": F.greatest(highest - expected, expected - lowest) / (move * F.sqrt("gap_days") + day_range),
+        "range": F.greatest(highest - lowest - F.col("range_usual"), F.lit(0.0)) / (move + day_range),
+        "volume": F.when(volume != 0, F.abs(_log(volume) - F.col("size_usual")) / F.col("size_spread")),
     }
-    scored = context.select(*landed.columns, expected, *(value.alias(f"{n}_deviation") for n, value in deviations.items()))
+    scored = bars.withColumn("expected_price", nearer).select(
+        *landed.columns, "expected_price", *(value.alias(f"{name}_deviation") for name, value in deviations.items())
+    )
+
     worst = F.greatest(*(f"{name}_deviation" for name in deviations))
     suspect = worst > SUSPECT_DEVIATIONS
     reason = F.coalesce(*(F.when(F.col(f"{name}_deviation") == worst, name) for name in deviations))
@@ -63,34 +60,42 @@ def score_bars(landed: DataFrame, history: DataFrame) -> DataFrame:
 
 def _daily_context(landed: DataFrame, history: DataFrame) -> DataFrame:
     """Per stock and landed day: the price levels before that day, and the stock's profile from `history`."""
-    known = history.select(
+    stored = history.select(
         *BAR_KEY,
-        price_level().alias("stored"),
-        F.when(F.least(*PRICES) > 0, F.log(F.greatest(*PRICES) / F.least(*PRICES))).alias("range"),
+        price_level().alias("level"),
+        (F.log(F.greatest(*PRICES)) - F.log(F.least(*PRICES))).alias("range"),
         F.log("volume").alias("size"),
     )
-    new = landed.groupBy(*BAR_KEY).agg(F.percentile_approx(price_level(), 0.5, 100).alias("new"), F.lit(True).alias("landed"))
-    timeline, level = stock_timeline(), F.col("level")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    days = known.join(new, list(BAR_KEY), "full").withColumn("level", F.coalesce("stored", "new"))
-    days = days.withColumns(
-        {
-            "last_level": F.last(level, ignorenulls=True).over(earlier),
-            "gap_days": F.datediff("trade_date", F.max(F.when(level.isNotNull(), F.col("trade_date"))).over(earlier)),
-            "levels": F.array(*(F.lag(level, back).over(timeline) for back in range(1, _RECENT_BARS + 1))),
-        }
+    new = landed.groupBy(*BAR_KEY).agg(F.min(price_level()).alias("new_level"), F.lit(True).alias("landed"))
+    # One shuffle by stock serves the merge of both sources, the window and the profile.
+    both = stored.dropna(subset="level").unionByName(new, allowMissingColumns=True).repartition("stock_code")
+    days = both.groupBy(*BAR_KEY).agg(
+        F.coalesce(F.max("level"), F.max("new_level")).alias("level"),
+        *(F.max(name).alias(name) for name in ("range", "size", "landed")),
     )
-    traded = F.isnotnull("size")
-    days = days.withColumn("move", F.log(F.col("stored") / F.col("last_level")))
-    before = F.struct("trade_date", "last_level", "gap_days", middle(F.array_compact("levels")).alias("recent_level"))
-    profile = [column for name in _PRIOR_SPREAD for column in _usual_and_spread(name, F.when(traded, F.col(name)))]
-    stocks = days.groupBy("stock_code").agg(F.collect_list(F.when(F.col("landed"), before)).alias("days"), *profile)
+
+    timeline = stock_timeline()
+    levels = [F.lag("level", back).over(timeline) for back in (1, 2, 3)]
+    before = {
+        "last_level": F.coalesce(*levels),
+        "recent_level": median_of_three(*levels),
+        "gap_days": F.datediff("trade_date", F.lag("trade_date").over(timeline)),
+    }
+    days = days.withColumns(before).withColumn("move", F.log(F.col("level") / F.col("last_level")))
+    landed_days = F.collect_list(F.when(F.col("landed"), F.struct("trade_date", *before))).alias("days")
+    stocks = days.groupBy("stock_code").agg(landed_days, *(part for name in _PRIOR_SPREADS for part in _profile(name)))
     return stocks.select("*", F.inline("days")).drop("days")
 
 
-def _usual_and_spread(name: str, value: Column) -> tuple[Column, Column]:
-    """A measure's median, and its robust deviation drawn toward the prior while there are few bars."""
-    quartiles, bars = F.percentile(value, [0.25, 0.5, 0.75]), F.count(value)
-    own = F.coalesce((quartiles[2] - quartiles[0]) / _QUARTILES_PER_DEVIATION, F.lit(0.0))
-    spread = (own * bars + _PRIOR_SPREAD[name] * _PRIOR_BARS) / (bars + _PRIOR_BARS)
+def _profile(name: str) -> tuple[Column, Column]:
+    """A measure's median on days with trades, and its spread, drawn toward the prior while those are few."""
+    value = F.when(F.isnotnull("size"), F.col(name))
+    quartiles, bars = F.percentile_approx(value, [0.25, 0.5, 0.75], 1000), F.count(value)
+    own = F.coalesce((quartiles[2] - quartiles[0]) / _DEVIATIONS_BETWEEN_QUARTILES, F.lit(0.0))
+    spread = (own * bars + _PRIOR_SPREADS[name] * _PRIOR_BARS) / (bars + _PRIOR_BARS)
     return quartiles[1].alias(f"{name}_usual"), spread.alias(f"{name}_spread")
+
+
+def _log(value: Column) -> Column:
+    """The logarithm, with values that aren't positive placed far below any that are."""
+    return F.log(F.greatest(value, F.lit(0.01)))

@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str, forward: bool = False) -> DataFrame:
+def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
     """Give each left row the other columns of its key's last right row strictly before it in `on`.
 
-    With `forward`, take the first right row strictly after it instead. Unmatched rows get nulls. Both
-    sides are shuffled once and merged in order, so no pairs are formed. A key's rows meet in one task:
-    reduce both sides to about a row per key and day first.
+    Unmatched rows get nulls. Both sides are shuffled once and merged in order, so no pairs are formed.
+    A key's rows meet in one task: reduce both sides to about a row per key and day first.
     """
     carried = [name for name in right.columns if name not in (*keys, on)]
     offers = right.where(F.col(on).isNotNull()).select(*keys, on, F.struct(*carried).alias("_offer"))
-    time_order = F.desc_nulls_first(on) if forward else F.asc_nulls_first(on)
-    so_far = Window.partitionBy(*keys).orderBy(time_order, "_is_offer").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy(on, "_is_offer").rowsBetween(Window.unboundedPreceding, 0)
     return (
         left.unionByName(offers, allowMissingColumns=True)
         .withColumn("_is_offer", F.isnotnull("_offer"))

@@ -30,14 +30,18 @@ MARTS = (tables.DIM_STOCK, tables.FACT_DAILY_PRICE, tables.MARKET_SUMMARY)
 
 
 @dataclass(frozen=True)
-class Inserted:
-    """How many raw rows a run added."""
+class Report:
+    """The raw rows and verdicts that a run added, and the sizes of the marts after it."""
 
-    listings: int
-    prices: int
+    listings_inserted: int
+    prices_inserted: int
+    dim_rows: int
+    fact_rows: int
+    summary_rows: int
+    checks_logged: int
 
 
-def end_of_day(warehouse: Warehouse, landed: Folder, run: Run, incremental: bool = False, gate: bool = False) -> Inserted:
+def end_of_day(warehouse: Warehouse, landed: Folder, run: Run, incremental: bool = False, gate: bool = False) -> Report:
     """Run the listing, price and aggregation jobs in order on everything in `landed`.
 
     Missing tables are created, the raw ones and the log from their copies in `landed` if it has any.
@@ -48,9 +52,15 @@ def end_of_day(warehouse: Warehouse, landed: Folder, run: Run, incremental: bool
     prices = run_price_job(warehouse, landed, run, incremental=incremental)
     if gate:
         require_pass(logged_verdicts(warehouse, run.load_id, LISTING_SUITE, PRICE_SUITE))
-    run_summary_job(warehouse, warehouse.read(tables.FACT_DAILY_PRICE), warehouse.read(tables.DIM_STOCK), run)
+    dimension, fact = warehouse.read(tables.DIM_STOCK), warehouse.read(tables.FACT_DAILY_PRICE)
+    run_summary_job(warehouse, fact, dimension, run)
     warehouse.create_missing(None, *MARTS)
-    return Inserted(listings, prices)
+
+    verdicts = logged_verdicts(warehouse, run.load_id, LISTING_SUITE, PRICE_SUITE, SUMMARY_SUITE)
+    stored = dimension, fact, warehouse.read(tables.MARKET_SUMMARY), verdicts
+    report = Report(listings, prices, *in_parallel(warehouse.spark, *(rows.count for rows in stored)))
+    log.info("Finished %s: %s", run.load_id, report)
+    return report
 
 
 def pending_days(warehouse: Warehouse, landed: Folder) -> list[dt.date]:
@@ -68,12 +78,9 @@ def catch_up(warehouse: Warehouse, landed: Folder, gate: bool = False) -> list[d
     days = pending_days(warehouse, landed)
     for day in days:
         run = _day_run(day)
-        inserted = end_of_day(warehouse, landed.fetched_on(day), run, incremental=True, gate=gate)
-        verdicts = logged_verdicts(warehouse, run.load_id, LISTING_SUITE, PRICE_SUITE, SUMMARY_SUITE)
-        sizes = in_parallel(warehouse.spark, *(warehouse.read(mart).count for mart in MARTS), verdicts.count)
-        report = small_frame(warehouse.spark, [(day, *astuple(inserted), *sizes)], tables.DAILY_RUNS.ddl)
-        warehouse.append(tables.DAILY_RUNS, report, run.load_id)
-        log.info("Finished %s: %s", day, inserted)
+        report = end_of_day(warehouse, landed.fetched_on(day), run, incremental=True, gate=gate)
+        entry = small_frame(warehouse.spark, [(day, *astuple(report))], tables.DAILY_RUNS.ddl)
+        warehouse.append(tables.DAILY_RUNS, entry, run.load_id)
     return days
 
 

@@ -72,7 +72,7 @@ def run_price_job(
     missing or empty. With `incremental`, the fact is refreshed instead of rebuilt.
     """
     targets = target_universe(warehouse.read(tables.DIM_STOCK), landed.read(tables.DEFAULT_STOCKS), universe_size)
-    inserted = load_quotes(warehouse, landed.read(tables.QUOTES).join(targets, "ticker"), run.load_id)
+    inserted = load_quotes(warehouse, checkpoint(landed.read(tables.QUOTES).join(targets, "ticker")), run.load_id)
     in_parallel(
         warehouse.spark,
         lambda: refresh_fact(warehouse) if incremental else rebuild_fact(warehouse),

@@ -21,6 +21,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(located) or ()]
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to a path that doesn't exist yet."""
+    (store, located), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    if not (store.mkdirs(destination.getParent()) and store.rename(located, destination)):
+        raise OSError(f"Couldn't move {path} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     store, located = _resolve(spark, path)

@@ -51,14 +51,18 @@ class Warehouse:
 
     def loads(self, table: Table) -> set[str]:
         """Return the ids of the loads that a table holds in full."""
-        return {marker.rpartition("/")[2] for marker in paths.glob(self.spark, f"{self.path(table)}/_loads/*")}
+        return set(self._marks(table))
 
     def has_load(self, table: Table, load_id: str) -> bool:
-        return paths.exists(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}")
+        return bool(self._marks(table, _checked(load_id)))
 
-    def mark_load(self, table: Table, load_id: str) -> None:
+    def last_id(self, table: Table) -> int:
+        """Return the highest id ever appended to a table, or 0, without reading it."""
+        return max(self._marks(table).values(), default=0)
+
+    def mark_load(self, table: Table, load_id: str, last_id: int = 0) -> None:
         """Note that a table holds a load in full. Until then, readers don't see the load's folder."""
-        paths.touch(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}")
+        paths.touch(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}.{last_id}")
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema; one that doesn't exist yet has no rows."""
@@ -75,10 +79,6 @@ class Warehouse:
         reader = self.spark.read.schema(f"{table.ddl}, load_id string").option("basePath", self.path(table))
         return reader.parquet(*(self._load_path(table, load_id) for load_id in sorted(load_ids)))
 
-    def last_id(self, table: Table) -> int:
-        """Return the highest stored id, or 0."""
-        return (self.read(table).agg(F.max("id")).first()[0] or 0) if self.has(table) else 0
-
     def create_missing(self, source: Folder | None, *tables: Table) -> None:
         """Create the tables that don't exist yet, starting from the source's rows where it has any."""
 
@@ -100,8 +100,10 @@ class Warehouse:
             return self.read_loads(table, [load_id]).count()
         if number_by:
             rows = number_rows(rows, number_by, after=self.last_id(table))
-        appended = _write(table.with_origin.conform(rows), self._load_path(table, load_id))
-        self.mark_load(table, load_id)
+        ids = Observation()
+        last_id = F.max("id" if "id" in table.columns else F.lit(0)).alias("last")
+        appended = _write(table.with_origin.conform(rows).observe(ids, last_id), self._load_path(table, load_id))
+        self.mark_load(table, load_id, ids.get["last"] or 0)
         log.info("Appended %d rows to %s as load %s", appended, table.name, load_id)
         return appended
 
@@ -150,6 +152,12 @@ class Warehouse:
             rows = kept.unionByName(rows).hint("rebalance")
         self.replace(table, rows)
 
+    def _marks(self, table: Table, load_pattern: str = "*") -> dict[str, int]:
+        """Map the marked loads to their highest ids; both are in the marker's name."""
+        markers = paths.glob(self.spark, f"{self.path(table)}/_loads/{load_pattern}.*")
+        names = (marker.rpartition("/")[2].split(".") for marker in markers)
+        return {load_id: int(last_id) for load_id, last_id in names}
+
     def _data_path(self, table: Table) -> str:
         return f"{self.path(table)}/snapshot=current" if table.layout is Layout.SNAPSHOT else self.path(table)
 

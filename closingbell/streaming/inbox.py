@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from closingbell.runtime import in_parallel, scratch_path
+from closingbell.sources import paths
 from closingbell.sources.folder import Folder
 from closingbell.sources.tables import Table
 
+_MIN_ROWS_PER_FILE = 20_000
+
 
 def watch(spark: SparkSession, table: Table, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder, with a table's declared schema."""
@@ -29,20 +31,20 @@ def replay(source: Folder, tables: Sequence[Table], job: Callable[..., DataStrea
     `job` takes one stream per table. It is started for each batch and stopped after it, so that every
     batch resumes from the stored checkpoint alone.
     """
-    spark = source.spark
-    inboxes = [scratch_path(spark, f"inbox-{table.name}") for table in tables]
-    portions = in_parallel(spark, *(partial(_in_arrival_order, source.read(t), t.key[0], batches) for t in tables))
-    for batch in zip(*portions, strict=True):
-        landings = (partial(rows.write.mode("append").parquet, inbox) for rows, inbox in zip(batch, inboxes, strict=True))
-        in_parallel(spark, *landings)
-        streams = (watch(spark, table, inbox) for table, inbox in zip(tables, inboxes, strict=True))
+    spark, root = source.spark, scratch_path(source.spark, "replay")
+    in_parallel(spark, *(partial(_cut, source.read(t), t.key[0], batches, f"{root}/staged/{t.name}") for t in tables))
+    for batch in range(batches):
+        for table in tables:
+            for staged in paths.glob(spark, f"{root}/staged/{table.name}/batch={batch}"):
+                paths.move(spark, staged, f"{root}/inbox/{table.name}/{batch}")
+        streams = (watch(spark, table, f"{root}/inbox/{table.name}/*") for table in tables)
         job(*streams).trigger(availableNow=True).start().awaitTermination()
 
 
-def _in_arrival_order(rows: DataFrame, id_column: str, parts: int) -> list[DataFrame]:
-    """Cut all rows into consecutive id ranges of about equal size."""
-    row_id = F.col(id_column)
-    shares = [part / parts for part in range(1, parts + 1)]
-    ends = rows.agg(F.percentile_approx(row_id, shares, 100)).first()[0] or [0] * parts
-    beyond = [F.lit(True), *(row_id > end for end in ends[:-1]), F.lit(False)]
-    return [rows.where(started & ~finished) for started, finished in pairwise(beyond)]
+def _cut(rows: DataFrame, id_column: str, batches: int, path: str) -> None:
+    """Write all rows as consecutive id ranges of about equal size, each in enough files to occupy every core."""
+    shares = [batch / batches for batch in range(1, batches + 1)]
+    size, ends = rows.agg(F.count(F.lit(1)), F.percentile_approx(id_column, shares, 100)).first()
+    batch = sum(((F.col(id_column) > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    per_file = max(size // (batches * rows.sparkSession.sparkContext.defaultParallelism) + 1, _MIN_ROWS_PER_FILE)
+    rows.withColumn("batch", batch).write.option("maxRecordsPerFile", per_file).parquet(path, partitionBy="batch")

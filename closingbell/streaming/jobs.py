@@ -62,16 +62,15 @@ def maintain_summary(raw_prices: DataFrame, raw_listings: DataFrame, warehouse:
 
     def apply(batch: DataFrame, run: Run) -> None:
         prices, listings = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in ("price", "listing"))
-        in_parallel(
+        _, listed = in_parallel(
             warehouse.spark,
             lambda: _apply_prices(warehouse, prices, run),
-            lambda: _apply_listings(warehouse, listings),
+            lambda: _apply_listings(warehouse, listings, run),
         )
-        _restate_summary(warehouse, prices, listings, run)
+        _restate_summary(warehouse, run, all_dates=listed > 0)
 
     both = raw_prices.select(F.struct("*").alias("price")).unionByName(
-        raw_listings.select(F.struct("id", "stock_code", "ingested_at", *ATTRIBUTES).alias("listing")),
-        allowMissingColumns=True,
+        raw_listings.select(F.struct("*").alias("listing")), allowMissingColumns=True
     )
     return _writer(both, warehouse, "summary", apply)
 
@@ -124,19 +123,19 @@ def _apply_prices(warehouse: Warehouse, prices: DataFrame, run: Run) -> None:
     refresh_fact(warehouse)
 
 
-def _apply_listings(warehouse: Warehouse, listings: DataFrame) -> None:
-    if not listings.isEmpty():
-        known = warehouse.read(tables.NEWEST_LISTINGS)
-        warehouse.replace(tables.NEWEST_LISTINGS, newest_listings(known.unionByName(listings, allowMissingColumns=True)))
+def _apply_listings(warehouse: Warehouse, listings: DataFrame, run: Run) -> int:
+    arrived = warehouse.append(tables.RAW_LISTINGS, listings, run.load_id)
+    if arrived:
+        batch = warehouse.read_loads(tables.RAW_LISTINGS, [run.load_id]).drop("load_id")
+        warehouse.replace(tables.NEWEST_LISTINGS, newest_listings(batch.union(warehouse.read(tables.NEWEST_LISTINGS))))
+    return arrived
 
 
-def _restate_summary(warehouse: Warehouse, prices: DataFrame, listings: DataFrame, run: Run) -> None:
-    """Recompute the dates that got a price, and every date on which a newly listed stock has a bar."""
-    fact = warehouse.read(tables.FACT_DAILY_PRICE)
-    relisted = fact.join(listings.select("stock_code").distinct(), "stock_code", "left_semi")
-    if dates := trade_dates(relisted.select("trade_date").union(prices.select("trade_date"))):
-        stocks = current_stocks(warehouse.read(tables.NEWEST_LISTINGS))
-        restated = market_summary(fact.where(on_dates(dates)), stocks, run.clock)
-        # Replacing by the affected dates, not the computed ones, also removes a date that has no stock left.
-        others = warehouse.read(tables.MARKET_SUMMARY).where(~on_dates(dates))
-        warehouse.reload(tables.MARKET_SUMMARY, others.unionByName(restated).hint("rebalance"))
+def _restate_summary(warehouse: Warehouse, run: Run, all_dates: bool) -> None:
+    """Recompute the dates that got a price. A listing counts on all its stock's dates, and may leave one empty."""
+    fact, stocks = warehouse.read(tables.FACT_DAILY_PRICE), current_stocks(warehouse.read(tables.NEWEST_LISTINGS))
+    if all_dates:
+        warehouse.reload(tables.MARKET_SUMMARY, market_summary(fact, stocks, run.clock))
+    else:
+        priced = fact.where(on_dates(trade_dates(warehouse.read_loads(tables.RAW_PRICES, [run.load_id]))))
+        warehouse.replace_dates(tables.MARKET_SUMMARY, market_summary(priced, stocks, run.clock))

@@ -43,14 +43,15 @@ class Installation:
         """
         return self._append("raw_prices", bars, "download_id, row_no, ticker")
 
+    def end_of_day(self, day: dt.date | None = None) -> tuple[int, ...]:
+        """Load pages and then quotes, and return the figures of the run's report."""
+        marts = ("dim_stock", "fact_daily_price", "market_summary")
+        return self.load_pages(day), self.load_quotes(day), *(len(self.rows(mart)) for mart in marts), 7
+
     def catch_up(self) -> list[tuple]:
         """Run each landed day, and return a row of `daily_runs` for each."""
         fetched = {record["fetched_at"].date() for name in ("listing_pages", "quotes") for record in read_records(self.folder, name)}
-        marts = ("dim_stock", "fact_daily_price", "market_summary")
-        return [
-            (day, self.load_pages(day), self.load_quotes(day), *(len(self.rows(mart)) for mart in marts), 7)
-            for day in sorted(fetched)
-        ]
+        return [(day, *self.end_of_day(day)) for day in sorted(fetched)]
 
     def _append(self, table: str, query: str, order: str) -> int:
         numbered = f"SELECT (SELECT max(id) FROM {table}) + row_number() OVER (ORDER BY {order}) AS id, * EXCLUDE ({order})"

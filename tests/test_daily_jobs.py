@@ -43,7 +43,7 @@ def test_the_price_job(spark, two_days):
 
 def test_all_jobs_on_rough_tables(spark, rough, tiny_tasks):
     model = Installation(rough)
-    model.load_pages(), model.load_quotes()
+    model.end_of_day()
     assert_same_rows(queries.end_of_day_run(spark, rough).collect(), [(*row, CLOCK) for row in model.rows("market_summary")])
 
 
@@ -51,7 +51,7 @@ def test_loading_the_same_input_again_leaves_the_marts_unchanged(spark, warehous
     landed, model = Folder(spark, two_days), Installation(two_days)
     marts = []
     for _ in range(2):
-        assert daily.end_of_day(warehouse, landed, Run(CLOCK)) == daily.Inserted(model.load_pages(), model.load_quotes())
+        assert daily.end_of_day(warehouse, landed, Run(CLOCK)) == daily.Report(*model.end_of_day())
         assert_matches(warehouse, model)
         marts.append([rows(warehouse.read(mart)) for mart in daily.MARTS])
     assert marts[0] == marts[1]
@@ -85,7 +85,7 @@ def test_the_gate_keeps_the_verdicts_and_holds_back_the_summary(spark, warehouse
 
 
 def test_a_run_without_input_still_creates_all_seven_tables(spark, warehouse, empty):
-    assert daily.end_of_day(warehouse, Folder(spark, empty), Run(CLOCK)) == daily.Inserted(0, 0)
+    assert daily.end_of_day(warehouse, Folder(spark, empty), Run(CLOCK)) == daily.Report(0, 0, 0, 0, 0, 7)
     assert all(warehouse.has(table) for table in (*daily.HISTORY, *daily.MARTS))
 
 

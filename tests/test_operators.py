@@ -88,11 +88,10 @@ def test_runs_are_joined_across_slices(spark, events, one_long_run):
     assert_same_rows(rows(runs, "key", "label", "first.position", "last.position", "next.position", "size"), expected)
 
 
-@pytest.mark.parametrize(("forward", "expected"), [(False, [None, None, "x", None, None]), (True, ["x", None, None, None, None])])
-def test_an_asof_join_is_strict_and_takes_whole_rows(spark, forward, expected):
+def test_an_asof_join_is_strict_and_takes_whole_rows(spark):
     left = small_frame(spark, [("a", 1), ("a", 2), ("a", 3), ("a", 9), ("b", 9)], "key string, time int")
     right = small_frame(spark, [("a", 2, "x"), ("a", 5, None), ("a", None, "y")], "key string, time int, tag string")
-    assert [tag for _, _, tag in rows(asof_join(left, right, ["key"], "time", forward))] == expected
+    assert [tag for _, _, tag in rows(asof_join(left, right, ["key"], "time"))] == [None, None, "x", None, None]
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
