@@ -17,6 +17,7 @@ from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY
 
 MIN_COMMON_DAYS = 20
+MAX_PAIRED_STOCKS = 1000
 
 _MARKET_DAY = ["trade_date", "market_type"]
 _PERCENTS = (1, 5, 50, 95, 99)
@@ -97,6 +98,8 @@ def stock_beta(returns: DataFrame) -> DataFrame:
 
 def pair_correlations(fact: DataFrame, stock_codes: list[str]) -> DataFrame:
     """The return correlation of every pair on a short list of stocks, over the dates that both have."""
+    if len(stock_codes) > MAX_PAIRED_STOCKS:
+        raise ValueError(f"At most {MAX_PAIRED_STOCKS} stocks can be paired; `similar_stocks` handles any number")
     returns = plausible_returns(fact.where(F.col("stock_code").isin(stock_codes)))
     returns = checkpoint(returns.select(*BAR_KEY, to_ticks(F.col("change_rate"))))
     first, second = (returns.toDF(f"code_{side}", "trade_date", side) for side in "ab")

@@ -16,7 +16,7 @@ _RSI_BARS = 14
 
 def period_bars(bars: DataFrame) -> DataFrame:
     """Weekly and monthly bars from the complete daily ones, with the return from period to period."""
-    starts = F.create_map(*(part for period in ("week", "month") for part in (F.lit(period), F.trunc("trade_date", period))))
+    starts = F.create_map(F.lit("week"), F.trunc("trade_date", "week"), F.lit("month"), F.trunc("trade_date", "month"))
     # One shuffle by stock serves both the grouping and the window.
     daily = bars.dropna(subset=list(BAR_VALUES)).repartition("stock_code")
     periods = daily.select("*", F.explode(starts).alias("period", "period_start"))
@@ -102,5 +102,5 @@ def ema_rsi(bars: DataFrame) -> DataFrame:
     history = F.sort_array(F.collect_list(F.struct("trade_date", "close")))
     packed = usable_closes(bars).repartition("stock_code").groupBy("stock_code").agg(history.alias("bar"))
     rows = packed.withColumn("mean", smooth("bar.close")).select("stock_code", F.inline(F.arrays_zip("bar", "mean")))
-    gain, loss = F.col("mean.gain"), F.col("mean.loss")
-    return rows.select("stock_code", "bar.*", "mean.ema_12", "mean.ema_26", F.try_divide(100 * gain, gain + loss).alias("rsi_14"))
+    rsi = F.try_divide(100 * F.col("mean.gain"), F.col("mean.gain") + F.col("mean.loss"))
+    return rows.select("stock_code", "bar.*", "mean.ema_12", "mean.ema_26", rsi.alias("rsi_14"))

@@ -1,5 +1,5 @@
 -- uses: dim_stock
--- Capping any number of the largest stocks and scaling up the rest gives a factor; the true one is the largest of these.
+-- Capping any number of the largest stocks and scaling up the rest gives a factor; the largest of these is right.
 WITH ranked AS (
     SELECT
         stock_code, market_type, market_cap,

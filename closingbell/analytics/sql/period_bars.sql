@@ -9,12 +9,15 @@ WITH rolled AS (
         TRY_CAST(sum(volume) AS BIGINT) AS volume,
         count(*)::INTEGER AS bars
     FROM (
-        SELECT *, unnest(['week', 'month']) AS period FROM newest_bars WHERE list_count([open, high, low, close, volume]) = 5
+        SELECT *, unnest(['week', 'month']) AS period
+        FROM newest_bars
+        WHERE list_count([open, high, low, close, volume]) = 5
     )
     GROUP BY stock_code, period, period_start
 ), moves AS (
     SELECT
-        *, lag(close::HUGEINT) OVER (PARTITION BY stock_code, period ORDER BY period_start) AS base, close - base AS move
+        *, lag(close::HUGEINT) OVER (PARTITION BY stock_code, period ORDER BY period_start) AS base,
+        close - base AS move
     FROM rolled
 )
 SELECT

@@ -5,8 +5,9 @@ WITH followed AS (
 )
 SELECT
     a.stock_code AS code_a, b.stock_code AS code_b, count(*) AS days,
-    if(count(DISTINCT a.change_rate) > 1 AND count(DISTINCT b.change_rate) > 1, corr(a.change_rate, b.change_rate), NULL)
-        AS correlation
+    CASE WHEN count(DISTINCT a.change_rate) > 1 AND count(DISTINCT b.change_rate) > 1
+        THEN corr(a.change_rate, b.change_rate)
+    END AS correlation
 FROM followed AS a JOIN followed AS b ON a.trade_date = b.trade_date AND a.stock_code < b.stock_code
 GROUP BY code_a, code_b
 HAVING count(*) >= 20

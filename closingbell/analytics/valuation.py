@@ -13,7 +13,9 @@ from closingbell.runtime import checkpoint
 
 def valuation_ranks(dimension: DataFrame) -> DataFrame:
     """Rank each profitable stock by price/earnings within its sector, and relate it to the sector's exact median."""
-    stocks = checkpoint(dimension.where(F.isnotnull("sector") & (F.col("per") > 0)).select("stock_code", "sector", "per"))
+    stocks = checkpoint(
+        dimension.where(F.isnotnull("sector") & (F.col("per") > 0)).select("stock_code", "sector", "per")
+    )
     count, cheaper, peers = F.col("count"), F.col("cheaper"), F.col("peers")
     levels = look_back(stocks.groupBy("sector", "per").count(), ["sector"], ["per"], totals={"cheaper": count})
     sizes = stocks.groupBy("sector").agg(F.count(F.lit(1)).alias("peers"))

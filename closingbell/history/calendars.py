@@ -6,14 +6,13 @@ import datetime as dt
 from bisect import bisect_left
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.marts.prices import stock_timeline, trade_dates, usable_closes
 from closingbell.sources.tables import BAR_KEY
 
 _SATURDAY = 5
-_EPOCH = dt.date(1970, 1, 1)
 
 
 class Calendar:
@@ -23,7 +22,11 @@ class Calendar:
     """
 
     def __init__(self, days: Iterable[dt.date]):
-        self._days = sorted((day - _EPOCH).days for day in days)
+        self._days = sorted(days)
+        self._array = _constant_array(self._days, "date")
+
+    def __len__(self) -> int:
+        return len(self._days)
 
     @classmethod
     def of_trading_days(cls, raw_prices: DataFrame) -> Calendar:
@@ -32,21 +35,20 @@ class Calendar:
 
     def position(self, date: Column) -> Column:
         """The number of the calendar's days before a date, which is its position if it is one of them."""
-        first, last = (self._days[0], self._days[-1] + 1) if self._days else (0, 0)
-        before = _constant_array(bisect_left(self._days, day) for day in range(first, last + 1))
-        clamped = F.greatest(F.least(F.unix_date(date), F.lit(last)), F.lit(first))
-        return F.when(date.isNotNull(), before[clamped - first])
+        ordinals = [day.toordinal() for day in self._days]
+        span = range(ordinals[0], ordinals[-1] + 2) if ordinals else range(1, 2)
+        days_before = _constant_array((bisect_left(ordinals, ordinal) for ordinal in span), "int")
+        offset = F.datediff(date, F.lit(dt.date.fromordinal(span.start).isoformat()).cast("date"))
+        return F.when(date.isNotNull(), days_before[F.greatest(F.least(offset, F.lit(len(span) - 1)), F.lit(0))])
 
     def day(self, position: Column) -> Column:
-        return F.date_from_unix_date(F.get(_constant_array(self._days), position))
+        """The day at a position; null beyond the calendar's ends."""
+        return F.get(self._array, position)
 
     def days_between(self, start: Column, end: Column) -> Column:
         """The calendar's days from `start` up to but not including `end`; a null end is open."""
-        first, stop = self.position(start), F.coalesce(self.position(end), F.lit(len(self._days)))
-        return F.slice(_constant_array(self._isodates(), "date"), first + 1, F.greatest(stop - first, F.lit(0)))
-
-    def _isodates(self) -> list[str]:
-        return [(_EPOCH + dt.timedelta(days=day)).isoformat() for day in self._days]
+        first, stop = self.position(start), F.coalesce(self.position(end), F.lit(len(self)))
+        return F.slice(self._array, first + 1, F.greatest(stop - first, F.lit(0)))
 
 
 def missing_bars(raw_prices: DataFrame) -> DataFrame:
@@ -73,6 +75,21 @@ def filled_closes(bars: DataFrame, calendar: Calendar) -> DataFrame:
     return carried.withColumn("filled", F.col("close_date") < F.col("trade_date"))
 
 
-def _constant_array(values: Iterable, kind: str = "int") -> Column:
+def trading_halts(bars: DataFrame) -> DataFrame:
+    """Each unbroken run of a stock's bars with a volume of 0, and the day on which trading resumed, if it did."""
+    day, halted = F.col("trade_date"), F.col("volume") == 0
+    earlier = stock_timeline().rowsBetween(Window.unboundedPreceding, -1)
+    # A halt and the bar that ends it have the same number of traded bars before them.
+    counted = bars.where(F.col("volume") >= 0).withColumn("traded_before", F.count_if(~halted).over(earlier))
+    runs = counted.groupBy("stock_code", "traded_before").agg(
+        F.min(day).alias("halt_start"),
+        F.max(F.when(halted, day)).alias("halt_end"),
+        F.count_if(halted).alias("halted_bars"),
+        F.max(F.when(~halted, day)).alias("resumed_on"),
+    )
+    return runs.where(F.col("halted_bars") > 0).drop("traded_before")
+
+
+def _constant_array(values: Iterable, kind: str) -> Column:
     """An array literal that reaches the planner as one string, however long it is."""
     return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast(f"array<{kind}>")

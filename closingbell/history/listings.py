@@ -52,14 +52,24 @@ def universe_turnover(raw_listings: DataFrame, size: int = UNIVERSE_SIZE) -> Dat
 
     tenure = Window.partitionBy("stock_code").orderBy("crawl_date")
     here = crawls.position(F.col("crawl_date"))
-    members = top_per_key(standings, ["crawl_date"], largest_first(), size).withColumns(
-        {"was_in": (here - F.lag(here).over(tenure)).eqNullSafe(1), "stays": (F.lead(here).over(tenure) - here).eqNullSafe(1)}
-    )
-    dates = {"entered": F.when(~F.col("was_in"), F.col("crawl_date")), "left": F.when(~F.col("stays"), crawls.day(here + 1))}
+    was_in, stays_in = F.lag(here).over(tenure).eqNullSafe(here - 1), F.lead(here).over(tenure).eqNullSafe(here + 1)
+    dates = {"entered": F.when(~was_in, F.col("crawl_date")), "left": F.when(~stays_in, crawls.day(here + 1))}
+    members = top_per_key(standings, ["crawl_date"], largest_first(), size)
     moves = members.withColumns(dates).unpivot("stock_code", list(dates), "move", "crawl_date")
     return moves.join(standings, ["crawl_date", "stock_code"])
 
 
+def vanished_stocks(raw_listings: DataFrame, min_missed: int = 2) -> DataFrame:
+    """The stocks that the last `min_missed` or more crawls didn't list. The dimension keeps them all the same."""
+    seen = _dated(raw_listings)
+    crawls = Calendar(trade_dates(seen))
+    stocks = seen.groupBy("stock_code").agg(
+        F.min("trade_date").alias("first_listed"), F.max("trade_date").alias("last_listed")
+    )
+    missed = stocks.withColumn("missed_crawls", len(crawls) - 1 - crawls.position(F.col("last_listed")))
+    return missed.where(F.col("missed_crawls") >= min_missed)
+
+
 def _dated(raw_listings: DataFrame) -> DataFrame:
     known = raw_listings.where(F.isnotnull("stock_code") & F.isnotnull("ingested_at"))
     return known.withColumn("trade_date", date_of("ingested_at"))

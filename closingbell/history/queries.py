@@ -34,6 +34,16 @@ def filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendars.filled_closes(views.bars(), calendars.Calendar.of_trading_days(views.read(RAW_PRICES)))
 
 
+def trading_halts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each stock was quoted but not traded, which explains flat prices that are no feed error."""
+    return calendars.trading_halts(Views(spark, data_dir).bars())
+
+
+def vanished_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stocks that recent crawls no longer list."""
+    return listings.vanished_stocks(Folder(spark, data_dir).read(RAW_LISTINGS))
+
+
 def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity periods of each stock's name and market."""
     return listings.validity_periods(Folder(spark, data_dir).read(RAW_LISTINGS))

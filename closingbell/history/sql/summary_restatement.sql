@@ -21,7 +21,8 @@ WITH old_bars AS (
 )
 SELECT
     trade_date, market_type,
-    CASE WHEN o.total_stocks IS NULL THEN 'added' WHEN n.total_stocks IS NULL THEN 'removed' ELSE 'restated' END AS status,
+    CASE WHEN o.total_stocks IS NULL THEN 'added' WHEN n.total_stocks IS NULL THEN 'removed' ELSE 'restated' END
+        AS status,
     o.total_stocks AS old_total_stocks, n.total_stocks AS new_total_stocks,
     o.avg_per AS old_avg_per, n.avg_per AS new_avg_per,
     o.total_volume AS old_total_volume, n.total_volume AS new_total_volume,

@@ -5,7 +5,8 @@ WITH standings AS (
     JOIN timed_listings ON ingested_at::DATE <= crawl_date
     GROUP BY crawl_date, stock_code
 ), chosen AS (
-    SELECT *, row_number() OVER (PARTITION BY crawl_date ORDER BY market_cap DESC NULLS LAST, stock_code) <= 100 AS member
+    SELECT
+        *, row_number() OVER (PARTITION BY crawl_date ORDER BY market_cap DESC NULLS LAST, stock_code) <= 100 AS member
     FROM standings
 )
 SELECT crawl_date, stock_code, if(member, 'entered', 'left') AS move, market_cap

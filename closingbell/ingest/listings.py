@@ -45,13 +45,14 @@ def parse_listing_pages(pages: DataFrame, layout: PageLayout = SITE) -> DataFram
         return F.struct(problem.alias("problem"), row.stock_code.alias("stock_code"), row.cells.alias("cells"))
 
     table, titles = F.col("_table"), F.col("_titles")
+    inner_titles = F.slice(titles, 2, F.greatest(F.size(titles) - 2, F.lit(0)))
     body_rows = flat_map(markup.sections(table, "tbody"), markup.rows)
     return (
         pages.withColumn("_table", markup.first_div(markup.rendered(F.col("html")), layout.table_class))
         .withColumn("_table", markup.separate_nested_tables(table))
         .withColumn("_titles", flat_map(markup.sections(table, "thead"), lambda head: markup.cells(head, "th")))
         .withColumn("page_problem", F.when(F.isnull("html"), "no_html").when(table.isNull(), "no_table"))
-        .withColumn("headers", F.transform(F.slice(titles, 2, F.greatest(F.size(titles) - 2, F.lit(0))), markup.text_of))
+        .withColumn("headers", F.transform(inner_titles, markup.text_of))
         .withColumn("rows", F.transform(F.transform(F.transform(body_rows, read_row), read_texts), judge))
         .drop("html", "_table", "_titles")
     )

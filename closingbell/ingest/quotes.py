@@ -25,6 +25,7 @@ def flatten_frames(frames: DataFrame) -> DataFrame:
     series gives null, and so does NaN. Sorting a frame's series by ticker brings each ticker's together
     within the row, so there is no shuffle.
     """
+    ordered, starts = F.col("_ordered"), F.col("_starts")
 
     def keyed(series: Column, at: Column) -> Column:
         return F.struct(series.ticker.alias("ticker"), at.alias("at"), series.alias("series"))
@@ -32,18 +33,17 @@ def flatten_frames(frames: DataFrame) -> DataFrame:
     def values_of(name: str) -> Column:
         return F.get(F.filter("_own", lambda item: item.series.field == name.capitalize()), 0).series.vals
 
-    ordered, starts = F.col("_ordered"), F.col("_starts")
+    def group_from(start: Column, at: Column) -> Column:
+        return F.slice(ordered, start + 1, F.coalesce(F.get(starts, at + 1), F.size(ordered)) - start)
+
     new_ticker_at = F.transform(
         ordered, lambda item, at: F.when(~item.ticker.eqNullSafe(F.get(ordered, at - 1).ticker), at)
     )
-    by_ticker = F.transform(
-        starts, lambda start, at: F.slice(ordered, start + 1, F.coalesce(F.get(starts, at + 1), F.size(ordered)) - start)
-    )
     # Null tickers sort first and equal the null before the first item, so they start no group.
     tickers = (
         frames.withColumn("_ordered", F.sort_array(F.transform("series", keyed)))
         .withColumn("_starts", F.array_compact(new_ticker_at))
-        .select("frame_id", "bar_times", "fetched_at", F.explode(by_ticker).alias("_own"))
+        .select("frame_id", "bar_times", "fetched_at", F.explode(F.transform(starts, group_from)).alias("_own"))
         .withColumns({"ticker": F.col("_own")[0].ticker, **{name: values_of(name) for name in BAR_VALUES}})
     )
     return tickers.select("*", F.posexplode("bar_times").alias("_at", "ts")).select(

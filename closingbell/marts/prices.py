@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.numbers import change_rate, median_of_three
 from closingbell.operators.versions import first_per_key, newest_per_key
+from closingbell.runtime import broadcast_if_few, checkpoint
 from closingbell.sources.tables import BAR_KEY, BAR_VALUES
 
 # The exchange stops a stock from moving further than this in one day.
 DAILY_LIMIT = Decimal("0.3")
 
+_NEARBY_DAYS = 7
+
 
 def stock_timeline() -> WindowSpec:
     """A stock's daily rows in date order."""
@@ -74,16 +77,26 @@ def restated_bars(fact: DataFrame, bars: DataFrame, first: dt.date, last: dt.dat
     """The rows of a stored fact that change when `bars`, dated `first` to `last`, replace or join its own.
 
     These are the bars themselves and the bar after each, however far ahead, whose return rests on it.
-    Outside the span only a stock's nearest bar on either side matters, so the rest is never shuffled.
+    Nearly every stock has its neighbouring bars within days of the span. The rest of the fact is
+    searched only for the few that don't, so the shuffles follow the batch and not the history.
     """
-    day = F.col("trade_date")
-    stored = fact.drop("change_rate")
-    before = first_per_key(stored.where(day < first).select(*BAR_KEY, "close"), ["stock_code"], [day.desc()])
-    after = first_per_key(stored.where(day > last), ["stock_code"], [day.asc()])
-    within = stored.where(day.between(first, last)).join(bars, list(BAR_KEY), "left_anti")
-    neighbours = within.unionByName(after).unionByName(before, allowMissingColumns=True)
-    timeline = bars.withColumn("_new", F.lit(True)).unionByName(
-        neighbours.join(bars.select("stock_code").distinct(), "stock_code", "left_semi"), allowMissingColumns=True
-    )
+    day, stored = F.col("trade_date"), fact.drop("change_rate").withColumn("_new", F.lit(False))
+    start, end = F.date_sub(F.lit(first), _NEARBY_DAYS), F.date_add(F.lit(last), _NEARBY_DAYS)
+    both = bars.withColumn("_new", F.lit(True)).unionByName(stored.where(day.between(start, end)))
+
+    stock = Window.partitionBy("stock_code").orderBy("trade_date", "_new")
+    touched = F.max("_new").over(stock.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    neighbours = {"_before": F.lag(day).over(stock), "_after": F.lead(day).over(stock)}
+    nearby = checkpoint(both.withColumns({"_touched": touched, **neighbours}).where("_touched"))
+
+    def nearest(dates: Column, order: Column, open_ended: Column) -> DataFrame:
+        stocks = broadcast_if_few(nearby.where(open_ended).select("stock_code"))
+        return first_per_key(stored.where(dates).join(stocks, "stock_code", "left_semi"), ["stock_code"], [order])
+
+    earlier = nearest(day < start, day.desc(), F.isnull("_before") & (day >= first))
+    later = nearest(day > end, day.asc(), F.isnull("_after") & F.col("_new"))
+    # A stored bar is superseded if the row after it, which is then a new one, has the same date.
+    current = nearby.where(~day.eqNullSafe(F.col("_after"))).select(*stored.columns)
+    timeline = current.unionByName(earlier).unionByName(later)
     marked = timeline.withColumn("_affected", F.col("_new") | F.lag("_new").over(stock_timeline()))
     return with_change_rate(marked).where("_affected").select(*fact.columns)

@@ -6,7 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.marts import stocks, summary
 from closingbell.marts.views import Views
-from closingbell.sources.tables import DEFAULT_STOCKS
+from closingbell.sources.tables import DEFAULT_STOCKS, RAW_LISTINGS, RAW_SECTORS
+
+
+def newest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's newest listing as it was scraped, with the columns that the dimension leaves out."""
+    return stocks.newest_listings(Views(spark, data_dir).read(RAW_LISTINGS))
+
+
+def newest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every daily bar."""
+    return Views(spark, data_dir).bars()
+
+
+def one_sector_per_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector that each stock is counted under."""
+    return stocks.one_sector_per_stock(Views(spark, data_dir).read(RAW_SECTORS))
 
 
 def target_universe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def current_stocks(raw_listings: DataFrame) -> DataFrame:
 
 def one_sector_per_stock(raw_sectors: DataFrame) -> DataFrame:
     """The first of each stock's sectors in code point order, so that the choice is the same on every run."""
-    return raw_sectors.groupBy("stock_code").agg(F.min("sector_name").alias("sector"))
+    return raw_sectors.dropna(subset="stock_code").groupBy("stock_code").agg(F.min("sector_name").alias("sector"))
 
 
 def stock_dimension(raw_listings: DataFrame, raw_sectors: DataFrame, clock: dt.datetime) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +39,8 @@ def volume_forecast(bars: DataFrame, cutoff: dt.date) -> DataFrame:
     if past.count() < _MIN_EXAMPLES:
         change = F.col("gap_10") / 2
     else:
-        change = _linear(LinearRegression(regParam=_RIDGE, standardization=False, solver="normal").fit(past), list(gaps))
+        model = LinearRegression(regParam=_RIDGE, standardization=False, solver="normal").fit(past)
+        change = _linear(model, list(gaps))
     predicted = (F.col("baseline") + change).alias("predicted")
     return examples.where(F.col("trade_date") >= cutoff).select(*BAR_KEY, "actual", "baseline", predicted)
 
@@ -76,7 +77,7 @@ def _before(examples: DataFrame, cutoff: dt.date, features: Sequence[str], label
     return past.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
 
 
-def _linear(model, features: Sequence[str]) -> Column:
+def _linear(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> Column:
     """A fitted model's linear score as a plain expression, which needs no vectors to be built."""
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
     return sum(terms, F.lit(float(model.intercept)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from closingbell.models.vectors import ReturnVectors, best_columns, best_pairs, unit_rows
 from closingbell.operators.versions import top_per_key
-from closingbell.runtime import checkpoint_counted
+from closingbell.runtime import checkpoint_counted, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def similar_stocks(fact: DataFrame, count: int = 5, max_shortfall: float = 0.04,
     """
     vectors = ReturnVectors.of(fact)
     count = min(count, vectors.stocks - 1)
-    peers = fact.sparkSession.createDataFrame([], _PAIRS).limit(0)
+    peers = small_frame(fact.sparkSession, [], _PAIRS)
     if count < 1:
         return peers
 
@@ -97,9 +97,9 @@ def _search_clusters(vectors: ReturnVectors, centres: np.ndarray, reach: int, co
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = best_columns(read(batch) @ centres.T, reach)
-            for cluster in nearest.T:
-                yield batch.append_column("cluster", pa.array(cluster)).append_column("blocks", pa.array(blocks[cluster]))
+            for cluster in best_columns(read(batch) @ centres.T, reach).T:
+                placed = batch.append_column("cluster", pa.array(cluster))
+                yield placed.append_column("blocks", pa.array(blocks[cluster]))
 
     def search(block: pa.Table) -> pa.Table:
         units = unit_rows(read(block))

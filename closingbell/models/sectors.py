@@ -1,9 +1,14 @@
-"""Suggesting a stock's sector from how it moves."""
+"""Suggesting a stock's sector from how it moves.
+
+The market's common move is removed from every stock's returns, and a sector is the sum of what is left
+of its members. A stock is taken out of its own sector's sum before it is compared with it, so its label
+never speaks for itself.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +20,28 @@ from closingbell.marts.stocks import one_sector_per_stock
 from closingbell.models.vectors import ReturnVectors, unit_rows
 from closingbell.runtime import checkpoint
 
+_Reader = Callable[[pa.RecordBatch], np.ndarray]
+
 
 def infer_sectors(fact: DataFrame, raw_sectors: DataFrame, sectors_per_pass: int = 1024) -> DataFrame:
     """Give each stock its `known_sector`, and as `predicted_sector` the sector that it moves most like.
 
-    The market's common move is removed from every stock's returns, and a sector is the sum of what is
-    left of its members. A stock is taken out of its own sector's sum before it is compared, so its label
-    never speaks for itself. Sectors are sent to the tasks `sectors_per_pass` at a time.
+    Tasks are sent `sectors_per_pass` sectors at a time, so any number of sectors fits.
     """
     vectors = ReturnVectors.of(fact)
+    own_moves = _without_market(vectors)
+    known = one_sector_per_stock(raw_sectors.where(F.col("sector_name") != ""))
+    stocks = checkpoint(vectors.rows.join(known, "stock_code", "left"))
+    sectors = _sector_sums(stocks.where(F.isnotnull("sector")), own_moves)
+
+    stocks = stocks.withColumns({"predicted_sector": F.lit(None).cast("string"), "score": F.lit(float("-inf"))})
+    for some_sectors in batched(sectors.orderBy("sector").toLocalIterator(), sectors_per_pass):
+        stocks = checkpoint(_keep_best(stocks, some_sectors, own_moves))
+    return stocks.select("stock_code", F.col("sector").alias("known_sector"), "predicted_sector")
+
+
+def _without_market(vectors: ReturnVectors) -> _Reader:
+    """Return a function that gives a batch's returns, less their part along the market's, at length 1."""
     read = vectors.matrix_reader()
     market = unit_rows(vectors.total((len(vectors.dates),), lambda block: unit_rows(block).sum(axis=0)))
 
@@ -31,52 +49,44 @@ def infer_sectors(fact: DataFrame, raw_sectors: DataFrame, sectors_per_pass: int
         returns = read(batch)
         return unit_rows(returns - np.outer(returns @ market, market))
 
-    def sum_by_sector(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return own_moves
+
+
+def _sector_sums(members: DataFrame, own_moves: _Reader) -> DataFrame:
+    """Each `sector` with the `count` of its members and the sum of their `moves`."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch["known_sector"].dictionary_encode()
-            sums = np.zeros((len(labels.dictionary), len(market)))
-            np.add.at(sums, labels.indices.to_numpy(), own_moves(batch))
+            labels, moves = batch["sector"].dictionary_encode(), own_moves(batch)
+            sums = np.zeros((len(labels.dictionary), moves.shape[1]))
+            np.add.at(sums, labels.indices.to_numpy(), moves)
             sector, day = np.indices(sums.shape).reshape(2, -1)
             yield pa.record_batch({"sector": labels.dictionary.take(sector), "day": day, "move": sums.ravel()})
 
-    def compare_with(stocks: DataFrame, sectors: Sequence[Row]) -> DataFrame:
-        names, sums = pa.array([row.sector for row in sectors]), np.array([row.moves for row in sectors])
-
-        def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                moves = own_moves(batch)
-                scores = moves @ unit_rows(sums).T
-                own = pc.index_in(batch["known_sector"], names).fill_null(-1).to_numpy()
-                member, own = own >= 0, own[own >= 0]
-                without_self = (moves[member] * unit_rows(sums[own] - moves[member])).sum(axis=1)
-                scores[member, own] = np.where(sizes[own] > 1, without_self, -np.inf)
-                so_far = batch["score"].to_numpy()
-                better = scores.max(axis=1) > so_far
-                yield pa.record_batch(
-                    {name: batch[name] for name in batch.schema.names}
-                    | {
-                        "predicted_sector": pc.if_else(better, names.take(scores.argmax(axis=1)), batch["predicted_sector"]),
-                        "score": np.maximum(scores.max(axis=1), so_far),
-                    }
-                )
-
-        sizes = np.array([row.members for row in sectors])
-        return checkpoint(stocks.mapInArrow(keep_best, stocks.schema))
-
-    known = one_sector_per_stock(raw_sectors.where(F.col("sector_name") != "")).withColumnRenamed("sector", "known_sector")
-    stocks = checkpoint(vectors.rows.join(known, "stock_code", "left"))
-    labelled = stocks.where(F.isnotnull("known_sector"))
-    sectors = (
-        labelled.mapInArrow(sum_by_sector, "sector string, day bigint, move double")
-        .groupBy("sector", "day")
-        .agg(F.sum("move").alias("move"))
-        .groupBy("sector")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "move")))["move"].alias("moves"))
-        .join(labelled.groupBy(F.col("known_sector").alias("sector")).agg(F.count(F.lit(1)).alias("members")), "sector")
-    )
+    partials = members.mapInArrow(add_up, "sector string, day bigint, move double")
+    days = partials.groupBy("sector", "day").agg(F.sum("move").alias("move"))
+    sums = days.groupBy("sector").agg(F.sort_array(F.collect_list(F.struct("day", "move")))["move"].alias("moves"))
+    return sums.join(members.groupBy("sector").count(), "sector")
 
-    stocks = stocks.withColumns({"predicted_sector": F.lit(None).cast("string"), "score": F.lit(float("-inf"))})
-    remaining = sectors.orderBy("sector").toLocalIterator()
-    while page := list(islice(remaining, sectors_per_pass)):
-        stocks = compare_with(stocks, page)
-    return stocks.select("stock_code", "known_sector", "predicted_sector")
+
+def _keep_best(stocks: DataFrame, sectors: Sequence[Row], own_moves: _Reader) -> DataFrame:
+    """Update `predicted_sector` and `score` for the stocks that one of these sectors fits better."""
+    names = pa.array([row["sector"] for row in sectors])
+    sums, sizes = np.array([row["moves"] for row in sectors]), np.array([row["count"] for row in sectors])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            moves = own_moves(batch)
+            scores = moves @ unit_rows(sums).T
+
+            positions = pc.index_in(batch["sector"], names).fill_null(-1).to_numpy()
+            member, own = positions >= 0, positions[positions >= 0]
+            without_self = (moves[member] * unit_rows(sums[own] - moves[member])).sum(axis=1)
+            scores[member, own] = np.where(sizes[own] > 1, without_self, -np.inf)
+
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            better = scores.max(axis=1) > columns["score"].to_numpy()
+            best = {"predicted_sector": names.take(scores.argmax(axis=1)), "score": scores.max(axis=1)}
+            yield pa.record_batch(columns | {name: pc.if_else(better, best[name], columns[name]) for name in best})
+
+    return stocks.mapInArrow(compare, stocks.schema)

@@ -26,9 +26,8 @@ def fair_price_to_book(dimension: DataFrame) -> DataFrame:
     )
     fitted = lines.where((F.col("peers") >= _MIN_PEERS) & F.isnotnull("slope"))
     fair = F.exp(F.col("mean_log_pbr") + F.col("slope") * (roe - F.col("mean_roe")))
-    return salted_join(stocks, fitted, ["sector"]).select(
-        "stock_code", "sector", "peers", "slope", fair.alias("fair_pbr"), F.try_divide("pbr", fair).alias("price_to_fair")
-    )
+    implied = fair.alias("fair_pbr"), F.try_divide("pbr", fair).alias("price_to_fair")
+    return salted_join(stocks, fitted, ["sector"]).select("stock_code", "sector", "peers", "slope", *implied)
 
 
 def valuation_styles(stocks: DataFrame, styles: int = 4) -> DataFrame:

@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class ReturnVectors:
-    """`rows` has each stock's `dates` and `returns`; a vector has an entry per one of `dates`, 0 where none is given."""
+    """A row per stock with its own `dates` and `returns`. Its vector spans all `dates`, with 0 where it has none."""
 
     rows: DataFrame
     dates: list[dt.date]

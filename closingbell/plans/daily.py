@@ -65,9 +65,10 @@ def end_of_day(warehouse: Warehouse, landed: Folder, run: Run, incremental: bool
 
 def pending_days(warehouse: Warehouse, landed: Folder) -> list[dt.date]:
     """Return the days on which listing pages or quotes landed and that no run has finished, oldest first."""
-    pages, quotes = (landed.read(table).select(date_of("fetched_at")) for table in (tables.LISTING_PAGES, tables.QUOTES))
+    fetched = date_of("fetched_at")
+    days = landed.read(tables.LISTING_PAGES).select(fetched).union(landed.read(tables.QUOTES).select(fetched))
     finished = warehouse.loads(tables.DAILY_RUNS)
-    return sorted(day for (day,) in pages.union(quotes).distinct().collect() if _day_run(day).load_id not in finished)
+    return sorted(day for (day,) in days.distinct().collect() if _day_run(day).load_id not in finished)
 
 
 def catch_up(warehouse: Warehouse, landed: Folder, gate: bool = False) -> list[dt.date]:

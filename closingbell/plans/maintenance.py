@@ -42,9 +42,10 @@ def reload_marts(warehouse: Warehouse, supplied_stocks: DataFrame, raw_prices: D
 def restore_dump(warehouse: Warehouse, table: Table, path: str, load_id: str) -> tuple[int, int]:
     """Load CSV files into a table, and return the numbers of rows loaded and of records set aside."""
     rows, malformed = files.read_csv(warehouse.spark, table, path)
+    appendable = table.layout is Layout.LOADS
     loaded, set_aside = in_parallel(
         warehouse.spark,
-        lambda: warehouse.append(table, rows, load_id) if table.layout is Layout.LOADS else warehouse.reload(table, rows),
+        lambda: warehouse.append(table, rows, load_id) if appendable else warehouse.reload(table, rows),
         lambda: warehouse.append(tables.MALFORMED_RECORDS, malformed, f"{load_id}-{table.name}"),
     )
     log.info("Restored %d rows of %s; %d records didn't fit", loaded, table.name, set_aside)
@@ -57,7 +58,8 @@ def expire(warehouse: Warehouse, table: Table, cutoff: dt.datetime) -> int:
     Loads without such rows aren't rewritten.
     """
     expired = F.col("ingested_at") < local_time(cutoff)
-    by_load = dict(warehouse.read_loads(table, warehouse.loads(table)).where(expired).groupBy("load_id").count().collect())
+    stored = warehouse.read_loads(table, warehouse.loads(table))
+    by_load = dict(stored.where(expired).groupBy("load_id").count().collect())
     if by_load:
         remaining = warehouse.read_loads(table.with_origin, by_load).where(~expired | F.isnull("ingested_at"))
         warehouse.rewrite_loads(table, by_load, remaining)

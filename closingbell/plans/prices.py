@@ -57,7 +57,7 @@ def refresh_fact(warehouse: Warehouse) -> None:
         fact = warehouse.read(FACT_DAILY_PRICE)
         versions = warehouse.read_loads(RAW_PRICES, covered | pending).where(on_dates(dates))
         winners = newest_bars(versions, "load_id").where(F.col("load_id").isin(list(pending))).drop("load_id")
-        changed = checkpoint(restated_bars(fact, checkpoint(winners), dates[0], dates[-1]))
+        changed = checkpoint(restated_bars(fact, winners, dates[0], dates[-1]))
         unchanged = fact.where(on_dates(trade_dates(changed))).join(changed, list(BAR_KEY), "left_anti")
         warehouse.replace_dates(FACT_DAILY_PRICE, unchanged.unionByName(changed))
     _note_covered(warehouse, pending)

@@ -127,7 +127,8 @@ def quality_gate(
 def reload_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the marts from the supplied stocks and the raw prices, and return the summary."""
     warehouse, folder = Warehouse.scratch(spark), Folder(spark, data_dir)
-    maintenance.reload_marts(warehouse, folder.read(tables.SUPPLIED_STOCKS), folder.read(tables.RAW_PRICES), Run().clock)
+    supplied, raw_prices = folder.read(tables.SUPPLIED_STOCKS), folder.read(tables.RAW_PRICES)
+    maintenance.reload_marts(warehouse, supplied, raw_prices, dt.datetime.now())
     return warehouse.read(tables.MARKET_SUMMARY)
 
 

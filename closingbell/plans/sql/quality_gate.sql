@@ -7,7 +7,7 @@ WITH verdicts AS (
             coalesce((SELECT max(ingested_at) FROM raw_prices) >= as_of - INTERVAL 48 HOURS, false),
             status = 'PASS'
         ) AS passed
-    FROM (SELECT *, unnest([TIMESTAMP '2025-03-23 12:00:00', TIMESTAMP '2025-03-28 18:00:00']) AS as_of FROM price_suite)
+    FROM (SELECT *, unnest(['2025-03-23 12:00:00', '2025-03-28 18:00:00'])::TIMESTAMP AS as_of FROM price_suite)
 )
 SELECT
     as_of,

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.arrays import names_where
 from closingbell.functions.numbers import clean_figure, parse_whole
 from closingbell.functions.times import age_hours
 from closingbell.history.listings import daily_listings
+from closingbell.ingest.quotes import download_outcomes
 from closingbell.marts.stocks import FIGURES, typed_figures
 from closingbell.operators.versions import recency
 from closingbell.quality.checks import Freshness
@@ -75,6 +76,36 @@ def close_disagreements(raw_listings: DataFrame, bars: DataFrame, tolerance_perc
     )
 
 
+def market_cap_outliers(raw_listings: DataFrame, factor: int = 100) -> DataFrame:
+    """The days on which a stock's market cap is over `factor` times its median, or under that fraction of it.
+
+    These are nearly always figures in the wrong unit, and one of them is enough to put a small stock
+    into the priced universe and to swamp its market's total.
+    """
+    cap, usual = F.col("market_cap"), F.col("usual_market_cap")
+    caps = daily_listings(raw_listings).select("id", "stock_code", "ingested_at", parse_whole(cap).alias("market_cap"))
+    compared = caps.where(cap > 0).withColumn("usual_market_cap", F.median(cap).over(Window.partitionBy("stock_code")))
+    return compared.where((cap > usual * factor) | (cap < usual / factor))
+
+
+def target_deliveries(targets: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each target stock: its downloads, how many of them loaded, and the bars that they add.
+
+    `status` is `not_landed`, `failed`, `partial` or `complete`. Downloads that never arrived leave no
+    trace among the quotes, so only the list of targets can show them.
+    """
+    outcomes = download_outcomes(quotes.join(targets, "ticker", "left_semi"))
+    delivered = targets.join(outcomes, "ticker", "left").groupBy("stock_code", "ticker")
+    downloads, loaded = F.count("outcome"), F.count_if(F.col("outcome") == "loaded")
+    status = F.when(downloads == 0, "not_landed").when(loaded == 0, "failed").when(loaded < downloads, "partial")
+    return delivered.agg(
+        downloads.alias("downloads"),
+        loaded.alias("loaded_downloads"),
+        F.coalesce(F.sum("rows_inserted"), F.lit(0)).alias("bars"),
+        status.otherwise("complete").alias("status"),
+    )
+
+
 def control_totals(rows: DataFrame) -> DataFrame:
     """Counts for each text column that show whether a copy of a table lost or changed any value."""
     names = [name for name, kind in rows.dtypes if kind == "string"]

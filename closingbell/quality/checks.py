@@ -66,7 +66,8 @@ class NullRatio:
 
     def verdict(self, clock: dt.datetime) -> Column:
         ratio = share(F.count_if(F.isnull(self.column)), F.count(F.lit(1)))
-        return make_verdict(self.column, "null_ratio", self.status(ratio), f"<= {self.max_ratio}", format_fixed(ratio, 4))
+        expected = f"<= {self.max_ratio}"
+        return make_verdict(self.column, "null_ratio", self.status(ratio), expected, format_fixed(ratio, 4))
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,28 @@ class ValueRange:
         )
 
 
+@dataclass(frozen=True)
+class NotNull:
+    """A column is always filled. The actual value counts the nulls."""
+
+    column: str
+
+    def verdict(self, clock: dt.datetime) -> Column:
+        nulls = F.count_if(F.isnull(self.column))
+        return make_verdict(self.column, "not_null", F.when(nulls == 0, PASS).otherwise(FAIL), "0", nulls)
+
+
+@dataclass(frozen=True)
+class UniqueKey:
+    """No two rows share a key. The actual value counts the surplus rows."""
+
+    columns: Sequence[str]
+
+    def verdict(self, clock: dt.datetime) -> Column:
+        surplus = F.count(F.lit(1)) - F.count_distinct(F.struct(*self.columns))
+        return make_verdict(None, "unique_key", F.when(surplus == 0, PASS).otherwise(FAIL), "0", surplus)
+
+
 @dataclass(frozen=True)
 class Suite:
     """The checks to run on one table."""
@@ -139,10 +162,18 @@ def null_ratio_suite(table: Table) -> Suite:
     return Suite(table, [NullRatio(column) for column in table.columns])
 
 
+def constraint_suite(table: Table) -> Suite:
+    """A table's declared key and required columns, which Parquet doesn't enforce as a database would."""
+    return Suite(table, [UniqueKey(table.key), *map(NotNull, table.required)])
+
+
+ENOUGH_LISTINGS = RowCount(100)
 ENOUGH_PRICES = RowCount(10)
 FEW_MISSING_CLOSES = NullRatio("close")
 
-LISTING_SUITE = Suite(RAW_LISTINGS, (RowCount(100), NullRatio("stock_name"), NullRatio("market_type")))
+LISTING_SUITE = Suite(RAW_LISTINGS, (ENOUGH_LISTINGS, NullRatio("stock_name"), NullRatio("market_type")))
 PRICE_SUITE = Suite(RAW_PRICES, (ENOUGH_PRICES, FEW_MISSING_CLOSES, Freshness("ingested_at")))
 SUMMARY_SUITE = Suite(MARKET_SUMMARY, (RowCount(1),))
-PRICE_RANGE_SUITE = Suite(RAW_PRICES, (*(ValueRange(name, 1, 10**7) for name in PRICES), ValueRange("volume", 0, 10**11)))
+PRICE_RANGE_SUITE = Suite(
+    RAW_PRICES, (*(ValueRange(name, 1, 10**7) for name in PRICES), ValueRange("volume", 0, 10**11))
+)

@@ -3,49 +3,74 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.marts.stocks import target_universe
 from closingbell.marts.views import Views
-from closingbell.quality import audits, log
-from closingbell.quality.checks import LISTING_SUITE, PRICE_RANGE_SUITE, PRICE_SUITE, SUMMARY_SUITE, null_ratio_suite
+from closingbell.quality import audits, checks, log
+from closingbell.quality.checks import Suite
 from closingbell.quality.quarantine import quarantine
 from closingbell.sources.folder import Folder
-from closingbell.sources.tables import QUALITY_LOG, QUARANTINED_BARS, RAW_LISTINGS, RAW_PRICES, RAW_SECTORS
+from closingbell.sources.tables import (
+    DEFAULT_STOCKS,
+    QUALITY_LOG,
+    QUARANTINED_BARS,
+    QUOTES,
+    RAW_LISTINGS,
+    RAW_PRICES,
+    RAW_SECTORS,
+)
 from closingbell.sources.warehouse import Warehouse
 
 _RAW_TABLES = (RAW_LISTINGS, RAW_PRICES, RAW_SECTORS)
+_NOON = dt.datetime(2025, 3, 23, 12)
 
 
 def listing_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and log that the raw listings have enough rows, and few missing names and markets."""
-    return _logged(LISTING_SUITE.verdicts(Folder(spark, data_dir).read(RAW_LISTINGS), dt.datetime.now()))
+    return _checked(spark, data_dir, [checks.LISTING_SUITE])
 
 
-def price_suite(spark: SparkSession, data_dir: str, clock: dt.datetime = dt.datetime(2025, 3, 23, 12)) -> DataFrame:
+def price_suite(spark: SparkSession, data_dir: str, clock: dt.datetime = _NOON) -> DataFrame:
     """Check and log that the raw prices have enough rows, few missing closes and a recent load."""
-    return _logged(PRICE_SUITE.verdicts(Folder(spark, data_dir).read(RAW_PRICES), clock))
+    return _checked(spark, data_dir, [checks.PRICE_SUITE], clock)
 
 
 def summary_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and log that the market summary has rows."""
-    return _logged(SUMMARY_SUITE.verdicts(Views(spark, data_dir).summary(), dt.datetime.now()))
+    return _logged(checks.SUMMARY_SUITE.verdicts(Views(spark, data_dir).summary(), dt.datetime.now()))
+
+
+def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and log that each raw table has enough rows."""
+    minimums = {RAW_LISTINGS: checks.ENOUGH_LISTINGS, RAW_PRICES: checks.ENOUGH_PRICES, RAW_SECTORS: checks.RowCount(1)}
+    return _checked(spark, data_dir, [Suite(table, [check]) for table, check in minimums.items()])
 
 
 def check_null_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and log the share of nulls in every column of the raw tables."""
-    folder, clock = Folder(spark, data_dir), dt.datetime.now()
-    verdicts = [null_ratio_suite(table).verdicts(folder.read(table), clock) for table in _RAW_TABLES]
-    return _logged(reduce(DataFrame.unionByName, verdicts))
+    return _checked(spark, data_dir, [checks.null_ratio_suite(table) for table in _RAW_TABLES])
+
+
+def check_freshness(spark: SparkSession, data_dir: str, clock: dt.datetime = _NOON) -> DataFrame:
+    """Check and log that each raw table was loaded recently."""
+    return _checked(spark, data_dir, [Suite(table, [checks.Freshness("ingested_at")]) for table in _RAW_TABLES], clock)
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and log the declared keys and required columns of the raw tables."""
+    return _checked(spark, data_dir, [checks.constraint_suite(table) for table in _RAW_TABLES])
 
 
 def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and log that raw prices and volumes lie within bounds, and return the figures behind each verdict."""
-    verdicts = _logged(PRICE_RANGE_SUITE.verdicts(Folder(spark, data_dir).read(RAW_PRICES), dt.datetime.now()))
     figures = F.from_json("details", "too_low bigint, too_high bigint, min_value bigint, max_value bigint")
-    return verdicts.withColumn("figures", figures).select("check_name", "table_name", "check_type", "status", "figures.*")
+    verdicts = _checked(spark, data_dir, [checks.PRICE_RANGE_SUITE]).withColumn("figures", figures)
+    return verdicts.select("check_name", "table_name", "check_type", "status", "figures.*")
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +103,17 @@ def reconcile_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.close_disagreements(views.read(RAW_LISTINGS), views.bars())
 
 
+def market_cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings whose market cap is out of all proportion to their stock's usual one."""
+    return audits.market_cap_outliers(Folder(spark, data_dir).read(RAW_LISTINGS))
+
+
+def target_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the landed downloads delivered for each stock that the price job follows."""
+    views = Views(spark, data_dir)
+    return audits.target_deliveries(target_universe(views.stocks(), views.read(DEFAULT_STOCKS)), views.read(QUOTES))
+
+
 def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken runs of each check not passing."""
     return log.incidents(Folder(spark, data_dir).read(QUALITY_LOG))
@@ -88,5 +124,12 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.weekly_scorecard(Folder(spark, data_dir).read(QUALITY_LOG))
 
 
+def _checked(
+    spark: SparkSession, data_dir: str, suites: Sequence[Suite], clock: dt.datetime | None = None
+) -> DataFrame:
+    folder, clock = Folder(spark, data_dir), clock or dt.datetime.now()
+    return _logged(reduce(DataFrame.unionByName, (suite.verdicts(folder.read(suite.table), clock) for suite in suites)))
+
+
 def _logged(verdicts: DataFrame) -> DataFrame:
     return log.log_verdicts(Warehouse.scratch(verdicts.sparkSession), verdicts, "checks").drop("id")

@@ -1,16 +1,4 @@
--- uses: check_null_ratio
-WITH verdicts AS (
-    FROM check_null_ratio WHERE check_name = 'raw_prices_close_null_ratio'
-    UNION ALL
-    SELECT
-        'raw_prices_row_count', 'raw_prices', 'row_count',
-        if(count(*) >= 10, 'PASS', 'FAIL'), '>= 10', count(*)::VARCHAR, ''
-    FROM raw_prices
-    UNION ALL
-    SELECT
-        'raw_prices_freshness', 'raw_prices', 'freshness',
-        CASE WHEN age <= 48 THEN 'PASS' WHEN age > 48 THEN 'WARN' ELSE 'FAIL' END,
-        '<= 48h', coalesce(printf('%.1fh', age), 'no data'), ''
-    FROM (SELECT date_diff('microsecond', max(ingested_at), TIMESTAMP '2025-03-23 12:00:00') / 3.6e9 AS age FROM raw_prices)
-)
-SELECT *, TIMESTAMP '2025-03-23 12:00:00' AS checked_at FROM verdicts
+-- uses: check_row_count, check_null_ratio, check_freshness
+SELECT * REPLACE (TIMESTAMP '2025-03-23 12:00:00' AS checked_at)
+FROM (FROM check_freshness UNION ALL BY NAME FROM check_row_count UNION ALL BY NAME FROM check_null_ratio)
+WHERE check_name IN ('raw_prices_row_count', 'raw_prices_close_null_ratio', 'raw_prices_freshness')

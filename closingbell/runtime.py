@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole session runs in one process."""
@@ -55,6 +57,14 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, counted.get["rows"]
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored frame of short keys, and mark it for broadcast if it is small enough.
+
+    Left to itself, Spark would learn the size only after it had begun to shuffle the other side.
+    """
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Make a frame of a few local rows whose size the planner knows and that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -27,6 +27,7 @@ WITH limits (endpoint, usual, most) AS (
 )
 SELECT
     request_id, endpoint,
-    CASE WHEN NOT valid THEN 'invalid' WHEN endpoint = 'stock' AND matches = 0 THEN 'not_found' ELSE 'ok' END AS outcome,
+    CASE WHEN NOT valid THEN 'invalid' WHEN endpoint = 'stock' AND matches = 0 THEN 'not_found' ELSE 'ok' END
+        AS outcome,
     if(valid, least(matches, allowed), NULL) AS result_rows
 FROM matched

@@ -22,19 +22,22 @@ _CSV = {
 _RECORDS_PER_CSV_FILE = 500_000
 
 
-def export_json(rows: DataFrame, table: Table, path: str) -> None:
-    """Write a table's records as JSON lines with every field present, in place of an earlier export.
+def export_json(rows: DataFrame, table: Table, folder: str) -> None:
+    """Write a table's records as JSON lines, with every field present, to a subfolder named after it.
 
-    The export fails on a row that lacks a required field.
+    They replace an earlier export of that table and nothing else. A row that lacks a required field
+    fails the export.
     """
     checked = {
         name: F.coalesce(name, F.raise_error(f"A record of {table.name} lacks its {name}")) for name in table.required
     }
-    table.as_served.conform(rows).withColumns(checked).write.json(path, mode="overwrite", ignoreNullFields=False)
+    records = table.as_served.conform(rows).withColumns(checked)
+    records.write.json(f"{folder}/{table.name}", mode="overwrite", ignoreNullFields=False)
 
 
-def read_json(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    return spark.read.json(path, schema=table.as_served.ddl, mode="FAILFAST")
+def read_json(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+    """Read back what `export_json` wrote."""
+    return spark.read.json(f"{folder}/{table.name}", schema=table.as_served.ddl, mode="FAILFAST")
 
 
 def dump_csv(rows: DataFrame, table: Table, path: str) -> None:

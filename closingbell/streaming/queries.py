@@ -55,7 +55,9 @@ def stream_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, jobs.check_daily_loads, tables.RAW_PRICES).read(tables.LOAD_CHECKS)
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *inputs: tables.Table) -> Warehouse:
+def _replayed(
+    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *inputs: tables.Table
+) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     replay(Folder(spark, data_dir), inputs, partial(job, warehouse=warehouse))
     return warehouse

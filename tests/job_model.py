@@ -28,7 +28,9 @@ class Installation:
 
         if memberships := page_model.newest_memberships(landed("sector_list_pages"), landed("sector_pages")):
             self.connection.execute("DELETE FROM raw_sectors")
-            self.connection.executemany("INSERT INTO raw_sectors (sector_name, stock_code, stock_name) VALUES (?, ?, ?)", memberships)
+            self.connection.executemany(
+                "INSERT INTO raw_sectors (sector_name, stock_code, stock_name) VALUES (?, ?, ?)", memberships
+            )
         parsed = [row for record in landed("listing_pages") for row in page_model.ListingPage(record).raw_rows()]
         if not parsed:
             return 0
@@ -50,9 +52,11 @@ class Installation:
 
     def catch_up(self) -> list[tuple]:
         """Run each landed day, and return a row of `daily_runs` for each."""
-        fetched = {record["fetched_at"].date() for name in ("listing_pages", "quotes") for record in read_records(self.folder, name)}
+        landed = read_records(self.folder, "listing_pages") + read_records(self.folder, "quotes")
+        fetched = {record["fetched_at"].date() for record in landed}
         return [(day, *self.end_of_day(day)) for day in sorted(fetched)]
 
     def _append(self, table: str, query: str, order: str) -> int:
-        numbered = f"SELECT (SELECT max(id) FROM {table}) + row_number() OVER (ORDER BY {order}) AS id, * EXCLUDE ({order})"
-        return self.connection.execute(f"INSERT INTO {table} BY NAME {numbered} FROM ({query})").fetchall()[0][0]
+        new_id = f"(SELECT max(id) FROM {table}) + row_number() OVER (ORDER BY {order})"
+        numbered = f"SELECT {new_id} AS id, * EXCLUDE ({order}) FROM ({query})"
+        return self.connection.execute(f"INSERT INTO {table} BY NAME {numbered}").fetchall()[0][0]

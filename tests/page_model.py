@@ -154,8 +154,9 @@ def newest_memberships(list_pages: list[dict], member_pages: list[dict]) -> list
     crawls = {}
     for page in member_pages:
         crawl = page["fetched_at"].date()
+        links = [link for link in lists.get(crawl, []) if "sise_group_detail" in link.attributes.get("href", "")]
         for member in parse(page["html"] or "").all("a", "name_area"):
-            for link in lists.get(crawl, []) if member.digits_after("code=") else []:
-                if "sise_group_detail" in link.attributes.get("href", "") and link.digits_after("no=") == page["sector_id"]:
+            for link in links:
+                if member.digits_after("code=") and link.digits_after("no=") == page["sector_id"]:
                     crawls.setdefault(crawl, []).append((link.text, member.digits_after("code="), member.text))
     return crawls[max(crawls)] if crawls else []

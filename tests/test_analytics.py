@@ -27,7 +27,10 @@ def returns(spark, **histories):
 
 def test_a_week_runs_from_monday_through_sunday(spark):
     weeks = series.period_bars(closes(spark, A=[None, 10, 30, 5, 10, 10, 20, 25])).where("period = 'week'")
-    assert rows(weeks.drop("stock_code", "period")) == [(day(1), 10, 30, 5, 20, 6, 6, None), (day(8), 25, 25, 25, 25, 1, 1, Decimal("0.25"))]
+    assert rows(weeks.drop("stock_code", "period")) == [
+        (day(1), 10, 30, 5, 20, 6, 6, None),
+        (day(8), 25, 25, 25, 25, 1, 1, Decimal("0.25")),
+    ]
 
 
 def test_the_earliest_of_equal_drawdowns_counts(spark):
@@ -57,7 +60,9 @@ def test_breadth_takes_the_middle_two_of_an_even_count(spark):
 
 def test_beta_of_flat_stocks_and_flat_markets(spark):
     swings = [1, -2] * 10
-    fitted = markets.stock_beta(returns(spark, a1=swings, a2=[3] * 20, b1=swings, b2=[7 - n for n in swings], c1=swings[1:]))
+    fitted = markets.stock_beta(
+        returns(spark, a1=swings, a2=[3] * 20, b1=swings, b2=[7 - n for n in swings], c1=swings[1:])
+    )
     assert rows(fitted, "stock_code", "beta", "correlation") == [
         ("a1", pytest.approx(2), pytest.approx(1)),
         ("a2", 0.0, None),

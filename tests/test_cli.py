@@ -17,12 +17,16 @@ def run(spark, capsys):
 
 
 def test_a_day_in_the_life_of_a_warehouse(run, small, tmp_path):
-    landed, root = write_recent_copy(small, tmp_path, dt.date(2025, 3, 17), dt.date(2025, 3, 25)), tmp_path / "warehouse"
+    landed = write_recent_copy(small, tmp_path, dt.date(2025, 3, 17), dt.date(2025, 3, 25))
+    root = tmp_path / "warehouse"
     assert run("catch-up", root, landed) == {"days": ["2025-03-24"]}
 
     (largest,) = run("stocks", root, "--market", "KOSPI", "--limit", 1)
     assert run("stock", root, largest["stock_code"]) == [largest]
-    assert [bar["trade_date"] for bar in run("prices", root, "004213", "--end", "2025-03-18")] == ["2025-03-18", "2025-03-17"]
+    assert [bar["trade_date"] for bar in run("prices", root, "004213", "--end", "2025-03-18")] == [
+        "2025-03-18",
+        "2025-03-17",
+    ]
     assert run("summary", root)[0]["updated_at"] == "2025-03-24 18:00:00"
     assert {verdict["status"] for verdict in run("logs", root, "--status", "PASS")} == {"PASS"}
 
@@ -30,7 +34,10 @@ def test_a_day_in_the_life_of_a_warehouse(run, small, tmp_path):
     assert sizes["after"] < sizes["before"]
     assert run("expire", root, "raw_listings", "2025-01-01")["deleted"] > 0
     run("export", root, "raw_prices", "csv", tmp_path / "dump")
-    assert run("restore", tmp_path / "copy", "raw_prices", tmp_path / "dump") == {"loaded": sizes["after"], "set_aside": 0}
+    assert run("restore", tmp_path / "copy", "raw_prices", tmp_path / "dump") == {
+        "loaded": sizes["after"],
+        "set_aside": 0,
+    }
     run("reload", tmp_path / "copy", landed)
     assert run("prices", tmp_path / "copy", "004213") == run("prices", root, "004213")
 

@@ -44,7 +44,9 @@ def test_the_price_job(spark, two_days):
 def test_all_jobs_on_rough_tables(spark, rough, tiny_tasks):
     model = Installation(rough)
     model.end_of_day()
-    assert_same_rows(queries.end_of_day_run(spark, rough).collect(), [(*row, CLOCK) for row in model.rows("market_summary")])
+    assert_same_rows(
+        queries.end_of_day_run(spark, rough).collect(), [(*row, CLOCK) for row in model.rows("market_summary")]
+    )
 
 
 def test_loading_the_same_input_again_leaves_the_marts_unchanged(spark, warehouse, two_days):
@@ -63,10 +65,16 @@ def test_loading_the_same_input_again_leaves_the_marts_unchanged(spark, warehous
 def test_catching_up_survives_a_stop_before_any_write(spark, warehouse, two_days):
     landed, model = Folder(spark, two_days), Installation(two_days)
     first_day = [tables.RAW_LISTINGS, tables.FACT_DAILY_PRICE]
-    second_day = [tables.DIM_STOCK, tables.RAW_PRICES, tables.FACT_DAILY_PRICE, tables.MARKET_SUMMARY, tables.DAILY_RUNS]
-    for finished, stops in enumerate([first_day, second_day]):
+    second_day = [
+        tables.DIM_STOCK,
+        tables.RAW_PRICES,
+        tables.FACT_DAILY_PRICE,
+        tables.MARKET_SUMMARY,
+        tables.DAILY_RUNS,
+    ]
+    for done, stops in enumerate([first_day, second_day]):
         for table in stops:
-            with pytest.raises(Stopped), stop_at(table, lambda n=finished: len(warehouse.loads(tables.DAILY_RUNS)) == n):
+            with pytest.raises(Stopped), stop_at(table, lambda n=done: len(warehouse.loads(tables.DAILY_RUNS)) == n):
                 daily.catch_up(warehouse, landed)
 
     resumed = Warehouse(spark, warehouse.root)
@@ -98,7 +106,9 @@ def test_an_empty_dimension_prices_the_defaults_like_a_missing_one(spark, wareho
 def test_a_crawl_without_members_leaves_the_sectors_alone(spark, warehouse, small):
     folder = Folder(spark, small)
     warehouse.create_missing(folder, tables.RAW_SECTORS)
-    assert load_sector_pages(warehouse, folder.read(tables.SECTOR_LIST_PAGES), tables.SECTOR_PAGES.empty(spark), "x") == 0
+    assert load_sector_pages(
+        warehouse, folder.read(tables.SECTOR_LIST_PAGES), tables.SECTOR_PAGES.empty(spark), "x"
+    ) == 0
     assert rows(warehouse.read(tables.RAW_SECTORS)) == rows(folder.read(tables.RAW_SECTORS))
 
 

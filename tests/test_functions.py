@@ -112,7 +112,11 @@ def test_tickers(spark):
     stocks = [("005930", "KOSPI"), ("247540", "KOSDAQ"), ("000000", None), ("000001", "kospi")]
     tickers = apply(spark, text.ticker_of, stocks, "code string, market string")
     assert tickers == ["005930.KS", "247540.KQ", "000000.KQ", "000001.KQ"]
-    assert apply(spark, text.stock_code_of, ["005930.KS", "005930", "1.2.3"], "ticker string") == ["005930", "005930", "1"]
+    assert apply(spark, text.stock_code_of, ["005930.KS", "005930", "1.2.3"], "ticker string") == [
+        "005930",
+        "005930",
+        "1",
+    ]
 
 
 def test_the_last_argument_of_a_link(spark):

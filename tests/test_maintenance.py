@@ -2,6 +2,8 @@ import random
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from closingbell.marts.prices import price_fact
 from closingbell.plans import maintenance, merges
 from closingbell.plans.daily import MARTS
@@ -16,15 +18,16 @@ def data_files(warehouse, table):
     return set(Path(warehouse.path(table)).rglob("*.parquet"))
 
 
-def test_refreshing_after_any_loads_equals_rebuilding(spark, warehouse):
+@pytest.mark.parametrize("spacing", [1, 6], ids=["dense dates", "sparse dates"])
+def test_refreshing_after_any_loads_equals_rebuilding(spark, warehouse, spacing):
     chance, ids = random.Random(11), iter(random.Random(12).sample(range(1000), 1000))
-    for load in range(7):
-        first = chance.randrange(1, 14)
-        batch = [
-            price(chance.choice("ABCDE"), first + chance.randrange(3), chance.choice([None, 0, 90, 100, 110]), chance.choice([None, 1, 2, 3]), id=next(ids))
-            for _ in range(chance.choice([0, 3, 10, 10]) if load else 10)
-        ]
-        warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, batch), f"load-{load}")
+
+    def version(first):
+        traded, close = (first + chance.randrange(3)) * spacing, chance.choice([None, 0, 90, 100, 110, 120])
+        return price(chance.choice("ABCDEFG"), traded, close, chance.choice([None, 1, 2, 3]), id=next(ids))
+
+    for load, (first, size) in enumerate([(9, 12), (1, 12), (5, 12), (4, 3), (8, 12), (2, 0), (5, 12), (12, 12)]):
+        warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, [version(first) for _ in range(size)]), f"load-{load}")
         if load != 3:
             refresh_fact(warehouse)
             assert rows(warehouse.read(FACT_DAILY_PRICE)) == rows(price_fact(warehouse.read(RAW_PRICES)))
@@ -39,13 +42,20 @@ def test_a_late_bar_rewrites_only_its_date_and_that_of_the_next_bar(spark, wareh
     refresh_fact(warehouse)
     rewritten = {file.parent.name for file in data_files(warehouse, FACT_DAILY_PRICE) - before}
     assert rewritten == {f"trade_date={day(2)}", f"trade_date={day(90)}"}
-    assert (day(90), "A", Decimal("0.25")) in rows(warehouse.read(FACT_DAILY_PRICE), "trade_date", "stock_code", "change_rate")
+    assert (day(90), "A", Decimal("0.25")) in rows(
+        warehouse.read(FACT_DAILY_PRICE), "trade_date", "stock_code", "change_rate"
+    )
     assert warehouse.read(FACT_DAILY_PRICE).count() == 7
 
 
 def test_a_merge_never_lets_an_older_bar_win(spark, warehouse):
     stored = [price("A", 1, 10, 5), price("B", 1, 10, 5), price("A", 2, 10, None), price("A", 3, 10, 5)]
-    batch = [price("A", 1, None, 6, id=11), price("A", 1, 30, 4, id=12), price("A", 2, 20, 9, id=13), price("C", 1, 20, id=14)]
+    batch = [
+        price("A", 1, None, 6, id=11),
+        price("A", 1, 30, 4, id=12),
+        price("A", 2, 20, 9, id=13),
+        price("C", 1, 20, id=14),
+    ]
     warehouse.replace_dates(CURRENT_BARS, frame(spark, RAW_PRICES, stored))
     before = data_files(warehouse, CURRENT_BARS)
     merges.merge_bars(warehouse, frame(spark, RAW_PRICES, batch), "first")
@@ -66,7 +76,9 @@ def test_a_dimension_merge_says_what_changed_and_deletes_nothing(spark, warehous
     old = [listing("A", per="1"), listing("B", per="1"), listing("C")]
     new = [listing("A", 2, per="1.00"), listing("B", 2, per=None), listing("D", 2)]
     for load_id, batch in (("old", old), ("new", new)):
-        merges.merge_listings(warehouse, frame(spark, RAW_LISTINGS, batch), tables.RAW_SECTORS.empty(spark), Run(at(3), load_id))
+        merges.merge_listings(
+            warehouse, frame(spark, RAW_LISTINGS, batch), tables.RAW_SECTORS.empty(spark), Run(at(3), load_id)
+        )
     assert rows(merges.dimension_after_merge(warehouse, "new"), "stock_code", "per", "action") == [
         ("A", Decimal(1), "same"),
         ("B", None, "changed"),
@@ -78,10 +90,16 @@ def test_a_dimension_merge_says_what_changed_and_deletes_nothing(spark, warehous
 def test_retention_touches_only_loads_with_expired_rows(spark, warehouse):
     loads = {"old": [1, 2], "mixed": [2, 3, None], "new": [4]}
     for load_id, days in loads.items():
-        warehouse.append(RAW_LISTINGS, frame(spark, RAW_LISTINGS.with_origin, [listing("A", n, page_id=9) for n in days]), load_id)
+        warehouse.append(
+            RAW_LISTINGS, frame(spark, RAW_LISTINGS.with_origin, [listing("A", n, page_id=9) for n in days]), load_id
+        )
     before = data_files(warehouse, RAW_LISTINGS)
     assert [maintenance.expire(warehouse, RAW_LISTINGS, at(3, 16)) for _ in range(2)] == [3, 0]
-    assert rows(warehouse.read(RAW_LISTINGS.with_origin), "ingested_at", "page_id") == [(None, 9), (at(3, 16), 9), (at(4, 16), 9)]
+    assert rows(warehouse.read(RAW_LISTINGS.with_origin), "ingested_at", "page_id") == [
+        (None, 9),
+        (at(3, 16), 9),
+        (at(4, 16), 9),
+    ]
     assert {file.parent.name for file in before & data_files(warehouse, RAW_LISTINGS)} == {"load_id=new"}
     assert warehouse.loads(RAW_LISTINGS) == set(loads)
 
@@ -98,7 +116,9 @@ def test_compaction_keeps_every_revision_and_the_same_fact(spark, warehouse):
 
 
 def test_nothing_survives_a_reload(spark, warehouse):
-    supplied = frame(spark, tables.SUPPLIED_STOCKS, [{"stock_code": "A", "stock_name": "A", "market_type": "KOSPI"}, {}])
+    supplied = frame(
+        spark, tables.SUPPLIED_STOCKS, [{"stock_code": "A", "stock_name": "A", "market_type": "KOSPI"}, {}]
+    )
     assert maintenance.reload_marts(warehouse, supplied, frame(spark, RAW_PRICES, [price("A", 1, 1)]), at(1)) == 1
     assert [warehouse.read(mart).count() for mart in MARTS] == [1, 1, 1]
     assert maintenance.reload_marts(warehouse, supplied.limit(0), RAW_PRICES.empty(spark), at(2)) == 0

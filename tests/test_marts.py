@@ -29,7 +29,9 @@ def dimension(spark):
         listing(None, 5, per="1", market_cap="1"),
     ]
     memberships = [("000001", "Chips"), ("000001", "Banks"), ("000001", None), ("000003", "Games")]
-    sectors = frame(spark, tables.RAW_SECTORS, [{"stock_code": code, "sector_name": name} for code, name in memberships])
+    sectors = frame(
+        spark, tables.RAW_SECTORS, [{"stock_code": code, "sector_name": name} for code, name in memberships]
+    )
     return stock_dimension(frame(spark, tables.RAW_LISTINGS, listings), sectors, CLOCK)
 
 
@@ -90,7 +92,10 @@ def test_the_summary_leaves_out_unknown_stocks_and_markets(fact, dimension):
 def test_an_overflowing_total_is_null_and_stops_nothing(spark, dimension):
     prices = [price("000001", 1, 1, volume=2**63 - 1), price("000002", 1, 1), price("000003", 1, 1)]
     bars = frame(spark, tables.RAW_PRICES, [*prices, price("000005", 1, 1, volume=2**63 - 1)])
-    assert rows(market_summary(bars, dimension, CLOCK), "market_type", "total_volume") == [("KOSDAQ", 1), ("KOSPI", None)]
+    assert rows(market_summary(bars, dimension, CLOCK), "market_type", "total_volume") == [
+        ("KOSDAQ", 1),
+        ("KOSPI", None),
+    ]
     higher = sector_rollup(bars.where("stock_code <> '000001'"), dimension).where("level <> 'sector'")
     assert rows(higher, "market_type", "total_volume") == [(None, None), ("KOSDAQ", 1), ("KOSPI", None)]
 
@@ -109,7 +114,9 @@ def test_the_rollup_tells_a_null_sector_from_a_market_total(fact, dimension):
 
 def test_targets_are_the_largest_stocks_or_else_the_defaults(spark, dimension):
     defaults = frame(spark, tables.DEFAULT_STOCKS, [{"stock_code": "777777", "ticker": "777777.KS"}])
-    assert rows(target_universe(dimension, defaults, 4), "ticker") == [(f"00000{n}",) for n in ("1.KS", "2.KS", "4.KQ", "5.KS")]
+    assert rows(target_universe(dimension, defaults, 4), "ticker") == [
+        (f"00000{n}",) for n in ("1.KS", "2.KS", "4.KQ", "5.KS")
+    ]
     assert rows(target_universe(dimension.limit(0), defaults)) == [("777777", "777777.KS")]
 
 
@@ -123,8 +130,15 @@ def test_supplied_rows_need_their_required_columns_and_a_unique_code(spark):
         {"stock_code": None, "stock_name": "No code"},
     ]
     accepted, rejected = screen_supplied_stocks(frame(spark, tables.SUPPLIED_STOCKS, supplied), CLOCK)
-    assert rows(accepted, "stock_code", "roe", "per", "pbr") == [("1", None, Decimal("2.68"), Decimal("-1.01")), ("2", None, None, None)]
-    assert rows(rejected, "stock_code", "reason") == [(None, "no_stock_code"), ("2", "no_stock_name"), *[("3", "repeated_stock_code")] * 2]
+    assert rows(accepted, "stock_code", "roe", "per", "pbr") == [
+        ("1", None, Decimal("2.68"), Decimal("-1.01")),
+        ("2", None, None, None),
+    ]
+    assert rows(rejected, "stock_code", "reason") == [
+        (None, "no_stock_code"),
+        ("2", "no_stock_name"),
+        *[("3", "repeated_stock_code")] * 2,
+    ]
 
 
 def test_stocks_are_listed_by_size_with_unknown_caps_last(dimension):
@@ -157,7 +171,9 @@ def test_the_summary_limit_counts_rows(fact, dimension):
 def test_logs_come_newest_first_with_undated_ones_on_top(spark):
     entries = [("FAIL", at(1)), ("FAIL", None), ("FAIL", at(2)), ("FAIL", at(2)), ("fail", at(3))]
     log = [{"check_name": "c", "table_name": "t", "status": status, "checked_at": time} for status, time in entries]
-    assert [row.id for row in reads.quality_logs(frame(spark, tables.QUALITY_LOG, log), "FAIL").collect()] == [2, 4, 3, 1]
+    assert [
+        row.id for row in reads.quality_logs(frame(spark, tables.QUALITY_LOG, log), "FAIL").collect()
+    ] == [2, 4, 3, 1]
 
 
 @pytest.mark.parametrize(

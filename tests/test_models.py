@@ -81,7 +81,8 @@ def test_inferred_sectors_beat_guessing_the_commonest(spark, request, tables):
     found = queries.infer_sectors(spark, request.getfixturevalue(tables)).toPandas()
     known = found.dropna(subset="known_sector")
     assert found.predicted_sector.isin(known.known_sector).all()
-    assert (known.known_sector == known.predicted_sector).mean() > known.known_sector.value_counts(normalize=True).max() + 0.3
+    commonest = known.known_sector.value_counts(normalize=True).max()
+    assert (known.known_sector == known.predicted_sector).mean() > commonest + 0.3
 
 
 @pytest.mark.parametrize("sectors_per_pass", [1, 1024])
@@ -90,11 +91,13 @@ def test_a_stocks_own_sector_never_speaks_for_it(spark, sectors_per_pass):
     ticks = np.repeat(chance.integers(-300, 300, (3, 60)), 3, axis=0) + chance.integers(-30, 30, (9, 60))
 
     def predicted(**labels):
-        raw = [{"stock_code": f"{stock:04d}", "sector_name": name} for name, stocks in labels.items() for stock in stocks]
+        raw = [
+            {"stock_code": f"{stock:04d}", "sector_name": name} for name, stocks in labels.items() for stock in stocks
+        ]
         found = sectors.infer_sectors(fact_of(spark, ticks), frame(spark, RAW_SECTORS, raw), sectors_per_pass)
         return [sector for _, sector in rows(found, "stock_code", "predicted_sector")]
 
-    assert predicted(a=[0, 1], b=[3, 4, 2], c=[6, 7], alone=[8]) [:6] == ["a", "a", "a", "b", "b", "b"]
+    assert predicted(a=[0, 1], b=[3, 4, 2], c=[6, 7], alone=[8])[:6] == ["a", "a", "a", "b", "b", "b"]
     assert predicted(c=[6, 7], alone=[8])[8] == "c"
     assert predicted(alone=[8]) == ["alone"] * 8 + [None]
 
@@ -122,7 +125,8 @@ def test_the_volume_forecast_beats_repeating_the_last_volume(spark, request, tab
     folder = request.getfixturevalue(tables)
     found = queries.volume_forecast(spark, folder).toPandas()
     sql = f"""
-        SELECT stock_code, trade_date, ln(volume), lag(ln(volume)) OVER (PARTITION BY stock_code ORDER BY trade_date) AS last
+        SELECT stock_code, trade_date, ln(volume),
+            lag(ln(volume)) OVER (PARTITION BY stock_code ORDER BY trade_date) AS last
         FROM ({statement("newest_bars")}) WHERE volume > 0 QUALIFY last IS NOT NULL AND trade_date >= '{CUTOFF}'
     """
     assert_same_rows(found.drop(columns="predicted").itertuples(index=False), database(folder).sql(sql).fetchall())
@@ -147,9 +151,8 @@ def test_direction_is_ranked_better_than_by_chance(spark, request, tables):
 def test_forecasts_use_nothing_from_their_own_day_on(spark, small, forecast):
     fact, target = Views(spark, small).fact(), dt.date(2025, 2, 12)
     later = F.col("trade_date") >= target
-    other_future = fact.withColumns(
-        {name: F.when(later, F.col(name) * factor).otherwise(F.col(name)) for name, factor in (("volume", 9), ("change_rate", -1))}
-    )
+    factors = {"volume": F.when(later, 9).otherwise(1), "change_rate": F.when(later, -1).otherwise(1)}
+    other_future = fact.withColumns({name: F.col(name) * factor for name, factor in factors.items()})
     real, altered = (forecast(bars, CUTOFF).where(F.col("trade_date") == target) for bars in (fact, other_future))
     assert not real.isEmpty()
     assert_same_rows(rows(real, "stock_code", real.columns[-1]), rows(altered, "stock_code", real.columns[-1]))

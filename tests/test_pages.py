@@ -23,7 +23,8 @@ def stock_row(code="005930", name="가온전자", figures=("73,000",), rank='<td
 
 def stock_table(*body, headers=("종목명", "현재가")):
     titles = "".join(f"<th>{title}</th>" for title in ("N", *headers, "메모"))
-    return f'<div class="box_type_l"><table><thead><tr>{titles}</tr></thead><tbody>{"".join(body)}</tbody></table></div>'
+    table = f"<table><thead><tr>{titles}</tr></thead><tbody>{''.join(body)}</tbody></table>"
+    return f'<div class="box_type_l">{table}</div>'
 
 
 def pager(last):
@@ -46,7 +47,9 @@ def messy_page(chance: random.Random) -> str:
 
     def start(name, css_class=None, **attributes):
         if css_class:
-            attributes["class"] = chance.choice([css_class] * 12 + [f"a {css_class}\tb", f"{css_class}_old", css_class.upper()])
+            attributes["class"] = chance.choice(
+                [css_class] * 12 + [f"a {css_class}\tb", f"{css_class}_old", css_class.upper()]
+            )
         if chance.random() < 0.1:
             attributes |= {"title": "a > b class=no", "data-class": "number", "data-href": "code=1"}
         written = ""
@@ -57,15 +60,29 @@ def messy_page(chance: random.Random) -> str:
 
     def element(name, content, css_class=None, **attributes):
         omitted = name in ("td", "th", "tr", "thead", "tbody") and chance.random() < 0.4
-        return start(name, css_class, **attributes) + content + ("" if omitted else f"</{chance.choice([name, name.upper()])}>")
+        end = "" if omitted else f"</{chance.choice([name, name.upper()])}>"
+        return start(name, css_class, **attributes) + content + end
 
     def words():
-        pieces = ["1,234", " \n", "&nbsp;", "R&amp;D", "&lt;b&gt;", "&#44032;", "&#x1F600;", "&amp;lt;", "A & B", "1 < 2"]
+        pieces = [
+            "1,234",
+            " \n",
+            "&nbsp;",
+            "R&amp;D",
+            "&lt;b&gt;",
+            "&#44032;",
+            "&#x1F600;",
+            "&amp;lt;",
+            "A & B",
+            "1 < 2",
+        ]
         pieces += ["<em>상승</em>", "<br>", "<!-- <td class='number'>9 -->", "<div>in</div>", "&apos;", "&unknown;"]
         return "".join(chance.choices(pieces, k=chance.randrange(4)))
 
     def figure():
-        inner = element("table", element("tbody", element("tr", element("td", words(), chance.choice([None, "number"])))))
+        inner = element(
+            "table", element("tbody", element("tr", element("td", words(), chance.choice([None, "number"]))))
+        )
         return element("td", words() + (inner + words() if chance.random() < 0.05 else ""), "number")
 
     def row():
@@ -76,7 +93,9 @@ def messy_page(chance: random.Random) -> str:
 
     headers = chance.choices([*HEADER_COLUMNS, "외국인", "per", ""], k=chance.randrange(5))
     titles = "".join(element("th", f" {title}&nbsp;") for title in ["N", *headers, "메모"] if chance.random() < 0.97)
-    body = "".join(element("tbody", "".join(row() for _ in range(chance.randrange(6)))) for _ in range(chance.choice([1, 1, 2])))
+    body = "".join(
+        element("tbody", "".join(row() for _ in range(chance.randrange(6)))) for _ in range(chance.choice([1, 1, 2]))
+    )
     table = element("table", element("thead", element("tr", titles)) + body)
     if chance.random() < 0.1:
         table = element("table", element("tr", element("td", table)))
@@ -99,7 +118,11 @@ def folder(request, spark, medium, tmp_path_factory):
         return medium
     chance, path = random.Random(5), tmp_path_factory.mktemp("messy")
     pages = [
-        landed(messy_page(chance) if chance.random() < 0.95 else None, crawl_id=chance.randrange(90), page=chance.randrange(1, 4))
+        landed(
+            messy_page(chance) if chance.random() < 0.95 else None,
+            crawl_id=chance.randrange(90),
+            page=chance.randrange(1, 4),
+        )
         for _ in range(400)
     ]
     write_table(path / "listing_pages.parquet", LISTING_PAGES, pages)
@@ -143,7 +166,14 @@ class TestAgainstAnElementTree:
             if page.headers is not None:
                 seen[tuple(page.headers)].append(page.record["fetched_at"])
         expected = [
-            (list(headers), len(times), min(times), max(times), sorted(known - set(headers)), sorted(set(headers) - known))
+            (
+                list(headers),
+                len(times),
+                min(times),
+                max(times),
+                sorted(known - set(headers)),
+                sorted(set(headers) - known),
+            )
             for headers, times in seen.items()
         ]
         assert_same_rows(queries.listing_headers(spark, folder).collect(), expected)
@@ -153,8 +183,9 @@ class TestAgainstAnElementTree:
         assert_same_rows(queries.page_discovery(spark, folder).collect(), expected)
 
     def test_requests(self, spark, folder, pages):
+        address = "https://quotes.example/listing?sosok={}&page={}"
         expected = [
-            (crawl, market, number, "market_sum", page.field_ids, f"https://quotes.example/listing?sosok={market}&page={number}")
+            (crawl, market, number, "market_sum", page.field_ids, address.format(market, number))
             for (crawl, market), page in first_pages(pages).items()
             for number in range(1, page.last_page + 1)
         ]
@@ -218,7 +249,9 @@ def test_the_layout_is_a_parameter(spark):
 
 
 def test_a_list_without_a_pager_has_one_page(spark):
-    found = crawls.discover(frame(spark, LISTING_PAGES, map(landed, [FIELDS + pager(42), FIELDS, pager("end"), "", None])))
+    found = crawls.discover(
+        frame(spark, LISTING_PAGES, map(landed, [FIELDS + pager(42), FIELDS, pager("end"), "", None]))
+    )
     assert rows(found, "page_id", "last_page", "field_ids", "error") == [
         (1, 42, ["per"], None),
         (2, 1, ["per"], None),
@@ -246,9 +279,13 @@ def test_the_newest_crawl_with_members_wins(spark):
         {"html": None, "fetched_at": at(2)},
         {"html": sector_list(("001", "No members")), "fetched_at": at(3)},
     ]
-    members = [{"sector_id": "001", "html": html, "fetched_at": at(n)} for n, html in enumerate([member, member, None], 1)]
+    members = [
+        {"sector_id": "001", "html": html, "fetched_at": at(n)} for n, html in enumerate([member, member, None], 1)
+    ]
     lists, members = frame(spark, SECTOR_LIST_PAGES, lists), frame(spark, SECTOR_PAGES, members)
-    assert rows(sectors.newest_memberships(lists, members), *sectors.MEMBERSHIP) == [("Chips", "005930", "가온전자")] * 2
+    assert rows(sectors.newest_memberships(lists, members), *sectors.MEMBERSHIP) == [
+        ("Chips", "005930", "가온전자")
+    ] * 2
     assert sectors.newest_memberships(lists, members.where("html IS NULL")) is None
     assert rows(sectors.failed_sector_pages(members), "page_id") == [(3,)]
 
@@ -256,7 +293,9 @@ def test_the_newest_crawl_with_members_wins(spark):
 @pytest.mark.parametrize("tables", ["medium", "rough"])
 def test_sector_snapshots_and_their_changes(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    crawled = page_model.newest_memberships(read_records(folder, "sector_list_pages"), read_records(folder, "sector_pages"))
+    crawled = page_model.newest_memberships(
+        read_records(folder, "sector_list_pages"), read_records(folder, "sector_pages")
+    )
     assert_same_rows(ingest_sectors(spark, folder).collect(), crawled)
 
     old, new = defaultdict(set), defaultdict(set)
@@ -264,9 +303,27 @@ def test_sector_snapshots_and_their_changes(spark, request, tables):
         old[record["stock_code"]] |= {record["sector_name"]} - {None}
     for sector, code, _ in crawled:
         new[code].add(sector)
+    statuses = {(False, True): "added", (True, False): "removed", (True, True): "moved"}
     expected = [
-        (code, "moved" if old[code] and new[code] else "added" if new[code] else "removed", sorted(old[code]), sorted(new[code]))
+        (code, statuses[bool(old[code]), bool(new[code])], sorted(old[code]), sorted(new[code]))
         for code in {*old, *new} - {None}
         if old[code] != new[code]
     ]
     assert_same_rows(sector_changes(spark, folder).collect(), expected)
+
+
+def test_the_links_on_all_sector_pages(spark, medium):
+    links = [
+        (page["page_id"], page["fetched_at"], link.digits_after("no="), link.text)
+        for page in read_records(medium, "sector_list_pages")
+        for link in page_model.parse(page["html"] or "").all("a")
+        if "sise_group_detail" in link.attributes["href"] and link.digits_after("no=")
+    ]
+    members = [
+        (page["page_id"], page["sector_id"], page["fetched_at"], link.digits_after("code="), link.text)
+        for page in read_records(medium, "sector_pages")
+        for link in page_model.parse(page["html"] or "").all("a", "name_area")
+        if link.digits_after("code=")
+    ]
+    assert_same_rows(queries.sector_links(spark, medium).collect(), links)
+    assert_same_rows(queries.sector_members(spark, medium).collect(), members)

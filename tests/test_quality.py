@@ -93,7 +93,12 @@ def test_incidents_end_with_the_next_pass(spark):
 
 
 def test_each_bar_lands_in_exactly_one_table(spark, warehouse):
-    prices = [price("A", 1, 100), price("A", 2, 130), price("A", 3, 170), price("B", 1, 0, high=-1, open=None, volume=-1)]
+    prices = [
+        price("A", 1, 100),
+        price("A", 2, 130),
+        price("A", 3, 170),
+        price("B", 1, 0, high=-1, open=None, volume=-1),
+    ]
     assert quarantine(warehouse, price_fact(frame(spark, RAW_PRICES, prices))) == (2, 2)
     assert rows(warehouse.read(SOUND_BARS), "close") == [(100,), (130,)]
     assert rows(warehouse.read(QUARANTINED_BARS), "close", "reasons") == [

@@ -57,7 +57,12 @@ def test_flattening_odd_series(spark):
         series("High", "A", 8.0, 8.0),
         series("close", "", 8.0, 8.0),
     ]
-    hollow = [{}, {"bar_times": [], "series": odd}, {"bar_times": ["t"], "series": []}, {"bar_times": ["t"], "series": [None]}]
+    hollow = [
+        {},
+        {"bar_times": [], "series": odd},
+        {"bar_times": ["t"], "series": []},
+        {"bar_times": ["t"], "series": [None]},
+    ]
     frames = frame(spark, QUOTE_FRAMES, [{"bar_times": ["t", None], "series": odd}, *hollow])
     flat = flatten_frames(frames)
     assert rows(flat, "ticker", "row_no", "ts", "close") == [

@@ -13,13 +13,21 @@ from closingbell.plans.maintenance import restore_dump
 from closingbell.sources import files
 from closingbell.sources.database import Database
 from closingbell.sources.folder import Folder
-from closingbell.sources.tables import DIM_STOCK, FACT_DAILY_PRICE, LOAD_CHECKS, MARKET_SUMMARY, RAW_LISTINGS, RAW_PRICES
+from closingbell.sources.tables import (
+    DIM_STOCK,
+    FACT_DAILY_PRICE,
+    LOAD_CHECKS,
+    MARKET_SUMMARY,
+    RAW_LISTINGS,
+    RAW_PRICES,
+)
 from tests.support import day, frame, price, rows
 
 # Text that is made up to be awkward for files and databases.
 AWKWARD = [
     *(None, "", " ", "N/A", "null", "\\N", "007", " padded\t", "#hash", "a,b", '"', '""', 'say "so"', "back\\", '\\"'),
-    *("two\nlines", "cr\ronly", "both\r\nends\r\n", "\n", "\r", unicodedata.normalize("NFD", "가온전자"), "😀", "x" * 50_000),
+    *("two\nlines", "cr\ronly", "both\r\nends\r\n", "\n", "\r"),
+    *(unicodedata.normalize("NFD", "가온전자"), "😀", "x" * 50_000),
 ]
 
 
@@ -57,7 +65,12 @@ def test_a_load_is_appended_once_and_numbered_above_the_rest(spark, warehouse):
     assert [warehouse.append(RAW_PRICES, bars, "next", number_by=["stock_code"]) for _ in range(2)] == [2, 2]
     assert warehouse.append(RAW_PRICES, bars.limit(0), "nothing", number_by=["stock_code"]) == 0
     stored = warehouse.read_loads(RAW_PRICES, warehouse.loads(RAW_PRICES))
-    assert rows(stored, "id", "stock_code", "load_id") == [(70, "B", "007"), (90, "A", "007"), (91, "A", "next"), (92, "B", "next")]
+    assert rows(stored, "id", "stock_code", "load_id") == [
+        (70, "B", "007"),
+        (90, "A", "007"),
+        (91, "A", "next"),
+        (92, "B", "next"),
+    ]
 
 
 def test_a_load_that_was_not_committed_is_invisible_and_can_be_retried(spark, warehouse, monkeypatch):
@@ -107,7 +120,9 @@ def test_replacing_a_date_of_the_fact_rewrites_no_other(spark, warehouse):
 
 def test_an_upsert_matches_null_keys(spark, warehouse):
     for entries in ([(None, 1), (day(1), 1)], [(None, 2), (day(2), 2)]):
-        warehouse.upsert(LOAD_CHECKS, frame(spark, LOAD_CHECKS, [{"load_date": d, "loaded_rows": n} for d, n in entries]))
+        warehouse.upsert(
+            LOAD_CHECKS, frame(spark, LOAD_CHECKS, [{"load_date": d, "loaded_rows": n} for d, n in entries])
+        )
     assert rows(warehouse.read(LOAD_CHECKS), "load_date", "loaded_rows") == [(None, 2), (day(1), 1), (day(2), 2)]
 
 
@@ -126,30 +141,39 @@ def test_records_that_do_not_fit_are_set_aside(spark, tmp_path):
     lines = [",".join(RAW_PRICES.columns), '1,01,2024-01-01,,1,1,1,1,"",2024-01-01 17:00:00.5', *broken]
     (tmp_path / "prices.csv").write_text("\n".join(lines) + "\n")
     loaded, malformed = files.read_csv(spark, RAW_PRICES, str(tmp_path / "prices.csv"))
-    assert rows(loaded, "stock_code", "open", "source", "ingested_at") == [("01", None, "", dt.datetime(2024, 1, 1, 17, 0, 0, 500_000))]
+    assert rows(loaded, "stock_code", "open", "source", "ingested_at") == [
+        ("01", None, "", dt.datetime(2024, 1, 1, 17, 0, 0, 500_000))
+    ]
     assert [record.strip() for (record,) in rows(malformed, "record")] == broken
 
 
 def test_a_json_export_has_every_field_and_replaces_the_last(spark, tmp_path):
     bar = {"stock_code": "005930", "trade_date": day(1), "close": 2**63 - 1, "change_rate": Decimal("-0.0001")}
+    (tmp_path / "unrelated.txt").touch()
     for _ in range(2):
-        files.export_json(frame(spark, FACT_DAILY_PRICE, [bar]), FACT_DAILY_PRICE, str(tmp_path / "export"))
-    lines = [line for file in (tmp_path / "export").glob("*.json") for line in file.read_text().splitlines()]
+        files.export_json(frame(spark, FACT_DAILY_PRICE, [bar]), FACT_DAILY_PRICE, str(tmp_path))
+    assert (tmp_path / "unrelated.txt").exists()
+    lines = [line for file in tmp_path.glob("fact_daily_price/*.json") for line in file.read_text().splitlines()]
     expected = dict.fromkeys(FACT_DAILY_PRICE.columns) | bar | {"trade_date": "2024-01-01", "change_rate": -0.0001}
     assert [json.loads(line) for line in lines] == [expected]
 
 
 def test_a_json_export_needs_the_required_fields(spark, tmp_path):
     with pytest.raises(Exception, match="lacks its trade_date"):
-        files.export_json(frame(spark, FACT_DAILY_PRICE, [{"stock_code": "1"}]), FACT_DAILY_PRICE, str(tmp_path / "export"))
+        files.export_json(frame(spark, FACT_DAILY_PRICE, [{"stock_code": "1"}]), FACT_DAILY_PRICE, str(tmp_path))
 
 
 def test_every_value_survives_a_database_and_a_refresh_replaces_the_rows(spark):
     database = Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
     codes = ["", "2500", "2500 ", "7500", "가", *(f"{number * 55_555:06d}" for number in range(len(AWKWARD)))]
-    records = [{"stock_code": code, "stock_name": text, "per": Decimal("-1.10")} for code, text in zip(codes, AWKWARD, strict=False)]
+    records = [
+        {"stock_code": code, "stock_name": text, "per": Decimal("-1.10")}
+        for code, text in zip(codes, AWKWARD, strict=False)
+    ]
     database.publish(DIM_STOCK, frame(spark, DIM_STOCK, [{"stock_code": "gone"}]))
-    stocks = frame(spark, DIM_STOCK, [record | {"updated_at": dt.datetime(2025, 3, 9, 2, 30, 0, 1)} for record in records])
+    stocks = frame(
+        spark, DIM_STOCK, [record | {"updated_at": dt.datetime(2025, 3, 9, 2, 30, 0, 1)} for record in records]
+    )
     database.publish(DIM_STOCK, stocks)
     assert database.read(DIM_STOCK).dtypes == stocks.dtypes
     assert rows(database.read(DIM_STOCK)) == rows(stocks)

@@ -46,7 +46,12 @@ def test_the_fact_follows_late_corrected_and_stale_bars_through_a_stop(spark, wa
     feed.land([price("A", 2, 80, 31)]).run_and_stop_at(tables.FACT_DAILY_PRICE)
     feed.land([price("A", 2, 96, 32), price("A", 1, 1, 4)]).run()
     fact = warehouse.read(tables.FACT_DAILY_PRICE)
-    assert rows(fact, "close", "change_rate") == [(7, None), (96, Decimal("-0.04")), (100, None), (120, Decimal("0.25"))]
+    assert rows(fact, "close", "change_rate") == [
+        (7, None),
+        (96, Decimal("-0.04")),
+        (100, None),
+        (120, Decimal("0.25")),
+    ]
     assert warehouse.read(RAW_PRICES).count() == 6
     assert rows(fact) == rows(price_fact(warehouse.read(RAW_PRICES)))
 
@@ -57,7 +62,10 @@ def test_the_dimension_ignores_older_rows_and_takes_newer_nulls(spark, warehouse
     feed.land([listing("A", 5, per="5"), listing("B", 5, per="5"), listing(None)]).run()
     feed.land([listing("A", 4, per="4"), listing("B", None)]).run_and_stop_at(tables.DIM_STOCK)
     feed.land([listing("B", 9, per="9")]).run()
-    assert rows(warehouse.read(tables.DIM_STOCK), "stock_code", "sector", "per") == [("A", "Chips", 5), ("B", None, None)]
+    assert rows(warehouse.read(tables.DIM_STOCK), "stock_code", "sector", "per") == [
+        ("A", "Chips", 5),
+        ("B", None, None),
+    ]
 
 
 def test_the_summary_is_restated_by_prices_and_by_listings(warehouse):
@@ -87,7 +95,11 @@ def test_the_board_publishes_only_what_changed(warehouse):
         ("A", day(9), 120, 1, day(5), 96, Decimal("0.25")),
         ("B", day(9), 7, 1, None, None, None),
     ]
-    assert rows(warehouse.read(tables.BOARD_UPDATES), "stock_code", "prev_close") == [("A", 96), ("A", 100), ("B", None)]
+    assert rows(warehouse.read(tables.BOARD_UPDATES), "stock_code", "prev_close") == [
+        ("A", 96),
+        ("A", 100),
+        ("B", None),
+    ]
 
 
 def test_late_rows_revise_a_days_verdicts(warehouse):
@@ -103,7 +115,9 @@ def test_late_rows_revise_a_days_verdicts(warehouse):
 
 def test_frames_are_loaded_once_and_their_failures_recorded(warehouse):
     fields = ("Open", "High", "Low", "Close", "Volume")
-    series = [{"field": f, "ticker": t, "vals": [v]} for f in fields for t, v in (("A.KS", 1.5), ("B.KS", float("inf")))]
+    series = [
+        {"field": f, "ticker": t, "vals": [v]} for f in fields for t, v in (("A.KS", 1.5), ("B.KS", float("inf")))
+    ]
     feed = Feed(warehouse, jobs.ingest_quote_frames, tables.QUOTE_FRAMES)
     feed.land([{"bar_times": ["2024-01-01"], "series": series, "fetched_at": at(1)}, {"fetched_at": at(1)}])
     feed.run_and_stop_at(tables.EMPTY_FRAMES).run()
