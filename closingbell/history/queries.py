@@ -19,7 +19,7 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late bars and their corrections arrive, to judge how far back a download must reach."""
+    """How late bars and their corrections arrive, to tell how far back a download must reach."""
     return revisions.arrival_delays(Folder(spark, data_dir).read(RAW_PRICES))
 
 
@@ -80,7 +80,7 @@ def stock_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The splits found in the price history, with the evidence for each, for review before they are applied."""
+    """The splits found in the price history, with the evidence for each, to look over before they are applied."""
     views = Views(spark, data_dir)
     return splits.detect_splits(views.bars(), views.read(RAW_LISTINGS))
 

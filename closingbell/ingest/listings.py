@@ -34,7 +34,7 @@ def parse_listing_pages(pages: DataFrame, layout: PageLayout = SITE) -> DataFram
             F.transform(F.array_prepend(row.figures, row.link), markup.text_of).alias("cells"),
         )
 
-    def judge(row: Column) -> Column:
+    def screen(row: Column) -> Column:
         problem = (
             F.when(~row.ranked & ~row.linked, "spacer")
             .when(~row.ranked, "no_rank")
@@ -53,7 +53,7 @@ def parse_listing_pages(pages: DataFrame, layout: PageLayout = SITE) -> DataFram
         .withColumn("_titles", flat_map(markup.sections(table, "thead"), lambda head: markup.cells(head, "th")))
         .withColumn("page_problem", F.when(F.isnull("html"), "no_html").when(table.isNull(), "no_table"))
         .withColumn("headers", F.transform(inner_titles, markup.text_of))
-        .withColumn("rows", F.transform(F.transform(F.transform(body_rows, read_row), read_texts), judge))
+        .withColumn("rows", F.transform(F.transform(F.transform(body_rows, read_row), read_texts), screen))
         .drop("html", "_table", "_titles")
     )
 

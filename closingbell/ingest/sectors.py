@@ -51,8 +51,8 @@ def crawl_memberships(
 
 
 def newest_memberships(list_pages: DataFrame, member_pages: DataFrame, layout: PageLayout = SITE) -> DataFrame | None:
-    """The memberships of the newest crawl that gives any, or None. Pages of older crawls are never parsed."""
-    days = list_pages.where(F.col("html").isNotNull()).select(date_of("fetched_at")).distinct().collect()
+    """The memberships of the newest crawl that gives any, or None. Member pages of older crawls are never parsed."""
+    days = sector_links(list_pages, layout).select(date_of("fetched_at")).distinct().collect()
     for (day,) in sorted(days, reverse=True):
         memberships, count = checkpoint_counted(crawl_memberships(list_pages, member_pages, day, layout))
         if count:

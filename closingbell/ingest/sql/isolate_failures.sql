@@ -1,4 +1,4 @@
--- uses: judged_quotes
+-- uses: screened_quotes
 SELECT
     download_id, ticker,
     CASE
@@ -10,5 +10,5 @@ SELECT
     count(*) AS landed_rows,
     count(*) FILTER (NOT complete) AS incomplete_rows,
     if(outcome = 'loaded', landed_rows - incomplete_rows, 0) AS rows_inserted
-FROM judged_quotes
+FROM screened_quotes
 GROUP BY download_id, ticker

@@ -22,8 +22,8 @@ def screen_supplied_stocks(supplied: DataFrame, clock: dt.datetime) -> tuple[Dat
     lacks = F.coalesce(*(F.when(F.isnull(name), f"no_{name}") for name in DIM_STOCK.required))
     rows = checkpoint(supplied.distinct().withColumn("reason", lacks))
     repeated = rows.where(F.isnull("reason")).groupBy("stock_code").count().where(F.col("count") > 1)
-    judged = salted_join(rows, repeated, ["stock_code"], "left")
-    judged = judged.withColumn("reason", F.coalesce("reason", F.when(F.isnotnull("count"), "repeated_stock_code")))
+    screened = salted_join(rows, repeated, ["stock_code"], "left")
+    screened = screened.withColumn("reason", F.coalesce("reason", F.when(F.isnotnull("count"), "repeated_stock_code")))
     typed = {name: F.col(name).try_cast(RATIO) for name in RATIOS}
-    accepted = judged.where(F.isnull("reason")).withColumns({**typed, "updated_at": local_time(clock)})
-    return DIM_STOCK.conform(accepted), judged.where(F.isnotnull("reason")).drop("count")
+    accepted = screened.where(F.isnull("reason")).withColumns({**typed, "updated_at": local_time(clock)})
+    return DIM_STOCK.conform(accepted), screened.where(F.isnotnull("reason")).drop("count")

@@ -30,7 +30,7 @@ def score_bars(landed: DataFrame, history: DataFrame) -> DataFrame:
 
     `price_deviation` compares its prices with `expected_price`, the stock's level just before that
     day; `range_deviation` and `volume_deviation` compare with the stock's usual day. `reason` names
-    the largest deviation of a `suspect` bar. One that nothing earlier allows judging is null, and so
+    the largest deviation of a `suspect` bar. One that has nothing to compare with is null, and so
     is that of a halt's zero volume.
     """
     landed = checkpoint(landed)

@@ -46,13 +46,15 @@ def rebuild_fact(warehouse: Warehouse) -> None:
 def refresh_fact(warehouse: Warehouse) -> None:
     """Bring the fact to where `rebuild_fact` would, rewriting only the dates that new raw loads affect.
 
-    What is affected follows from the raw loads alone, so an interrupted refresh can simply run again.
+    A refresh builds on the stored fact, which a stop in the middle of a swap may have left short of a
+    date. So if an earlier try at the same loads didn't finish, the fact is rebuilt instead.
     """
     covered = warehouse.loads(FACT_DAILY_PRICE)
-    if not covered:
+    pending = warehouse.loads(RAW_PRICES) - covered
+    first_tries = [warehouse.begin_load(FACT_DAILY_PRICE, load_id) for load_id in pending]
+    if not (covered and all(first_tries)):
         rebuild_fact(warehouse)
         return
-    pending = warehouse.loads(RAW_PRICES) - covered
     if dates := trade_dates(warehouse.read_loads(RAW_PRICES, pending)):
         fact = warehouse.read(FACT_DAILY_PRICE)
         versions = warehouse.read_loads(RAW_PRICES, covered | pending).where(on_dates(dates))

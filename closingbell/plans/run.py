@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Run:
-    """`clock` is the local time that the run stamps on marts and judges freshness by.
+    """`clock` is the local time that the run stamps on marts and measures freshness against.
 
     `load_id` names what the run appends. A retry passes the same one, and then appends nothing twice.
     """

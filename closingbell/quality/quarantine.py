@@ -31,11 +31,11 @@ def with_broken_rules(fact: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, fact: DataFrame) -> tuple[int, int]:
     """Store each bar in either the quarantine or the table of sound bars, and return both sizes."""
-    judged = with_broken_rules(checkpoint(fact))
+    screened = with_broken_rules(checkpoint(fact))
     is_sound = F.size("reasons") == 0
     quarantined, sound = in_parallel(
         warehouse.spark,
-        lambda: warehouse.reload(QUARANTINED_BARS, judged.where(~is_sound)),
-        lambda: warehouse.reload(SOUND_BARS, judged.where(is_sound)),
+        lambda: warehouse.reload(QUARANTINED_BARS, screened.where(~is_sound)),
+        lambda: warehouse.reload(SOUND_BARS, screened.where(is_sound)),
     )
     return quarantined, sound

@@ -11,6 +11,8 @@ from closingbell.functions.times import falls_on
 from closingbell.sources import paths
 from closingbell.sources.tables import LISTING_PAGES, SECTOR_PAGES, Table
 
+_BYTES_PER_TASK = 128 << 20
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -33,9 +35,11 @@ class Folder:
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
         if self.day is not None and "fetched_at" in table.columns:
             rows = rows.where(falls_on("fetched_at", self.day))
-        return self._spread(rows) if table in (LISTING_PAGES, SECTOR_PAGES) else rows
+        return self._spread(rows, self.path(table)) if table in (LISTING_PAGES, SECTOR_PAGES) else rows
 
-    def _spread(self, pages: DataFrame) -> DataFrame:
+    def _spread(self, pages: DataFrame, path: str) -> DataFrame:
         """HTML compresses so well that a few small files hold much work; give each core a share."""
         cores = self.spark.sparkContext.defaultParallelism
-        return pages.repartition(cores, "page_id") if len(pages.inputFiles()) < cores else pages
+        if len(pages.inputFiles()) < cores and paths.size(self.spark, path) < cores * _BYTES_PER_TASK:
+            return pages.repartition(cores, "page_id")
+        return pages

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes in a file, or in all files under a folder."""
+    store, located = _resolve(spark, path)
+    return store.getContentSummary(located).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a pattern."""
     store, located = _resolve(spark, pattern)
@@ -28,7 +34,7 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Couldn't move {path} to {target}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless there is one."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless there is one, and tell whether it is new."""
     store, located = _resolve(spark, path)
-    store.createNewFile(located)
+    return store.createNewFile(located)

@@ -60,6 +60,10 @@ class Warehouse:
         """Return the highest id ever appended to a table, or 0, without reading it."""
         return max(self._marks(table).values(), default=0)
 
+    def begin_load(self, table: Table, load_id: str) -> bool:
+        """Note that a load is about to be written to a table, and tell whether this is the first try."""
+        return paths.touch(self.spark, f"{self.path(table)}/_begun/{_checked(load_id)}")
+
     def mark_load(self, table: Table, load_id: str, last_id: int = 0) -> None:
         """Note that a table holds a load in full. Until then, readers don't see the load's folder."""
         paths.touch(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}.{last_id}")

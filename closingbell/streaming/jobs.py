@@ -89,7 +89,7 @@ def maintain_board(raw_prices: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def check_daily_loads(raw_prices: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Judge each day's price load on its own, revising the verdicts when late rows come."""
+    """Check each day's price load on its own, revising the verdicts when late rows come."""
     loads = raw_prices.groupBy(date_of("ingested_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("loaded_rows"),
         F.count_if(F.isnull("close")).alias("null_closes"),

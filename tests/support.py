@@ -90,6 +90,10 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     assert_same_rows((row[:width] for row in actual), expected.fetchall())
 
 
+def data_files(stored: warehouse.Warehouse, table: Table) -> set[Path]:
+    return set(Path(stored.path(table)).rglob("*.parquet"))
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -1,6 +1,5 @@
 import random
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -11,11 +10,7 @@ from closingbell.plans.prices import refresh_fact
 from closingbell.plans.run import Run
 from closingbell.sources import tables
 from closingbell.sources.tables import CURRENT_BARS, FACT_DAILY_PRICE, RAW_LISTINGS, RAW_PRICES
-from tests.support import at, day, frame, listing, price, rows
-
-
-def data_files(warehouse, table):
-    return set(Path(warehouse.path(table)).rglob("*.parquet"))
+from tests.support import Stopped, at, data_files, day, frame, listing, price, rows, stop_at
 
 
 @pytest.mark.parametrize("spacing", [1, 6], ids=["dense dates", "sparse dates"])
@@ -48,6 +43,18 @@ def test_a_late_bar_rewrites_only_its_date_and_that_of_the_next_bar(spark, wareh
     assert warehouse.read(FACT_DAILY_PRICE).count() == 7
 
 
+def test_a_refresh_that_lost_a_date_while_swapping_is_repaired(spark, warehouse):
+    warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, [price("A", 1, 100), price("B", 1, 7)]), "history")
+    refresh_fact(warehouse)
+    warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, [price("A", 1, 90, id=3)]), "late")
+    with pytest.raises(Stopped), stop_at(FACT_DAILY_PRICE):
+        refresh_fact(warehouse)
+    for file in data_files(warehouse, FACT_DAILY_PRICE):
+        file.unlink()
+    refresh_fact(warehouse)
+    assert rows(warehouse.read(FACT_DAILY_PRICE), "close") == [(7,), (90,)]
+
+
 def test_a_merge_never_lets_an_older_bar_win(spark, warehouse):
     stored = [price("A", 1, 10, 5), price("B", 1, 10, 5), price("A", 2, 10, None), price("A", 3, 10, 5)]
     batch = [

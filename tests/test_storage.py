@@ -3,7 +3,6 @@ import json
 import unicodedata
 import uuid
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from closingbell.sources.tables import (
     RAW_LISTINGS,
     RAW_PRICES,
 )
-from tests.support import day, frame, price, rows
+from tests.support import data_files, day, frame, price, rows
 
 # Text that is made up to be awkward for files and databases.
 AWKWARD = [
@@ -31,10 +30,6 @@ AWKWARD = [
 ]
 
 
-def data_files(warehouse, table):
-    return set(Path(warehouse.path(table)).rglob("*.parquet"))
-
-
 def failing(rows):
     return rows.repartition(2).withColumn("stock_code", F.raise_error("disk on fire").cast("string"))
 
