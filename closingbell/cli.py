@@ -23,8 +23,19 @@ from closingbell.sources import files, tables
 from closingbell.sources.database import Database
 from closingbell.sources.folder import Folder
 from closingbell.sources.warehouse import Warehouse
+from closingbell.streaming import jobs
+from closingbell.streaming.inbox import watch
 
 _STORED = {table.name: table for table in (*daily.HISTORY, *daily.MARTS)}
+_STREAMS = {
+    "listings": (jobs.ingest_listing_pages, [tables.LISTING_PAGES]),
+    "frames": (jobs.ingest_quote_frames, [tables.QUOTE_FRAMES]),
+    "dimension": (jobs.maintain_dimension, [tables.RAW_LISTINGS]),
+    "fact": (jobs.maintain_fact, [tables.RAW_PRICES]),
+    "summary": (jobs.maintain_summary, [tables.RAW_PRICES, tables.RAW_LISTINGS]),
+    "board": (jobs.maintain_board, [tables.RAW_PRICES]),
+    "load-checks": (jobs.check_daily_loads, [tables.RAW_PRICES]),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -68,21 +79,36 @@ def _compact(warehouse: str):
     return dict(zip(("before", "after"), maintenance.compact_prices(_open(warehouse)), strict=True))
 
 
-def _export(warehouse: str, table: str, form: str, target: str):
+def _export(warehouse: str, table: str, form: str, target: str, name: str | None):
     """Write a stored table as JSON lines, as a CSV dump, or to a JDBC address."""
     declared = _STORED[table]
     rows = _open(warehouse).read(declared)
     if form == "jdbc":
-        Database(_spark(), target).publish(declared, rows)
+        Database(_spark(), target).publish(declared, rows, name)
+    elif form == "csv":
+        files.dump_csv(rows, declared, target)
     else:
-        {"json": files.export_json, "csv": files.dump_csv}[form](rows, declared, target)
+        files.export_json(rows, declared, target)
     return {"exported": table}
 
 
-def _restore(warehouse: str, table: str, dump: str):
-    """Load a CSV dump into a stored table."""
-    counts = maintenance.restore_dump(_open(warehouse), _STORED[table], dump, Run().load_id)
-    return dict(zip(("loaded", "set_aside"), counts, strict=True))
+def _restore(warehouse: str, table: str, source: str, name: str | None):
+    """Load a table from a CSV dump or from a JDBC address."""
+    declared, load_id = _STORED[table], Run().load_id
+    if source.startswith("jdbc:"):
+        return {"loaded": _open(warehouse).copy_in(declared, Database(_spark(), source).read(declared, name), load_id)}
+    loaded, set_aside = maintenance.restore_dump(_open(warehouse), declared, source, load_id)
+    return {"loaded": loaded, "set_aside": set_aside}
+
+
+def _stream(warehouse: str, landed: str, job: str, every: str | None):
+    """Apply the files that have landed in a folder's tables since the job last ran."""
+    start, inputs = _STREAMS[job]
+    streams = (watch(_spark(), table, Folder(_spark(), landed).path(table)) for table in inputs)
+    writer = start(*streams, _open(warehouse))
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    query.awaitTermination()
+    return {"stream": job, "id": query.id}
 
 
 def _stocks(warehouse: str, market: str | None, limit: int | None):
@@ -148,6 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--incremental", action="store_true", help="restate only the affected dates of the fact")
     command.add_argument("--gate", **gate)
     add(_catch_up, "warehouse", "landed").add_argument("--gate", **gate)
+    command = add(_stream, "warehouse", "landed")
+    command.add_argument("job", choices=_STREAMS)
+    command.add_argument("--every", help='keep running, with a batch at this interval, such as "5 minutes"')
 
     add(_reload, "warehouse", "landed")
     add(_compact, "warehouse")
@@ -158,9 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table", choices=_STORED)
     command.add_argument("form", choices=["json", "csv", "jdbc"])
     command.add_argument("target")
+    command.add_argument("--name", help="the table's name in the database")
     command = add(_restore, "warehouse")
     command.add_argument("table", choices=_STORED)
-    command.add_argument("dump")
+    command.add_argument("source")
+    command.add_argument("--name", help="the table's name in the database")
 
     add_read(_stocks).add_argument("--market")
     add(_stock, "warehouse", "code")

@@ -15,7 +15,7 @@ from closingbell.marts.summary import market_summary
 from closingbell.marts.supplied import screen_supplied_stocks
 from closingbell.runtime import in_parallel
 from closingbell.sources import files, tables
-from closingbell.sources.tables import RAW_PRICES, Layout, Table
+from closingbell.sources.tables import RAW_PRICES, Table
 from closingbell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,10 +42,9 @@ def reload_marts(warehouse: Warehouse, supplied_stocks: DataFrame, raw_prices: D
 def restore_dump(warehouse: Warehouse, table: Table, path: str, load_id: str) -> tuple[int, int]:
     """Load CSV files into a table, and return the numbers of rows loaded and of records set aside."""
     rows, malformed = files.read_csv(warehouse.spark, table, path)
-    appendable = table.layout is Layout.LOADS
     loaded, set_aside = in_parallel(
         warehouse.spark,
-        lambda: warehouse.append(table, rows, load_id) if appendable else warehouse.reload(table, rows),
+        lambda: warehouse.copy_in(table, rows, load_id),
         lambda: warehouse.append(tables.MALFORMED_RECORDS, malformed, f"{load_id}-{table.name}"),
     )
     log.info("Restored %d rows of %s; %d records didn't fit", loaded, table.name, set_aside)

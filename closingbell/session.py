@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One day's run generates more classes than the default cache keeps for the next day or batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -22,10 +24,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a single-machine session whose shuffles and file listings are sized to its cores."""
+    """Return a single-machine session that spreads even small inputs over all its cores."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",

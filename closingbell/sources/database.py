@@ -1,4 +1,4 @@
-"""Publishing tables to a relational database over JDBC, and reading them back."""
+"""Publishing tables to a relational database over JDBC, and reading them from one."""
 
 from __future__ import annotations
 
@@ -21,24 +21,41 @@ class Database:
     connections: int = 4
     identifier_quote: str = '"'
 
-    def publish(self, table: Table, rows: DataFrame) -> None:
-        """Replace a database table's rows, keeping its definition, or create it if it is missing."""
+    def publish(self, table: Table, rows: DataFrame, name: str | None = None) -> None:
+        """Replace a database table's rows, keeping its definition, or create it if it is missing.
+
+        `name` is what the table is called in the database, if not the same as here.
+        """
         writer = table.conform(rows).write.options(truncate=True, numPartitions=self.connections, batchsize=10_000)
         # Keys need a type that can be compared and indexed; other text takes the database's unlimited type.
-        text_keys = [f"{name} VARCHAR(255)" for name in table.key if table.columns[name] == TEXT]
-        if text_keys:
+        if text_keys := [f"{column} VARCHAR(255)" for column in table.key if table.columns[column] == TEXT]:
             writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
-        writer.jdbc(self.url, table.name, mode="overwrite", properties=dict(self.properties))
-
-    def read(self, table: Table) -> DataFrame:
-        """Read a table in its declared types, over several connections if it is keyed by stock."""
-        predicates = self._code_ranges() if "stock_code" in table.key and self.connections > 1 else None
+        writer.jdbc(self.url, name or table.name, mode="overwrite", properties=dict(self.properties))
+
+    def read(self, table: Table, name: str | None = None) -> DataFrame:
+        """Read a table in its declared types. One that is keyed by id or by stock is split over the connections."""
+        name = name or table.name
+        parts = range(1, self.connections)
+        if "id" in table.key:
+            key = self._quoted("id")
+            low, high = self._scan(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds").first()
+            cuts = [] if low is None else [low + (high - low) * part // self.connections for part in parts]
+        elif "stock_code" in table.key:
+            # Cuts made of digits only are in the same order under every collation.
+            key, cuts = self._quoted("stock_code"), [f"'{part * 10_000 // self.connections:04d}'" for part in parts]
+        else:
+            key, cuts = None, []
+        return table.conform(self._scan(name, _ranges(key, cuts) if cuts else None))
+
+    def _scan(self, source: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
-        return table.conform(self.spark.read.jdbc(self.url, table.name, predicates=predicates, properties=properties))
-
-    def _code_ranges(self) -> list[str]:
-        """Conditions that split all codes by their leading digits, which every collation orders alike."""
-        code = f"{self.identifier_quote}stock_code{self.identifier_quote}"
-        cuts = [f"'{part * 10_000 // self.connections:04d}'" for part in range(1, self.connections)]
-        inner = [f"{code} >= {low} AND {code} < {high}" for low, high in pairwise(cuts)]
-        return [f"{code} < {cuts[0]} OR {code} IS NULL", *inner, f"{code} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
+
+    def _quoted(self, column: str) -> str:
+        return f"{self.identifier_quote}{column}{self.identifier_quote}"
+
+
+def _ranges(key: str, cuts: list) -> list[str]:
+    """Conditions of which every row meets exactly one."""
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]

@@ -61,119 +61,115 @@ class Table:
 
 
 TEXT = "string"
+INT = "int"
 WHOLE = "bigint"
-TIME = "timestamp_ntz"
+DOUBLE = "double"
 RATIO = "decimal(10,2)"
 RATE = "decimal(10,4)"
+DATE = "date"
+TIME = "timestamp_ntz"
 
 PRICES = ("open", "high", "low", "close")
 BAR_VALUES = (*PRICES, "volume")
 BAR_KEY = ("stock_code", "trade_date")
 RATIOS = ("roe", "per", "pbr")
-SCRAPED = (
-    "stock_name",
-    "current_price",
-    "price_change",
-    "change_rate",
-    "volume",
-    "market_cap",
-    "sales",
-    "sales_growth",
-    "operating_profit",
-    *RATIOS,
-)
 
-_BAR = {"stock_code": TEXT, "trade_date": "date", **dict.fromkeys(BAR_VALUES, WHOLE)}
+_BAR = dict(stock_code=TEXT, trade_date=DATE, open=WHOLE, high=WHOLE, low=WHOLE, close=WHOLE, volume=WHOLE)
 
 # Landed inputs.
 
 LISTING_PAGES = Table(
     "listing_pages",
-    {"page_id": WHOLE, "crawl_id": WHOLE, "market_code": TEXT, "page": "int", "html": TEXT, "fetched_at": TIME},
-    key=("page_id",),
-)
-SECTOR_LIST_PAGES = Table(
-    "sector_list_pages",
-    {"page_id": WHOLE, "html": TEXT, "fetched_at": TIME},
-    key=("page_id",),
-)
-SECTOR_PAGES = Table(
-    "sector_pages",
-    {"page_id": WHOLE, "sector_id": TEXT, "html": TEXT, "fetched_at": TIME},
+    dict(page_id=WHOLE, crawl_id=WHOLE, market_code=TEXT, page=INT, html=TEXT, fetched_at=TIME),
     key=("page_id",),
 )
+SECTOR_LIST_PAGES = Table("sector_list_pages", dict(page_id=WHOLE, html=TEXT, fetched_at=TIME), key=("page_id",))
+SECTOR_PAGES = Table("sector_pages", dict(page_id=WHOLE, sector_id=TEXT, html=TEXT, fetched_at=TIME), key=("page_id",))
 QUOTES = Table(
     "quotes",
-    {
-        "download_id": WHOLE,
-        "row_no": "int",
-        "ticker": TEXT,
-        "ts": TEXT,
-        **dict.fromkeys((*PRICES, "adj_close", "volume"), "double"),
-        "fetched_at": TIME,
-    },
+    dict(
+        download_id=WHOLE,
+        row_no=INT,
+        ticker=TEXT,
+        ts=TEXT,
+        open=DOUBLE,
+        high=DOUBLE,
+        low=DOUBLE,
+        close=DOUBLE,
+        adj_close=DOUBLE,
+        volume=DOUBLE,
+        fetched_at=TIME,
+    ),
 )
 QUOTE_FRAMES = Table(
     "quote_frames",
-    {
-        "frame_id": WHOLE,
-        "bar_times": "array<string>",
-        "series": "array<struct<field: string, ticker: string, vals: array<double>>>",
-        "fetched_at": TIME,
-    },
+    dict(
+        frame_id=WHOLE,
+        bar_times="array<string>",
+        series="array<struct<field: string, ticker: string, vals: array<double>>>",
+        fetched_at=TIME,
+    ),
     key=("frame_id",),
 )
 READ_REQUESTS = Table(
     "read_requests",
-    {
-        "request_id": WHOLE,
-        **dict.fromkeys(("endpoint", "stock_code", "market_type", "status"), TEXT),
-        "start_date": "date",
-        "end_date": "date",
-        "row_limit": "int",
-    },
+    dict(
+        request_id=WHOLE,
+        endpoint=TEXT,
+        stock_code=TEXT,
+        market_type=TEXT,
+        status=TEXT,
+        start_date=DATE,
+        end_date=DATE,
+        row_limit=INT,
+    ),
     key=("request_id",),
 )
 SUPPLIED_STOCKS = Table(
     "supplied_stocks",
-    {
-        **dict.fromkeys(("stock_code", "stock_name", "market_type"), TEXT),
-        **dict.fromkeys(RATIOS, "double"),
-        "market_cap": WHOLE,
-    },
+    dict(stock_code=TEXT, stock_name=TEXT, market_type=TEXT, roe=DOUBLE, per=DOUBLE, pbr=DOUBLE, market_cap=WHOLE),
 )
-DEFAULT_STOCKS = Table("default_stocks", {"stock_code": TEXT, "ticker": TEXT}, key=("stock_code",))
+DEFAULT_STOCKS = Table("default_stocks", dict(stock_code=TEXT, ticker=TEXT), key=("stock_code",))
 
-# The raw layer: every version, as it was reported.
+# The raw layer: every version, as it was reported. Scraped figures stay text.
 
 RAW_LISTINGS = Table(
     "raw_listings",
-    {
-        "id": WHOLE,
-        "rank_no": "int",
-        **dict.fromkeys((*SCRAPED, "stock_code", "market_type"), TEXT),
-        "ingested_at": TIME,
-    },
+    dict(
+        id=WHOLE,
+        rank_no=INT,
+        stock_name=TEXT,
+        current_price=TEXT,
+        price_change=TEXT,
+        change_rate=TEXT,
+        volume=TEXT,
+        market_cap=TEXT,
+        sales=TEXT,
+        sales_growth=TEXT,
+        operating_profit=TEXT,
+        roe=TEXT,
+        per=TEXT,
+        pbr=TEXT,
+        stock_code=TEXT,
+        market_type=TEXT,
+        ingested_at=TIME,
+    ),
     Layout.LOADS,
     key=("id",),
     required=("id",),
-    origin={"page_id": WHOLE, "row_no": "int"},
+    origin=dict(page_id=WHOLE, row_no=INT),
 )
 RAW_PRICES = Table(
     "raw_prices",
-    {"id": WHOLE, **_BAR, "source": TEXT, "ingested_at": TIME},
+    dict(id=WHOLE, **_BAR, source=TEXT, ingested_at=TIME),
     Layout.LOADS,
     key=("id",),
     required=("id", *BAR_KEY),
-    origin={"download_id": WHOLE, "ticker": TEXT, "row_no": "int"},
+    origin=dict(download_id=WHOLE, ticker=TEXT, row_no=INT),
 )
 RAW_SECTORS = Table(
     "raw_sectors",
-    {
-        "id": WHOLE,
-        **dict.fromkeys(("sector_name", "stock_code", "stock_name", "market_type"), TEXT),
-        "ingested_at": TIME,
-    },
+    dict(id=WHOLE, sector_name=TEXT, stock_code=TEXT, stock_name=TEXT, market_type=TEXT, ingested_at=TIME),
     key=("id",),
     required=("id",),
 )
@@ -182,110 +178,132 @@ RAW_SECTORS = Table(
 
 DIM_STOCK = Table(
     "dim_stock",
-    {
-        **dict.fromkeys(("stock_code", "stock_name", "market_type", "sector"), TEXT),
-        **dict.fromkeys(RATIOS, RATIO),
-        "market_cap": WHOLE,
-        "updated_at": TIME,
-    },
+    dict(
+        stock_code=TEXT,
+        stock_name=TEXT,
+        market_type=TEXT,
+        sector=TEXT,
+        roe=RATIO,
+        per=RATIO,
+        pbr=RATIO,
+        market_cap=WHOLE,
+        updated_at=TIME,
+    ),
     key=("stock_code",),
     required=("stock_code", "stock_name"),
 )
 FACT_DAILY_PRICE = Table(
     "fact_daily_price",
-    {**_BAR, "change_rate": RATE},
+    dict(**_BAR, change_rate=RATE),
     Layout.DATES,
     key=BAR_KEY,
     required=BAR_KEY,
 )
+# A few rows a day: one folder serves better than one for each date.
 MARKET_SUMMARY = Table(
     "agg_market_summary",
-    {
-        "trade_date": "date",
-        "market_type": TEXT,
-        "total_stocks": "int",
-        **dict.fromkeys(("avg_per", "avg_pbr", "avg_roe"), RATIO),
-        "total_volume": WHOLE,
-        "total_market_cap": WHOLE,
-        "updated_at": TIME,
-    },
+    dict(
+        trade_date=DATE,
+        market_type=TEXT,
+        total_stocks=INT,
+        avg_per=RATIO,
+        avg_pbr=RATIO,
+        avg_roe=RATIO,
+        total_volume=WHOLE,
+        total_market_cap=WHOLE,
+        updated_at=TIME,
+    ),
     key=("trade_date", "market_type"),
     required=("trade_date", "market_type"),
 )
 
-# What the jobs record about themselves and about input that they skip.
+# What the jobs record about themselves, and about input that they skip.
 
 QUALITY_LOG = Table(
     "quality_log",
-    {
-        "id": WHOLE,
-        **dict.fromkeys(("check_name", "table_name", "check_type", "status"), TEXT),
-        **dict.fromkeys(("expected_value", "actual_value", "details"), TEXT),
-        "checked_at": TIME,
-    },
+    dict(
+        id=WHOLE,
+        check_name=TEXT,
+        table_name=TEXT,
+        check_type=TEXT,
+        status=TEXT,
+        expected_value=TEXT,
+        actual_value=TEXT,
+        details=TEXT,
+        checked_at=TIME,
+    ),
     Layout.LOADS,
     key=("id",),
     required=("id", "check_name", "table_name"),
 )
 DAILY_RUNS = Table(
     "daily_runs",
-    {
-        "run_date": "date",
-        **dict.fromkeys(("listings_inserted", "prices_inserted"), WHOLE),
-        **dict.fromkeys(("dim_rows", "fact_rows", "summary_rows", "checks_logged"), WHOLE),
-    },
+    dict(
+        run_date=DATE,
+        listings_inserted=WHOLE,
+        prices_inserted=WHOLE,
+        dim_rows=WHOLE,
+        fact_rows=WHOLE,
+        summary_rows=WHOLE,
+        checks_logged=WHOLE,
+    ),
     Layout.LOADS,
     key=("run_date",),
 )
-LISTING_REJECTS = Table("listing_rejects", {"page_id": WHOLE, "row_pos": "int", "reason": TEXT}, Layout.LOADS)
-FAILED_SECTOR_PAGES = Table(
-    "failed_sector_pages",
-    {"page_id": WHOLE, "sector_id": TEXT, "fetched_at": TIME},
-    Layout.LOADS,
-)
+LISTING_REJECTS = Table("listing_rejects", dict(page_id=WHOLE, row_pos=INT, reason=TEXT), Layout.LOADS)
+FAILED_SECTOR_PAGES = Table("failed_sector_pages", dict(page_id=WHOLE, sector_id=TEXT, fetched_at=TIME), Layout.LOADS)
 SKIPPED_DOWNLOADS = Table(
     "skipped_downloads",
-    {"download_id": WHOLE, "ticker": TEXT, "outcome": TEXT, "landed_rows": WHOLE, "incomplete_rows": WHOLE},
+    dict(download_id=WHOLE, ticker=TEXT, outcome=TEXT, landed_rows=WHOLE, incomplete_rows=WHOLE),
     Layout.LOADS,
 )
-EMPTY_FRAMES = Table("empty_frames", {"frame_id": WHOLE, "fetched_at": TIME}, Layout.LOADS)
-REJECTED_STOCKS = Table("rejected_stocks", {**SUPPLIED_STOCKS.columns, "reason": TEXT})
-MALFORMED_RECORDS = Table("malformed_records", {"table_name": TEXT, "record": TEXT}, Layout.LOADS)
-STOCK_CHANGES = Table("stock_changes", {"stock_code": TEXT, "action": TEXT}, Layout.LOADS)
+EMPTY_FRAMES = Table("empty_frames", dict(frame_id=WHOLE, fetched_at=TIME), Layout.LOADS)
+REJECTED_STOCKS = Table("rejected_stocks", dict(**SUPPLIED_STOCKS.columns, reason=TEXT))
+MALFORMED_RECORDS = Table("malformed_records", dict(table_name=TEXT, record=TEXT), Layout.LOADS)
 
-# Tables kept by merges, screens, sketches and streams.
+# Keyed merges: the winning version of every bar, and what each merge did to each key.
 
 CURRENT_BARS = Table("current_bars", RAW_PRICES.columns, Layout.DATES, key=BAR_KEY)
-BAR_CHANGES = Table("bar_changes", {"stock_code": TEXT, "trade_date": "date", "action": TEXT}, Layout.LOADS)
+BAR_CHANGES = Table("bar_changes", dict(stock_code=TEXT, trade_date=DATE, action=TEXT), Layout.LOADS)
+STOCK_CHANGES = Table("stock_changes", dict(stock_code=TEXT, action=TEXT), Layout.LOADS)
+
+# The fact split by plausibility, and a summary of each day's raw prices.
+
 SOUND_BARS = Table("sound_bars", FACT_DAILY_PRICE.columns, key=BAR_KEY)
-QUARANTINED_BARS = Table("quarantined_bars", {**SOUND_BARS.columns, "reasons": "array<string>"}, key=BAR_KEY)
+QUARANTINED_BARS = Table("quarantined_bars", dict(**SOUND_BARS.columns, reasons="array<string>"), key=BAR_KEY)
 DAILY_SKETCHES = Table(
     "daily_sketches",
-    {"trade_date": "date", "raw_rows": WHOLE, "stock_sketch": "binary"},
+    dict(trade_date=DATE, raw_rows=WHOLE, stock_sketch="binary"),
     key=("trade_date",),
 )
+
+# What the streams remember and publish.
+
 NEWEST_LISTINGS = Table("newest_listings", RAW_LISTINGS.columns, key=("stock_code",))
 RECENT_BARS = Table("recent_bars", RAW_PRICES.columns, key=BAR_KEY)
 BOARD_UPDATES = Table(
     "board_updates",
-    {
-        "stock_code": TEXT,
-        "trade_date": "date",
-        "close": WHOLE,
-        "volume": WHOLE,
-        "prev_date": "date",
-        "prev_close": WHOLE,
-        "change_rate": RATE,
-    },
+    dict(
+        stock_code=TEXT,
+        trade_date=DATE,
+        close=WHOLE,
+        volume=WHOLE,
+        prev_date=DATE,
+        prev_close=WHOLE,
+        change_rate=RATE,
+    ),
     Layout.LOADS,
 )
 LOAD_CHECKS = Table(
     "load_checks",
-    {
-        "load_date": "date",
-        **dict.fromkeys(("loaded_rows", "null_closes"), WHOLE),
-        **dict.fromkeys(("oldest_trade_date", "newest_trade_date"), "date"),
-        **dict.fromkeys(("row_count_status", "null_ratio_status"), TEXT),
-    },
+    dict(
+        load_date=DATE,
+        loaded_rows=WHOLE,
+        null_closes=WHOLE,
+        oldest_trade_date=DATE,
+        newest_trade_date=DATE,
+        row_count_status=TEXT,
+        null_ratio_status=TEXT,
+    ),
     key=("load_date",),
 )

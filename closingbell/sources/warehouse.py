@@ -88,13 +88,14 @@ class Warehouse:
 
         def create(table: Table) -> None:
             rows = source.read(table) if source and source.has(table) else table.empty(self.spark)
-            if table.layout is Layout.LOADS:
-                self.append(table, rows, INITIAL_LOAD)
-            else:
-                self.reload(table, rows)
+            self.copy_in(table, rows, INITIAL_LOAD)
 
         in_parallel(self.spark, *(partial(create, table) for table in tables if not self.has(table)))
 
+    def copy_in(self, table: Table, rows: DataFrame, load_id: str) -> int:
+        """Store another system's copy of a table: as a load if it is append-only, otherwise in place of its rows."""
+        return self.append(table, rows, load_id) if table.layout is Layout.LOADS else self.reload(table, rows)
+
     def append(self, table: Table, rows: DataFrame, load_id: str, number_by: Sequence[str] = ()) -> int:
         """Append rows as one load, unless that load is already stored, and return the load's size.
 

@@ -45,16 +45,21 @@ def maintain_fact(raw_prices: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return _writer(raw_prices, warehouse, "fact", lambda batch, run: _apply_prices(warehouse, batch, run))
 
 
-def maintain_dimension(raw_listings: DataFrame, warehouse: Warehouse, raw_sectors: DataFrame) -> DataStreamWriter:
-    """Keep the stock dimension current. The state is one row per stock: its newest listing so far."""
+def maintain_dimension(
+    raw_listings: DataFrame, warehouse: Warehouse, raw_sectors: DataFrame | None = None
+) -> DataStreamWriter:
+    """Keep the stock dimension current. The state is one row per stock: its newest listing so far.
+
+    A stock's sector is looked up when a listing of it arrives, in `raw_sectors` or else in the stored snapshot.
+    """
+
+    def apply(batch: DataFrame, run: Run) -> None:
+        sectors = warehouse.read(tables.RAW_SECTORS) if raw_sectors is None else raw_sectors
+        merge_listings(warehouse, batch, sectors, run)
+
     listing = F.max_by(F.struct("id", "ingested_at", *ATTRIBUTES), recency()).alias("listing")
     newest = raw_listings.dropna(subset="stock_code").groupBy("stock_code").agg(listing)
-    return _writer(
-        newest.select("stock_code", "listing.*"),
-        warehouse,
-        "dimension",
-        lambda batch, run: merge_listings(warehouse, checkpoint(batch), raw_sectors, run),
-    )
+    return _writer(newest.select("stock_code", "listing.*"), warehouse, "dimension", apply)
 
 
 def maintain_summary(raw_prices: DataFrame, raw_listings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -5,25 +5,27 @@ from pathlib import Path
 
 import pytest
 
-from closingbell.operators.skew import HOT_KEY_ROWS
 from closingbell.session import local_session
 from closingbell.sources.warehouse import Warehouse
 from tests.datasets import write_empty_copy, write_rough_copy
-from tests.support import settings
+from tests.support import TINY_TASKS, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    derby_log = f"-Dderby.stream.error.file={scratch / 'derby.log'}"
     session = local_session(
-        cores=4,
+        cores=8,
         memory="4g",
         settings={
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # A zone with daylight saving, far from the exchange's, shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.sql.shuffle.partitions": "4",
+            # Thousands of tiny jobs finish before the JVM's optimising compiler pays off.
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_log}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -67,6 +69,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Treat any key of more than five rows as hot, and keep even tiny shuffles in several tasks."""
-    with settings(spark, {HOT_KEY_ROWS: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, TINY_TASKS):
         yield

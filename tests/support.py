@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from closingbell.operators.skew import HOT_KEY_ROWS
 from closingbell.runtime import small_frame
 from closingbell.sources import warehouse
 from closingbell.sources.tables import Table
 
+# Treats any key of more than five rows as hot, and keeps even tiny shuffles in several tasks.
+TINY_TASKS = {HOT_KEY_ROWS: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def day(number: int) -> dt.date:
     """A date counted from Monday, 1 January 2024, which is day 1."""
@@ -79,8 +83,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Compare a result with a statement's. Only a column with the run's clock may be missing from the latter."""
+def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+    """Compare a result with a statement's, which may lack only the run's clock, and return the number of rows."""
     expected, actual = connection.sql(sql), result.collect()
     width = len(expected.columns)
     assert result.columns[:width] == expected.columns
@@ -88,6 +92,7 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     clocks = {row[width:] for row in actual}
     assert len(clocks) <= 1 and (None,) not in clocks
     assert_same_rows((row[:width] for row in actual), expected.fetchall())
+    return len(actual)
 
 
 def data_files(stored: warehouse.Warehouse, table: Table) -> set[Path]:

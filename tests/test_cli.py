@@ -4,7 +4,9 @@ import json
 import pytest
 
 from closingbell.cli import main
+from closingbell.sources.tables import RAW_PRICES
 from tests.datasets import write_recent_copy
+from tests.support import price, write_table
 
 
 @pytest.fixture
@@ -42,6 +44,22 @@ def test_a_day_in_the_life_of_a_warehouse(run, small, tmp_path):
     assert run("prices", tmp_path / "copy", "004213") == run("prices", root, "004213")
 
 
+def test_streamed_prices_can_be_moved_through_a_database(run, tmp_path):
+    inbox, root, copy = (tmp_path / name for name in ("inbox", "warehouse", "copy"))
+    for number, close in enumerate([100, 110], 1):
+        write_table(
+            inbox / "raw_prices.parquet" / f"{number}.parquet", RAW_PRICES, [price("01", number, close, id=number)]
+        )
+        run("stream", root, inbox, "fact")
+    assert [bar["change_rate"] for bar in run("prices", root, "01")] == [0.1, None]
+
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    for table in ("raw_prices", "fact_daily_price"):
+        run("export", root, table, "jdbc", url, "--name", f"old_{table}")
+        assert run("restore", copy, table, url, "--name", f"old_{table}") == {"loaded": 2}
+    assert run("prices", copy, "01") == run("prices", root, "01")
+
+
 def test_a_gated_run_fails_with_the_names_of_the_checks(spark, empty, tmp_path, capsys):
     assert main(["end-of-day", str(tmp_path), empty, "--gate"]) == 1
     assert "Quality check failed: raw_listings_row_count" in capsys.readouterr().err

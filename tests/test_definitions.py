@@ -1,29 +1,54 @@
-"""Every query that has a SQL definition returns what that definition does."""
+"""Every query that has a SQL definition returns what that definition does, and the others stand odd input."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from closingbell import definitions
 from closingbell.catalogue import all_queries
-from tests.support import assert_matches_sql, database
+from tests.support import TINY_TASKS, assert_matches_sql, database, settings
 
 QUERIES = all_queries()
 DEFINED = [name for name in definitions.names() if name in QUERIES]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_ordinary_tables(spark, medium, name):
-    assert_matches_sql(QUERIES[name](spark, medium), database(medium), definitions.statement(name))
+@pytest.fixture(scope="class")
+def row_counts(request, spark):
+    """Compares a class's selected queries on its tables, a few at a time, because one alone leaves most cores idle."""
+    folder = request.getfixturevalue(request.cls.tables)
+
+    def compare(name):
+        result = QUERIES[name](spark, folder)
+        if name in DEFINED:
+            return assert_matches_sql(result, database(folder), definitions.statement(name))
+        return len(result.collect())
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with settings(spark, request.cls.configuration), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOrdinaryTables:
+    tables, configuration = "medium", {}
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_query(self, row_counts, name):
+        assert row_counts[name].result() > 0
+
+
+class TestRoughTablesWithHotKeys:
+    tables, configuration = "rough", TINY_TASKS
 
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, row_counts, name):
+        row_counts[name].result()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_rough_tables_with_hot_keys(spark, rough, tiny_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, rough), database(rough), definitions.statement(name))
 
+class TestEmptyTables:
+    tables, configuration = "empty", {}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    if name in DEFINED:
-        assert_matches_sql(result, database(empty), definitions.statement(name))
-    else:
-        assert result.count() == (1 if name == "approx_stock_counts" else 0)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, row_counts, name):
+        count = row_counts[name].result()
+        assert name in DEFINED or count == (1 if name == "approx_stock_counts" else 0)

@@ -174,6 +174,16 @@ def test_every_value_survives_a_database_and_a_refresh_replaces_the_rows(spark):
     assert rows(database.read(DIM_STOCK)) == rows(stocks)
 
 
+def test_a_refresh_keeps_the_database_tables_definition(spark):
+    database = Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+    RAW_PRICES.empty(spark).withColumn("own_note", F.lit(None).cast("int")).write.jdbc(database.url, RAW_PRICES.name)
+    assert database.read(RAW_PRICES).isEmpty()
+    prices = frame(spark, RAW_PRICES, [price("A", 1, 1, id=number) for number in (-5, 0, 1, 2, 2**62)])
+    database.publish(RAW_PRICES, prices)
+    assert "own_note" in spark.read.jdbc(database.url, RAW_PRICES.name).columns
+    assert rows(database.read(RAW_PRICES)) == rows(prices)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = (runtime.scratch_path(spark, "work") for _ in range(2))
