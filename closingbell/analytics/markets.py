@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from closingbell.functions.numbers import TICKS_PER_UNIT, to_ticks
 from closingbell.history.listings import with_known_valuation
 from closingbell.marts.prices import plausible_returns, with_change_rate
+from closingbell.operators.skew import lookup_join
 from closingbell.operators.versions import top_per_key
 from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY
@@ -87,7 +88,7 @@ def stock_beta(returns: DataFrame) -> DataFrame:
     returns = checkpoint(returns.select("stock_code", *_MARKET_DAY, "ticks"))
     # Dividing exact sums gives equal means exactly equal doubles, so a flat market has a variance of exactly 0.
     markets = returns.groupBy(*_MARKET_DAY).agg((F.sum("ticks") / F.count("ticks")).alias("market"))
-    stocks = returns.join(markets, _MARKET_DAY).groupBy("stock_code", "market_type")
+    stocks = lookup_join(returns, markets, _MARKET_DAY).groupBy("stock_code", "market_type")
     fitted = stocks.agg(
         F.count(F.lit(1)).alias("days"),
         F.try_divide(F.covar_pop("ticks", "market"), F.var_pop("market")).alias("beta"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.numbers import share
 from closingbell.operators.ordered import look_back
-from closingbell.operators.skew import salted_join
+from closingbell.operators.skew import lookup_join
 from closingbell.runtime import checkpoint
 
 
@@ -24,7 +24,7 @@ def valuation_ranks(dimension: DataFrame) -> DataFrame:
     # One or two levels touch the middle of a sector.
     middle = levels.where((2 * cheaper <= peers) & (2 * (cheaper + count) >= peers))
     medians = middle.groupBy("sector").agg(F.avg("per").cast("double").alias("sector_median"))
-    return salted_join(stocks, levels.join(medians, "sector"), ["sector", "per"]).select(
+    return lookup_join(stocks, levels.join(medians, "sector"), ["sector", "per"]).select(
         "stock_code",
         "sector",
         "per",
@@ -53,11 +53,11 @@ def capped_weights(stocks: DataFrame, multiple: int = 5) -> DataFrame:
     capped = cap * (size - multiple * F.col("larger")) > multiple * (total - F.col("larger_cap"))
     free_weight = (size - multiple * F.count_if(capped)) / size
     scales = (
-        ranked.join(markets, "market_type")
+        lookup_join(ranked, markets, ["market_type"])
         .groupBy("market_type", "size", "total")
         .agg((free_weight / F.sum(F.when(~capped, cap))).alias("weight_per_cap"))
     )
-    return salted_join(held, scales, ["market_type"]).select(
+    return lookup_join(held, scales, ["market_type"]).select(
         "stock_code",
         "market_type",
         "market_cap",

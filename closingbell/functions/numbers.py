@@ -11,16 +11,18 @@ from closingbell.sources.tables import RATE, RATIO
 
 TICKS_PER_UNIT = 10_000
 
-_ASCII_SPACE = " \t\n\v\f\r"
-_MANTISSA = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"\A\s*+[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?\s*+\z"
+# Numbers that come to 0 but that a cast would refuse, like "0e50", or try to write out, like "1e-999999999".
+_NOTHING = rf"\A\s*+[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]++|{_MANTISSA}[eE]-0*+[0-9]{{4,}})\s*+\z"
 _LONG_LIMIT = 2.0**63
 # Below this size, a price difference times 2 * TICKS_PER_UNIT fits in 64 bits.
 _SMALL_PRICE = 10**14
 
 
-def clean_figure(text: Column) -> Column:
-    """Drop thousands separators, then "N/A" marks, then outer ASCII white space."""
-    return F.btrim(F.replace(F.replace(text, F.lit(",")), F.lit("N/A")), F.lit(_ASCII_SPACE))
+def has_figure(text: Column) -> Column:
+    """True if scraped text holds anything besides thousands separators, "N/A" marks and white space."""
+    return _unmarked(text).rlike(r"\S")
 
 
 def parse_ratio(text: Column) -> Column:
@@ -34,15 +36,14 @@ def parse_whole(text: Column) -> Column:
 
 
 def _parse_decimal(text: Column, kind: str) -> Column:
-    # The patterns keep out non-ASCII digits, which a cast accepts. Exponents are sized up as doubles
-    # first, because a cast would try to write out "1e-999999999" in full.
-    figure = clean_figure(text)
-    exact = figure.try_cast(kind)
-    size = F.abs(figure.try_cast("double"))
-    scientific = F.when(size < 1e-9, F.lit(0).cast(kind)).when(size < 1e20, exact)
-    return F.when(figure.rlike(rf"{_MANTISSA}\z"), exact).when(
-        figure.rlike(rf"{_MANTISSA}[eE][+-]?[0-9]++\z"), scientific
-    )
+    # The pattern keeps out non-ASCII digits, which a cast would accept.
+    figure = _unmarked(text)
+    number = F.when(figure.rlike(_NUMBER), figure.try_cast(kind))
+    return F.coalesce(number, F.when(figure.rlike(_NOTHING), F.lit(0).cast(kind)))
+
+
+def _unmarked(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit(",")), F.lit("N/A"))
 
 
 def is_missing(value: Column) -> Column:

@@ -11,12 +11,12 @@ MAIN_MARKET = "KOSPI"
 MAIN_SUFFIX = ".KS"
 OTHER_SUFFIX = ".KQ"
 
-_WHITE_SPACE = "".join(char for char in map(chr, range(0x10000)) if char.isspace())
+_NOT_SPACE = r"[^\s\x1c-\x1f]"
 
 
 def strip_space(text: Column) -> Column:
     """Strip outer Unicode white space; `trim` would leave tabs, line breaks and no-break spaces."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    return F.regexp_extract(text, f"(?sU){_NOT_SPACE}(?:.*{_NOT_SPACE})?", 0)
 
 
 def first_group(text: Column, pattern: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.text import strip_space
 from closingbell.operators.components import connected_components
-from closingbell.operators.skew import salted_join
+from closingbell.operators.skew import lookup_join
 from closingbell.runtime import checkpoint
 
 
@@ -28,10 +28,10 @@ def stock_lineage(raw_listings: DataFrame) -> DataFrame:
 
     # Linking each bearer of a name to its first bearer connects them all, without forming every pair.
     bearers = named.groupBy("name").agg(F.min("stock_code").alias("a"), F.count(F.lit(1)).alias("bearers"))
-    links = salted_join(named.withColumnRenamed("stock_code", "b"), bearers.where(F.col("bearers") > 1), ["name"])
+    links = lookup_join(named.withColumnRenamed("stock_code", "b"), bearers.where(F.col("bearers") > 1), ["name"])
     members = checkpoint(connected_components(links).withColumnRenamed("node", "stock_code"))
     lineages = members.groupBy("component").agg(F.min("stock_code").alias("first"), F.count(F.lit(1)).alias("size"))
-    linked = salted_join(members, lineages, ["component"])
+    linked = lookup_join(members, lineages, ["component"])
     return (
         names.select("stock_code")
         .distinct()

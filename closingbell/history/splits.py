@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closingbell.functions.numbers import median_of_three, parse_whole
 from closingbell.history.listings import daily_listings
 from closingbell.marts.prices import DAILY_LIMIT, price_level, stock_timeline
+from closingbell.operators.skew import lookup_join
 from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY, BAR_VALUES, PRICES
 
@@ -30,8 +31,9 @@ def detect_splits(bars: DataFrame, raw_listings: DataFrame) -> DataFrame:
     too. Otherwise it is "prices": the jump must then be too sudden for trading, and the listings must
     not show the same jump with an unchanged share count.
     """
-    listings = daily_listings(raw_listings).withColumnRenamed("trade_date", "listed_on")
-    nearby = _lasting_jumps(bars).join(listings, "stock_code", "left")
+    jumps = _lasting_jumps(bars)
+    jumped = lookup_join(raw_listings, jumps.select("stock_code"), ["stock_code"], "left_semi")
+    nearby = jumps.join(daily_listings(jumped).withColumnRenamed("trade_date", "listed_on"), "stock_code", "left")
     nearby = nearby.withColumns({"price": parse_whole(F.col("current_price")), "cap": parse_whole(F.col("market_cap"))})
     price, listed_on, day = F.col("price"), F.col("listed_on"), F.col("trade_date")
     state = F.when((price > 0) & (F.col("cap") > 0), F.struct(listed_on, price, (F.col("cap") / price).alias("shares")))
@@ -56,7 +58,7 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
     later = Window.partitionBy("stock_code").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     factor, previous = F.col("split_factor"), F.lag("adj_close").over(stock_timeline())
     return (
-        bars.join(splits, list(BAR_KEY), "left")
+        lookup_join(bars, splits, BAR_KEY, "left")
         .select(*BAR_KEY, *BAR_VALUES, "split_ratio")
         .withColumn("split_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
         .withColumns({f"adj_{name}": F.col(name) / factor for name in PRICES})
@@ -67,28 +69,28 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
 
 def _lasting_jumps(bars: DataFrame) -> DataFrame:
     """The bars at which a stock's price level moves by about a usual ratio and stays there."""
-    timeline, level, overnight, ratio = stock_timeline(), F.col("level"), F.col("overnight"), F.col("split_ratio")
-
-    def trusted(name: str) -> Column:
-        return F.when(_near(F.col(name), level), F.col(name)).otherwise(level)
+    timeline, level, ratio = stock_timeline(), F.col("level"), F.col("split_ratio")
 
     def steady_level(*offsets: int) -> Column:
         """The level of three neighbouring bars, or null if there aren't even two."""
         levels = [F.lead(level, offset).over(timeline) for offset in offsets]
         return F.when(levels[1].isNotNull(), median_of_three(*levels))
 
-    compared = (
-        bars.withColumn("level", price_level())
-        .where(level.isNotNull())
-        .select(*BAR_KEY, level, trusted("open").alias("open"), trusted("close").alias("close"))
-        .select(
-            *BAR_KEY,
-            (F.lag("close").over(timeline) / F.col("open")).alias("overnight"),
-            (steady_level(-1, -2, -3) / steady_level(0, 1, 2)).alias("lasting"),
-            F.datediff("trade_date", F.lag("trade_date").over(timeline)).alias("gap_days"),
-        )
-    )
-    jumps = checkpoint(compared.where(F.abs(1 / overnight - 1) > float(DAILY_LIMIT)))
+    def trusted(price: str, its_level: str) -> Column:
+        return F.when(_near(F.col(price), F.col(its_level)), F.col(price)).otherwise(F.col(its_level))
+
+    context = {
+        "last_close": F.lag("close").over(timeline),
+        "last_level": F.lag(level).over(timeline),
+        "lasting": steady_level(-1, -2, -3) / steady_level(0, 1, 2),
+        "gap_days": F.datediff("trade_date", F.lag("trade_date").over(timeline)),
+    }
+    levelled = bars.select(*BAR_KEY, "open", "close", price_level().alias("level")).where(level.isNotNull())
+    shifted = levelled.withColumns(context).where(~_near(F.col("lasting"), F.lit(1)))
+    jumps = checkpoint(shifted.withColumn("overnight", trusted("last_close", "last_level") / trusted("open", "level")))
+
+    overnight = F.col("overnight")
+    jumps = jumps.where(F.abs(1 / overnight - 1) > float(DAILY_LIMIT))
     jumps = jumps.withColumn("split_ratio", _nearest_usual_ratio(overnight))
     return jumps.where(_near(overnight, ratio) & _near(F.col("lasting"), ratio)).select(*BAR_KEY, ratio, "gap_days")
 

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.ingest import crawls, listings, quotes, sectors
 from closingbell.sources.folder import Folder
-from closingbell.sources.tables import (
-    LISTING_PAGES,
-    LISTING_REJECTS,
-    QUOTE_FRAMES,
-    QUOTES,
-    SECTOR_LIST_PAGES,
-    SECTOR_PAGES,
-)
+from closingbell.sources.tables import LISTING_PAGES, LISTING_REJECTS, QUOTE_FRAMES, QUOTES, SECTOR_PAGES
 from closingbell.sources.warehouse import Warehouse
 
 
@@ -52,11 +45,6 @@ def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LISTING_REJECTS)
 
 
-def sector_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sectors on every fetched list of sectors."""
-    return sectors.sector_links(Folder(spark, data_dir).read(SECTOR_LIST_PAGES))
-
-
 def sector_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members on every fetched sector page, of all crawls."""
     return sectors.sector_members(Folder(spark, data_dir).read(SECTOR_PAGES))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from closingbell.functions.numbers import fits_whole, is_missing
 from closingbell.functions.text import stock_code_of
 from closingbell.functions.times import written_date
-from closingbell.operators.skew import salted_join
+from closingbell.operators.skew import lookup_join
 from closingbell.sources.tables import BAR_VALUES
 
 DOWNLOAD = ["download_id", "ticker"]
@@ -108,7 +108,7 @@ def quote_bars(quotes: DataFrame, skipped: DataFrame | None = None) -> DataFrame
         F.col("fetched_at").alias("ingested_at"),
     )
     rejected = skipped.where(F.col("outcome") != "empty").select(*DOWNLOAD)
-    return salted_join(bars, rejected, DOWNLOAD, "left_anti")
+    return lookup_join(bars, rejected, DOWNLOAD, "left_anti")
 
 
 def _is_complete() -> Column:

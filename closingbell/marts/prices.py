@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closingbell.functions.numbers import change_rate, median_of_three
+from closingbell.operators.skew import lookup_join
 from closingbell.operators.versions import first_per_key, newest_per_key
-from closingbell.runtime import broadcast_if_few, checkpoint
+from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY, BAR_VALUES
 
 # The exchange stops a stock from moving further than this in one day.
@@ -90,8 +91,9 @@ def restated_bars(fact: DataFrame, bars: DataFrame, first: dt.date, last: dt.dat
     nearby = checkpoint(both.withColumns({"_touched": touched, **neighbours}).where("_touched"))
 
     def nearest(dates: Column, order: Column, open_ended: Column) -> DataFrame:
-        stocks = broadcast_if_few(nearby.where(open_ended).select("stock_code"))
-        return first_per_key(stored.where(dates).join(stocks, "stock_code", "left_semi"), ["stock_code"], [order])
+        stocks = nearby.where(open_ended).select("stock_code")
+        distant = lookup_join(stored.where(dates), stocks, ["stock_code"], "left_semi")
+        return first_per_key(distant, ["stock_code"], [order])
 
     earlier = nearest(day < start, day.desc(), F.isnull("_before") & (day >= first))
     later = nearest(day > end, day.asc(), F.isnull("_after") & F.col("_new"))

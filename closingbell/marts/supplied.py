@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.times import local_time
-from closingbell.operators.skew import salted_join
+from closingbell.operators.skew import lookup_join
 from closingbell.runtime import checkpoint
 from closingbell.sources.tables import DIM_STOCK, RATIO, RATIOS
 
@@ -22,7 +22,7 @@ def screen_supplied_stocks(supplied: DataFrame, clock: dt.datetime) -> tuple[Dat
     lacks = F.coalesce(*(F.when(F.isnull(name), f"no_{name}") for name in DIM_STOCK.required))
     rows = checkpoint(supplied.distinct().withColumn("reason", lacks))
     repeated = rows.where(F.isnull("reason")).groupBy("stock_code").count().where(F.col("count") > 1)
-    screened = salted_join(rows, repeated, ["stock_code"], "left")
+    screened = lookup_join(rows, repeated, ["stock_code"], "left")
     screened = screened.withColumn("reason", F.coalesce("reason", F.when(F.isnotnull("count"), "repeated_stock_code")))
     typed = {name: F.col(name).try_cast(RATIO) for name in RATIOS}
     accepted = screened.where(F.isnull("reason")).withColumns({**typed, "updated_at": local_time(clock)})

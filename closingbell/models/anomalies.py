@@ -83,17 +83,20 @@ def _daily_context(landed: DataFrame, history: DataFrame) -> DataFrame:
     }
     days = days.withColumns(before).withColumn("move", F.log(F.col("level") / F.col("last_level")))
     landed_days = F.collect_list(F.when(F.col("landed"), F.struct("trade_date", *before))).alias("days")
-    stocks = days.groupBy("stock_code").agg(landed_days, *(part for name in _PRIOR_SPREADS for part in _profile(name)))
-    return stocks.select("*", F.inline("days")).drop("days")
+    traded = F.isnotnull("size")
+    measures = (F.sort_array(F.collect_list(F.when(traded, F.col(name)))).alias(name) for name in _PRIOR_SPREADS)
+    stocks = days.groupBy("stock_code").agg(landed_days, *measures)
+    profiles = stocks.select("stock_code", "days", *(part for name in _PRIOR_SPREADS for part in _profile(name)))
+    return profiles.select("*", F.inline("days")).drop("days")
 
 
 def _profile(name: str) -> tuple[Column, Column]:
-    """A measure's median on days with trades, and its spread, drawn toward the prior while those are few."""
-    value = F.when(F.isnotnull("size"), F.col(name))
-    quartiles, bars = F.percentile_approx(value, [0.25, 0.5, 0.75], 1000), F.count(value)
-    own = F.coalesce((quartiles[2] - quartiles[0]) / _DEVIATIONS_BETWEEN_QUARTILES, F.lit(0.0))
+    """The median of a measure's sorted daily values, and their spread, drawn toward the prior while they are few."""
+    bars = F.array_size(name)
+    lower, median, upper = (F.get(name, (bars * share).cast("int")) for share in (0.25, 0.5, 0.75))
+    own = F.coalesce((upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES, F.lit(0.0))
     spread = (own * bars + _PRIOR_SPREADS[name] * _PRIOR_BARS) / (bars + _PRIOR_BARS)
-    return quartiles[1].alias(f"{name}_usual"), spread.alias(f"{name}_spread")
+    return median.alias(f"{name}_usual"), spread.alias(f"{name}_spread")
 
 
 def _log(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.operators.skew import salted_join
+from closingbell.operators.skew import lookup_join
 from closingbell.runtime import checkpoint, checkpoint_counted, small_frame
 
 _MIN_PEERS = 3
@@ -27,7 +27,7 @@ def fair_price_to_book(dimension: DataFrame) -> DataFrame:
     fitted = lines.where((F.col("peers") >= _MIN_PEERS) & F.isnotnull("slope"))
     fair = F.exp(F.col("mean_log_pbr") + F.col("slope") * (roe - F.col("mean_roe")))
     implied = fair.alias("fair_pbr"), F.try_divide("pbr", fair).alias("price_to_fair")
-    return salted_join(stocks, fitted, ["sector"]).select("stock_code", "sector", "peers", "slope", *implied)
+    return lookup_join(stocks, fitted, ["sector"]).select("stock_code", "sector", "peers", "slope", *implied)
 
 
 def valuation_styles(stocks: DataFrame, styles: int = 4) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.runtime import checkpoint_counted
+
 HOT_KEY_ROWS = "spark.closingbell.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
@@ -19,6 +21,7 @@ _SAMPLED_AT_THRESHOLD = 100
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _MAX_WAYS = 4096
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -44,6 +47,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> dict[in
     return {key: min(math.ceil(count / per_task), _MAX_WAYS) for key, count in heaviest.collect()}
 
 
+def lookup_join(many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a derived table of flat columns, such as totals per key, that is usually but not surely small.
+
+    The table is stored and measured first, then broadcast if it is small and salted if not. Left to
+    itself, Spark would learn its size only after shuffling `many`.
+    """
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string")
+    lookup, size = checkpoint_counted(lookup, weight=sum(texts, F.lit(16 * len(lookup.columns))))
+    if size <= _MAX_BROADCAST_BYTES:
+        return many.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(many, lookup, keys, how)
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", row_cost: int = 1
 ) -> DataFrame:

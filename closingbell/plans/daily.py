@@ -46,6 +46,7 @@ def end_of_day(warehouse: Warehouse, landed: Folder, run: Run, incremental: bool
 
     Missing tables are created, the raw ones and the log from their copies in `landed` if it has any.
     Failed checks stop nothing, unless `gate` asks for a `QualityError` before the summary is published.
+    A retry under the same load id keeps the verdicts that were logged first.
     """
     warehouse.create_missing(landed, *HISTORY)
     listings = run_listing_job(warehouse, landed, run)

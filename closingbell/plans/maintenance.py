@@ -68,7 +68,10 @@ def expire(warehouse: Warehouse, table: Table, cutoff: dt.datetime) -> int:
 
 
 def compact_prices(warehouse: Warehouse) -> tuple[int, int]:
-    """Drop the raw price rows that only repeat a bar's previous version; return the sizes before and after."""
+    """Drop the raw price rows that only repeat a bar's previous version; return the sizes before and after.
+
+    Of equal versions the earliest stays, so load any backlog of older downloads before compacting.
+    """
     loads = warehouse.loads(RAW_PRICES)
     rows = warehouse.read_loads(RAW_PRICES.with_origin, loads)
     before = rows.count()

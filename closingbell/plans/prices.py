@@ -21,7 +21,6 @@ from closingbell.sources.warehouse import Warehouse
 def load_quotes(warehouse: Warehouse, quotes: DataFrame, load_id: str) -> int:
     """Append the quotes' bars to the raw prices, record the skipped downloads, and return the bars added."""
     warehouse.append(tables.SKIPPED_DOWNLOADS, skipped_downloads(quotes), load_id)
-    # Read back, the skipped downloads have a known size, so Spark spares the quotes a shuffle when they are few.
     bars = quote_bars(quotes, warehouse.read_loads(tables.SKIPPED_DOWNLOADS, [load_id]))
     return warehouse.append(RAW_PRICES, bars, load_id, number_by=("download_id", "row_no", "ticker"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.arrays import names_where
-from closingbell.functions.numbers import clean_figure, parse_whole
+from closingbell.functions.numbers import has_figure, parse_whole
 from closingbell.functions.times import age_hours
 from closingbell.history.listings import daily_listings
 from closingbell.ingest.quotes import download_outcomes
@@ -22,7 +22,7 @@ from closingbell.sources.tables import BAR_KEY
 
 def typed_listings(raw_listings: DataFrame) -> DataFrame:
     """Every listing with numeric figures; `unreadable` names those that had text but gave no number."""
-    has_text = F.struct(*((clean_figure(F.col(name)) != "").alias(name) for name in FIGURES))
+    has_text = F.struct(*(has_figure(F.col(name)).alias(name) for name in FIGURES))
     typed = raw_listings.withColumns({"_has_text": has_text, **typed_figures()})
     unreadable = names_where({name: F.isnull(name) & F.col("_has_text")[name] for name in FIGURES})
     return typed.select("id", "stock_code", "ingested_at", *FIGURES, unreadable.alias("unreadable"))

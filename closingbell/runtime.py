@@ -10,13 +10,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_MAX_BROADCAST_KEYS = 1_000_000
-
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole session runs in one process."""
@@ -50,19 +48,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` and count them in the same pass."""
+def checkpoint_counted(rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
+    """Checkpoint `rows` and count them in the same pass, each by its `weight`."""
     counted = Observation()
-    kept = checkpoint(rows.observe(counted, F.count(F.lit(1)).alias("rows")))
-    return kept, counted.get["rows"]
-
-
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a stored frame of short keys, and mark it for broadcast if it is small enough.
-
-    Left to itself, Spark would learn the size only after it had begun to shuffle the other side.
-    """
-    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+    kept = checkpoint(rows.observe(counted, F.sum(F.lit(weight)).alias("total")))
+    return kept, counted.get["total"] or 0
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

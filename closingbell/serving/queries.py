@@ -77,9 +77,10 @@ def stock_prices_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged request is valid, and how many rows it would get."""
     views = Views(spark, data_dir)
-    stocks = views.stocks()
+    stocks = DIM_STOCK.conform(checkpoint(views.stocks().select("stock_code", "stock_name", "market_type")))
     # Only the existence of a bar matters here, so no version needs choosing.
-    bars = FACT_DAILY_PRICE.conform(views.read(RAW_PRICES).select(*BAR_KEY).dropna().distinct())
+    keys = views.read(RAW_PRICES).select(*BAR_KEY).where(FACT_DAILY_PRICE.is_complete()).distinct()
+    bars = FACT_DAILY_PRICE.conform(keys)
     summary = market_summary(bars, stocks, dt.datetime.now())
     return batches.request_outcomes(views.read(READ_REQUESTS), stocks, bars, summary, views.read(QUALITY_LOG))
 

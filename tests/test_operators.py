@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from closingbell.operators.asof import asof_join
 from closingbell.operators.components import connected_components
 from closingbell.operators.ordered import consecutive_runs, look_back, number_rows
-from closingbell.operators.skew import hot_keys, salted_join
+from closingbell.operators.skew import hot_keys, lookup_join, salted_join
 from closingbell.runtime import small_frame
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, plan_of, rows, settings
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
@@ -43,6 +43,17 @@ def test_a_salted_join_equals_a_plain_one(spark, events, how):
     assert rows(salted_join(many, few, ["key"], how)) == rows(many.join(few, "key", how))
 
 
+@pytest.mark.parametrize(("text_bytes", "broadcast"), [(1, True), (40 << 20, False)])
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, events, text_bytes, broadcast):
+    lookup = spark.range(1).select(
+        F.lit("hot").alias("key"), F.repeat(F.col("id").cast("string"), text_bytes).alias("text")
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_join(as_frame(spark, events), lookup, ["key"], "left_semi")
+        assert ("Broadcast" in plan_of(joined), "_salt" in plan_of(joined)) == (broadcast, not broadcast)
+        assert joined.count() == 300
+
+
 def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, events):
     few = small_frame(spark, [("hot", 1)], "key string, tag int")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -10,6 +10,7 @@ from closingbell.history.queries import sector_changes
 from closingbell.ingest import crawls, listings, queries, sectors
 from closingbell.ingest.layout import HEADER_COLUMNS, SITE
 from closingbell.plans.queries import ingest_listings, ingest_sectors
+from closingbell.sources.folder import Folder
 from closingbell.sources.tables import LISTING_PAGES, SECTOR_LIST_PAGES, SECTOR_PAGES
 from closingbell.streaming.queries import stream_ingest_listings
 from tests import page_model
@@ -325,5 +326,5 @@ def test_the_links_on_all_sector_pages(spark, medium):
         for link in page_model.parse(page["html"] or "").all("a", "name_area")
         if link.digits_after("code=")
     ]
-    assert_same_rows(queries.sector_links(spark, medium).collect(), links)
+    assert_same_rows(sectors.sector_links(Folder(spark, medium).read(SECTOR_LIST_PAGES)).collect(), links)
     assert_same_rows(queries.sector_members(spark, medium).collect(), members)
