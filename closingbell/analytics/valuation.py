@@ -13,18 +13,17 @@ from closingbell.runtime import checkpoint
 
 def valuation_ranks(dimension: DataFrame) -> DataFrame:
     """Rank each profitable stock by price/earnings within its sector, and relate it to the sector's exact median."""
-    stocks = checkpoint(
-        dimension.where(F.isnotnull("sector") & (F.col("per") > 0)).select("stock_code", "sector", "per")
-    )
+    profitable = dimension.where(F.isnotnull("sector") & (F.col("per") > 0))
+    stocks = checkpoint(profitable.select("stock_code", "sector", "per"))
     count, cheaper, peers = F.col("count"), F.col("cheaper"), F.col("peers")
     levels = look_back(stocks.groupBy("sector", "per").count(), ["sector"], ["per"], totals={"cheaper": count})
     sizes = stocks.groupBy("sector").agg(F.count(F.lit(1)).alias("peers"))
-    levels = checkpoint(levels.join(sizes, "sector"))
+    levels = lookup_join(levels, sizes, ["sector"])
 
     # One or two levels touch the middle of a sector.
     middle = levels.where((2 * cheaper <= peers) & (2 * (cheaper + count) >= peers))
     medians = middle.groupBy("sector").agg(F.avg("per").cast("double").alias("sector_median"))
-    return lookup_join(stocks, levels.join(medians, "sector"), ["sector", "per"]).select(
+    return lookup_join(stocks, lookup_join(levels, medians, ["sector"]), ["sector", "per"]).select(
         "stock_code",
         "sector",
         "per",

@@ -22,6 +22,7 @@ from closingbell.session import build_session
 from closingbell.sources import files, tables
 from closingbell.sources.database import Database
 from closingbell.sources.folder import Folder
+from closingbell.sources.tables import Table
 from closingbell.sources.warehouse import Warehouse
 from closingbell.streaming import jobs
 from closingbell.streaming.inbox import watch
@@ -38,6 +39,10 @@ _STREAMS = {
 }
 
 
+class NotFound(LookupError):
+    """A table or stock that a command asked for doesn't exist."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print its report as JSON, and return the exit status."""
     options = vars(_parser().parse_args(argv))
@@ -45,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("closingbell").setLevel(logging.INFO)
     try:
         report = options.pop("command")(**options)
-    except QualityError as stop:
+    except (QualityError, NotFound) as stop:
         print(stop, file=sys.stderr)
         return 1
     print(json.dumps(report, default=str, ensure_ascii=False, indent=2))
@@ -65,8 +70,8 @@ def _catch_up(warehouse: str, landed: str, gate: bool):
 
 def _reload(warehouse: str, landed: str):
     """Replace the marts from a folder's supplied stocks and the stored raw prices."""
-    target, supplied = _open(warehouse), Folder(_spark(), landed).read(tables.SUPPLIED_STOCKS)
-    return {"rejected": maintenance.reload_marts(target, supplied, target.read(tables.RAW_PRICES), dt.datetime.now())}
+    supplied, raw_prices = Folder(_spark(), landed).read(tables.SUPPLIED_STOCKS), _read(warehouse, tables.RAW_PRICES)
+    return {"rejected": maintenance.reload_marts(_open(warehouse), supplied, raw_prices, dt.datetime.now())}
 
 
 def _expire(warehouse: str, table: str, before: dt.datetime):
@@ -82,7 +87,7 @@ def _compact(warehouse: str):
 def _export(warehouse: str, table: str, form: str, target: str, name: str | None):
     """Write a stored table as JSON lines, as a CSV dump, or to a JDBC address."""
     declared = _STORED[table]
-    rows = _open(warehouse).read(declared)
+    rows = _read(warehouse, declared)
     if form == "jdbc":
         Database(_spark(), target).publish(declared, rows, name)
     elif form == "csv":
@@ -113,27 +118,30 @@ def _stream(warehouse: str, landed: str, job: str, every: str | None):
 
 def _stocks(warehouse: str, market: str | None, limit: int | None):
     """List the largest stocks."""
-    return _records(reads.list_stocks(_open(warehouse).read(tables.DIM_STOCK), market, limit))
+    return _records(reads.list_stocks(_read(warehouse, tables.DIM_STOCK), market, limit))
 
 
 def _stock(warehouse: str, code: str):
     """Look up one stock."""
-    return _records(reads.get_stock(_open(warehouse).read(tables.DIM_STOCK), code))
+    found = _records(reads.get_stock(_read(warehouse, tables.DIM_STOCK), code))
+    if not found:
+        raise NotFound(f"No stock has the code {code!r}")
+    return found[0]
 
 
 def _prices(warehouse: str, code: str, start: dt.date | None, end: dt.date | None, limit: int | None):
     """List a stock's newest bars."""
-    return _records(reads.stock_prices(_open(warehouse).read(tables.FACT_DAILY_PRICE), code, start, end, limit))
+    return _records(reads.stock_prices(_read(warehouse, tables.FACT_DAILY_PRICE), code, start, end, limit))
 
 
 def _summary(warehouse: str, market: str | None, limit: int | None):
     """List the newest rows of the market summary."""
-    return _records(reads.recent_market_summary(_open(warehouse).read(tables.MARKET_SUMMARY), market, limit))
+    return _records(reads.recent_market_summary(_read(warehouse, tables.MARKET_SUMMARY), market, limit))
 
 
 def _logs(warehouse: str, status: str | None, limit: int | None):
     """List the newest quality verdicts."""
-    return _records(reads.quality_logs(_open(warehouse).read(tables.QUALITY_LOG), status, limit))
+    return _records(reads.quality_logs(_read(warehouse, tables.QUALITY_LOG), status, limit))
 
 
 def _queries():
@@ -162,7 +170,10 @@ def _parser() -> argparse.ArgumentParser:
         command, limit = add(function, "warehouse", *positionals), reads.LIMITS[function.__name__.strip("_")]
 
         def row_limit(text: str) -> int:
-            return limit.checked(int(text))
+            try:
+                return limit.checked(int(text))
+            except ValueError as error:
+                raise argparse.ArgumentTypeError(str(error)) from error
 
         command.add_argument("--limit", type=row_limit, help=f"1 to {limit.maximum}; default {limit.default}")
         return command
@@ -217,6 +228,14 @@ def _open(root: str) -> Warehouse:
     return Warehouse(_spark(), root)
 
 
+def _read(root: str, table: Table) -> DataFrame:
+    """Read a table that must exist, so that a mistyped path doesn't pass for an empty warehouse."""
+    warehouse = _open(root)
+    if not warehouse.has(table):
+        raise NotFound(f"There is no table {table.name} in {root}")
+    return warehouse.read(table)
+
+
 def _records(page: DataFrame) -> list[dict]:
     """The rows of a read query, whose limit keeps them few."""
     return [row.asDict() for row in page.collect()]

@@ -11,6 +11,7 @@ from closingbell.marts.prices import stock_timeline, trade_dates
 from closingbell.marts.stocks import FIGURES, UNIVERSE_SIZE, largest_first, typed_figures
 from closingbell.operators.asof import asof_join
 from closingbell.operators.ordered import consecutive_runs
+from closingbell.operators.skew import lookup_join
 from closingbell.operators.versions import first_per_key, newest_per_key, top_per_key
 from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY
@@ -56,7 +57,8 @@ def universe_turnover(raw_listings: DataFrame, size: int = UNIVERSE_SIZE) -> Dat
     dates = {"entered": F.when(~was_in, F.col("crawl_date")), "left": F.when(~stays_in, crawls.day(here + 1))}
     members = top_per_key(standings, ["crawl_date"], largest_first(), size)
     moves = members.withColumns(dates).unpivot("stock_code", list(dates), "move", "crawl_date")
-    return moves.join(standings, ["crawl_date", "stock_code"])
+    key = ["crawl_date", "stock_code"]
+    return lookup_join(standings, moves.dropna(), key).select(*key, "move", "market_cap")
 
 
 def vanished_stocks(raw_listings: DataFrame, min_missed: int = 2) -> DataFrame:

@@ -46,7 +46,7 @@ def valuation_styles(stocks: DataFrame, styles: int = 4) -> DataFrame:
     if distinct <= styles:
         numbered = [(*point, number) for number, point in enumerate(sorted(points.select("roe", "pbr").collect()))]
         own = small_frame(stocks.sparkSession, numbered, f"{stocks.select('roe', 'pbr').schema.toDDL()}, cluster int")
-        return stocks.join(own, ["roe", "pbr"]).select(*stocks.columns, "cluster")
+        return stocks.join(F.broadcast(own), ["roe", "pbr"]).select(*stocks.columns, "cluster")
 
     model = _fit(points, styles, total_variance=size * sum(map(bool, deviations)))
     return model.transform(stocks.withColumn("features", features)).drop("features")

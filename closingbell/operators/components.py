@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.operators.skew import hot_key_rows, salted_join
+from closingbell.operators.skew import salted_join
 from closingbell.runtime import checkpoint, checkpoint_counted
 
+# A renaming has at most two rows for every link.
+_MAX_LINKS_TO_BROADCAST = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` that has a link `(a, b)` to another the name of its `component`.
@@ -19,16 +22,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, size = checkpoint_counted(_simple(links))
     renamings = []
     while size:
-        large = size > hot_key_rows(links.sparkSession)
+        small = size <= _MAX_LINKS_TO_BROADCAST
         renaming = checkpoint(_lowest_neighbours(edges, seed=len(renamings)))
-        renamings.append((renaming, large))
-        renamed = _rename(_rename(edges, "a", renaming, large), "b", renaming, large)
+        renamings.append((renaming, small))
+        renamed = _rename(_rename(edges, "a", renaming, small), "b", renaming, small)
         edges, size = checkpoint_counted(_simple(renamed))
 
     # The renamings are chained from the last, smallest one back, so the largest is joined only once.
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    for renaming, large in reversed(renamings):
-        components = _rename(renaming, "component", components, large)
+    for renaming, small in reversed(renamings):
+        components = _rename(renaming, "component", components, small)
     return components
 
 
@@ -45,8 +48,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lowest")["name"].alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, renaming: DataFrame, large: bool) -> DataFrame:
+def _rename(rows: DataFrame, column: str, renaming: DataFrame, small: bool) -> DataFrame:
     """Replace the names in a column by their `component`; names that `renaming` lacks stay."""
     lookup = renaming.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    joined = salted_join(rows, lookup, [column], "left") if large else rows.join(lookup, column, "left")
+    joined = rows.join(F.broadcast(lookup), column, "left") if small else salted_join(rows, lookup, [column], "left")
     return joined.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)

@@ -16,8 +16,8 @@ from closingbell.runtime import checkpoint_counted
 
 HOT_KEY_ROWS = "spark.closingbell.hotKeyRows"
 
-_DEFAULT_HOT_KEY_ROWS = 50_000
-_SAMPLED_AT_THRESHOLD = 100
+_DEFAULT_HOT_KEY_ROWS = 5_000
+_SAMPLED_AT_THRESHOLD = 25
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _MAX_WAYS = 4096

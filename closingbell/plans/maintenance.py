@@ -74,7 +74,10 @@ def compact_prices(warehouse: Warehouse) -> tuple[int, int]:
     """
     loads = warehouse.loads(RAW_PRICES)
     rows = warehouse.read_loads(RAW_PRICES.with_origin, loads)
-    before = rows.count()
-    after = warehouse.rewrite_loads(RAW_PRICES, loads, without_repeats(rows)) if before else 0
+    before, kept = rows.count(), without_repeats(rows)
+    if len(loads) > 1:
+        # Otherwise every task would write a small file into every load.
+        kept = kept.hint("rebalance", "load_id")
+    after = warehouse.rewrite_loads(RAW_PRICES, loads, kept) if before else 0
     log.info("Compacted %s from %d to %d rows", RAW_PRICES.name, before, after)
     return before, after

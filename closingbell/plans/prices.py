@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closingbell.ingest.quotes import empty_frames, frames_as_quotes, quote_bars, skipped_downloads
 from closingbell.marts.prices import newest_bars, on_dates, price_fact, restated_bars, trade_dates
 from closingbell.marts.stocks import UNIVERSE_SIZE, target_universe
+from closingbell.operators.skew import lookup_join
 from closingbell.plans.run import Run
 from closingbell.quality.checks import PRICE_SUITE
 from closingbell.quality.log import run_suite
@@ -39,7 +40,7 @@ def rebuild_fact(warehouse: Warehouse) -> None:
     """Recompute the fact from all raw prices, and replace each computed date whole."""
     loads = warehouse.loads(RAW_PRICES)
     warehouse.replace_dates(FACT_DAILY_PRICE, price_fact(warehouse.read_loads(RAW_PRICES, loads)))
-    _note_covered(warehouse, loads)
+    warehouse.mark_applied(FACT_DAILY_PRICE, loads)
 
 
 def refresh_fact(warehouse: Warehouse) -> None:
@@ -50,7 +51,7 @@ def refresh_fact(warehouse: Warehouse) -> None:
     """
     covered = warehouse.loads(FACT_DAILY_PRICE)
     pending = warehouse.loads(RAW_PRICES) - covered
-    first_tries = [warehouse.begin_load(FACT_DAILY_PRICE, load_id) for load_id in pending]
+    first_tries = [warehouse.mark_begun(FACT_DAILY_PRICE, load_id) for load_id in pending]
     if not (covered and all(first_tries)):
         rebuild_fact(warehouse)
         return
@@ -61,7 +62,7 @@ def refresh_fact(warehouse: Warehouse) -> None:
         changed = checkpoint(restated_bars(fact, winners, dates[0], dates[-1]))
         unchanged = fact.where(on_dates(trade_dates(changed))).join(changed, list(BAR_KEY), "left_anti")
         warehouse.replace_dates(FACT_DAILY_PRICE, unchanged.unionByName(changed))
-    _note_covered(warehouse, pending)
+    warehouse.mark_applied(FACT_DAILY_PRICE, pending)
 
 
 def run_price_job(
@@ -73,15 +74,11 @@ def run_price_job(
     missing or empty. With `incremental`, the fact is refreshed instead of rebuilt.
     """
     targets = target_universe(warehouse.read(tables.DIM_STOCK), landed.read(tables.DEFAULT_STOCKS), universe_size)
-    inserted = load_quotes(warehouse, checkpoint(landed.read(tables.QUOTES).join(targets, "ticker")), run.load_id)
+    wanted = checkpoint(lookup_join(landed.read(tables.QUOTES), targets, ["ticker"]))
+    inserted = load_quotes(warehouse, wanted, run.load_id)
     in_parallel(
         warehouse.spark,
         lambda: refresh_fact(warehouse) if incremental else rebuild_fact(warehouse),
         lambda: run_suite(warehouse, PRICE_SUITE, run.clock, run.load_id),
     )
     return inserted
-
-
-def _note_covered(warehouse: Warehouse, load_ids: set[str]) -> None:
-    for load_id in load_ids - warehouse.loads(FACT_DAILY_PRICE):
-        warehouse.mark_load(FACT_DAILY_PRICE, load_id)

@@ -14,6 +14,7 @@ from closingbell.functions.times import age_hours
 from closingbell.history.listings import daily_listings
 from closingbell.ingest.quotes import download_outcomes
 from closingbell.marts.stocks import FIGURES, typed_figures
+from closingbell.operators.skew import lookup_join
 from closingbell.operators.versions import recency
 from closingbell.quality.checks import Freshness
 from closingbell.runtime import small_frame
@@ -94,7 +95,7 @@ def target_deliveries(targets: DataFrame, quotes: DataFrame) -> DataFrame:
     `status` is `not_landed`, `failed`, `partial` or `complete`. Downloads that never arrived leave no
     trace among the quotes, so only the list of targets can show them.
     """
-    outcomes = download_outcomes(quotes.join(targets, "ticker", "left_semi"))
+    outcomes = download_outcomes(lookup_join(quotes, targets, ["ticker"], "left_semi"))
     delivered = targets.join(outcomes, "ticker", "left").groupBy("stock_code", "ticker")
     downloads, loaded = F.count("outcome"), F.count_if(F.col("outcome") == "loaded")
     status = F.when(downloads == 0, "not_landed").when(loaded == 0, "failed").when(loaded < downloads, "partial")

@@ -1,9 +1,9 @@
 """Stored tables: Parquet folders under one root, written with Spark's own writers.
 
-Append-only tables have a folder per load, so that a retried job can see what it already appended.
-Snapshots and dated tables are replaced by dynamic partition overwrite, which builds the new files
-aside, swaps them in at commit, and does nothing when there are no rows. A table takes one writer at
-a time.
+Append-only tables have a folder per load, and an empty marker file once the load is complete. Readers
+see only marked loads, and a retried job skips them. Snapshots and dated tables are replaced by dynamic
+partition overwrite, which builds the new files aside, swaps them in at commit, and does nothing when
+there are no rows. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ class Warehouse:
         return paths.exists(self.spark, self._data_path(table))
 
     def loads(self, table: Table) -> set[str]:
-        """Return the ids of the loads that a table holds in full."""
+        """Return the ids of the loads that were appended to a table, or applied to a derived one, in full."""
         return set(self._marks(table))
 
     def has_load(self, table: Table, load_id: str) -> bool:
@@ -60,13 +60,14 @@ class Warehouse:
         """Return the highest id ever appended to a table, or 0, without reading it."""
         return max(self._marks(table).values(), default=0)
 
-    def begin_load(self, table: Table, load_id: str) -> bool:
-        """Note that a load is about to be written to a table, and tell whether this is the first try."""
+    def mark_begun(self, table: Table, load_id: str) -> bool:
+        """Note that a raw load is about to be applied to a derived table, and tell whether this is the first try."""
         return paths.touch(self.spark, f"{self.path(table)}/_begun/{_checked(load_id)}")
 
-    def mark_load(self, table: Table, load_id: str, last_id: int = 0) -> None:
-        """Note that a table holds a load in full. Until then, readers don't see the load's folder."""
-        paths.touch(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}.{last_id}")
+    def mark_applied(self, table: Table, load_ids: Collection[str]) -> None:
+        """Note that a derived table reflects these raw loads."""
+        for load_id in set(load_ids) - self.loads(table):
+            self._mark(table, load_id)
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema; one that doesn't exist yet has no rows."""
@@ -108,7 +109,7 @@ class Warehouse:
         ids = Observation()
         last_id = F.max("id" if "id" in table.columns else F.lit(0)).alias("last")
         appended = _write(table.with_origin.conform(rows).observe(ids, last_id), self._load_path(table, load_id))
-        self.mark_load(table, load_id, ids.get["last"] or 0)
+        self._mark(table, load_id, ids.get["last"] or 0)
         log.info("Appended %d rows to %s as load %s", appended, table.name, load_id)
         return appended
 
@@ -157,6 +158,9 @@ class Warehouse:
             rows = kept.unionByName(rows).hint("rebalance")
         self.replace(table, rows)
 
+    def _mark(self, table: Table, load_id: str, last_id: int = 0) -> None:
+        paths.touch(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}.{last_id}")
+
     def _marks(self, table: Table, load_pattern: str = "*") -> dict[str, int]:
         """Map the marked loads to their highest ids; both are in the marker's name."""
         markers = paths.glob(self.spark, f"{self.path(table)}/_loads/{load_pattern}.*")

@@ -67,12 +67,12 @@ def maintain_summary(raw_prices: DataFrame, raw_listings: DataFrame, warehouse:
 
     def apply(batch: DataFrame, run: Run) -> None:
         prices, listings = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in ("price", "listing"))
-        _, listed = in_parallel(
+        _, relisted = in_parallel(
             warehouse.spark,
             lambda: _apply_prices(warehouse, prices, run),
             lambda: _apply_listings(warehouse, listings, run),
         )
-        _restate_summary(warehouse, run, all_dates=listed > 0)
+        _restate_summary(warehouse, run, all_dates=relisted)
 
     both = raw_prices.select(F.struct("*").alias("price")).unionByName(
         raw_listings.select(F.struct("*").alias("listing")), allowMissingColumns=True
@@ -128,12 +128,16 @@ def _apply_prices(warehouse: Warehouse, prices: DataFrame, run: Run) -> None:
     refresh_fact(warehouse)
 
 
-def _apply_listings(warehouse: Warehouse, listings: DataFrame, run: Run) -> int:
+def _apply_listings(warehouse: Warehouse, listings: DataFrame, run: Run) -> bool:
+    """Append a batch, fold every load not seen yet into `newest_listings`, and tell whether any may matter."""
     arrived = warehouse.append(tables.RAW_LISTINGS, listings, run.load_id)
-    if arrived:
-        batch = warehouse.read_loads(tables.RAW_LISTINGS, [run.load_id]).drop("load_id")
-        warehouse.replace(tables.NEWEST_LISTINGS, newest_listings(batch.union(warehouse.read(tables.NEWEST_LISTINGS))))
-    return arrived
+    pending = warehouse.loads(tables.RAW_LISTINGS) - warehouse.loads(tables.NEWEST_LISTINGS)
+    changed = bool(arrived or pending - {run.load_id})
+    if changed:
+        unseen = warehouse.read_loads(tables.RAW_LISTINGS, pending).drop("load_id")
+        warehouse.replace(tables.NEWEST_LISTINGS, newest_listings(unseen.union(warehouse.read(tables.NEWEST_LISTINGS))))
+    warehouse.mark_applied(tables.NEWEST_LISTINGS, pending)
+    return changed
 
 
 def _restate_summary(warehouse: Warehouse, run: Run, all_dates: bool) -> None:

@@ -24,7 +24,8 @@ def test_a_day_in_the_life_of_a_warehouse(run, small, tmp_path):
     assert run("catch-up", root, landed) == {"days": ["2025-03-24"]}
 
     (largest,) = run("stocks", root, "--market", "KOSPI", "--limit", 1)
-    assert run("stock", root, largest["stock_code"]) == [largest]
+    assert run("stock", root, largest["stock_code"]) == largest
+    assert main(["stock", str(root), "999999"]) == 1
     assert [bar["trade_date"] for bar in run("prices", root, "004213", "--end", "2025-03-18")] == [
         "2025-03-18",
         "2025-03-17",
@@ -65,6 +66,11 @@ def test_a_gated_run_fails_with_the_names_of_the_checks(spark, empty, tmp_path,
     assert "Quality check failed: raw_listings_row_count" in capsys.readouterr().err
 
 
+def test_a_mistyped_warehouse_is_not_exported_as_an_empty_one(spark, tmp_path, capsys):
+    assert main(["export", str(tmp_path / "typo"), "dim_stock", "json", str(tmp_path / "export")]) == 1
+    assert "no table dim_stock" in capsys.readouterr().err and not (tmp_path / "export").exists()
+
+
 def test_a_limit_out_of_range_is_a_usage_error(tmp_path):
     with pytest.raises(SystemExit, match="2"):
         main(["stocks", str(tmp_path), "--limit", "501"])

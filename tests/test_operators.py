@@ -105,7 +105,8 @@ def test_an_asof_join_is_strict_and_takes_whole_rows(spark):
     assert [tag for _, _, tag in rows(asof_join(left, right, ["key"], "time"))] == [None, None, "x", None, None]
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, monkeypatch):
+    monkeypatch.setattr("closingbell.operators.components._MAX_LINKS_TO_BROADCAST", 100)
     chain = [(number, number + 1) for number in range(300)]
     star = [(1000, number) for number in range(1001, 1200)]
     cycle = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000)]

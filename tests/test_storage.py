@@ -71,7 +71,7 @@ def test_a_load_is_appended_once_and_numbered_above_the_rest(spark, warehouse):
 def test_a_load_that_was_not_committed_is_invisible_and_can_be_retried(spark, warehouse, monkeypatch):
     bars = frame(spark, RAW_PRICES, [price("A", 1, 1)])
     with monkeypatch.context() as patch:
-        patch.setattr(warehouse, "mark_load", lambda *_: None)
+        patch.setattr(warehouse, "_mark", lambda *_: None)
         warehouse.append(RAW_PRICES, bars, "load")
     assert warehouse.read(RAW_PRICES).isEmpty()
     assert warehouse.append(RAW_PRICES, bars, "load") == warehouse.read(RAW_PRICES).count() == 1

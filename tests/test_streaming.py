@@ -80,12 +80,21 @@ def test_the_summary_is_restated_by_prices_and_by_listings(warehouse):
     feed.land([price("A", 1, 10, 2, volume=7)], [listing("B", 2, market_type="KOSDAQ")])
     feed.run_and_stop_at(tables.MARKET_SUMMARY).run()
     assert summary() == [(day(1), "KOSPI", 7), (day(2), "KOSDAQ", 6)]
+    feed.land([price("A", 1, 10, 3, volume=8)], []).run()
+    assert summary() == [(day(1), "KOSPI", 8), (day(2), "KOSDAQ", 6)]
     feed.land([], [listing("A", 3, market_type=None)]).run()
     assert summary() == [(day(2), "KOSDAQ", 6)]
     feed.land([], [listing("B", 3, market_type=None)]).run()
     assert summary() == []
 
 
+def test_a_new_summary_stream_builds_on_the_stored_history(spark, warehouse):
+    warehouse.append(RAW_LISTINGS, frame(spark, RAW_LISTINGS, [listing("A", id=0)]), "history")
+    warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, [price("A", 1, 10, id=0)]), "history")
+    Feed(warehouse, jobs.maintain_summary, RAW_PRICES, RAW_LISTINGS).land([price("A", 2, 10)], []).run()
+    assert rows(warehouse.read(tables.MARKET_SUMMARY), "trade_date", "total_stocks") == [(day(1), 1), (day(2), 1)]
+
+
 def test_the_board_publishes_only_what_changed(warehouse):
     feed = Feed(warehouse, jobs.maintain_board, RAW_PRICES)
     feed.land([price("A", 2, 100), price("A", 9, 120), price("B", 9, 7)]).run()
