@@ -32,7 +32,8 @@ def parse_ratio(text: Column) -> Column:
 
 def parse_whole(text: Column) -> Column:
     """Read a scraped amount as a 64-bit integer; junk and oversized numbers give null."""
-    return _parse_decimal(text, "decimal(19,0)").try_cast("bigint")
+    # Spark takes a cast from 20 digits or fewer to be lossless, and would drop it from a filter.
+    return _parse_decimal(text, "decimal(21,0)").try_cast("bigint")
 
 
 def _parse_decimal(text: Column, kind: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
 from closingbell.marts.prices import newest_bars
@@ -13,12 +15,18 @@ from closingbell.sources.tables import MARKET_SUMMARY
 from closingbell.sources.warehouse import Warehouse
 
 
-def run_summary_job(warehouse: Warehouse, bars: DataFrame, stocks: DataFrame, run: Run) -> DataFrame:
-    """Replace each computed date of the stored summary, then log its check and return the verdict.
+def store_summary(warehouse: Warehouse, bars: DataFrame, stocks: DataFrame, clock: dt.datetime) -> None:
+    """Restate every date of `bars` in the stored summary, even one that has no stock left; other dates stay.
 
-    If either input is empty no date is computed, and the summary stays as it is.
+    If either input or the whole result is empty, the summary stays as it is.
     """
-    warehouse.replace_dates(MARKET_SUMMARY, market_summary(bars, stocks, run.clock))
+    dates = bars.select("trade_date").distinct()
+    warehouse.upsert(MARKET_SUMMARY, market_summary(bars, stocks, clock), on=["trade_date"], scope=dates)
+
+
+def run_summary_job(warehouse: Warehouse, bars: DataFrame, stocks: DataFrame, run: Run) -> DataFrame:
+    """Store the summary, then log its check and return the verdict."""
+    store_summary(warehouse, bars, stocks, run.clock)
     return run_suite(warehouse, SUMMARY_SUITE, run.clock, run.load_id)
 
 
@@ -26,4 +34,4 @@ def publish_if_prices_pass(warehouse: Warehouse, raw_prices: DataFrame, stocks:
     """Log the price checks, and store the summary only if all pass; otherwise raise `QualityError`."""
     verdicts = PRICE_SUITE.verdicts(raw_prices, run.clock)
     require_pass(log_verdicts(warehouse, verdicts, suite_load_id(PRICE_SUITE, run.load_id)))
-    warehouse.replace_dates(MARKET_SUMMARY, market_summary(newest_bars(raw_prices), stocks, run.clock))
+    store_summary(warehouse, newest_bars(raw_prices), stocks, run.clock)

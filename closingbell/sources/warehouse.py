@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.operators.ordered import number_rows
-from closingbell.runtime import checkpoint, in_parallel, scratch_path
+from closingbell.runtime import checkpoint_counted, in_parallel, scratch_path
 from closingbell.sources import paths
 from closingbell.sources.folder import Folder
 from closingbell.sources.tables import Layout, Table
@@ -146,15 +146,20 @@ class Warehouse:
         else:
             self.upsert(table, rows, ["trade_date"])
 
-    def upsert(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> None:
-        """Put `rows` into a snapshot in place of the rows with the same key; null matches null."""
+    def upsert(self, table: Table, rows: DataFrame, on: Sequence[str] = (), scope: DataFrame | None = None) -> None:
+        """Put `rows` into a snapshot in place of the rows with the same key; null matches null.
+
+        `scope` names all keys that are replaced, if some of them have no new rows. Without any rows at
+        all, nothing changes.
+        """
         rows = table.conform(rows)
         if self.has(table):
-            rows = checkpoint(rows)
-            if rows.isEmpty():
+            rows, count = checkpoint_counted(rows)
+            if not count:
                 return
             key = F.struct(*(on or table.key))
-            kept = self.read(table).join(rows.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+            replaced = (rows if scope is None else scope).select(key.alias("_key"))
+            kept = self.read(table).join(replaced, key == F.col("_key"), "left_anti")
             rows = kept.unionByName(rows).hint("rebalance")
         self.replace(table, rows)
 

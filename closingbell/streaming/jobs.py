@@ -23,6 +23,7 @@ from closingbell.plans.listings import load_listing_pages
 from closingbell.plans.merges import merge_listings
 from closingbell.plans.prices import load_frames, refresh_fact
 from closingbell.plans.run import Run
+from closingbell.plans.summary import store_summary
 from closingbell.quality.checks import ENOUGH_PRICES, FEW_MISSING_CLOSES
 from closingbell.runtime import checkpoint, in_parallel
 from closingbell.sources import tables
@@ -147,4 +148,4 @@ def _restate_summary(warehouse: Warehouse, run: Run, all_dates: bool) -> None:
         warehouse.reload(tables.MARKET_SUMMARY, market_summary(fact, stocks, run.clock))
     else:
         priced = fact.where(on_dates(trade_dates(warehouse.read_loads(tables.RAW_PRICES, [run.load_id]))))
-        warehouse.replace_dates(tables.MARKET_SUMMARY, market_summary(priced, stocks, run.clock))
+        store_summary(warehouse, priced, stocks, run.clock)

@@ -38,10 +38,11 @@ class Installation:
         return self._append("raw_listings", "FROM parsed", "page_id, row_no")
 
     def load_quotes(self, day: dt.date | None = None) -> int:
+        quotes = self.connection.read_parquet(f"{self.folder}/quotes.parquet")
+        quotes.filter(f"fetched_at::DATE = '{day}'" if day else "true").create_view("quotes")
         bars = f"""
             SELECT b.* REPLACE (t.stock_code AS stock_code)
             FROM ({statement("quote_bars")}) AS b JOIN ({statement("target_universe")}) AS t ON b.ticker = t.ticker
-            WHERE {f"ingested_at::DATE = '{day}'" if day else "true"}
         """
         return self._append("raw_prices", bars, "download_id, row_no, ticker")
 

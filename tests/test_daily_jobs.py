@@ -119,3 +119,13 @@ def test_an_empty_input_leaves_the_summary_alone(spark, warehouse):
     for inputs in ((bars.limit(0), stocks), (bars, stocks.limit(0))):
         assert rows(run_summary_job(warehouse, *inputs, Run()), "status", "actual_value") == [("PASS", "1")]
     assert rows(warehouse.read(tables.MARKET_SUMMARY), "trade_date", "updated_at") == [(day(1), CLOCK)]
+
+
+def test_a_date_whose_stocks_all_lose_their_market_loses_its_row(spark, warehouse):
+    def stocks(**markets):
+        return frame(spark, tables.DIM_STOCK, [{"stock_code": c, "market_type": m} for c, m in markets.items()])
+
+    bars = frame(spark, tables.RAW_PRICES, [price("A", 1, 1), price("A", 2, 1), price("B", 3, 1)])
+    run_summary_job(warehouse, bars, stocks(A="KOSPI", B="KOSPI"), Run())
+    run_summary_job(warehouse, bars.where(bars.trade_date > day(1)), stocks(A=None, B="KOSPI"), Run())
+    assert rows(warehouse.read(tables.MARKET_SUMMARY), "trade_date") == [(day(1),), (day(3),)]

@@ -51,6 +51,11 @@ def test_scraped_amounts(spark):
     assert apply(spark, numbers.parse_whole, cases, "cell string") == list(cases.values())
 
 
+def test_an_oversized_amount_passes_no_filter(spark):
+    cells = spark.range(2).select(F.concat(F.lit("922337203685477580"), (F.col("id") + 7).cast("string")).alias("cell"))
+    assert cells.where(numbers.parse_whole(F.col("cell")) > 0).collect() == [(str(2**63 - 1),)]
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(cells=st.lists(st.text("0123456789..,e-+ ", max_size=6), min_size=50, max_size=80))
 def test_any_text_parses_like_exact_arithmetic(spark, cells):
