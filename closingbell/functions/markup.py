@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from closingbell.functions.arrays import once
 from closingbell.functions.text import strip_space
 
+# Repeated groups are all possessive: Java would otherwise recurse on each repeat, and overflow on a long page.
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTES = r"""(?>[^>=]*)(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*+"""
-_ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_ATTRIBUTES = r"""(?>[^<>=]*)(?:=\s*(?:"[^"]*"|'[^']*')?[^<>=]*)*+"""
+_ATTRIBUTE = r"""[\s/]*+[^\s/<>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*+))?+"""
 _TAG = rf"<[A-Za-z/!?]{_ATTRIBUTES}>?"
 _NOT_RENDERED = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style|textarea){_NAME_END}.*?(?:</\1\s*>|\z))"
 _VOID_TAG = r"(?i)\A<(?:[!?]|(?:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr)[\s/>])"
@@ -144,7 +145,9 @@ def _contents(markup: Column, start_tag: str, ends: str) -> Column:
 
 
 def _up_to_attribute(name: str) -> str:
-    return rf"(?:{_ATTRIBUTE})*?[\s/]*+{name}(?![^\s/>=])"
+    """Pattern for a tag's attributes up to and including the name of the wanted one."""
+    wanted = rf"[\s/]*+{name}(?![^\s/>=])"
+    return f"(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}"
 
 
 def _tag_rest(css_class: str | None = None) -> str:

@@ -242,6 +242,12 @@ def test_a_very_long_page_is_read_to_its_end(spark):
     assert listings.listing_rows(parsed(spark, f"<!-- {'-' * 100_000} -->{table}")).count() == 5001
 
 
+@pytest.mark.parametrize("junk", ["<div " * 50_000, f"<td {'word ' * 50_000}>"], ids=["unfinished tags", "endless tag"])
+def test_garbage_neither_stalls_nor_breaks_the_parse(spark, junk):
+    table = stock_table(f"<tr>{junk}</tr>", stock_row())
+    assert rows(listings.listing_rows(parsed(spark, junk + "<p>" + table)), "stock_code") == [("005930",)]
+
+
 def test_the_layout_is_a_parameter(spark):
     table = stock_table(stock_row("0088M0"))
     lettered = replace(SITE, stock_code_pattern="code=([0-9A-Z]+)")
