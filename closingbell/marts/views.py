@@ -10,7 +10,7 @@ from closingbell.marts.prices import newest_bars, price_fact
 from closingbell.marts.stocks import current_stocks, stock_dimension
 from closingbell.marts.summary import market_summary
 from closingbell.sources.folder import Folder
-from closingbell.sources.tables import RAW_LISTINGS, RAW_PRICES, RAW_SECTORS
+from closingbell.sources.tables import BAR_KEY, FACT_DAILY_PRICE, RAW_LISTINGS, RAW_PRICES, RAW_SECTORS
 
 
 class Views(Folder):
@@ -25,6 +25,11 @@ class Views(Folder):
     def bars(self) -> DataFrame:
         return newest_bars(self.read(RAW_PRICES))
 
+    def blank_bars(self) -> DataFrame:
+        """The fact's rows without their values, which spares choosing versions when only existence matters."""
+        keys = self.read(RAW_PRICES).select(*BAR_KEY).where(FACT_DAILY_PRICE.is_complete())
+        return FACT_DAILY_PRICE.conform(keys.distinct())
+
     def fact(self) -> DataFrame:
         return price_fact(self.read(RAW_PRICES))
 

@@ -35,7 +35,8 @@ _MAX_PASSES = 8
 def similar_stocks(fact: DataFrame, count: int = 5, max_shortfall: float = 0.04, cluster_size: int = 128) -> DataFrame:
     """`count` peers for every stock, each with its true cosine `similarity`.
 
-    Their total similarity is about `max_shortfall` below that of the true best peers, at most.
+    The search ends once the probes' total similarity is within `max_shortfall` of the best possible, or
+    with a warning if a few passes don't get it there.
     """
     vectors = ReturnVectors.of(fact)
     count = min(count, vectors.stocks - 1)

@@ -1,7 +1,7 @@
 """Stocks as vectors of daily returns, and the linear algebra that the models share.
 
-The matrix has a row per stock and stays distributed. Only sums over its rows are ever collected, and
-their size follows the calendar, not the number of stocks.
+The matrix has a row per stock and stays distributed. Only sums over its rows and samples of fixed size
+are ever collected, so what is collected grows with the calendar and not with the number of stocks.
 """
 
 from __future__ import annotations

@@ -15,4 +15,4 @@ class Run:
     """
 
     clock: dt.datetime = field(default_factory=dt.datetime.now)
-    load_id: str = field(default_factory=lambda: f"run-{uuid.uuid4().hex}")
+    load_id: str = field(default_factory=lambda: f"run-{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.marts.stocks import target_universe
+from closingbell.marts.summary import market_summary
 from closingbell.marts.views import Views
 from closingbell.quality import audits, checks, log
 from closingbell.quality.checks import Suite
@@ -42,7 +43,8 @@ def price_suite(spark: SparkSession, data_dir: str, clock: dt.datetime = _NOON)
 
 def summary_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and log that the market summary has rows."""
-    return _logged(checks.SUMMARY_SUITE.verdicts(Views(spark, data_dir).summary(), dt.datetime.now()))
+    views, clock = Views(spark, data_dir), dt.datetime.now()
+    return _logged(checks.SUMMARY_SUITE.verdicts(market_summary(views.blank_bars(), views.stocks(), clock), clock))
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from closingbell.serving import batches, reads
 from closingbell.sources import files
 from closingbell.sources.database import Database
 from closingbell.sources.folder import Folder
-from closingbell.sources.tables import BAR_KEY, DIM_STOCK, FACT_DAILY_PRICE, QUALITY_LOG, RAW_PRICES, READ_REQUESTS
+from closingbell.sources.tables import DIM_STOCK, FACT_DAILY_PRICE, QUALITY_LOG, READ_REQUESTS
 
 log = logging.getLogger(__name__)
 
@@ -78,9 +78,7 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged request is valid, and how many rows it would get."""
     views = Views(spark, data_dir)
     stocks = DIM_STOCK.conform(checkpoint(views.stocks().select("stock_code", "stock_name", "market_type")))
-    # Only the existence of a bar matters here, so no version needs choosing.
-    keys = views.read(RAW_PRICES).select(*BAR_KEY).where(FACT_DAILY_PRICE.is_complete()).distinct()
-    bars = FACT_DAILY_PRICE.conform(keys)
+    bars = views.blank_bars()
     summary = market_summary(bars, stocks, dt.datetime.now())
     return batches.request_outcomes(views.read(READ_REQUESTS), stocks, bars, summary, views.read(QUALITY_LOG))
 

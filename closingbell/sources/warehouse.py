@@ -110,7 +110,6 @@ class Warehouse:
         last_id = F.max("id" if "id" in table.columns else F.lit(0)).alias("last")
         appended = _write(table.with_origin.conform(rows).observe(ids, last_id), self._load_path(table, load_id))
         self._mark(table, load_id, ids.get["last"] or 0)
-        log.info("Appended %d rows to %s as load %s", appended, table.name, load_id)
         return appended
 
     def rewrite_loads(self, table: Table, load_ids: Collection[str], rows: DataFrame) -> int:
@@ -186,12 +185,14 @@ def _checked(load_id: str) -> str:
 
 
 def _write(rows: DataFrame, path: str, layout: Layout | None = None, dynamic: bool = False) -> int:
-    """Write Parquet and count the rows on their way out."""
+    """Write Parquet, counting the rows on their way out; log and return their number."""
     written = Observation()
     writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path, partitionBy=layout.value if layout else None)
-    return written.get["rows"]
+    count = written.get["rows"]
+    log.info("Wrote %d rows to %s", count, path)
+    return count
 
 
 def _cluster_by_date(table: Table, rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def row_counts(request, spark):
         return len(result.collect())
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    with settings(spark, request.cls.configuration), ThreadPoolExecutor(4) as pool:
+    with settings(spark, request.cls.configuration), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(compare, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
