@@ -16,7 +16,16 @@ from closingbell.serving import batches, reads
 from closingbell.sources import files
 from closingbell.sources.database import Database
 from closingbell.sources.folder import Folder
-from closingbell.sources.tables import DIM_STOCK, FACT_DAILY_PRICE, QUALITY_LOG, READ_REQUESTS
+from closingbell.sources.tables import (
+    DIM_STOCK,
+    FACT_DAILY_PRICE,
+    QUALITY_LOG,
+    READ_REQUESTS,
+    REJECTED_REQUESTS,
+    UNSERVED_STOCKS,
+    Table,
+)
+from closingbell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +33,10 @@ JDBC_URL = "spark.closingbell.jdbcUrl"
 
 
 def list_stocks(spark: SparkSession, data_dir: str, market_type: str | None = "KOSPI", limit: int = 50) -> DataFrame:
-    """The largest stocks of a market. Stocks set aside for a missing required field are reported in the log."""
+    """The largest stocks of a market. Stocks set aside for a missing required field are reported."""
     dimension = checkpoint(Views(spark, data_dir).dimension())
     stocks = reads.list_stocks(dimension, market_type, limit)
-    _report(reads.incomplete_records(dimension, DIM_STOCK), "stocks are set aside for a missing required field")
+    _report(reads.incomplete_records(dimension, DIM_STOCK), UNSERVED_STOCKS, "stocks lack a required field")
     return stocks
 
 
@@ -67,10 +76,10 @@ def get_stock_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_prices_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged price request. Requests refused for their limit are reported in the log."""
+    """The answer to every logged price request. Requests refused for their limit are reported."""
     views = Views(spark, data_dir)
     requests = views.read(READ_REQUESTS).where(F.col("endpoint") == "prices")
-    _report(batches.requests_with_bad_limit(requests), "price requests are rejected for their limit")
+    _report(batches.requests_with_bad_limit(requests), REJECTED_REQUESTS, "price requests have a limit out of range")
     return batches.answer_price_requests(requests, views.fact())
 
 
@@ -106,6 +115,8 @@ def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = No
     return database.read(DIM_STOCK).drop("updated_at")
 
 
-def _report(rows: DataFrame, what: str) -> None:
-    if count := rows.count():
-        log.warning("%d %s", count, what)
+def _report(rows: DataFrame, table: Table, what: str) -> None:
+    """Store rows that got no answer in a scratch warehouse, and log where they are."""
+    warehouse = Warehouse.scratch(rows.sparkSession)
+    if count := warehouse.replace(table, rows):
+        log.warning("%d %s; see %s", count, what, warehouse.path(table))

@@ -28,7 +28,6 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.shuffle.partitions": str(cores),

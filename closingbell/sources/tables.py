@@ -259,6 +259,8 @@ SKIPPED_DOWNLOADS = Table(
 )
 EMPTY_FRAMES = Table("empty_frames", dict(frame_id=WHOLE, fetched_at=TIME), Layout.LOADS)
 REJECTED_STOCKS = Table("rejected_stocks", dict(**SUPPLIED_STOCKS.columns, reason=TEXT))
+UNSERVED_STOCKS = Table("unserved_stocks", DIM_STOCK.columns)
+REJECTED_REQUESTS = Table("rejected_requests", READ_REQUESTS.columns)
 MALFORMED_RECORDS = Table("malformed_records", dict(table_name=TEXT, record=TEXT), Layout.LOADS)
 
 # Keyed merges: the winning version of every bar, and what each merge did to each key.
