@@ -80,6 +80,7 @@ def _lasting_jumps(bars: DataFrame) -> DataFrame:
         return F.when(_near(F.col(price), F.col(its_level)), F.col(price)).otherwise(F.col(its_level))
 
     context = {
+        "bar": F.row_number().over(timeline),
         "last_close": F.lag("close").over(timeline),
         "last_level": F.lag(level).over(timeline),
         "lasting": steady_level(-1, -2, -3) / steady_level(0, 1, 2),
@@ -92,7 +93,10 @@ def _lasting_jumps(bars: DataFrame) -> DataFrame:
     overnight = F.col("overnight")
     jumps = jumps.where(F.abs(1 / overnight - 1) > float(DAILY_LIMIT))
     jumps = jumps.withColumn("split_ratio", _nearest_usual_ratio(overnight))
-    return jumps.where(_near(overnight, ratio) & _near(F.col("lasting"), ratio)).select(*BAR_KEY, ratio, "gap_days")
+    jumps = jumps.where(_near(overnight, ratio) & _near(F.col("lasting"), ratio))
+    # One stray bar at the old level shows the same split a second time, two bars later.
+    echo = (F.col("bar") - F.lag("bar").over(timeline) <= 2) & (F.lag(ratio).over(timeline) == ratio)
+    return jumps.withColumn("echo", echo.eqNullSafe(True)).where(~F.col("echo")).select(*BAR_KEY, ratio, "gap_days")
 
 
 def _nearest_usual_ratio(observed: Column) -> Column:

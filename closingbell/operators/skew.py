@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.runtime import checkpoint_counted
 
+# The setting that gives the number of rows above which a key's work is split.
 HOT_KEY_ROWS = "spark.closingbell.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 5_000
@@ -24,11 +25,6 @@ _MAX_WAYS = 4096
 _MAX_BROADCAST_BYTES = 32 << 20
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """Return the number of rows above which a key's work is split."""
-    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-
-
 def fingerprint(keys: Sequence[str]) -> Column:
     """One number for a key of any columns, nulls included."""
     return F.xxhash64(*keys)
@@ -39,7 +35,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> dict[in
 
     `row_cost` says how many ordinary rows one of these is worth in later work.
     """
-    threshold = max(hot_key_rows(rows.sparkSession) // row_cost, 1)
+    threshold = max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))) // row_cost, 1)
     fraction = min(_SAMPLED_AT_THRESHOLD / threshold, 1.0)
     per_task = threshold * fraction
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint(keys).alias("key")).count()
@@ -57,7 +53,8 @@ def lookup_join(many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     lookup, size = checkpoint_counted(lookup, weight=sum(texts, F.lit(16 * len(lookup.columns))))
     if size <= _MAX_BROADCAST_BYTES:
         return many.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(many, lookup, keys, how)
+    # The hint overrules Spark's estimate of the size, which may be far below the measured one.
+    return salted_join(many, lookup.hint("merge"), keys, how)
 
 
 def salted_join(

@@ -1,12 +1,13 @@
 """Every query that has a SQL definition returns what that definition does, and the others stand odd input."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from closingbell import definitions
 from closingbell.catalogue import all_queries
-from tests.support import TINY_TASKS, assert_matches_sql, database, settings
+from tests.support import TINY_TASKS, assert_matches_sql, database, plan_of, settings
 
 QUERIES = all_queries()
 DEFINED = [name for name in definitions.names() if name in QUERIES]
@@ -19,6 +20,7 @@ def row_counts(request, spark):
 
     def compare(name):
         result = QUERIES[name](spark, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
         if name in DEFINED:
             return assert_matches_sql(result, database(folder), definitions.statement(name))
         return len(result.collect())
