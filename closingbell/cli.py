@@ -182,7 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_end_of_day, "warehouse", "landed")
     command.add_argument("--clock", type=dt.datetime.fromisoformat, default=dt.datetime.now(), help="default: now")
     command.add_argument("--load-id", help="pass the same id on a retry, so that nothing is appended twice")
-    command.add_argument("--incremental", action="store_true", help="restate only the affected dates of the fact")
+    command.add_argument(
+        "--incremental", action="store_true", help="update dimension and fact from the new loads alone"
+    )
     command.add_argument("--gate", **gate)
     add(_catch_up, "warehouse", "landed").add_argument("--gate", **gate)
     command = add(_stream, "warehouse", "landed")

@@ -45,11 +45,12 @@ def end_of_day(warehouse: Warehouse, landed: Folder, run: Run, incremental: bool
     """Run the listing, price and aggregation jobs in order on everything in `landed`.
 
     Missing tables are created, the raw ones and the log from their copies in `landed` if it has any.
+    With `incremental`, dimension and fact are brought up to date from the new loads alone.
     Failed checks stop nothing, unless `gate` asks for a `QualityError` before the summary is published.
     A retry under the same load id keeps the verdicts that were logged first.
     """
     warehouse.create_missing(landed, *HISTORY)
-    listings = run_listing_job(warehouse, landed, run)
+    listings = run_listing_job(warehouse, landed, run, incremental=incremental)
     prices = run_price_job(warehouse, landed, run, incremental=incremental)
     if gate:
         require_pass(logged_verdicts(warehouse, run.load_id, LISTING_SUITE, PRICE_SUITE))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 
 from closingbell.ingest.layout import SITE, PageLayout
 from closingbell.ingest.listings import listing_rejects, listing_rows, pages_without_rows, parse_listing_pages
 from closingbell.ingest.sectors import MEMBERSHIP, failed_sector_pages, newest_memberships
-from closingbell.marts.stocks import stock_dimension
+from closingbell.marts.stocks import newest_listings, stock_dimension
 from closingbell.operators.ordered import number_rows
 from closingbell.plans.run import Run
 from closingbell.quality.checks import LISTING_SUITE
@@ -52,23 +50,43 @@ def load_sector_pages(
     return stored
 
 
-def rebuild_dimension(warehouse: Warehouse, clock: dt.datetime) -> int:
-    """Replace the stored dimension from the raw tables, unless they hold no stock, and return its size."""
-    dimension = stock_dimension(warehouse.read(tables.RAW_LISTINGS), warehouse.read(tables.RAW_SECTORS), clock)
-    return warehouse.replace(tables.DIM_STOCK, dimension)
+def refresh_newest_listings(warehouse: Warehouse) -> bool:
+    """Fold the raw loads that `newest_listings` hasn't seen into it, and tell whether they had any rows."""
+    # A snapshot that was lost in an interrupted swap has seen nothing, whatever its markers say.
+    seen = warehouse.loads(tables.NEWEST_LISTINGS) if warehouse.has(tables.NEWEST_LISTINGS) else set()
+    pending = warehouse.loads(tables.RAW_LISTINGS) - seen
+    unseen = warehouse.read_loads(tables.RAW_LISTINGS, pending).drop("load_id")
+    changed = not unseen.isEmpty()
+    if changed:
+        warehouse.replace(tables.NEWEST_LISTINGS, newest_listings(unseen.union(warehouse.read(tables.NEWEST_LISTINGS))))
+    warehouse.mark_applied(tables.NEWEST_LISTINGS, pending)
+    return changed
+
 
+def run_listing_job(
+    warehouse: Warehouse, landed: Folder, run: Run, layout: PageLayout = SITE, incremental: bool = False
+) -> int:
+    """Load the landed pages, replace the dimension, log the listing checks, and return the listings added.
+
+    An empty dimension replaces nothing. With `incremental`, it is built from each stock's remembered
+    newest listing and the new loads, instead of from the whole history.
+    """
+
+    def load_listings() -> int:
+        inserted = load_listing_pages(warehouse, landed.read(tables.LISTING_PAGES), run.load_id, layout)
+        if incremental:
+            refresh_newest_listings(warehouse)
+        return inserted
 
-def run_listing_job(warehouse: Warehouse, landed: Folder, run: Run, layout: PageLayout = SITE) -> int:
-    """Load the landed pages, rebuild the dimension, log the listing checks, and return the listings added."""
     sector_pages = landed.read(tables.SECTOR_LIST_PAGES), landed.read(tables.SECTOR_PAGES)
     inserted, _ = in_parallel(
-        warehouse.spark,
-        lambda: load_listing_pages(warehouse, landed.read(tables.LISTING_PAGES), run.load_id, layout),
-        lambda: load_sector_pages(warehouse, *sector_pages, run.load_id, layout),
+        warehouse.spark, load_listings, lambda: load_sector_pages(warehouse, *sector_pages, run.load_id, layout)
     )
+    listings = warehouse.read(tables.NEWEST_LISTINGS if incremental else tables.RAW_LISTINGS)
+    dimension = stock_dimension(listings, warehouse.read(tables.RAW_SECTORS), run.clock)
     in_parallel(
         warehouse.spark,
-        lambda: rebuild_dimension(warehouse, run.clock),
+        lambda: warehouse.replace(tables.DIM_STOCK, dimension),
         lambda: run_suite(warehouse, LISTING_SUITE, run.clock, run.load_id),
     )
     return inserted

@@ -279,7 +279,7 @@ DAILY_SKETCHES = Table(
     key=("trade_date",),
 )
 
-# What the streams remember and publish.
+# What incremental runs and streams remember and publish.
 
 NEWEST_LISTINGS = Table("newest_listings", RAW_LISTINGS.columns, key=("stock_code",))
 RECENT_BARS = Table("recent_bars", RAW_PRICES.columns, key=BAR_KEY)

@@ -16,10 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from closingbell.functions.numbers import share
 from closingbell.functions.times import date_of
 from closingbell.marts.prices import on_dates, trade_dates
-from closingbell.marts.stocks import ATTRIBUTES, current_stocks, newest_listings
+from closingbell.marts.stocks import ATTRIBUTES, current_stocks
 from closingbell.marts.summary import market_summary
 from closingbell.operators.versions import recency
-from closingbell.plans.listings import load_listing_pages
+from closingbell.plans.listings import load_listing_pages, refresh_newest_listings
 from closingbell.plans.merges import merge_listings
 from closingbell.plans.prices import load_frames, refresh_fact
 from closingbell.plans.run import Run
@@ -130,15 +130,9 @@ def _apply_prices(warehouse: Warehouse, prices: DataFrame, run: Run) -> None:
 
 
 def _apply_listings(warehouse: Warehouse, listings: DataFrame, run: Run) -> bool:
-    """Append a batch, fold every load not seen yet into `newest_listings`, and tell whether any may matter."""
+    """Store a batch, and tell whether any stock may have changed, also when the batch is a replay."""
     arrived = warehouse.append(tables.RAW_LISTINGS, listings, run.load_id)
-    pending = warehouse.loads(tables.RAW_LISTINGS) - warehouse.loads(tables.NEWEST_LISTINGS)
-    changed = bool(arrived or pending - {run.load_id})
-    if changed:
-        unseen = warehouse.read_loads(tables.RAW_LISTINGS, pending).drop("load_id")
-        warehouse.replace(tables.NEWEST_LISTINGS, newest_listings(unseen.union(warehouse.read(tables.NEWEST_LISTINGS))))
-    warehouse.mark_applied(tables.NEWEST_LISTINGS, pending)
-    return changed
+    return refresh_newest_listings(warehouse) or arrived > 0
 
 
 def _restate_summary(warehouse: Warehouse, run: Run, all_dates: bool) -> None:

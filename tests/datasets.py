@@ -27,7 +27,21 @@ _ALWAYS_FILLED = {
 }
 _WHOLE_NUMBERS = [0, -1, 1, 2**63 - 1, 10**15]
 _DOUBLES = [float("nan"), float("inf"), 2.0**63, 1e17, -0.9, 2.675, 99999999.995]
-_FIGURES = ["", "N/A", "N,/A", " 1,2.345\t", "1e2", "-.5E-1", "0.005", "99999999.995", "1e400", "１２", "1d", "7\n"]
+_FIGURES = [
+    "",
+    "N/A",
+    "N,/A",
+    " 1,2.345\t",
+    "1e2",
+    "-.5E-1",
+    "0.005",
+    "99999999.995",
+    "1e400",
+    str(2**63),
+    "１２",
+    "1d",
+    "7\n",
+]
 _TEXTS = ["", " ", "N/A", "\\N", 'say "so", then\r\nstop', "KOSPI", "😀"]
 # The first is an hour that the test session's time zone skips.
 _TIMES = [dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 2, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 3, 17)]

@@ -6,6 +6,7 @@ import pytest
 from closingbell.marts.prices import price_fact
 from closingbell.plans import maintenance, merges
 from closingbell.plans.daily import MARTS
+from closingbell.plans.listings import refresh_newest_listings
 from closingbell.plans.prices import refresh_fact
 from closingbell.plans.run import Run
 from closingbell.sources import tables
@@ -55,6 +56,15 @@ def test_a_refresh_that_lost_a_date_while_swapping_is_repaired(spark, warehouse)
     assert rows(warehouse.read(FACT_DAILY_PRICE), "close") == [(7,), (90,)]
 
 
+def test_newest_listings_follow_new_loads_and_are_rebuilt_if_only_their_markers_are_left(spark, warehouse):
+    warehouse.append(RAW_LISTINGS, frame(spark, RAW_LISTINGS, [listing("A", 5), listing("B", 5)]), "history")
+    warehouse.mark_applied(tables.NEWEST_LISTINGS, ["history"])
+    assert [refresh_newest_listings(warehouse) for _ in range(2)] == [True, False]
+    warehouse.append(RAW_LISTINGS, frame(spark, RAW_LISTINGS, [listing("A", 4, id=3), listing("B", 6, id=4)]), "late")
+    assert refresh_newest_listings(warehouse)
+    assert rows(warehouse.read(tables.NEWEST_LISTINGS), "stock_code", "id") == [("A", 1), ("B", 4)]
+
+
 def test_a_merge_never_lets_an_older_bar_win(spark, warehouse):
     stored = [price("A", 1, 10, 5), price("B", 1, 10, 5), price("A", 2, 10, None), price("A", 3, 10, 5)]
     batch = [
