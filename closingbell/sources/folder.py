@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.functions.times import falls_on
 from closingbell.sources import paths
-from closingbell.sources.tables import LISTING_PAGES, SECTOR_PAGES, Table
+from closingbell.sources.tables import Table
 
 _BYTES_PER_TASK = 128 << 20
 
@@ -35,11 +35,11 @@ class Folder:
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
         if self.day is not None and "fetched_at" in table.columns:
             rows = rows.where(falls_on("fetched_at", self.day))
-        return self._spread(rows, self.path(table)) if table in (LISTING_PAGES, SECTOR_PAGES) else rows
+        return self._spread(rows, table) if table.heavy_rows else rows
 
-    def _spread(self, pages: DataFrame, path: str) -> DataFrame:
-        """HTML compresses so well that a few small files hold much work; give each core a share."""
+    def _spread(self, rows: DataFrame, table: Table) -> DataFrame:
+        """A few small files can hold much work; give each core a share."""
         cores = self.spark.sparkContext.defaultParallelism
-        if len(pages.inputFiles()) < cores and paths.size(self.spark, path) < cores * _BYTES_PER_TASK:
-            return pages.repartition(cores, "page_id")
-        return pages
+        if len(rows.inputFiles()) < cores and paths.size(self.spark, self.path(table)) < cores * _BYTES_PER_TASK:
+            return rows.repartition(cores, *table.key)
+        return rows

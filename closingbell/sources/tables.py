@@ -22,7 +22,10 @@ class Layout(Enum):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named schema. `origin` columns are stored beside a raw row to trace it to what was landed."""
+    """A named schema. `origin` columns are stored beside a raw row to trace it to what was landed.
+
+    With `heavy_rows`, a row takes so much work that even a small table is worth spreading over all cores.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -30,6 +33,7 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     origin: Mapping[str, str] = field(default_factory=dict)
+    heavy_rows: bool = False
 
     @property
     def ddl(self) -> str:
@@ -82,9 +86,12 @@ LISTING_PAGES = Table(
     "listing_pages",
     dict(page_id=WHOLE, crawl_id=WHOLE, market_code=TEXT, page=INT, html=TEXT, fetched_at=TIME),
     key=("page_id",),
+    heavy_rows=True,
 )
 SECTOR_LIST_PAGES = Table("sector_list_pages", dict(page_id=WHOLE, html=TEXT, fetched_at=TIME), key=("page_id",))
-SECTOR_PAGES = Table("sector_pages", dict(page_id=WHOLE, sector_id=TEXT, html=TEXT, fetched_at=TIME), key=("page_id",))
+SECTOR_PAGES = Table(
+    "sector_pages", dict(page_id=WHOLE, sector_id=TEXT, html=TEXT, fetched_at=TIME), key=("page_id",), heavy_rows=True
+)
 QUOTES = Table(
     "quotes",
     dict(
