@@ -16,14 +16,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` that has a link `(a, b)` to another the name of its `component`.
 
     In each pass every node takes the name of whichever of itself and its neighbours hashes lowest, and
-    links within one name vanish. A star collapses at once and a chain halves, so the passes are
-    logarithmic in the longest chain and each has less to do than the last.
+    links within one name vanish. The hash changes only every other pass, so a star collapses in two and a
+    chain halves in one. The passes are logarithmic in the longest chain, and each has less to do than the last.
     """
     edges, size = checkpoint_counted(_simple(links))
     renamings = []
     while size:
         small = size <= _MAX_LINKS_TO_BROADCAST
-        renaming = checkpoint(_lowest_neighbours(edges, seed=len(renamings)))
+        renaming = checkpoint(_lowest_neighbours(edges, seed=len(renamings) // 2))
         renamings.append((renaming, small))
         renamed = _rename(_rename(edges, "a", renaming, small), "b", renaming, small)
         edges, size = checkpoint_counted(_simple(renamed))
