@@ -117,7 +117,8 @@ def _entries(digests: Column, count: int, width: Column) -> Column:
 
 
 def _subtract(old: Column, new: Column) -> Column:
-    return _summed(F.concat(old, F.transform(new, lambda c: _cell(c["cell"], -c["count"], c["digests"], c["checksums"]))))
+    negated = F.transform(new, lambda cell: _cell(cell["cell"], -cell["count"], cell["digests"], cell["checksums"]))
+    return _summed(F.concat(old, negated))
 
 
 def _cell(*fields: Column) -> Column:
@@ -164,7 +165,7 @@ def _peel(difference: Column, width: Column) -> Column:
         return F.struct(*(field.alias(name) for name, field in zip(names, fields, strict=True)))
 
     def singles(cells: Column, count: int) -> Column:
-        pure = F.filter(cells, lambda cell: (cell["count"] == count) & (cell["checksums"] == _checksum(cell["digests"])))
+        pure = F.filter(cells, lambda c: (c["count"] == count) & (c["checksums"] == _checksum(c["digests"])))
         return F.array_distinct(pure["digests"])
 
     def peel_once(before: Column, _: Column) -> Column:

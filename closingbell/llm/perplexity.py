@@ -133,13 +133,14 @@ class _Pairs:
     def __init__(self, blocks: pa.Table | pa.RecordBatch, row: int, grid: Grid):
         self.documents = pa.Table.from_struct_array(blocks["documents"][row].values)
         coded = pa.array(unpack(blocks["tokens"][row : row + 1])["word"]).dictionary_encode()
-        words, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        dishes = place[coded.indices.to_numpy()]
+        words = coded.dictionary.to_numpy()
+        by_line = np.lexsort((words, words % grid.lines))
+        words, dishes, size = words[by_line], np.argsort(by_line)[coded.indices.to_numpy()], len(words)
         # Every text closes with the end token, so the token before a text's first word is always that.
-        contexts, line, size = np.roll(dishes, 1), words % grid.lines, len(words)
-        keys = ((line[contexts] * grid.lines + line[dishes]) * size + contexts) * size + dishes
+        contexts = np.roll(dishes, 1)
+        keys = ((words % grid.lines)[contexts] * size + dishes) * size + contexts
         keys, self.of_token = np.unique(keys, return_inverse=True)
-        self.contexts, self.dishes = words[keys // size % size], words[keys % size]
+        self.contexts, self.dishes = words[keys % size], words[keys // size % size]
         trained = np.repeat(self.documents["trained"].to_numpy(), self.documents["n_tokens"].to_numpy())
         self.customers = np.bincount(self.of_token[trained], minlength=len(keys)).astype(np.int32)
 

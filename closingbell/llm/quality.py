@@ -49,8 +49,8 @@ class QualityModel:
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         features, sizes, lengths = _describe_lines(texts)
-        design = _design(features, lengths, self.center, self.scale, self.thresholds)
-        good = forward_backward(design @ self.weights, self.transitions, lengths)[0][:, 1]
+        lines = _LineFeatures(features, lengths, self.center, self.scale, self.thresholds)
+        good = forward_backward(lines.emit(self.weights), self.transitions, lengths)[0][:, 1]
         score = run_sums(good * sizes, lengths) / np.maximum(run_sums(sizes, lengths), 1)
         return pa.StructArray.from_arrays([score.clip(0, 1), as_lists(good, lengths)], ["score", "line_scores"])
 
@@ -104,29 +104,32 @@ def _fit(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> Quali
     seen = features if len(features) else np.zeros((1, features.shape[1]), np.float32)
     coding = seen.mean(axis=0), np.maximum(seen.std(axis=0), 0.1), np.quantile(seen, _STEP_QUANTILES, axis=0)
     chains = np.bincount(owners(lengths) // _DOCUMENTS_PER_CHAIN)
-    design = _design(features, chains, *coding)
-    fitted = fit_chains(
-        lambda weights: design @ weights.astype(np.float32),
-        lambda residuals: design.T @ residuals.astype(np.float32),
-        (design.shape[1], 2),
-        np.repeat(labels, lengths).astype(int),
-        chains,
-        _FIT_STEPS,
-        rate=0.05,
-    )
+    lines, line_labels = _LineFeatures(features, chains, *coding), np.repeat(labels, lengths).astype(int)
+    shape = (3 * lines.coded.shape[1], 2)
+    fitted = fit_chains(lines.emit, lines.collect, shape, line_labels, chains, _FIT_STEPS, rate=0.05)
     return QualityModel(*coding, *fitted)
 
 
-def _design(
-    features: np.ndarray, lengths: np.ndarray, center: np.ndarray, scale: np.ndarray, thresholds: np.ndarray
-) -> np.ndarray:
-    """Each line's coded features, then those of the line before and the line after it in its chain, or zeros."""
-    coded = [np.ones((len(features), 1)), (features - center) / scale, *(features > step for step in thresholds)]
-    own = np.hstack(coded, dtype=np.float32)
-    adjacent = (np.diff(owners(lengths)) == 0)[:, None]
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    before[1:], after[:-1] = own[:-1] * adjacent, own[1:] * adjacent
-    return np.hstack([own, before, after])
+class _LineFeatures:
+    """The lines-by-features matrix: a line's coded features, then those of its two neighbours in the chain."""
+
+    def __init__(
+        self, features: np.ndarray, lengths: np.ndarray, center: np.ndarray, scale: np.ndarray, thresholds: np.ndarray
+    ):
+        steps = (features > threshold for threshold in thresholds)
+        self.coded = np.hstack([np.ones((len(features), 1)), (features - center) / scale, *steps], dtype=np.float32)
+        self.adjacent = (np.diff(owners(lengths)) == 0)[:, None]
+
+    def emit(self, weights: np.ndarray) -> np.ndarray:
+        own, as_previous, as_next = np.hsplit(self.coded @ np.hstack(np.vsplit(weights, 3), dtype=np.float32), 3)
+        own[1:] += as_previous[:-1] * self.adjacent
+        own[:-1] += as_next[1:] * self.adjacent
+        return own
+
+    def collect(self, residuals: np.ndarray) -> np.ndarray:
+        of_next, of_previous = np.zeros((2, *residuals.shape))
+        of_next[:-1], of_previous[1:] = residuals[1:] * self.adjacent, residuals[:-1] * self.adjacent
+        return np.vstack(np.hsplit(self.coded.T @ np.hstack([residuals, of_next, of_previous], dtype=np.float32), 3))
 
 
 def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -251,7 +251,8 @@ def _to_cells(lines: DataFrame, grid: Grid) -> DataFrame:
 def _distinct_pairs(entries: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The contexts, dishes and customers of a cell's distinct pairs, in order, and each entry's pair."""
     keys, pair = np.unique(entries["context"] << _PLACE_BITS | entries["dish"], return_inverse=True)
-    return keys >> _PLACE_BITS, keys % (1 << _PLACE_BITS), np.bincount(pair, entries["customers"]).astype(np.int64), pair
+    customers = np.bincount(pair, entries["customers"]).astype(np.int64)
+    return keys >> _PLACE_BITS, keys % (1 << _PLACE_BITS), customers, pair
 
 
 def _side(rows: pa.Table, side: str) -> Columns:

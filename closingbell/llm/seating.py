@@ -53,7 +53,8 @@ def _draw_crowded(customers: np.ndarray, pull: np.ndarray, discount: float, rand
 
     Tables of k customers behave like independent Poisson counts whose means have the generating function
     `pull * (1 - (1 - z)**d) / d`, with z such that the expected number of customers is the true one. The tables
-    beyond the first are drawn from the binomial with their mean, and their variance given that total.
+    beyond the first are drawn from the binomial with their mean, and their variance given that total. This is
+    a limit law: its mean can be off by a table or two, or a fraction of its standard deviation.
     """
     odds, wanted = np.zeros(len(customers)), np.log(customers / pull)
     for _ in range(_NEWTON_STEPS):

@@ -126,7 +126,8 @@ def _write_shards(docs: DataFrame, store: TokenStore, vocabulary: Vocabulary, en
     order = ["doc_id", "version", "source"]
     tagged = docs.withColumns({"version": F.xxhash64("text"), "source": F.spark_partition_id()})
     ordered = tagged.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    return ordered.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(write, f"doc_id bigint, {_PLACE}")
+    texts = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(write, f"doc_id bigint, {_PLACE}")
 
 
 def _keyed(placed: DataFrame) -> DataFrame:
