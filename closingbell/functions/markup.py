@@ -2,15 +2,15 @@
 
 The pages aren't XML, so `xpath` is no use, and a Python parser would mean copying every page out of
 the JVM. These expressions allow for what such pages do: end tags of cells and rows left out, names in
-either case, any style of quoting, entities, nested divs and tables, and markup inside comments and
-scripts. Classes match as whole words. Tags written unescaped inside an attribute's value would be
-taken for elements.
+either case, any style of quoting, entities, nested divs and tables, and markup inside comments,
+scripts and quoted attribute values. Classes match as whole words.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from html import unescape
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
@@ -24,7 +24,10 @@ _NAME_END = r"(?=[\s/>])"
 _ATTRIBUTES = r"""(?>[^<>=]*)(?:=\s*(?:"[^"]*"|'[^']*')?[^<>=]*)*+"""
 _ATTRIBUTE = r"""[\s/]*+[^\s/<>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*+))?+"""
 _TAG = rf"<[A-Za-z/!?]{_ATTRIBUTES}>?"
-_NOT_RENDERED = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style|textarea){_NAME_END}.*?(?:</\1\s*>|\z))"
+_NOT_RENDERED = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style|textarea){_NAME_END}{_ATTRIBUTES}.*?(?:</\1\s*>|\z))"
+_QUOTED_BRACKET = r"""=\s*+(?:"[^"<]*+|'[^'<]*+)<"""
+# What is left of a comment or script: a tag without meaning, which keeps the texts on either side apart.
+_GAP = "<!>"
 _VOID_TAG = r"(?i)\A<(?:[!?]|(?:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr)[\s/>])"
 
 # The tags that end each part of a table, whether or not its own end tag was written.
@@ -34,23 +37,42 @@ _CELL_ENDS = f"td|th|{_ROW_ENDS}"
 
 # Named entities. A map is searched in order, so the classic names, which are the usual ones, come first.
 _ENTITIES = json.dumps({f"{name};": html5[f"{name};"] for name in name2codepoint} | html5)
+# The old names that need no semicolon, longest first.
+_BARE_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+# The numbers below 160 are read as in Windows-1252, and most control characters are dropped.
+_LOW_NUMBERS = json.dumps([unescape(f"&#{number};") for number in range(160)])
+_NUMBERED = "#x[0-9a-f]++;?|#[0-9]++;?"
 
 
 def rendered(html: Column) -> Column:
-    """A page without its comments, scripts and styles. The other functions here expect this form."""
-    return F.regexp_replace(html, _NOT_RENDERED, "")
+    """A page without its comments, scripts and styles, and with `<` escaped in attribute values.
+
+    The other functions here expect this form, in which every `<` before a name starts a tag.
+    """
+
+    def clean(token: Column) -> Column:
+        visible = F.regexp_replace(token, rf"\A{_NOT_RENDERED}", _GAP)
+        return F.regexp_replace(visible, r"(?!\A)<", "&lt;")
+
+    by_token = F.array_join(F.transform(_find_all(html, f"{_NOT_RENDERED}|{_TAG}|<?+[^<]*+", 0), clean), "")
+    return F.when(html.rlike(_QUOTED_BRACKET), by_token).otherwise(F.regexp_replace(html, _NOT_RENDERED, _GAP))
 
 
 def text_of(markup: Column) -> Column:
     """The text in some markup, nested elements included, with entities decoded and outer space stripped."""
-    return strip_space(_decode_entities(F.regexp_replace(markup, _TAG, ""), markup.contains("&")))
+    tokens = _find_all(markup, f"{_TAG}|(&(?:{_NUMBERED}|[a-z0-9]++;?)?|<?+[^&<]*+)", 1)
+    decoded = _decode_entities(tokens, by_prefix=True)
+    return strip_space(F.when(markup.contains("&"), decoded).otherwise(F.regexp_replace(markup, _TAG, "")))
 
 
 def attribute(tag: Column, name: str) -> Column:
     """The decoded value of an attribute of the tag that some markup begins with, or null without it."""
     value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
     pattern = rf"(?i)\A<[^\s/>]++{_up_to_attribute(name)}{value}"
-    return F.when(tag.rlike(pattern), _decode_entities(F.regexp_extract(tag, pattern, 1), tag.contains("&")))
+    written = F.regexp_extract(tag, pattern, 1)
+    # As in a browser, "&copy=1" in a link is a parameter and no entity.
+    decoded = _decode_entities(_find_all(written, f"[^&]++|&(?:{_NUMBERED}|[a-z0-9]++[;=]?)?", 0), by_prefix=False)
+    return F.when(tag.rlike(pattern), F.when(tag.contains("&"), decoded).otherwise(written))
 
 
 def start_tags(markup: Column, name: str) -> Column:
@@ -177,19 +199,29 @@ def _content_until(names: str) -> str:
     return rf"(?>[^<]*)(?:<(?!/?{names}[\s/>])[^<]*)*+"
 
 
-def _decode_entities(text: Column, may_have_any: Column) -> Column:
+def _decode_entities(tokens: Column, by_prefix: bool) -> Column:
+    """Join tokens, each an entity or other text. With `by_prefix`, an old name counts even if more letters follow."""
     named = F.from_json(F.lit(_ENTITIES), "map<string,string>")
 
-    def decode(token: Column) -> Column:
+    def numbered(token: Column) -> Column:
         hexadecimal = F.conv(F.regexp_extract(token, r"(?i)\A&#x0*([0-9a-f]{1,6});?\z", 1), 16, 10).try_cast("int")
-        point = F.coalesce(F.regexp_extract(token, r"\A&#([0-9]+)", 1).try_cast("int"), hexadecimal)
-        character = F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")
-        numbered = F.when(point.between(1, 0xD7FF) | point.between(0xE000, 0x10FFFF), character).otherwise("�")
+        return once(F.coalesce(F.regexp_extract(token, r"\A&#([0-9]+)", 1).try_cast("int"), hexadecimal), character)
+
+    def character(point: Column) -> Column:
         return (
-            F.when(token.startswith("&#"), numbered)
-            .when(token.startswith("&"), F.coalesce(F.try_element_at(named, F.substr(token, F.lit(2))), token))
-            .otherwise(token)
+            F.when(~(point.between(0, 0xD7FF) | point.between(0xE000, 0x10FFFF)).eqNullSafe(True), "\ufffd")
+            .when(point < 160, F.from_json(F.lit(_LOW_NUMBERS), "array<string>")[point])
+            .when(point.between(0xFDD0, 0xFDEF) | (point.bitwiseAND(0xFFFE) == 0xFFFE), "")
+            .otherwise(F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
         )
 
-    tokens = _find_all(text, r"[^&]++|&(?:#x[0-9a-f]++;?|#[0-9]++;?|[a-z0-9]++;?)?", 0)
-    return F.when(may_have_any, F.array_join(F.transform(tokens, decode), "")).otherwise(text)
+    def prefixed(token: Column) -> Column:
+        name = F.regexp_extract(token, rf"\A&({_BARE_NAMES})", 1)
+        return F.concat(F.try_element_at(named, name), F.substr(token, F.length(name) + 2))
+
+    def decode(token: Column) -> Column:
+        whole = F.try_element_at(named, F.substr(token, F.lit(2)))
+        by_name = F.coalesce(whole, prefixed(token), token) if by_prefix else F.coalesce(whole, token)
+        return F.when(~token.startswith("&"), token).when(token.startswith("&#"), numbered(token)).otherwise(by_name)
+
+    return F.array_join(F.transform(tokens, decode), "")

@@ -33,6 +33,8 @@ def pager(last):
 
 
 FIELDS = '<div class="subcnt_sise_item_top"><input value="per"></div>'
+QUOTED_MARKUP = ("</div>", "<!--", "<td>", "</td></tr>", "<script>", "<a class=name_area href=?code=9>", "</a><table>")
+ODD_ENTITIES = ("&nbsp1,000", "&#150;", "&#0;&#1;", "&#xFFFF;", "&#xD800;", "&#99999999999;", "&notit;", "&#49", "& ")
 
 
 def landed(html, **others):
@@ -45,6 +47,7 @@ def parsed(spark, *htmls, layout=SITE):
 
 def messy_page(chance: random.Random) -> str:
     """A listing page written with every liberty that HTML allows, and some rows that can't be loaded."""
+    tricky = chance.random() < 0.5
 
     def start(name, css_class=None, **attributes):
         if css_class:
@@ -53,9 +56,11 @@ def messy_page(chance: random.Random) -> str:
             )
         if chance.random() < 0.1:
             attributes |= {"title": "a > b class=no", "data-class": "number", "data-href": "code=1"}
+        if tricky and chance.random() < 0.2:
+            attributes["alt"] = chance.choice(QUOTED_MARKUP)
         written = ""
         for key, value in chance.sample(sorted(attributes.items()), len(attributes)):
-            quote = chance.choice(['"', "'"] if set(value) & set(" \t>") or not value else ['"', "'", ""])
+            quote = chance.choice(['"', "'"] if set(value) & set(" \t<>") or not value else ['"', "'", ""])
             written += f"{chance.choice([' ', '  ', chr(10)])}{chance.choice([key, key.upper()])}={quote}{value}{quote}"
         return f"<{chance.choice([name, name.upper()])}{written}>"
 
@@ -78,6 +83,7 @@ def messy_page(chance: random.Random) -> str:
             "1 < 2",
         ]
         pieces += ["<em>상승</em>", "<br>", "<!-- <td class='number'>9 -->", "<div>in</div>", "&apos;", "&unknown;"]
+        pieces += ODD_ENTITIES
         return "".join(chance.choices(pieces, k=chance.randrange(4)))
 
     def figure():
@@ -230,6 +236,22 @@ def test_every_skipped_page_and_row_has_its_reason(spark):
     assert rows(listings.listing_rows(result), "page_id", "row_no") == [(3, 1)]
 
 
+def test_markup_in_attribute_values_and_odd_entities_are_read_as_by_an_element_tree(spark):
+    figures = [*(f'<span title="{markup}">5</span>' for markup in QUOTED_MARKUP), *ODD_ENTITIES]
+    htmls = [stock_table(stock_row("1", figures=[figure]), stock_row("2"), stock_row("3")) for figure in figures]
+    records = [landed(html, page_id=number) for number, html in enumerate(htmls, 1)]
+    expected = [tuple(row.values()) for record in records for row in page_model.ListingPage(record).raw_rows()]
+    assert len(expected) == 3 * len(figures)
+    assert_same_rows(listings.listing_rows(parsed(spark, *htmls)).collect(), expected)
+
+
+def test_markup_in_attribute_values_hides_and_adds_no_sector_link(spark):
+    link = '<img alt="{0}"><a title="{0}" class=name_area href="sise_group_detail?no=1&copy=2&code=3">R&ampD</a>'
+    pages = frame(spark, SECTOR_LIST_PAGES, [{"html": link.format(markup)} for markup in QUOTED_MARKUP])
+    assert rows(sectors.sector_links(pages), "sector_id", "sector_name") == [("1", "R&D")] * len(QUOTED_MARKUP)
+    assert rows(sectors.sector_members(pages), "stock_code", "stock_name") == [("3", "R&D")] * len(QUOTED_MARKUP)
+
+
 def test_a_page_cut_short_keeps_its_whole_rows(spark):
     table = stock_table(stock_row("1"), stock_row("2"))
     cut = table[: table.rindex('<td class="number">') + len('<td class="num')]
