@@ -103,6 +103,34 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_plans(spark: SparkSession, inspect: Callable[[str], object]) -> Iterator[None]:
+    """Pass the plan of every frame that is checkpointed, collected or written to `inspect`, just before it runs."""
+    frame_class = type(spark.range(0))
+
+    def watched(action: Callable) -> Callable:
+        def run(rows: DataFrame, *args, **kwargs):
+            inspect(plan_of(rows))
+            return action(rows, *args, **kwargs)
+
+        return run
+
+    actions = {name: watched(getattr(frame_class, name)) for name in ("checkpoint", "collect", "toArrow")}
+    with mock.patch.multiple(frame_class, write=property(watched(frame_class.write.fget)), **actions):
+        yield
+
+
+@contextmanager
+def file_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the file scans, with their whole paths and filters, of everything that runs meanwhile."""
+    scans = []
+    with (
+        settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}),
+        watching_plans(spark, lambda plan: scans.extend(line for line in plan.splitlines() if "FileScan" in line)),
+    ):
+        yield scans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -7,7 +7,7 @@ import pytest
 
 from closingbell import definitions
 from closingbell.catalogue import all_queries
-from tests.support import TINY_TASKS, assert_matches_sql, database, plan_of, settings
+from tests.support import TINY_TASKS, assert_matches_sql, database, settings, watching_plans
 
 QUERIES = all_queries()
 DEFINED = [name for name in definitions.names() if name in QUERIES]
@@ -18,15 +18,18 @@ def row_counts(request, spark):
     """Compares a class's selected queries on its tables, a few at a time, because one alone leaves most cores idle."""
     folder = request.getfixturevalue(request.cls.tables)
 
+    def forbid_slow_steps(plan):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
     def compare(name):
         result = QUERIES[name](spark, folder)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
         if name in DEFINED:
             return assert_matches_sql(result, database(folder), definitions.statement(name))
         return len(result.collect())
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    with settings(spark, request.cls.configuration), ThreadPoolExecutor(6) as pool:
+    watching = watching_plans(spark, forbid_slow_steps)
+    with settings(spark, request.cls.configuration), watching, ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(compare, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
