@@ -21,3 +21,11 @@ def flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Apply `use` to `value`, evaluating `value` once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def count_below(ordered: Column, size: int, value: Column) -> Column:
+    """How many of the `size` items of a sorted array are less than `value`, by binary search."""
+    steps = F.lit([1 << bit for bit in range(size.bit_length(), -1, -1)])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(ordered, at + step - 1) < value, at + step).otherwise(at)
+    )

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from bisect import bisect_left
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closingbell.functions.arrays import count_below
 from closingbell.marts.prices import stock_timeline, trade_dates, usable_closes
 from closingbell.sources.tables import BAR_KEY
 
@@ -18,7 +18,7 @@ _SATURDAY = 5
 class Calendar:
     """Some days in order, such as trading days, with lookups between dates and positions.
 
-    A lookup indexes a constant array, so it needs no join. The arrays grow with time, not with the data.
+    A lookup searches a constant array of just these days, so it needs no join, and a stray date adds one entry.
     """
 
     def __init__(self, days: Iterable[dt.date]):
@@ -35,11 +35,7 @@ class Calendar:
 
     def position(self, date: Column) -> Column:
         """The number of the calendar's days before a date, which is its position if it is one of them."""
-        ordinals = [day.toordinal() for day in self._days]
-        span = range(ordinals[0], ordinals[-1] + 2) if ordinals else range(1, 2)
-        days_before = _constant_array((bisect_left(ordinals, ordinal) for ordinal in span), "int")
-        offset = F.datediff(date, F.lit(dt.date.fromordinal(span.start).isoformat()).cast("date"))
-        return F.when(date.isNotNull(), days_before[F.greatest(F.least(offset, F.lit(len(span) - 1)), F.lit(0))])
+        return F.when(date.isNotNull(), count_below(self._array, len(self), date))
 
     def day(self, position: Column) -> Column:
         """The day at a position; null beyond the calendar's ends."""

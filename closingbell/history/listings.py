@@ -12,7 +12,7 @@ from closingbell.marts.stocks import FIGURES, UNIVERSE_SIZE, largest_first, type
 from closingbell.operators.asof import asof_join
 from closingbell.operators.ordered import consecutive_runs
 from closingbell.operators.skew import lookup_join
-from closingbell.operators.versions import first_per_key, newest_per_key, top_per_key
+from closingbell.operators.versions import first_per_key, newest_per_key, recency, top_per_key
 from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY
 
@@ -62,13 +62,21 @@ def universe_turnover(raw_listings: DataFrame, size: int = UNIVERSE_SIZE) -> Dat
 
 
 def vanished_stocks(raw_listings: DataFrame, min_missed: int = 2) -> DataFrame:
-    """The stocks that the last `min_missed` or more crawls didn't list. The dimension keeps them all the same."""
+    """The stocks that their market's last `min_missed` or more crawls didn't list. The dimension keeps them anyway.
+
+    A stock's market is the last one that it was listed with, and a market was crawled on every day on which it
+    listed any stock. The listings without a market count as one more.
+    """
     seen = _dated(raw_listings)
-    crawls = Calendar(trade_dates(seen))
     stocks = seen.groupBy("stock_code").agg(
-        F.min("trade_date").alias("first_listed"), F.max("trade_date").alias("last_listed")
+        F.max_by("market_type", F.when(F.isnotnull("market_type"), recency())).alias("market_type"),
+        F.min("trade_date").alias("first_listed"),
+        F.max("trade_date").alias("last_listed"),
     )
-    missed = stocks.withColumn("missed_crawls", len(crawls) - 1 - crawls.position(F.col("last_listed")))
+    market = F.struct("market_type").alias("market")
+    crawls = seen.groupBy(market).agg(F.collect_set("trade_date").alias("crawls"))
+    later = F.size(F.filter("crawls", lambda day: day > F.col("last_listed"))).alias("missed_crawls")
+    missed = lookup_join(stocks.select("*", market), crawls, ["market"]).select(*stocks.columns, later)
     return missed.where(F.col("missed_crawls") >= min_missed)
 
 

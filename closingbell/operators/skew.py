@@ -9,8 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from closingbell.runtime import checkpoint_counted
 
@@ -30,12 +31,16 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> dict[int, int]:
     """Map the fingerprint of each hot key to the number of tasks that its rows would fill.
 
     `row_cost` says how many ordinary rows one of these is worth in later work.
     """
-    threshold = max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))) // row_cost, 1)
+    threshold = max(hot_key_rows(rows.sparkSession) // row_cost, 1)
     fraction = min(_SAMPLED_AT_THRESHOLD / threshold, 1.0)
     per_task = threshold * fraction
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint(keys).alias("key")).count()
@@ -44,13 +49,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> dict[in
 
 
 def lookup_join(many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a derived table of flat columns, such as totals per key, that is usually but not surely small.
+    """Join to a derived table, such as totals per key, that is usually but not surely small.
 
     The table is stored and measured first, then broadcast if it is small and salted if not. Left to
     itself, Spark would learn its size only after shuffling `many`.
     """
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string")
-    lookup, size = checkpoint_counted(lookup, weight=sum(texts, F.lit(16 * len(lookup.columns))))
+    lookup, size = checkpoint_counted(lookup, weight=sum(map(_bytes_of, lookup.schema), F.lit(0)))
     if size <= _MAX_BROADCAST_BYTES:
         return many.join(F.broadcast(lookup), list(keys), how)
     # The hint overrules Spark's estimate of the size, which may be far below the measured one.
@@ -76,3 +80,11 @@ def salted_join(
     dealt = many.withColumn("_salt", F.pmod(F.hash(*many.columns, F.spark_partition_id()), ways))
     repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(field: StructField) -> Column:
+    """A generous measure of the room that a column's value takes. A nested one is measured by its text."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+        return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)).cast("long") + 16
+    return F.lit(16)
