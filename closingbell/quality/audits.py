@@ -5,17 +5,17 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.arrays import names_where
 from closingbell.functions.numbers import has_figure, parse_whole
-from closingbell.functions.times import age_hours
+from closingbell.functions.times import age_hours, date_of
 from closingbell.history.listings import daily_listings
 from closingbell.ingest.quotes import download_outcomes
 from closingbell.marts.stocks import FIGURES, typed_figures
 from closingbell.operators.skew import lookup_join
-from closingbell.operators.versions import recency
+from closingbell.operators.versions import newest_per_key, recency
 from closingbell.quality.checks import Freshness
 from closingbell.runtime import small_frame
 from closingbell.sources.tables import BAR_KEY
@@ -78,14 +78,17 @@ def close_disagreements(raw_listings: DataFrame, bars: DataFrame, tolerance_perc
 
 
 def market_cap_outliers(raw_listings: DataFrame, factor: int = 100) -> DataFrame:
-    """The days on which a stock's market cap is over `factor` times its median, or under that fraction of it.
+    """The listings in which a stock's market cap is over `factor` times its median, or under that fraction of it.
 
     These are nearly always figures in the wrong unit, and one of them is enough to put a small stock
-    into the priced universe and to swamp its market's total.
+    into the priced universe and to swamp its market's total. Every listing is judged. In the median, each
+    day counts once, by its last readable figure, and the undated listings count as one more day.
     """
     cap, usual = F.col("market_cap"), F.col("usual_market_cap")
-    caps = daily_listings(raw_listings).select("id", "stock_code", "ingested_at", parse_whole(cap).alias("market_cap"))
-    compared = caps.where(cap > 0).withColumn("usual_market_cap", F.median(cap).over(Window.partitionBy("stock_code")))
+    caps = raw_listings.select("id", "stock_code", "ingested_at", parse_whole(cap).alias("market_cap")).where(cap > 0)
+    daily = newest_per_key(caps.withColumn("day", date_of("ingested_at")), ["stock_code", "day"])
+    medians = daily.groupBy("stock_code").agg(F.median(cap).alias("usual_market_cap"))
+    compared = lookup_join(caps, medians, ["stock_code"]).select(*caps.columns, usual)
     return compared.where((cap > usual * factor) | (cap < usual / factor))
 
 

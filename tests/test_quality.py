@@ -3,11 +3,12 @@ import datetime as dt
 import pytest
 
 from closingbell.marts.prices import price_fact
-from closingbell.quality import log
-from closingbell.quality.checks import PRICE_SUITE, Freshness, NullRatio, RowCount, Suite, ValueRange
+from closingbell.quality import audits, log
+from closingbell.quality.checks import PRICE_SUITE, Freshness, NullRatio, RowCount, Suite, ValueRange, constraint_suite
 from closingbell.quality.quarantine import quarantine
+from closingbell.sources import tables
 from closingbell.sources.tables import QUALITY_LOG, QUARANTINED_BARS, RAW_PRICES, SOUND_BARS
-from tests.support import at, day, frame, price, rows
+from tests.support import at, day, frame, listing, price, rows
 
 CLOCK = at(10, 12)
 
@@ -105,3 +106,36 @@ def test_each_bar_lands_in_exactly_one_table(spark, warehouse):
         (0, ["missing_value", "price_not_positive", "negative_volume", "high_below_low", "outside_range"]),
         (170, ["jump"]),
     ]
+
+
+def test_constraints_count_surplus_rows_and_nulls(spark):
+    prices = frame(spark, RAW_PRICES, [*[price("A", 1, 1, id=7)] * 3, price(None, 1, 1)])
+    assert rows(constraint_suite(RAW_PRICES).verdicts(prices, CLOCK), "check_name", "status", "actual_value") == [
+        ("raw_prices_id_not_null", "PASS", "0"),
+        ("raw_prices_stock_code_not_null", "FAIL", "1"),
+        ("raw_prices_trade_date_not_null", "PASS", "0"),
+        ("raw_prices_unique_key", "FAIL", "2"),
+    ]
+
+
+def test_an_undated_or_overruled_market_cap_in_the_wrong_unit_is_reported(spark):
+    caps = [(1, "1,000"), (2, "1"), (2, "1,000"), (3, "1,100"), (3, "N/A"), (None, "10,000,000,000")]
+    raw = frame(spark, tables.RAW_LISTINGS, [listing("A", n, market_cap=cap) for n, cap in caps])
+    outliers = audits.market_cap_outliers(raw)
+    assert rows(outliers, "id", "market_cap", "usual_market_cap") == [(2, 1, 1050), (6, 10**10, 1050)]
+
+
+def test_deliveries_tell_missing_failed_partial_and_complete_targets_apart(spark):
+    def download(number, ticker, value):
+        values = dict.fromkeys(tables.BAR_VALUES, value)
+        return {"download_id": number, "row_no": 1, "ticker": ticker, "ts": "2024-01-01", **values}
+
+    targets = frame(spark, tables.DEFAULT_STOCKS, [{"stock_code": code, "ticker": f"{code}.KS"} for code in "ABCD"])
+    landed = [("B.KS", None), ("C.KS", 1.0), ("C.KS", float("inf")), ("D.KS", 1.0), ("A.KQ", 1.0)]
+    quotes = frame(spark, tables.QUOTES, [download(number, *own) for number, own in enumerate(landed)])
+    assert rows(audits.target_deliveries(targets, quotes).drop("ticker")) == [
+        ("A", 0, 0, 0, "not_landed"),
+        ("B", 1, 0, 0, "failed"),
+        ("C", 2, 1, 1, "partial"),
+        ("D", 1, 1, 1, "complete"),
+    ]
