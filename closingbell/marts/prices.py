@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.numbers import change_rate, median_of_three
 from closingbell.operators.skew import lookup_join
-from closingbell.operators.versions import first_per_key, newest_per_key
-from closingbell.runtime import checkpoint
+from closingbell.operators.versions import first_per_key, newest_first, newest_per_key
+from closingbell.runtime import checkpoint_counted
 from closingbell.sources.tables import BAR_KEY, BAR_VALUES
 
 # The exchange stops a stock from moving further than this in one day.
@@ -41,9 +41,9 @@ def with_change_rate(bars: DataFrame) -> DataFrame:
     return previous.withColumn("change_rate", change_rate(F.col("close"), F.col("_previous"))).drop("_previous")
 
 
-def price_fact(raw_prices: DataFrame) -> DataFrame:
+def price_fact(raw_prices: DataFrame, *extra_columns: str) -> DataFrame:
     """The newest version of every daily bar, with its return."""
-    return with_change_rate(newest_bars(raw_prices))
+    return with_change_rate(newest_bars(raw_prices, *extra_columns))
 
 
 def usable_closes(bars: DataFrame) -> DataFrame:
@@ -57,6 +57,16 @@ def price_level() -> Column:
     return F.when(level > 0, level)
 
 
+def trusted_price(name: str) -> Column:
+    """One of a bar's prices, or its `price_level` if that price is a bad tick."""
+    return F.when(within_limit(F.col(name), price_level()), F.col(name)).otherwise(price_level())
+
+
+def within_limit(value: Column, target: Column) -> Column:
+    """True if a number differs from a positive one by no more than one day's trading can explain."""
+    return (value / target).between(float(1 / (1 + DAILY_LIMIT)), float(1 + DAILY_LIMIT))
+
+
 def plausible_returns(fact: DataFrame) -> DataFrame:
     """The rows whose return is within the daily limit; the others are splits, gaps or bad ticks."""
     return fact.where(F.abs("change_rate") <= DAILY_LIMIT)
@@ -74,31 +84,34 @@ def on_dates(dates: Sequence[dt.date]) -> Column:
     return F.expr("trade_date IN ({})".format(", ".join(f"DATE '{day.isoformat()}'" for day in dates)))
 
 
-def restated_bars(fact: DataFrame, bars: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """The rows of a stored fact that change when `bars`, dated `first` to `last`, replace or join its own.
+def restated_bars(
+    fact: DataFrame, stored_dates: Sequence[dt.date], offered: DataFrame, dates: Sequence[dt.date]
+) -> DataFrame:
+    """The rows of a stored fact that change when the `offered` bars, on `dates`, contest its own.
 
-    These are the bars themselves and the bar after each, however far ahead, whose return rests on it.
-    Nearly every stock has its neighbouring bars within days of the span. The rest of the fact is
-    searched only for the few that don't, so the shuffles follow the batch and not the history.
+    Both sides have the `id` and `ingested_at` of their raw version. What changes are the offered bars that win and
+    the bar after each, however far ahead, whose return rests on it. Only the offered stocks' rows on the days
+    around the offered dates are shuffled. The other dates are read only if a bar has no neighbour that near.
     """
-    day, stored = F.col("trade_date"), fact.drop("change_rate").withColumn("_new", F.lit(False))
-    start, end = F.date_sub(F.lit(first), _NEARBY_DAYS), F.date_add(F.lit(last), _NEARBY_DAYS)
-    both = bars.withColumn("_new", F.lit(True)).unionByName(stored.where(day.between(start, end)))
-
-    stock = Window.partitionBy("stock_code").orderBy("trade_date", "_new")
-    touched = F.max("_new").over(stock.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    neighbours = {"_before": F.lag(day).over(stock), "_after": F.lead(day).over(stock)}
-    nearby = checkpoint(both.withColumns({"_touched": touched, **neighbours}).where("_touched"))
-
-    def nearest(dates: Column, order: Column, open_ended: Column) -> DataFrame:
-        stocks = nearby.where(open_ended).select("stock_code")
-        distant = lookup_join(stored.where(dates), stocks, ["stock_code"], "left_semi")
-        return first_per_key(distant, ["stock_code"], [order])
-
-    earlier = nearest(day < start, day.desc(), F.isnull("_before") & (day >= first))
-    later = nearest(day > end, day.asc(), F.isnull("_after") & F.col("_new"))
-    # A stored bar is superseded if the row after it, which is then a new one, has the same date.
-    current = nearby.where(~day.eqNullSafe(F.col("_after"))).select(*stored.columns)
-    timeline = current.unionByName(earlier).unionByName(later)
-    marked = timeline.withColumn("_affected", F.col("_new") | F.lag("_new").over(stock_timeline()))
+    day, new, stored = F.col("trade_date"), F.col("_new"), fact.drop("change_rate").withColumn("_new", F.lit(False))
+    around = {date.toordinal() + shift for date in dates for shift in range(-_NEARBY_DAYS, _NEARBY_DAYS + 1)}
+    near_dates = [date for date in stored_dates if date.toordinal() in around]
+    far_dates = [date for date in stored_dates if date.toordinal() not in around]
+
+    def history(on: Sequence[dt.date], of: DataFrame) -> DataFrame:
+        return lookup_join(stored.where(on_dates(on)), of.select("stock_code").distinct(), ["stock_code"], "left_semi")
+
+    both = offered.withColumn("_new", F.lit(True)).unionByName(history(near_dates, offered))
+    current = first_per_key(both.repartition("stock_code"), BAR_KEY, [*newest_first(), new])
+
+    def is_far(neighbour: Column) -> Column:
+        return ~(F.abs(F.datediff(neighbour.over(stock_timeline()), day)) <= _NEARBY_DAYS).eqNullSafe(True)
+
+    loose = F.lit(False)
+    if far_dates:
+        loose = new & (is_far(F.lag(day)) & (day > min(far_dates)) | is_far(F.lead(day)) & (day < max(far_dates)))
+    timeline, loose_bars = checkpoint_counted(current.withColumn("_loose", loose), F.col("_loose").cast("int"))
+    if loose_bars:
+        timeline = timeline.unionByName(history(far_dates, timeline.where("_loose")), allowMissingColumns=True)
+    marked = timeline.withColumn("_affected", new | F.lag(new).over(stock_timeline()))
     return with_change_rate(marked).where("_affected").select(*fact.columns)

@@ -12,6 +12,8 @@ from closingbell.functions.numbers import mean_ratio, to_hundredths, wide_sum
 from closingbell.functions.times import local_time
 
 _AVERAGED = ("per", "pbr", "roe")
+_ADDED = ("volume", "market_cap")
+_MARKET_DAY = ("trade_date", "market_type")
 
 
 def market_summary(bars: DataFrame, stocks: DataFrame, clock: dt.datetime) -> DataFrame:
@@ -20,8 +22,24 @@ def market_summary(bars: DataFrame, stocks: DataFrame, clock: dt.datetime) -> Da
     `bars` has one row per stock and day. Bars of unknown stocks and of stocks without a market drop out.
     A total beyond 64 bits is null, so that one absurd tick doesn't stop the job.
     """
-    groups = ["trade_date", "market_type"]
-    return _totals(bars, stocks, groups).select(*groups, *_measures(), local_time(clock).alias("updated_at"))
+    return summary_of(market_totals(bars, stocks), clock)
+
+
+def market_totals(bars: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The exact sums and counts behind the summary. Unlike its means, they can be added and subtracted."""
+    return _totals(bars, stocks, _MARKET_DAY)
+
+
+def summary_of(totals: DataFrame, clock: dt.datetime) -> DataFrame:
+    return totals.select(*_MARKET_DAY, *_measures(), local_time(clock).alias("updated_at"))
+
+
+def relisted_totals(totals: DataFrame, bars: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The totals once `bars`, which they count under the stocks `before`, count under the stocks `after` instead."""
+    figures = [name for name in totals.columns if name not in _MARKET_DAY]
+    undone = market_totals(bars, before).withColumns({name: -F.col(name) for name in figures})
+    parts = totals.unionByName(undone).unionByName(market_totals(bars, after))
+    return parts.groupBy(*_MARKET_DAY).agg(*(F.sum(n).alias(n) for n in figures)).where(F.col("total_stocks") > 0)
 
 
 def sector_rollup(bars: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -49,9 +67,8 @@ def _totals(bars: DataFrame, stocks: DataFrame, groups: Sequence[str]) -> DataFr
         .agg(
             F.count("market_type").alias("total_stocks"),
             *(F.sum(name).alias(f"{name}_sum") for name in _AVERAGED),
-            *(F.count(name).alias(f"{name}_count") for name in _AVERAGED),
-            wide_sum(F.col("volume")).alias("total_volume"),
-            wide_sum(F.col("market_cap")).alias("total_market_cap"),
+            *(wide_sum(F.col(name)).alias(f"{name}_sum") for name in _ADDED),
+            *(F.count(name).alias(f"{name}_count") for name in (*_AVERAGED, *_ADDED)),
         )
         .where(F.col("total_stocks") > 0)
     )
@@ -61,6 +78,5 @@ def _measures() -> list[Column]:
     return [
         F.col("total_stocks").cast("int"),
         *(mean_ratio(F.col(f"{name}_sum"), F.col(f"{name}_count")).alias(f"avg_{name}") for name in _AVERAGED),
-        F.col("total_volume").try_cast("bigint"),
-        F.col("total_market_cap").try_cast("bigint"),
+        *(F.when(F.col(f"{n}_count") > 0, F.col(f"{n}_sum").try_cast("bigint")).alias(f"total_{n}") for n in _ADDED),
     ]

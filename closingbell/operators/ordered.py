@@ -11,12 +11,32 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from closingbell.operators.skew import fingerprint, hot_keys
+from closingbell.operators.skew import fingerprint, hot_key_rows, hot_keys
 from closingbell.runtime import checkpoint
 
 _SLICE = "_slice"
 _SEQ = "_seq"
+_MAX_IDS_PER_ROW = 10_000
+
+
+def order_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:
+    """Add a unique `id` above `after` that ascends in the given order, with gaps.
+
+    Usually the first column numbers small groups, such as pages or downloads, almost consecutively. Each group
+    then gets an equal stretch of ids, which needs no sort across tasks. Otherwise the rows are counted off.
+    """
+    group = F.col(order[0])
+    if isinstance(rows.schema[order[0]].dataType, IntegralType):
+        sizes = rows.groupBy(group).count()
+        figures = sizes.agg(F.min(group), F.max(group), F.max("count"), F.sum("count"), F.every(group.isNotNull()))
+        low, high, largest, total, complete = figures.first()
+        fits_tasks = complete and largest <= hot_key_rows(rows.sparkSession)
+        if fits_tasks and (high - low + 1) * largest <= _MAX_IDS_PER_ROW * total:
+            place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+            return rows.withColumn("id", (group.cast("long") - low) * largest + place + after)
+    return number_rows(rows, order, after)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:

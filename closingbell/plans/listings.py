@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closingbell.ingest.layout import SITE, PageLayout
 from closingbell.ingest.listings import listing_rejects, listing_rows, pages_without_rows, parse_listing_pages
-from closingbell.ingest.sectors import MEMBERSHIP, failed_sector_pages, newest_memberships
+from closingbell.ingest.sectors import failed_sector_pages, newest_memberships
 from closingbell.marts.stocks import newest_listings, stock_dimension
-from closingbell.operators.ordered import number_rows
 from closingbell.plans.run import Run
 from closingbell.quality.checks import LISTING_SUITE
 from closingbell.quality.log import run_suite
@@ -40,7 +40,10 @@ def load_sector_pages(
 
     def replace_snapshot() -> int:
         memberships = newest_memberships(list_pages, member_pages, layout)
-        return 0 if memberships is None else warehouse.replace(tables.RAW_SECTORS, number_rows(memberships, MEMBERSHIP))
+        if memberships is None:
+            return 0
+        # No rule depends on the order of these ids, and the memberships are checkpointed, so a retry repeats them.
+        return warehouse.replace(tables.RAW_SECTORS, memberships.withColumn("id", F.monotonically_increasing_id() + 1))
 
     stored, _ = in_parallel(
         warehouse.spark,

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.times import local_time
 from closingbell.history.revisions import without_repeats
-from closingbell.marts.prices import price_fact
+from closingbell.marts.prices import newest_bars, on_dates, price_fact, trade_dates
 from closingbell.marts.summary import market_summary
 from closingbell.marts.supplied import screen_supplied_stocks
-from closingbell.runtime import in_parallel
+from closingbell.runtime import checkpoint, in_parallel
 from closingbell.sources import files, tables
 from closingbell.sources.tables import RAW_PRICES, Table
 from closingbell.sources.warehouse import Warehouse
@@ -54,13 +54,18 @@ def restore_dump(warehouse: Warehouse, table: Table, path: str, load_id: str) ->
 def expire(warehouse: Warehouse, table: Table, cutoff: dt.datetime) -> int:
     """Delete a raw table's rows ingested before the cutoff, and return their number. Undated rows stay.
 
-    Loads without such rows aren't rewritten.
+    So does the winning version of every bar, because the fact is rebuilt from the raw prices. Loads without
+    expired rows aren't rewritten. `Warehouse.superseded` lists the folders that this leaves unused.
     """
-    expired = F.col("ingested_at") < local_time(cutoff)
+    is_old = (F.col("ingested_at") < local_time(cutoff)) & F.isnotnull("ingested_at")
     stored = warehouse.read_loads(table, warehouse.loads(table))
-    by_load = dict(stored.where(expired).groupBy("load_id").count().collect())
-    if by_load:
-        remaining = warehouse.read_loads(table.with_origin, by_load).where(~expired | F.isnull("ingested_at"))
+    expired = stored.where(is_old).select("load_id", "id")
+    if table is RAW_PRICES:
+        contested = stored.where(on_dates(trade_dates(stored.where(is_old))))
+        expired = checkpoint(expired.join(newest_bars(contested, "id"), "id", "left_anti"))
+    if by_load := dict(expired.groupBy("load_id").count().collect()):
+        rows = warehouse.read_loads(table.with_origin, by_load)
+        remaining = rows.join(expired, ["load_id", "id"], "left_anti") if table is RAW_PRICES else rows.where(~is_old)
         warehouse.rewrite_loads(table, by_load, remaining)
     deleted = sum(by_load.values())
     log.info("Deleted %d rows of %s ingested before %s", deleted, table.name, cutoff)
@@ -74,10 +79,7 @@ def compact_prices(warehouse: Warehouse) -> tuple[int, int]:
     """
     loads = warehouse.loads(RAW_PRICES)
     rows = warehouse.read_loads(RAW_PRICES.with_origin, loads)
-    before, kept = rows.count(), without_repeats(rows)
-    if len(loads) > 1:
-        # Otherwise every task would write a small file into every load.
-        kept = kept.hint("rebalance", "load_id")
-    after = warehouse.rewrite_loads(RAW_PRICES, loads, kept) if before else 0
+    before = rows.count()
+    after = warehouse.rewrite_loads(RAW_PRICES, loads, without_repeats(rows)) if before else 0
     log.info("Compacted %s from %d to %d rows", RAW_PRICES.name, before, after)
     return before, after

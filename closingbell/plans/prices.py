@@ -18,6 +18,8 @@ from closingbell.sources.folder import Folder
 from closingbell.sources.tables import BAR_KEY, FACT_DAILY_PRICE, RAW_PRICES
 from closingbell.sources.warehouse import Warehouse
 
+_TRACED_FACT = FACT_DAILY_PRICE.with_origin
+
 
 def load_quotes(warehouse: Warehouse, quotes: DataFrame, load_id: str) -> int:
     """Append the quotes' bars to the raw prices, record the skipped downloads, and return the bars added."""
@@ -39,29 +41,31 @@ def load_frames(warehouse: Warehouse, frames: DataFrame, load_id: str) -> int:
 def rebuild_fact(warehouse: Warehouse) -> None:
     """Recompute the fact from all raw prices, and replace each computed date whole."""
     loads = warehouse.loads(RAW_PRICES)
-    warehouse.replace_dates(FACT_DAILY_PRICE, price_fact(warehouse.read_loads(RAW_PRICES, loads)))
+    warehouse.replace_dates(_TRACED_FACT, price_fact(warehouse.read_loads(RAW_PRICES, loads), *FACT_DAILY_PRICE.origin))
     warehouse.mark_applied(FACT_DAILY_PRICE, loads)
 
 
 def refresh_fact(warehouse: Warehouse) -> None:
     """Bring the fact to where `rebuild_fact` would, rewriting only the dates that new raw loads affect.
 
-    A refresh builds on the stored fact, which a stop in the middle of a swap may have left short of a
-    date. So if an earlier try at the same loads didn't finish, the fact is rebuilt instead.
+    Each stored bar names the raw version that it came from, so earlier raw loads aren't opened. The fact is rebuilt
+    instead if it can't be built on: when a contested date was stored without those names, or when an earlier try
+    at the same loads didn't finish, since a stop in the middle of a swap may have left it short of a date.
     """
     covered = warehouse.loads(FACT_DAILY_PRICE)
     pending = warehouse.loads(RAW_PRICES) - covered
     first_tries = [warehouse.mark_begun(FACT_DAILY_PRICE, load_id) for load_id in pending]
     if not (covered and all(first_tries)):
-        rebuild_fact(warehouse)
-        return
-    if dates := trade_dates(warehouse.read_loads(RAW_PRICES, pending)):
-        fact = warehouse.read(FACT_DAILY_PRICE)
-        versions = warehouse.read_loads(RAW_PRICES, covered | pending).where(on_dates(dates))
-        winners = newest_bars(versions, "load_id").where(F.col("load_id").isin(list(pending))).drop("load_id")
-        changed = checkpoint(restated_bars(fact, winners, dates[0], dates[-1]))
+        return rebuild_fact(warehouse)
+    versions = warehouse.read_loads(RAW_PRICES, pending)
+    if dates := trade_dates(versions):
+        fact = warehouse.read(_TRACED_FACT)
+        if not fact.where(on_dates(dates) & F.isnull("id")).isEmpty():
+            return rebuild_fact(warehouse)
+        offered = checkpoint(newest_bars(versions, *FACT_DAILY_PRICE.origin))
+        changed = checkpoint(restated_bars(fact, warehouse.dates(FACT_DAILY_PRICE), offered, dates))
         unchanged = fact.where(on_dates(trade_dates(changed))).join(changed, list(BAR_KEY), "left_anti")
-        warehouse.replace_dates(FACT_DAILY_PRICE, unchanged.unionByName(changed))
+        warehouse.replace_dates(_TRACED_FACT, unchanged.unionByName(changed))
     warehouse.mark_applied(FACT_DAILY_PRICE, pending)
 
 

@@ -3,25 +3,57 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from closingbell.marts.prices import newest_bars
-from closingbell.marts.summary import market_summary
+from closingbell.marts.prices import newest_bars, on_dates, trade_dates
+from closingbell.marts.summary import market_summary, market_totals, relisted_totals, summary_of
+from closingbell.operators.skew import lookup_join
 from closingbell.plans.run import Run
 from closingbell.quality.checks import PRICE_SUITE, SUMMARY_SUITE
 from closingbell.quality.log import log_verdicts, require_pass, run_suite, suite_load_id
-from closingbell.sources.tables import MARKET_SUMMARY
+from closingbell.runtime import checkpoint, checkpoint_counted, in_parallel
+from closingbell.sources.tables import FACT_DAILY_PRICE, MARKET_SUMMARY, RAW_PRICES, SUMMARY_TOTALS, SUMMED_STOCKS
 from closingbell.sources.warehouse import Warehouse
 
 
 def store_summary(warehouse: Warehouse, bars: DataFrame, stocks: DataFrame, clock: dt.datetime) -> None:
-    """Restate every date of `bars` in the stored summary, even one that has no stock left; other dates stay.
+    """Replace each date for which there is a row whole. Other dates stay, even one that has no stock left."""
+    warehouse.replace_dates(MARKET_SUMMARY, market_summary(bars, stocks, clock))
 
-    If either input or the whole result is empty, the summary stays as it is.
+
+def refresh_summary(warehouse: Warehouse, stocks: DataFrame, clock: dt.datetime) -> None:
+    """Bring the whole summary in line with the stored fact and `stocks`, after a load was applied to the fact.
+
+    The dates of the new loads are added up again. On other dates only the bars of stocks whose market or figures
+    changed are moved between the stored totals; if no stock changed, those dates aren't read. A difference must
+    not be applied twice, so the totals are rebuilt if an earlier try at the same loads didn't finish.
     """
-    dates = bars.select("trade_date").distinct()
-    warehouse.upsert(MARKET_SUMMARY, market_summary(bars, stocks, clock), on=["trade_date"], scope=dates)
+    covered = warehouse.loads(SUMMARY_TOTALS)
+    pending = warehouse.loads(FACT_DAILY_PRICE) - covered
+    if not pending:
+        return
+    first_tries = [warehouse.mark_begun(SUMMARY_TOTALS, load_id) for load_id in pending]
+    fact, after = warehouse.read(FACT_DAILY_PRICE), checkpoint(SUMMED_STOCKS.conform(stocks))
+
+    if covered and all(first_tries):
+        priced, before = on_dates(trade_dates(warehouse.read_loads(RAW_PRICES, pending))), warehouse.read(SUMMED_STOCKS)
+        kept = warehouse.read(SUMMARY_TOTALS).where(~priced)
+        differing = before.union(after).groupBy(*after.columns).count().where("count = 1")
+        changed, relisted = checkpoint_counted(differing.select("stock_code"))
+        if relisted:
+            moved = lookup_join(fact.where(~priced), changed, ["stock_code"], "left_semi")
+            kept = relisted_totals(kept, moved, before, after)
+        totals = kept.unionByName(market_totals(fact.where(priced), after))
+    else:
+        totals, relisted = market_totals(fact, after), True
+
+    totals = checkpoint(totals)
+    stores = {SUMMARY_TOTALS: totals, MARKET_SUMMARY: summary_of(totals, clock)}
+    stores |= {SUMMED_STOCKS: after} if relisted else {}
+    in_parallel(warehouse.spark, *(partial(warehouse.reload, *store) for store in stores.items()))
+    warehouse.mark_applied(SUMMARY_TOTALS, pending)
 
 
 def run_summary_job(warehouse: Warehouse, bars: DataFrame, stocks: DataFrame, run: Run) -> DataFrame:

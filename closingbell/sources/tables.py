@@ -22,7 +22,7 @@ class Layout(Enum):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named schema. `origin` columns are stored beside a raw row to trace it to what was landed.
+    """A named schema. `origin` columns are stored beside a row to trace it to what it was made from.
 
     With `heavy_rows`, a row takes so much work that even a small table is worth spreading over all cores.
     """
@@ -108,6 +108,8 @@ QUOTES = Table(
         fetched_at=TIME,
     ),
 )
+# Downloads from a second feed, which is earlier and less reliable. They are screened, but never loaded.
+FLASH_QUOTES = replace(QUOTES, name="flash_quotes")
 QUOTE_FRAMES = Table(
     "quote_frames",
     dict(
@@ -205,6 +207,7 @@ FACT_DAILY_PRICE = Table(
     Layout.DATES,
     key=BAR_KEY,
     required=BAR_KEY,
+    origin=dict(id=WHOLE, ingested_at=TIME),
 )
 # A few rows a day: one folder serves better than one for each date.
 MARKET_SUMMARY = Table(
@@ -289,6 +292,25 @@ DAILY_SKETCHES = Table(
 # What incremental runs and streams remember and publish.
 
 NEWEST_LISTINGS = Table("newest_listings", RAW_LISTINGS.columns, key=("stock_code",))
+LOADED_PAGES = Table("loaded_pages", dict(page_id=WHOLE), Layout.LOADS, key=("page_id",))
+LOADED_FRAMES = Table("loaded_frames", dict(frame_id=WHOLE), Layout.LOADS, key=("frame_id",))
+# The exact sums behind the market summary, and the stocks as those sums count them.
+SUMMARY_TOTALS = Table(
+    "summary_totals",
+    dict(
+        trade_date=DATE,
+        market_type=TEXT,
+        total_stocks=WHOLE,
+        **{f"{name}_sum": "decimal(38,0)" for name in (*RATIOS, "volume", "market_cap")},
+        **{f"{name}_count": WHOLE for name in (*RATIOS, "volume", "market_cap")},
+    ),
+    key=("trade_date", "market_type"),
+)
+SUMMED_STOCKS = Table(
+    "summed_stocks",
+    {name: DIM_STOCK.columns[name] for name in ("stock_code", "market_type", *RATIOS, "market_cap")},
+    key=("stock_code",),
+)
 RECENT_BARS = Table("recent_bars", RAW_PRICES.columns, key=BAR_KEY)
 BOARD_UPDATES = Table(
     "board_updates",

@@ -1,22 +1,25 @@
 """Stored tables: Parquet folders under one root, written with Spark's own writers.
 
 Append-only tables have a folder per load, and an empty marker file once the load is complete. Readers
-see only marked loads, and a retried job skips them. Snapshots and dated tables are replaced by dynamic
-partition overwrite, which builds the new files aside, swaps them in at commit, and does nothing when
-there are no rows. A table takes one writer at a time.
+see only marked loads, and a retried job skips them. A load is never changed in place: its next generation
+is written beside it and then marked. Snapshots and dated tables are replaced by dynamic partition overwrite,
+which builds the new files aside, swaps them in at commit, and does nothing when there are no rows. A table
+takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import re
 from collections.abc import Collection, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators.ordered import number_rows
+from closingbell.operators.ordered import order_ids
 from closingbell.runtime import checkpoint_counted, in_parallel, scratch_path
 from closingbell.sources import paths
 from closingbell.sources.folder import Folder
@@ -28,6 +31,13 @@ INITIAL_LOAD = "initial"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
+class _Mark(NamedTuple):
+    """What a load's marker says in its name."""
+
+    last_id: int = 0
+    generation: int = 0
+
+
 class Warehouse:
     """The raw tables, marts and logs of one installation."""
 
@@ -58,7 +68,18 @@ class Warehouse:
 
     def last_id(self, table: Table) -> int:
         """Return the highest id ever appended to a table, or 0, without reading it."""
-        return max(self._marks(table).values(), default=0)
+        return max((mark.last_id for mark in self._marks(table).values()), default=0)
+
+    def dates(self, table: Table) -> list[dt.date]:
+        """Return the dates that a dated table holds, in order, without reading it."""
+        folders = paths.glob(self.spark, f"{self.path(table)}/{Layout.DATES.value}=????-??-??")
+        return sorted(dt.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+
+    def superseded(self, table: Table) -> list[str]:
+        """Return the folders of earlier generations. Nothing reads them any more, so their owner may remove them."""
+        marks = self._marks(table).items()
+        earlier = (self._load_path(table, load_id, old) for load_id, mark in marks for old in range(mark.generation))
+        return [folder for folder in earlier if paths.exists(self.spark, folder)]
 
     def mark_begun(self, table: Table, load_id: str) -> bool:
         """Note that a raw load is about to be applied to a derived table, and tell whether this is the first try."""
@@ -82,7 +103,9 @@ class Warehouse:
         if not load_ids:
             return table.empty(self.spark).withColumn("load_id", F.lit(None).cast("string"))
         reader = self.spark.read.schema(f"{table.ddl}, load_id string").option("basePath", self.path(table))
-        return reader.parquet(*(self._load_path(table, load_id) for load_id in sorted(load_ids)))
+        marks = self._marks(table)
+        folders = (self._load_path(table, name, marks.get(name, _Mark()).generation) for name in sorted(load_ids))
+        return reader.parquet(*folders).withColumn("load_id", F.substring_index("load_id", "~", 1))
 
     def create_missing(self, source: Folder | None, *tables: Table) -> None:
         """Create the tables that don't exist yet, starting from the source's rows where it has any."""
@@ -100,12 +123,12 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, load_id: str, number_by: Sequence[str] = ()) -> int:
         """Append rows as one load, unless that load is already stored, and return the load's size.
 
-        With `number_by`, the rows get consecutive ids above all stored ones, in that order.
+        With `number_by`, the rows get ids above all stored ones, in that order.
         """
         if self.has_load(table, load_id):
             return self.read_loads(table, [load_id]).count()
         if number_by:
-            rows = number_rows(rows, number_by, after=self.last_id(table))
+            rows = order_ids(rows, number_by, after=self.last_id(table))
         ids = Observation()
         last_id = F.max("id" if "id" in table.columns else F.lit(0)).alias("last")
         appended = _write(table.with_origin.conform(rows).observe(ids, last_id), self._load_path(table, load_id))
@@ -115,14 +138,21 @@ class Warehouse:
     def rewrite_loads(self, table: Table, load_ids: Collection[str], rows: DataFrame) -> int:
         """Replace stored loads by what is left of them, and return the number of rows left.
 
-        `rows` come from `read_loads`. A load that keeps no row stays known, so a retried job doesn't
-        append it again.
+        `rows` come from `read_loads`. Until its marker switches, a load is read as it was, so a stop loses
+        nothing. A load that keeps no row stays known, so a retried job doesn't append it again.
         """
-        kept = Observation()
+        marks, kept = self._marks(table), Observation()
+        generation = 1 + max((marks[load_id].generation for load_id in load_ids), default=0)
+        if len(load_ids) > 1:
+            # Otherwise every task might write a small file into every load.
+            rows = rows.hint("rebalance", "load_id")
         rows = rows.observe(kept, F.collect_set("load_id").alias("loads"))
-        left = _write(rows, self.path(table), Layout.LOADS, dynamic=True)
-        for load_id in set(load_ids) - set(kept.get["loads"]):
-            _write(table.with_origin.empty(self.spark), self._load_path(table, load_id))
+        renamed = rows.withColumn("load_id", F.concat("load_id", F.lit(f"~{generation}")))
+        left = _write(renamed, self.path(table), Layout.LOADS, dynamic=True)
+        for load_id in sorted(load_ids):
+            if load_id not in kept.get["loads"]:
+                _write(table.with_origin.empty(self.spark), self._load_path(table, load_id, generation))
+            self._mark(table, load_id, marks[load_id].last_id, generation)
         return left
 
     def replace(self, table: Table, rows: DataFrame) -> int:
@@ -145,37 +175,33 @@ class Warehouse:
         else:
             self.upsert(table, rows, ["trade_date"])
 
-    def upsert(self, table: Table, rows: DataFrame, on: Sequence[str] = (), scope: DataFrame | None = None) -> None:
-        """Put `rows` into a snapshot in place of the rows with the same key; null matches null.
-
-        `scope` names all keys that are replaced, if some of them have no new rows. Without any rows at
-        all, nothing changes.
-        """
+    def upsert(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> None:
+        """Put `rows` into a snapshot in place of the rows with the same key, or the same `on`; null matches null."""
         rows = table.conform(rows)
         if self.has(table):
             rows, count = checkpoint_counted(rows)
             if not count:
                 return
             key = F.struct(*(on or table.key))
-            replaced = (rows if scope is None else scope).select(key.alias("_key"))
+            replaced = rows.select(key.alias("_key"))
             kept = self.read(table).join(replaced, key == F.col("_key"), "left_anti")
             rows = kept.unionByName(rows).hint("rebalance")
         self.replace(table, rows)
 
-    def _mark(self, table: Table, load_id: str, last_id: int = 0) -> None:
-        paths.touch(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}.{last_id}")
+    def _mark(self, table: Table, load_id: str, last_id: int = 0, generation: int = 0) -> None:
+        paths.touch(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}.{last_id}.{generation}")
 
-    def _marks(self, table: Table, load_pattern: str = "*") -> dict[str, int]:
-        """Map the marked loads to their highest ids; both are in the marker's name."""
+    def _marks(self, table: Table, load_pattern: str = "*") -> dict[str, _Mark]:
+        """Map the marked loads to their markers of the latest generation."""
         markers = paths.glob(self.spark, f"{self.path(table)}/_loads/{load_pattern}.*")
         names = (marker.rpartition("/")[2].split(".") for marker in markers)
-        return {load_id: int(last_id) for load_id, last_id in names}
+        return dict(sorted((load_id, _Mark(*map(int, numbers))) for load_id, *numbers in names))
 
     def _data_path(self, table: Table) -> str:
         return f"{self.path(table)}/snapshot=current" if table.layout is Layout.SNAPSHOT else self.path(table)
 
-    def _load_path(self, table: Table, load_id: str) -> str:
-        return f"{self.path(table)}/load_id={_checked(load_id)}"
+    def _load_path(self, table: Table, load_id: str, generation: int = 0) -> str:
+        return f"{self.path(table)}/load_id={_checked(load_id)}" + (f"~{generation}" if generation else "")
 
 
 def _checked(load_id: str) -> str:

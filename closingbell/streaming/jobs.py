@@ -15,15 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from closingbell.functions.numbers import share
 from closingbell.functions.times import date_of
-from closingbell.marts.prices import on_dates, trade_dates
-from closingbell.marts.stocks import ATTRIBUTES, current_stocks
-from closingbell.marts.summary import market_summary
+from closingbell.marts.stocks import ATTRIBUTES, current_stocks, newest_listings
+from closingbell.operators.skew import lookup_join
 from closingbell.operators.versions import recency
 from closingbell.plans.listings import load_listing_pages, refresh_newest_listings
 from closingbell.plans.merges import merge_listings
 from closingbell.plans.prices import load_frames, refresh_fact
 from closingbell.plans.run import Run
-from closingbell.plans.summary import store_summary
+from closingbell.plans.summary import refresh_summary
 from closingbell.quality.checks import ENOUGH_PRICES, FEW_MISSING_CLOSES
 from closingbell.runtime import checkpoint, in_parallel
 from closingbell.sources import tables
@@ -32,13 +31,13 @@ from closingbell.streaming.board import price_board, recent_bars
 
 
 def ingest_listing_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append the rows of listing pages to the raw listings, each page exactly once."""
-    return _writer(pages, warehouse, "listings", lambda batch, run: load_listing_pages(warehouse, batch, run.load_id))
+    """Append the rows of listing pages to the raw listings, each page once however often it is delivered."""
+    return _writer(pages, warehouse, "listings", _load_once(warehouse, tables.LOADED_PAGES, load_listing_pages))
 
 
 def ingest_quote_frames(frames: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append the bars of wide downloads to the raw prices, each exactly once."""
-    return _writer(frames, warehouse, "frames", lambda batch, run: load_frames(warehouse, batch, run.load_id))
+    """Append the bars of wide downloads to the raw prices, each frame once however often it is delivered."""
+    return _writer(frames, warehouse, "frames", _load_once(warehouse, tables.LOADED_FRAMES, load_frames))
 
 
 def maintain_fact(raw_prices: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -51,12 +50,17 @@ def maintain_dimension(
 ) -> DataStreamWriter:
     """Keep the stock dimension current. The state is one row per stock: its newest listing so far.
 
-    A stock's sector is looked up when a listing of it arrives, in `raw_sectors` or else in the stored snapshot.
+    That listing must also beat the warehouse's stored ones. A stock's sector is looked up when a listing of it
+    arrives, in `raw_sectors` or else in the stored snapshot.
     """
 
     def apply(batch: DataFrame, run: Run) -> None:
         sectors = warehouse.read(tables.RAW_SECTORS) if raw_sectors is None else raw_sectors
-        merge_listings(warehouse, batch, sectors, run)
+        refresh_newest_listings(warehouse)
+        offered = checkpoint(batch)
+        stored = _of_stocks(warehouse.read(tables.NEWEST_LISTINGS), offered)
+        winners = newest_listings(offered.unionByName(stored, allowMissingColumns=True))
+        merge_listings(warehouse, winners, sectors, run)
 
     listing = F.max_by(F.struct("id", "ingested_at", *ATTRIBUTES), recency()).alias("listing")
     newest = raw_listings.dropna(subset="stock_code").groupBy("stock_code").agg(listing)
@@ -68,12 +72,12 @@ def maintain_summary(raw_prices: DataFrame, raw_listings: DataFrame, warehouse:
 
     def apply(batch: DataFrame, run: Run) -> None:
         prices, listings = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in ("price", "listing"))
-        _, relisted = in_parallel(
+        in_parallel(
             warehouse.spark,
             lambda: _apply_prices(warehouse, prices, run),
             lambda: _apply_listings(warehouse, listings, run),
         )
-        _restate_summary(warehouse, run, all_dates=relisted)
+        refresh_summary(warehouse, current_stocks(warehouse.read(tables.NEWEST_LISTINGS)), run.clock)
 
     both = raw_prices.select(F.struct("*").alias("price")).unionByName(
         raw_listings.select(F.struct("*").alias("listing")), allowMissingColumns=True
@@ -85,11 +89,11 @@ def maintain_board(raw_prices: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """Keep each stock's two latest bars, and publish the board rows that a batch changes to `board_updates`."""
 
     def apply(batch: DataFrame, run: Run) -> None:
-        before = warehouse.read(tables.RECENT_BARS)
+        before = _of_stocks(warehouse.read(tables.RECENT_BARS), batch)
         after = checkpoint(recent_bars(before.unionByName(batch)))
         # Publishing comes first: once the bars are stored, a replay would find nothing changed.
         warehouse.append(tables.BOARD_UPDATES, price_board(after).subtract(price_board(before)), run.load_id)
-        warehouse.replace(tables.RECENT_BARS, after)
+        warehouse.upsert(tables.RECENT_BARS, after, on=["stock_code"])
 
     return _writer(raw_prices, warehouse, "board", apply)
 
@@ -129,17 +133,27 @@ def _apply_prices(warehouse: Warehouse, prices: DataFrame, run: Run) -> None:
     refresh_fact(warehouse)
 
 
-def _apply_listings(warehouse: Warehouse, listings: DataFrame, run: Run) -> bool:
-    """Store a batch, and tell whether any stock may have changed, also when the batch is a replay."""
-    arrived = warehouse.append(tables.RAW_LISTINGS, listings, run.load_id)
-    return refresh_newest_listings(warehouse) or arrived > 0
+def _apply_listings(warehouse: Warehouse, listings: DataFrame, run: Run) -> None:
+    warehouse.append(tables.RAW_LISTINGS, listings, run.load_id)
+    refresh_newest_listings(warehouse)
 
 
-def _restate_summary(warehouse: Warehouse, run: Run, all_dates: bool) -> None:
-    """Recompute the dates that got a price. A listing counts on all its stock's dates, and may leave one empty."""
-    fact, stocks = warehouse.read(tables.FACT_DAILY_PRICE), current_stocks(warehouse.read(tables.NEWEST_LISTINGS))
-    if all_dates:
-        warehouse.reload(tables.MARKET_SUMMARY, market_summary(fact, stocks, run.clock))
-    else:
-        priced = fact.where(on_dates(trade_dates(warehouse.read_loads(tables.RAW_PRICES, [run.load_id]))))
-        store_summary(warehouse, priced, stocks, run.clock)
+def _load_once(
+    warehouse: Warehouse, loaded: tables.Table, load: Callable[[Warehouse, DataFrame, str], object]
+) -> Callable[[DataFrame, Run], None]:
+    """Apply `load` to the rows of a batch whose ids no other batch has recorded in `loaded`."""
+
+    def apply(batch: DataFrame, run: Run) -> None:
+        key = list(loaded.key)
+        earlier = warehouse.read_loads(loaded, warehouse.loads(loaded) - {run.load_id})
+        repeated = lookup_join(earlier, batch.select(*key), key, "left_semi").select(*key)
+        fresh = lookup_join(batch, repeated, key, "left_anti")
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        load(warehouse, fresh.repartition(cores, *key).dropDuplicates(key), run.load_id)
+        warehouse.append(loaded, fresh, run.load_id)
+
+    return apply
+
+
+def _of_stocks(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    return lookup_join(rows, batch.select("stock_code").distinct(), ["stock_code"], "left_semi")

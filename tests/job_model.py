@@ -15,7 +15,7 @@ class Installation:
     """Raw tables that start as a folder's and grow with each run."""
 
     def __init__(self, folder: str):
-        self.folder, self.connection = folder, database(folder)
+        self.folder, self.connection, self.summary = folder, database(folder), []
         for name in ("raw_listings", "raw_sectors", "raw_prices"):
             self.connection.execute(f"DROP VIEW {name}; CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
 
@@ -48,8 +48,11 @@ class Installation:
 
     def end_of_day(self, day: dt.date | None = None) -> tuple[int, ...]:
         """Load pages and then quotes, and return the figures of the run's report."""
-        marts = ("dim_stock", "fact_daily_price", "market_summary")
-        return self.load_pages(day), self.load_quotes(day), *(len(self.rows(mart)) for mart in marts), 7
+        loaded = self.load_pages(day), self.load_quotes(day)
+        restated = self.rows("market_summary")
+        dates = {row[0] for row in restated}
+        self.summary = restated + [row for row in self.summary if row[0] not in dates]
+        return *loaded, len(self.rows("dim_stock")), len(self.rows("fact_daily_price")), len(self.summary), 7
 
     def catch_up(self) -> list[tuple]:
         """Run each landed day, and return a row of `daily_runs` for each."""

@@ -24,9 +24,16 @@ def two_days(medium, tmp_path_factory):
 
 
 def assert_matches(warehouse, model):
-    for table in (tables.RAW_LISTINGS, tables.RAW_PRICES, tables.DIM_STOCK, tables.FACT_DAILY_PRICE):
+    def ranked(raw_rows):
+        """Ids may have gaps, so only their order is compared."""
+        ranks = {number: rank for rank, number in enumerate(sorted({row[0] for row in raw_rows}))}
+        return [(ranks[number], *rest) for number, *rest in raw_rows]
+
+    for table in (tables.RAW_LISTINGS, tables.RAW_PRICES):
+        assert_same_rows(ranked(warehouse.read(table).collect()), ranked(model.rows(table.name)))
+    for table in (tables.DIM_STOCK, tables.FACT_DAILY_PRICE):
         assert_same_rows(warehouse.read(table).drop("updated_at").collect(), model.rows(table.name))
-    assert_same_rows(warehouse.read(tables.MARKET_SUMMARY).drop("updated_at").collect(), model.rows("market_summary"))
+    assert_same_rows(warehouse.read(tables.MARKET_SUMMARY).drop("updated_at").collect(), model.summary)
 
 
 def test_the_listing_job(spark, rough):
@@ -121,11 +128,11 @@ def test_an_empty_input_leaves_the_summary_alone(spark, warehouse):
     assert rows(warehouse.read(tables.MARKET_SUMMARY), "trade_date", "updated_at") == [(day(1), CLOCK)]
 
 
-def test_a_date_whose_stocks_all_lose_their_market_loses_its_row(spark, warehouse):
+def test_a_date_whose_stocks_all_lose_their_market_keeps_its_stored_row(spark, warehouse):
     def stocks(**markets):
         return frame(spark, tables.DIM_STOCK, [{"stock_code": c, "market_type": m} for c, m in markets.items()])
 
     bars = frame(spark, tables.RAW_PRICES, [price("A", 1, 1), price("A", 2, 1), price("B", 3, 1)])
     run_summary_job(warehouse, bars, stocks(A="KOSPI", B="KOSPI"), Run())
     run_summary_job(warehouse, bars.where(bars.trade_date > day(1)), stocks(A=None, B="KOSPI"), Run())
-    assert rows(warehouse.read(tables.MARKET_SUMMARY), "trade_date") == [(day(1),), (day(3),)]
+    assert rows(warehouse.read(tables.MARKET_SUMMARY), "trade_date") == [(day(1),), (day(2),), (day(3),)]

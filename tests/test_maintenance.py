@@ -1,17 +1,19 @@
 import random
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
-from closingbell.marts.prices import price_fact
+from closingbell.marts import prices
+from closingbell.marts.prices import price_fact, with_change_rate
 from closingbell.plans import maintenance, merges
 from closingbell.plans.daily import MARTS
 from closingbell.plans.listings import refresh_newest_listings
-from closingbell.plans.prices import refresh_fact
+from closingbell.plans.prices import rebuild_fact, refresh_fact
 from closingbell.plans.run import Run
 from closingbell.sources import tables
-from closingbell.sources.tables import CURRENT_BARS, FACT_DAILY_PRICE, RAW_LISTINGS, RAW_PRICES
-from tests.support import Stopped, at, data_files, day, frame, listing, price, rows, stop_at
+from closingbell.sources.tables import BAR_KEY, CURRENT_BARS, FACT_DAILY_PRICE, RAW_LISTINGS, RAW_PRICES
+from tests.support import Stopped, at, data_files, day, file_scans, frame, listing, price, rows, stop_at
 
 
 @pytest.mark.parametrize("spacing", [1, 6], ids=["dense dates", "sparse dates"])
@@ -44,6 +46,31 @@ def test_a_late_bar_rewrites_only_its_date_and_that_of_the_next_bar(spark, wareh
     assert warehouse.read(FACT_DAILY_PRICE).count() == 7
 
 
+def test_a_refresh_shuffles_only_the_days_around_the_batchs_bars(spark, warehouse, monkeypatch):
+    history = [price(code, n, 100 + n) for code in "ABC" for n in range(1, 61)]
+    warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, history), "history")
+    refresh_fact(warehouse)
+    batch = [price("A", 10, 5, id=900), price("A", 61, 6, id=901)]
+    warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, batch), "late")
+
+    windowed = []
+    monkeypatch.setattr(prices, "with_change_rate", lambda bars: windowed.append(bars) or with_change_rate(bars))
+    with file_scans(spark) as scans:
+        refresh_fact(warehouse)
+    assert rows(windowed[0], *BAR_KEY) == [("A", day(n)) for n in (*range(3, 18), *range(54, 62))]
+    assert scans and not any("load_id=history" in scan for scan in scans)
+    assert rows(warehouse.read(FACT_DAILY_PRICE)) == rows(price_fact(warehouse.read(RAW_PRICES)))
+
+
+def test_a_fact_that_does_not_name_its_versions_is_rebuilt(spark, warehouse):
+    warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, [price("A", 1, 100)]), "history")
+    refresh_fact(warehouse)
+    warehouse.replace_dates(FACT_DAILY_PRICE, price_fact(warehouse.read(RAW_PRICES)))
+    warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, [price("A", 1, 90, id=2)]), "late")
+    refresh_fact(warehouse)
+    assert rows(warehouse.read(FACT_DAILY_PRICE), "close") == [(90,)]
+
+
 def test_a_refresh_that_lost_a_date_while_swapping_is_repaired(spark, warehouse):
     warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, [price("A", 1, 100), price("B", 1, 7)]), "history")
     refresh_fact(warehouse)
@@ -110,14 +137,15 @@ def test_retention_touches_only_loads_with_expired_rows(spark, warehouse):
         warehouse.append(
             RAW_LISTINGS, frame(spark, RAW_LISTINGS.with_origin, [listing("A", n, page_id=9) for n in days]), load_id
         )
-    before = data_files(warehouse, RAW_LISTINGS)
+    before = set(warehouse.read(RAW_LISTINGS).inputFiles())
     assert [maintenance.expire(warehouse, RAW_LISTINGS, at(3, 16)) for _ in range(2)] == [3, 0]
     assert rows(warehouse.read(RAW_LISTINGS.with_origin), "ingested_at", "page_id") == [
         (None, 9),
         (at(3, 16), 9),
         (at(4, 16), 9),
     ]
-    assert {file.parent.name for file in before & data_files(warehouse, RAW_LISTINGS)} == {"load_id=new"}
+    assert {file.split("/")[-2] for file in before & set(warehouse.read(RAW_LISTINGS).inputFiles())} == {"load_id=new"}
+    assert [folder.rpartition("=")[2] for folder in warehouse.superseded(RAW_LISTINGS)] == ["mixed", "old"]
     assert warehouse.loads(RAW_LISTINGS) == set(loads)
 
 
@@ -132,6 +160,40 @@ def test_compaction_keeps_every_revision_and_the_same_fact(spark, warehouse):
     assert rows(price_fact(warehouse.read(RAW_PRICES))) == fact
 
 
+def test_expiring_prices_leaves_the_fact_and_its_returns_as_they_were(spark, warehouse):
+    versions = [price("A", 1, 99), price("A", 1, 100), price("B", 1, 7), price("C", 1, 4), price("C", 1, 5, 20)]
+    warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, [*versions, price("A", 20, 110, 20)]), "history")
+    rebuild_fact(warehouse)
+    before = rows(warehouse.read(FACT_DAILY_PRICE))
+    assert [maintenance.expire(warehouse, RAW_PRICES, at(10)) for _ in range(2)] == [2, 0]
+    rebuild_fact(warehouse)
+    assert rows(warehouse.read(FACT_DAILY_PRICE)) == before and before[1][-1] == Decimal("0.1")
+
+
+@pytest.mark.parametrize(
+    "job", [maintenance.compact_prices, partial(maintenance.expire, table=RAW_PRICES, cutoff=at(9))]
+)
+def test_a_stop_at_any_step_of_a_rewrite_loses_no_bar(spark, warehouse, monkeypatch, job):
+    for load, codes in enumerate(["AB", "ABC"]):
+        versions = [price(code, 1, 10, load + 1, id=10 * load + n) for n, code in enumerate(codes)]
+        warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, versions), f"load-{load}")
+    fact, files, mark = rows(price_fact(warehouse.read(RAW_PRICES))), data_files(warehouse, RAW_PRICES), warehouse._mark
+
+    def stop_at_marker(stopping, table, load_id, *numbers):
+        if load_id == stopping:
+            raise Stopped
+        mark(table, load_id, *numbers)
+
+    for stopping in (None, "load-0", "load-1"):
+        with monkeypatch.context() as patch, pytest.raises(Stopped), stop_at(RAW_PRICES, lambda s=stopping: s is None):
+            patch.setattr(warehouse, "_mark", partial(stop_at_marker, stopping))
+            job(warehouse)
+        assert rows(price_fact(warehouse.read(RAW_PRICES))) == fact
+    job(warehouse)
+    assert warehouse.read(RAW_PRICES).count() == 3 and rows(price_fact(warehouse.read(RAW_PRICES))) == fact
+    assert files <= data_files(warehouse, RAW_PRICES) and warehouse.last_id(RAW_PRICES) == 12
+
+
 def test_nothing_survives_a_reload(spark, warehouse):
     supplied = frame(
         spark, tables.SUPPLIED_STOCKS, [{"stock_code": "A", "stock_name": "A", "market_type": "KOSPI"}, {}]

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from closingbell.marts.prices import price_fact
+from closingbell.marts.stocks import stock_dimension
 from closingbell.sources import tables
 from closingbell.sources.tables import RAW_LISTINGS, RAW_PRICES
 from closingbell.streaming import jobs
 from closingbell.streaming.board import price_board
 from closingbell.streaming.inbox import watch
-from tests.support import at, day, frame, listing, price, rows, stop_at, write_table
+from tests.support import at, day, file_scans, frame, listing, price, rows, stop_at, write_table
 
 
 class Feed:
@@ -68,6 +69,29 @@ def test_the_dimension_ignores_older_rows_and_takes_newer_nulls(spark, warehouse
     ]
 
 
+def test_a_late_listing_does_not_replace_a_newer_one_of_the_stored_history(spark, warehouse):
+    history = frame(spark, RAW_LISTINGS, [listing("A", 20, per="20"), listing("B", 20, per="20")])
+    warehouse.append(RAW_LISTINGS, history, "history")
+    warehouse.replace(tables.DIM_STOCK, stock_dimension(history, tables.RAW_SECTORS.empty(spark), at(20)))
+    feed = Feed(warehouse, jobs.maintain_dimension, RAW_LISTINGS)
+    feed.land([listing("A", 1, per="1"), listing("B", 21, per="21")]).run()
+    assert rows(warehouse.read(tables.DIM_STOCK), "stock_code", "per") == [("A", 20), ("B", 21)]
+
+
+def test_only_a_listing_that_changes_a_figure_reads_the_fact(spark, warehouse):
+    feed = Feed(warehouse, jobs.maintain_summary, RAW_PRICES, RAW_LISTINGS)
+    stocks = [listing("A", per="4", market_cap="9"), listing("B", per="1")]
+    feed.land([price("A", 1, 10), price("B", 1, 10)], stocks).run()
+    for relisted, reads_fact, figures in [
+        (listing("A", 2, per="4.00", market_cap="9", stock_name="Renamed"), False, (Decimal("2.5"), 9)),
+        (listing("A", 3, per="6"), True, (Decimal("3.5"), None)),
+    ]:
+        with file_scans(spark) as scans:
+            feed.land([], [relisted]).run()
+        assert any(f"/{tables.FACT_DAILY_PRICE.name}" in scan for scan in scans) == reads_fact
+        assert rows(warehouse.read(tables.MARKET_SUMMARY), "avg_per", "total_market_cap") == [figures]
+
+
 def test_the_summary_is_restated_by_prices_and_by_listings(warehouse):
     def summary():
         return rows(warehouse.read(tables.MARKET_SUMMARY), "trade_date", "market_type", "total_volume")
@@ -135,6 +159,17 @@ def test_frames_are_loaded_once_and_their_failures_recorded(warehouse):
     assert rows(warehouse.read(tables.EMPTY_FRAMES), "frame_id") == [(2,)]
 
 
+def test_a_page_or_frame_that_is_delivered_again_loads_once(warehouse):
+    pages = [{"page_id": number, "html": None} for number in (1, 1, 2)]
+    Feed(warehouse, jobs.ingest_listing_pages, tables.LISTING_PAGES).land(pages[:2]).land(pages).run()
+    assert rows(warehouse.read(tables.LISTING_REJECTS), "page_id") == [(1,), (2,)]
+
+    series = [{"field": name.capitalize(), "ticker": "A.KS", "vals": [1.0]} for name in tables.BAR_VALUES]
+    frames = [{"frame_id": 7, "bar_times": ["2024-01-01"], "series": series, "fetched_at": at(1)}]
+    Feed(warehouse, jobs.ingest_quote_frames, tables.QUOTE_FRAMES).land(frames).land(frames).run()
+    assert rows(warehouse.read(RAW_PRICES), "stock_code") == [("A",)]
+
+
 def test_each_batch_is_a_load_named_after_its_query(warehouse):
     Feed(warehouse, jobs.ingest_listing_pages, tables.LISTING_PAGES).land([{"html": None}]).land([{"html": ""}]).run()
     assert rows(warehouse.read(tables.LISTING_REJECTS), "reason") == [("no_html",), ("no_table",)]
