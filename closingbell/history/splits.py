@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import math
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.numbers import median_of_three, parse_whole
 from closingbell.history.listings import daily_listings
-from closingbell.marts.prices import DAILY_LIMIT, price_level, stock_timeline
+from closingbell.marts.prices import DAILY_LIMIT, price_level, stock_timeline, trusted_price, within_limit
 from closingbell.operators.skew import lookup_join
 from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY, BAR_VALUES, PRICES
 
-# New shares per old share that companies choose; reverse splits use their inverses.
-USUAL_RATIOS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0, 10.0, 20.0, 25.0, 50.0, 100.0)
+# A split gives a whole number of new shares for an old one, or a few new ones for up to four old ones.
+_ROUND_STEPS = (10, 5, 1)
+_MOST_NEW_SHARES = 7
+# How far a price may move overnight beside a split, and a share count beside the rounding of its two figures.
+OVERNIGHT_TOLERANCE = 0.04
+_SHARES_TOLERANCE = 0.01
 
 # A generous daily volatility, and how many times that a price may drift while a stock has no bars.
 _VOLATILITY = 0.03
@@ -26,27 +27,44 @@ _DRIFT_DEVIATIONS = 5
 def detect_splits(bars: DataFrame, raw_listings: DataFrame) -> DataFrame:
     """One row per split, on its first day, with the new shares per old one in `split_ratio`.
 
-    A split is a lasting jump of the whole bar by about a usual ratio, which a bad tick is not. Its
-    `evidence` is "listings" if the share count implied by market cap and price changed by that ratio
-    too. Otherwise it is "prices": the jump must then be too sudden for trading, and the listings must
-    not show the same jump with an unchanged share count.
+    A split is a lasting jump of the whole bar, which a bad tick is not. Its `evidence` is "listings" if the share
+    count implied by market cap and price changed along with it, and that change then gives the ratio. Otherwise
+    it is "prices": the jump must then be too sudden for trading and close to a simple ratio, and the listings must
+    not show an unchanged share count.
     """
     jumps = _lasting_jumps(bars)
     jumped = lookup_join(raw_listings, jumps.select("stock_code"), ["stock_code"], "left_semi")
     nearby = jumps.join(daily_listings(jumped).withColumnRenamed("trade_date", "listed_on"), "stock_code", "left")
     nearby = nearby.withColumns({"price": parse_whole(F.col("current_price")), "cap": parse_whole(F.col("market_cap"))})
     price, listed_on, day = F.col("price"), F.col("listed_on"), F.col("trade_date")
-    state = F.when((price > 0) & (F.col("cap") > 0), F.struct(listed_on, price, (F.col("cap") / price).alias("shares")))
-    jumps = nearby.groupBy(*BAR_KEY, "split_ratio", "gap_days").agg(
+    shares, rounding = (F.col("cap") / price).alias("shares"), (0.5 / F.col("cap") + 0.5 / price).alias("rounding")
+    state = F.when((price > 0) & (F.col("cap") > 0), F.struct(listed_on, shares, rounding))
+    jumps = nearby.groupBy(*BAR_KEY, "overnight", "gap_days").agg(
         F.max(F.when(listed_on < day, state)).alias("before"), F.min(F.when(listed_on > day, state)).alias("after")
     )
 
-    ratio = F.col("split_ratio")
-    share_growth = F.col("after.shares") / F.col("before.shares")
-    real_move = _near(share_growth, F.lit(1)) & _near(F.col("before.price") / F.col("after.price"), ratio)
-    sudden = F.abs(F.log(ratio)) > _DRIFT_DEVIATIONS * _VOLATILITY * F.sqrt("gap_days")
-    evidence = F.when(_near(share_growth, ratio), "listings").when(sudden & ~real_move.eqNullSafe(True), "prices")
-    return jumps.select(*BAR_KEY, ratio, evidence.alias("evidence")).dropna(subset="evidence")
+    overnight, share_growth = F.col("overnight"), F.col("after.shares") / F.col("before.shares")
+    rounding = _SHARES_TOLERANCE + F.col("before.rounding") + F.col("after.rounding")
+    by_prices = simple_ratio(overnight, F.lit(OVERNIGHT_TOLERANCE))
+    by_listings = F.coalesce(simple_ratio(share_growth, rounding, most_old_shares=4), by_prices, share_growth)
+    unchanged = within_limit(share_growth, F.lit(1)).eqNullSafe(True)
+    drift = _DRIFT_DEVIATIONS * _VOLATILITY * F.sqrt("gap_days")
+    sudden = (F.abs(1 / overnight - 1) > float(DAILY_LIMIT)) & (F.abs(F.log(overnight)) > drift)
+
+    listed = within_limit(share_growth, overnight)
+    ratio = F.when(unchanged, None).when(listed, by_listings).when(sudden, by_prices).alias("split_ratio")
+    evidence = F.when(listed, "listings").otherwise("prices").alias("evidence")
+    return jumps.select(*BAR_KEY, ratio, evidence).where(F.isnotnull("split_ratio"))
+
+
+def simple_ratio(observed: Column, tolerance: Column, most_old_shares: int = 2) -> Column:
+    """The roundest split ratio, forward or reverse, within a relative `tolerance` of the observed one, or null."""
+    forward = F.greatest(observed, 1 / observed)
+    wholes = [F.rint(forward / step) * step for step in _ROUND_STEPS]
+    fractions = [F.least(F.rint(forward * old), F.lit(_MOST_NEW_SHARES)) / old for old in range(2, most_old_shares + 1)]
+    candidates = F.array(*wholes, *fractions)
+    fitting = F.filter(candidates, lambda ratio: (ratio > 1) & (F.abs(ratio / forward - 1) <= tolerance))
+    return F.pow(F.get(fitting, 0), F.signum(observed - 1))
 
 
 def adjust_for_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
@@ -68,43 +86,25 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def _lasting_jumps(bars: DataFrame) -> DataFrame:
-    """The bars at which a stock's price level moves by about a usual ratio and stays there."""
-    timeline, level, ratio = stock_timeline(), F.col("level"), F.col("split_ratio")
+    """The bars at which a stock's price level jumps and stays there; `overnight` is the old price over the new."""
+    timeline, level = stock_timeline(), F.col("level")
 
     def steady_level(*offsets: int) -> Column:
         """The level of three neighbouring bars, or null if there aren't even two."""
         levels = [F.lead(level, offset).over(timeline) for offset in offsets]
         return F.when(levels[1].isNotNull(), median_of_three(*levels))
 
-    def trusted(price: str, its_level: str) -> Column:
-        return F.when(_near(F.col(price), F.col(its_level)), F.col(price)).otherwise(F.col(its_level))
-
     context = {
         "bar": F.row_number().over(timeline),
-        "last_close": F.lag("close").over(timeline),
-        "last_level": F.lag(level).over(timeline),
+        "overnight": F.lag(trusted_price("close")).over(timeline) / trusted_price("open"),
         "lasting": steady_level(-1, -2, -3) / steady_level(0, 1, 2),
         "gap_days": F.datediff("trade_date", F.lag("trade_date").over(timeline)),
     }
-    levelled = bars.select(*BAR_KEY, "open", "close", price_level().alias("level")).where(level.isNotNull())
-    shifted = levelled.withColumns(context).where(~_near(F.col("lasting"), F.lit(1)))
-    jumps = checkpoint(shifted.withColumn("overnight", trusted("last_close", "last_level") / trusted("open", "level")))
+    levelled = bars.select(*BAR_KEY, *PRICES, price_level().alias("level")).where(level.isNotNull())
+    jumps = checkpoint(levelled.withColumns(context).where(~within_limit(F.col("lasting"), F.lit(1))))
 
     overnight = F.col("overnight")
-    jumps = jumps.where(F.abs(1 / overnight - 1) > float(DAILY_LIMIT))
-    jumps = jumps.withColumn("split_ratio", _nearest_usual_ratio(overnight))
-    jumps = jumps.where(_near(overnight, ratio) & _near(F.col("lasting"), ratio))
+    jumps = jumps.where(~within_limit(overnight, F.lit(1)) & within_limit(F.col("lasting"), overnight))
     # One stray bar at the old level shows the same split a second time, two bars later.
-    echo = (F.col("bar") - F.lag("bar").over(timeline) <= 2) & (F.lag(ratio).over(timeline) == ratio)
-    return jumps.withColumn("echo", echo.eqNullSafe(True)).where(~F.col("echo")).select(*BAR_KEY, ratio, "gap_days")
-
-
-def _nearest_usual_ratio(observed: Column) -> Column:
-    ratios = sorted([*USUAL_RATIOS, *(1 / ratio for ratio in USUAL_RATIOS)])
-    below_midpoints = (F.when(observed < math.sqrt(lower * higher), lower) for lower, higher in pairwise(ratios))
-    return F.coalesce(*below_midpoints, F.lit(ratios[-1]))
-
-
-def _near(value: Column, target: Column) -> Column:
-    """True if two positive numbers differ by no more than one day's trading can explain."""
-    return (value / target).between(float(1 / (1 + DAILY_LIMIT)), float(1 + DAILY_LIMIT))
+    echo = (F.col("bar") - F.lag("bar").over(timeline) <= 2) & within_limit(F.lag(overnight).over(timeline), overnight)
+    return jumps.withColumn("echo", echo.eqNullSafe(True)).where(~F.col("echo")).select(*BAR_KEY, overnight, "gap_days")
