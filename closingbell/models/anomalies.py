@@ -1,17 +1,21 @@
 """Scoring newly landed bars by how unlike their stock they are.
 
-Fixed rules pass a bar that is consistent in itself but in the wrong unit, or that belongs to another
-stock. Comparing it with the stock's own history catches those. Medians and quartiles are used
-throughout, because that history has errors too.
+Fixed rules pass a bar that is consistent in itself but in the wrong unit, or that belongs to another stock. A true
+bar opens close to where the stock last closed, so each is compared with an anchor: the stored bar of its own date,
+or else the last close that can be trusted. That is a sound stored one, or a landed one that passed this test.
+A wrong bar never becomes the anchor, however many follow it. Medians and quartiles are used throughout, because
+the history has errors too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closingbell.functions.arrays import once
 from closingbell.functions.numbers import median_of_three
-from closingbell.marts.prices import price_level, stock_timeline
+from closingbell.history.splits import OVERNIGHT_TOLERANCE, simple_ratio
+from closingbell.marts.prices import DAILY_LIMIT, price_level, stock_timeline, trusted_price, within_limit
 from closingbell.operators.skew import salted_join
 from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY, PRICES
@@ -19,37 +23,40 @@ from closingbell.sources.tables import BAR_KEY, PRICES
 # How many robust standard deviations from normal make an error as likely as not.
 SUSPECT_DEVIATIONS = 6.0
 
-# The spread of a stock's log return, log range and log volume until its own history outweighs this many bars.
-_PRIOR_SPREADS = {"move": 0.03, "range": 0.02, "size": 0.8}
+# The spread of a stock's log overnight gap, return, range and volume until its own history outweighs this many bars.
+_PRIOR_SPREADS = {"gap": 0.01, "move": 0.03, "range": 0.02, "size": 0.8}
 _PRIOR_BARS = 10
 _DEVIATIONS_BETWEEN_QUARTILES = 1.349
+# Added to the spread of the overnight gap, whose quartiles know nothing of news.
+_NEWS = 0.01
+# A stock without history is held against the median of its landed bars, as if that were this many days old.
+_UNANCHORED_DAYS = 3
 
 
 def score_bars(landed: DataFrame, history: DataFrame) -> DataFrame:
     """Add to each landed bar how many deviations it is from normal, and an `error_score` from 0 to 1.
 
-    `price_deviation` compares its prices with `expected_price`, the stock's level just before that
-    day; `range_deviation` and `volume_deviation` compare with the stock's usual day. `reason` names
-    the largest deviation of a `suspect` bar. One that has nothing to compare with is null, and so
-    is that of a halt's zero volume.
+    `price_deviation` compares its open with `expected_price`, the anchor; `range_deviation` and
+    `volume_deviation` compare with the stock's usual day. `reason` names the largest deviation of a `suspect`
+    bar. One that has nothing to compare with is null, and so is that of a halt's zero volume.
+
+    The anchor follows a jump only if it looks like a split: by a simple ratio, and lasting to a later landed day. A
+    power of ten could be a wrong unit, so it must also show within one download, the bars with one `ingested_at`.
     """
     landed = checkpoint(landed)
-    bars = salted_join(landed, _daily_context(landed, history), BAR_KEY, "left")
-    bars = bars.fillna({"range_usual": 0.0, **{f"{name}_spread": prior for name, prior in _PRIOR_SPREADS.items()}})
-
-    # The last level follows a real jump at once, and the median of recent ones outlives a bad last bar.
-    level, last, recent = price_level(), F.col("last_level"), F.col("recent_level")
-    nearer = F.when(F.abs(F.log(level / recent)) < F.abs(F.log(level / last)), recent).otherwise(last)
-    highest, lowest, expected = _log(F.greatest(*PRICES)), _log(F.least(*PRICES)), F.log("expected_price")
-    move, day_range, volume = F.col("move_spread"), F.col("range_spread"), F.col("volume")
+    bars = salted_join(landed, _daily_context(landed, history), BAR_KEY, "left").fillna({"range_usual": 0.0})
+
+    excess = _log(F.greatest(*PRICES)) - _log(F.least(*PRICES)) - F.col("range_usual")
+    # Any stock can really move as far as the daily limit within a day.
+    wide = F.greatest(F.col("move_spread") + F.col("range_spread"), F.lit(float(DAILY_LIMIT) / SUSPECT_DEVIATIONS))
+    volume = F.col("volume")
     deviations = {
-        "price": F.greatest(highest - expected, expected - lowest) / (move * F.sqrt("gap_days") + day_range),
-        "range": F.greatest(highest - lowest - F.col("range_usual"), F.lit(0.0)) / (move + day_range),
+        "price": _price_deviation(F.col("open"), F.col("view")),
+        "range": F.greatest(excess, F.lit(0.0)) / wide,
         "volume": F.when(volume != 0, F.abs(_log(volume) - F.col("size_usual")) / F.col("size_spread")),
     }
-    scored = bars.withColumn("expected_price", nearer).select(
-        *landed.columns, "expected_price", *(value.alias(f"{name}_deviation") for name, value in deviations.items())
-    )
+    named = (value.alias(f"{name}_deviation") for name, value in deviations.items())
+    scored = bars.select(*landed.columns, F.col("view.price").alias("expected_price"), *named)
 
     worst = F.greatest(*(f"{name}_deviation" for name in deviations))
     suspect = worst > SUSPECT_DEVIATIONS
@@ -58,36 +65,116 @@ def score_bars(landed: DataFrame, history: DataFrame) -> DataFrame:
     return scored.withColumns({"error_score": odds / (1 + odds), "suspect": suspect, "reason": F.when(suspect, reason)})
 
 
+def _price_deviation(opening: Column, view: Column) -> Column:
+    """A bar that goes on from a rejected one gets no benefit from the days that have passed since the anchor."""
+    distance = F.abs(_log(opening) - F.log(view["price"]))
+    goes_on = F.abs(_log(opening) - F.log(view["rejected"]["price"])) < distance
+    return distance / F.when(goes_on, F.least(view["rejected"]["spread"], view["spread"])).otherwise(view["spread"])
+
+
 def _daily_context(landed: DataFrame, history: DataFrame) -> DataFrame:
-    """Per stock and landed day: the price levels before that day, and the stock's profile from `history`."""
-    stored = history.select(
-        *BAR_KEY,
-        price_level().alias("level"),
-        (F.log(F.greatest(*PRICES)) - F.log(F.least(*PRICES))).alias("range"),
-        F.log("volume").alias("size"),
+    """Per stock and landed day: the `view` that its bars are held against, and the stock's profile from `history`."""
+    prices = {name: trusted_price(name).cast("double") for name in ("open", "close")}
+    measures = {"range": F.log(F.greatest(*PRICES)) - F.log(F.least(*PRICES)), "size": F.log("volume")}
+    stored = history.select(*BAR_KEY, *_named(level=price_level(), **prices, **measures)).dropna(subset="level")
+
+    timeline, level = stock_timeline(), F.col("level")
+    neighbours = F.lag(level).over(timeline), F.coalesce(F.lead(level).over(timeline), F.lag(level, 2).over(timeline))
+    last_close = F.lag("close").over(timeline)
+    stored = stored.withColumns(
+        {
+            "sound": F.coalesce(within_limit(level, median_of_three(level, *neighbours)), F.lit(True)),
+            "gap": F.log(F.col("open") / last_close),
+            "move": F.log(F.col("close") / last_close),
+        }
     )
-    new = landed.groupBy(*BAR_KEY).agg(F.min(price_level()).alias("new_level"), F.lit(True).alias("landed"))
-    # One shuffle by stock serves the merge of both sources, the window and the profile.
-    both = stored.dropna(subset="level").unionByName(new, allowMissingColumns=True).repartition("stock_code")
-    days = both.groupBy(*BAR_KEY).agg(
-        F.coalesce(F.max("level"), F.max("new_level")).alias("level"),
-        *(F.max(name).alias(name) for name in ("range", "size", "landed")),
+
+    # However many versions of a day landed, its lowest, middle and highest stand for them.
+    version = F.when(price_level().isNotNull(), F.struct(*_named(**prices)))
+    middle = F.struct(*(F.percentile_approx(price, 0.5, 100).alias(name) for name, price in prices.items()))
+    new = landed.groupBy(*BAR_KEY).agg(F.array(middle, F.min(version), F.max(version)).alias("versions"))
+    days = stored.join(new, list(BAR_KEY), "full").withColumn("day", _weekday_number(F.col("trade_date")))
+
+    day, sound = F.col("day"), F.col("sound")
+    earlier = F.last(F.when(sound, _anchor(day, F.col("close"))), ignorenulls=True)
+    known = F.when(sound, _anchor(day - 1, F.col("open"))).otherwise(
+        earlier.over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     )
+    landed_days = F.collect_list(F.when(F.isnotnull("versions"), F.struct("trade_date", "day", "known", "versions")))
+    traded = (F.sort_array(F.collect_list(F.when(F.isnotnull("size"), F.col(n)))).alias(n) for n in _PRIOR_SPREADS)
+    stocks = days.withColumn("known", known).groupBy("stock_code").agg(F.sort_array(landed_days).alias("days"), *traded)
 
-    timeline = stock_timeline()
-    levels = [F.lag("level", back).over(timeline) for back in (1, 2, 3)]
-    before = {
-        "last_level": F.coalesce(*levels),
-        "recent_level": median_of_three(*levels),
-        "gap_days": F.datediff("trade_date", F.lag("trade_date").over(timeline)),
-    }
-    days = days.withColumns(before).withColumn("move", F.log(F.col("level") / F.col("last_level")))
-    landed_days = F.collect_list(F.when(F.col("landed"), F.struct("trade_date", *before))).alias("days")
-    traded = F.isnotnull("size")
-    measures = (F.sort_array(F.collect_list(F.when(traded, F.col(name)))).alias(name) for name in _PRIOR_SPREADS)
-    stocks = days.groupBy("stock_code").agg(landed_days, *measures)
     profiles = stocks.select("stock_code", "days", *(part for name in _PRIOR_SPREADS for part in _profile(name)))
-    return profiles.select("*", F.inline("days")).drop("days")
+    profiles = profiles.join(_download_jumps(landed), "stock_code", "left")
+    return profiles.select("*", F.inline(_views(F.col("days")))).drop("days", "jumps")
+
+
+def _download_jumps(landed: DataFrame) -> DataFrame:
+    """Per stock, the least and the greatest ratio of a download's first price level to its last."""
+    dated = F.when(price_level().isNotNull(), F.struct("trade_date", price_level().alias("level")))
+    jumps = landed.groupBy("stock_code", "ingested_at").agg((F.min(dated).level / F.max(dated).level).alias("jump"))
+    return jumps.groupBy("stock_code").agg(F.array(F.min("jump"), F.max("jump")).alias("jumps"))
+
+
+def _views(days: Column) -> Column:
+    """Walk through a stock's landed days, moving the anchor to each day's best version if that passes."""
+    last = F.element_at(days, -1)
+
+    def after_split(price: Column, today: Column) -> Column:
+        opening = today["versions"][0]["open"]
+
+        def if_split(ratio: Column) -> Column:
+            lasts = (last["day"] > today["day"]) & within_limit(last["versions"][0]["open"], opening)
+            is_unit = F.abs(F.log10(ratio) - F.rint(F.log10(ratio))) < 1e-9
+            return F.when(lasts & (~is_unit | F.exists("jumps", lambda jump: within_limit(jump, ratio))), price / ratio)
+
+        return F.coalesce(once(simple_ratio(price / opening, F.lit(OVERNIGHT_TOLERANCE / 2)), if_split), price)
+
+    def step(state: Column, today: Column) -> Column:
+        anchor = F.when(today["known"]["day"] >= state["anchor"]["day"], today["known"]).otherwise(state["anchor"])
+        missed = F.greatest(today["day"] - anchor["day"] - 1, F.lit(0))
+        spread = F.hypot(F.col("gap_spread") + _NEWS, F.col("move_spread") * F.sqrt(missed))
+
+        def advance(view: Column) -> Column:
+            def judged(version: Column) -> Column:
+                return F.struct(*_named(deviation=_price_deviation(version["open"], view), close=version["close"]))
+
+            best = F.array_min(F.transform(today["versions"], judged))
+            passes = best["deviation"] <= SUSPECT_DEVIATIONS
+            narrowest = F.least(view["rejected"]["spread"], view["spread"])
+            rejected = F.struct(*_named(price=best["close"], spread=narrowest))
+            return _walk_state(
+                F.when(passes, _anchor(today["day"], best["close"])).otherwise(anchor),
+                F.when(~passes, rejected),
+                F.array_append(state["views"], F.struct(*_named(trade_date=today["trade_date"], view=view))),
+            )
+
+        price = after_split(anchor["price"], today)
+        return once(F.struct(*_named(price=price, spread=spread, rejected=state["rejected"])), advance)
+
+    opens = F.sort_array(F.array_compact(F.transform(days, lambda day: day["versions"][0]["open"])))
+    unanchored = _anchor(days[0]["day"] - _UNANCHORED_DAYS, F.get(opens, F.floor(F.size(opens) / 2).cast("int")))
+    rejection = "struct<price: double, spread: double>"
+    views = f"array<struct<trade_date: date, view: struct<price: double, spread: double, rejected: {rejection}>>>"
+    start = _walk_state(F.coalesce(days[0]["known"], unanchored), F.lit(None).cast(rejection), F.array().cast(views))
+    return F.aggregate(days, start, step)["views"]
+
+
+def _walk_state(anchor: Column, rejected: Column, views: Column) -> Column:
+    return F.struct(*_named(anchor=anchor, rejected=rejected, views=views))
+
+
+def _anchor(day: Column, price: Column) -> Column:
+    return F.struct(*_named(day=day, price=price))
+
+
+def _named(**columns: Column) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _weekday_number(date: Column) -> Column:
+    """Counts Mondays to Fridays, so that a weekend is no gap. Day -3 of the epoch was a Monday."""
+    return F.floor((F.unix_date(date) + 3) / 7) * 5 + F.least(F.weekday(date), F.lit(4))
 
 
 def _profile(name: str) -> tuple[Column, Column]:

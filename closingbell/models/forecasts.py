@@ -15,8 +15,6 @@ from closingbell.marts.prices import plausible_returns, stock_timeline
 from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY
 
-# With fewer examples than this, a fitted model would be noise, and a fixed rule stands in.
-_MIN_EXAMPLES = 50
 _RIDGE = 1e-4
 # Added to a stock's typical move, so that a halted stock's returns aren't divided by zero.
 _QUIET_MOVE = 0.002
@@ -26,7 +24,7 @@ def volume_forecast(bars: DataFrame, cutoff: dt.date) -> DataFrame:
     """Forecast log volume for each traded bar from `cutoff` on, beside the `baseline` of repeating the last one.
 
     Volume reverts to a stock's usual level, so a ridge regression predicts the change from the last bar
-    by how far that lay from the stock's short, medium and long averages.
+    by how far that lay from the stock's short, medium and long averages. Without any past, it predicts none.
     """
     timeline, actual = stock_timeline(), F.col("actual")
     baseline = F.lag(actual).over(timeline)
@@ -36,8 +34,8 @@ def volume_forecast(bars: DataFrame, cutoff: dt.date) -> DataFrame:
     examples = checkpoint(traded.withColumns({"baseline": baseline, **gaps}).dropna(subset="baseline"))
 
     past = _before(examples, cutoff, list(gaps), actual - F.col("baseline"))
-    if past.count() < _MIN_EXAMPLES:
-        change = F.col("gap_10") / 2
+    if past.isEmpty():
+        change = F.lit(0.0)
     else:
         model = LinearRegression(regParam=_RIDGE, standardization=False, solver="normal").fit(past)
         change = _linear(model, list(gaps))
@@ -48,7 +46,8 @@ def volume_forecast(bars: DataFrame, cutoff: dt.date) -> DataFrame:
 def next_day_direction(fact: DataFrame, cutoff: dt.date) -> DataFrame:
     """The probability that each return from `cutoff` on is positive, by logistic regression on the two before it.
 
-    They enter in units of the stock's typical move, and as flags for no move, which marks a halt.
+    They enter in units of the stock's typical move, and as flags for no move, which marks a halt. A past
+    without both outcomes has no fit, and gives its smoothed share of rises.
     """
     timeline, rate = stock_timeline(), F.col("change_rate").cast("double")
     typical = F.avg(F.abs(rate)).over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + _QUIET_MOVE
@@ -64,7 +63,7 @@ def next_day_direction(fact: DataFrame, cutoff: dt.date) -> DataFrame:
 
     past = _before(examples, cutoff, list(features), F.col("went_up").cast("double"))
     size, rises = past.agg(F.count("label"), F.count_if(F.col("label") > 0)).first()
-    if size < _MIN_EXAMPLES or rises in (0, size):
+    if rises in (0, size):
         probability = F.lit((rises + 1) / (size + 2))
     else:
         model = LogisticRegression(regParam=_RIDGE, maxIter=20, tol=1e-4).fit(past)

@@ -1,14 +1,15 @@
 """Each stock's nearest neighbours by the cosine of their daily returns, without comparing all pairs.
 
-Stocks are clustered by spherical k-means. Each joins its few nearest clusters, crowded clusters are cut
-into blocks of bounded size, and a task finds the best peers within one block. A probe set, whose true
-best peers are found by one scan of all stocks, then measures how much similarity was missed; the search
-repeats with new clusters and a wider reach until that shortfall is small.
+Stocks are clustered by spherical k-means, and each joins its few nearest clusters. A crowded cluster is
+ordered by its members' sides of random hyperplanes and cut into as many blocks as it needs, so a block holds
+stocks that move alike. A task finds the best peers within one block. A probe set, whose true best peers are
+found by one scan of all stocks, then measures how much similarity was missed. The search repeats with new
+clusters and a wider reach until that shortfall is small, or until comparing block with block would be cheaper.
 """
 
 from __future__ import annotations
 
-import logging
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -18,25 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.models.vectors import ReturnVectors, best_columns, best_pairs, unit_rows
+from closingbell.operators.ordered import look_back
 from closingbell.operators.versions import top_per_key
-from closingbell.runtime import checkpoint_counted, small_frame
-
-log = logging.getLogger(__name__)
+from closingbell.runtime import checkpoint, checkpoint_counted, small_frame
 
 _PAIRS = "stock_code string, peer_code string, similarity double"
-_MAX_CLUSTERS = 2048
+# Every task gets the centres, so beyond this many it is the blocks within each cluster that multiply.
+_CENTRES = 2048
 _BLOCK_SIZE = 2048
+_HYPERPLANES = 48
 _FIRST_REACH = 3
 _CLUSTER_STEPS = 2
 _PROBES = 256
-_MAX_PASSES = 8
 
 
 def similar_stocks(fact: DataFrame, count: int = 5, max_shortfall: float = 0.04, cluster_size: int = 128) -> DataFrame:
     """`count` peers for every stock, each with its true cosine `similarity`.
 
-    The search ends once the probes' total similarity is within `max_shortfall` of the best possible, or
-    with a warning if a few passes don't get it there.
+    Either the probes' total similarity is within `max_shortfall` of the best possible, or the result is exact.
     """
     vectors = ReturnVectors.of(fact)
     count = min(count, vectors.stocks - 1)
@@ -47,16 +47,17 @@ def similar_stocks(fact: DataFrame, count: int = 5, max_shortfall: float = 0.04,
     probes = _draw(vectors, _PROBES, seed=-1)
     is_probe = F.col("stock_code").isin(probes["stock_code"].to_pylist())
     ideal = _similarity_sum(_best(_scan_for(vectors, probes, count), count))
-    clusters = min(math.ceil(vectors.stocks / cluster_size), _MAX_CLUSTERS)
-    for attempt in range(_MAX_PASSES):
-        centres = _cluster_centres(vectors, clusters, seed=attempt)
-        found = _search_clusters(vectors, centres, _FIRST_REACH + 2 * attempt, count, seed=attempt)
+    clusters, compared = min(math.ceil(vectors.stocks / cluster_size), _CENTRES), 0
+    for attempt in itertools.count():
+        centres, reach = _cluster_centres(vectors, clusters, seed=attempt), _FIRST_REACH + 2 * attempt
+        found = _search_clusters(vectors, centres, reach, count, seed=attempt)
         peers, rows = checkpoint_counted(_best(peers.unionByName(found), count))
         missed = ideal - _similarity_sum(peers.where(is_probe))
         if rows == vectors.stocks * count and missed <= max_shortfall * abs(ideal) + 1e-9:
             return peers
-    log.warning("The probes' peers still lack %.3f of a similarity of %.3f after %d passes", missed, ideal, _MAX_PASSES)
-    return peers
+        compared += min(reach, clusters) * min(vectors.stocks / clusters, _BLOCK_SIZE)
+        if compared >= vectors.stocks:
+            return _best(_search_everywhere(vectors, count), count)
 
 
 def _draw(vectors: ReturnVectors, size: int, seed: int) -> pa.Table:
@@ -94,21 +95,42 @@ def _search_clusters(vectors: ReturnVectors, centres: np.ndarray, reach: int, co
     if (too_small := sizes <= min(count, sizes.max() - 1)).any():
         centres = centres[~too_small]
         sizes = sizes_of(centres)
-    blocks = np.ceil(sizes / _BLOCK_SIZE).clip(min=1).astype(int)
+    planes = np.random.default_rng(seed).standard_normal((len(vectors.dates), _HYPERPLANES))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cluster in best_columns(read(batch) @ centres.T, reach).T:
-                placed = batch.append_column("cluster", pa.array(cluster))
-                yield placed.append_column("blocks", pa.array(blocks[cluster]))
+            units = unit_rows(read(batch))
+            for cluster in best_columns(units @ centres.T, reach).T:
+                # The planes cut what sets the members apart, not the direction that they share.
+                apart = units - (units * centres[cluster]).sum(axis=1, keepdims=True) * centres[cluster]
+                sides = (apart @ planes > 0) @ (1 << np.arange(planes.shape[1]))
+                placed = batch.append_column("cluster", pa.array(cluster)).append_column("sides", pa.array(sides))
+                yield placed.append_column("members", pa.array(sizes[cluster].astype(np.int64)))
 
     def search(block: pa.Table) -> pa.Table:
         units = unit_rows(read(block))
         return pa.Table.from_batches([best_pairs(block["stock_code"], block["stock_code"], units @ units.T, count)])
 
-    routed = vectors.rows.mapInArrow(route, f"{vectors.rows.schema.toDDL()}, cluster bigint, blocks bigint")
-    dealt = routed.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "cluster", "stock_code"), "blocks"))
-    return dealt.groupBy("cluster", "block").applyInArrow(search, _PAIRS)
+    schema = f"{vectors.rows.schema.toDDL()}, cluster bigint, sides bigint, members bigint"
+    routed = vectors.rows.mapInArrow(route, schema).withColumn("place", F.lit(0))
+    if sizes.max() > _BLOCK_SIZE:
+        routed = look_back(checkpoint(routed), ["cluster"], ["sides", "stock_code"], totals={"place": F.lit(1)})
+    block = F.floor(F.col("place") / F.col("members") * F.ceil(F.col("members") / _BLOCK_SIZE))
+    return routed.withColumn("block", block).groupBy("cluster", "block").applyInArrow(search, _PAIRS)
+
+
+def _search_everywhere(vectors: ReturnVectors, count: int) -> DataFrame:
+    """Each stock's best peers in every block of stocks, for returns so unstructured that clusters don't help."""
+    read, blocks = vectors.matrix_reader(), math.ceil(vectors.stocks / _BLOCK_SIZE)
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        similarity = unit_rows(read(asking)) @ unit_rows(read(offered)).T
+        return pa.Table.from_batches([best_pairs(asking["stock_code"], offered["stock_code"], similarity, count)])
+
+    own, every = F.pmod(F.hash("stock_code"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    asking = vectors.rows.withColumn("row", own).withColumn("column", every).groupBy("row", "column")
+    offered = vectors.rows.withColumn("column", own).withColumn("row", every).groupBy("row", "column")
+    return asking.cogroup(offered).applyInArrow(search, _PAIRS)
 
 
 def _scan_for(vectors: ReturnVectors, probes: pa.Table, count: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closingbell.ingest.quotes import quote_bars
 from closingbell.marts.views import Views
 from closingbell.models import anomalies, factors, forecasts, peers, sectors, valuation
-from closingbell.sources.tables import QUOTES, RAW_SECTORS
+from closingbell.sources.tables import FLASH_QUOTES, QUOTES, RAW_SECTORS
 
 _HELD_OUT_FROM = dt.date(2025, 2, 1)
 
@@ -54,3 +54,9 @@ def bad_bar_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed bar, scored by how likely it is a feed error."""
     views = Views(spark, data_dir)
     return anomalies.score_bars(quote_bars(views.read(QUOTES)).drop("source"), views.bars())
+
+
+def flash_quote_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar of the early, less reliable feed, scored likewise, to tell which of them can be shown."""
+    views = Views(spark, data_dir)
+    return anomalies.score_bars(quote_bars(views.read(FLASH_QUOTES)).drop("source"), views.bars())

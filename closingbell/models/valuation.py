@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import logging
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.operators.skew import lookup_join
 from closingbell.runtime import checkpoint, checkpoint_counted, small_frame
 
+log = logging.getLogger(__name__)
+
 _MIN_PEERS = 3
 _RESTARTS = 8
+# Assignments have settled once no more than this share of the stocks is nearer to another cluster's mean.
+_UNSETTLED_SHARE = 0.002
+
+Centres = Sequence[Sequence[float]]
 
 
 def fair_price_to_book(dimension: DataFrame) -> DataFrame:
@@ -30,8 +39,12 @@ def fair_price_to_book(dimension: DataFrame) -> DataFrame:
     return lookup_join(stocks, fitted, ["sector"]).select("stock_code", "sector", "peers", "slope", *implied)
 
 
-def valuation_styles(stocks: DataFrame, styles: int = 4) -> DataFrame:
-    """Put stocks into `styles` clusters by k-means on standardised return on equity and log price/book."""
+def valuation_styles(stocks: DataFrame, styles: int = 4, max_unexplained: float = 0.5) -> DataFrame:
+    """Put stocks into `styles` clusters by k-means on standardised return on equity and log price/book.
+
+    Every cluster is used and the assignments have settled. Some data has no clustering that leaves at most
+    `max_unexplained` of the variance; if no restart finds one, the best is returned and a warning says so.
+    """
     stocks = checkpoint(_valued(stocks).select("stock_code", "roe", "pbr"))
     axes = [F.col("roe").cast("double"), F.log("pbr")]
     spreads = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes]
@@ -40,29 +53,53 @@ def valuation_styles(stocks: DataFrame, styles: int = 4) -> DataFrame:
         (axis - mean) / deviation if deviation else F.lit(0.0)
         for axis, mean, deviation in zip(axes, means, deviations, strict=True)
     ]
-    features = array_to_vector(F.array(*standardised))
+    point = F.array(*standardised)
 
-    points, distinct = checkpoint_counted(stocks.groupBy("roe", "pbr").count().withColumn("features", features))
+    points, distinct = checkpoint_counted(stocks.groupBy("roe", "pbr").count().withColumn("point", point))
     if distinct <= styles:
         numbered = [(*point, number) for number, point in enumerate(sorted(points.select("roe", "pbr").collect()))]
         own = small_frame(stocks.sparkSession, numbered, f"{stocks.select('roe', 'pbr').schema.toDDL()}, cluster int")
         return stocks.join(F.broadcast(own), ["roe", "pbr"]).select(*stocks.columns, "cluster")
 
-    model = _fit(points, styles, total_variance=size * sum(map(bool, deviations)))
-    return model.transform(stocks.withColumn("features", features)).drop("features")
-
-
-def _fit(points: DataFrame, styles: int, total_variance: float) -> KMeansModel:
-    """Restart k-means until it uses every cluster and explains half of the variance, or keep its best try."""
-    tries = []
+    variance, tries = size * sum(map(bool, deviations)), []
     for seed in range(_RESTARTS):
         kmeans = KMeans(k=styles, seed=seed, initSteps=2 + seed, maxIter=200, tol=2e-3, weightCol="count")
-        model = kmeans.setPredictionCol("cluster").fit(points)
-        unused = styles - sum(map(bool, model.summary.clusterSizes))
-        if not unused and model.summary.trainingCost <= total_variance / 2:
-            return model
-        tries.append((unused, model.summary.trainingCost, seed, model))
-    return min(tries)[-1]
+        start = kmeans.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters()
+        tries.append(_settle(points, [centre.tolist() for centre in start], styles))
+        cost, centres = min(tries)
+        if cost <= max_unexplained * variance:
+            break
+    else:
+        log.warning("The best %d styles leave %.1f%% of the variance unexplained", styles, 100 * cost / variance)
+    return stocks.withColumn("point", point).select(*stocks.columns, _nearest(centres)["cluster"].alias("cluster"))
+
+
+def _settle(points: DataFrame, centres: Centres, styles: int) -> tuple[float, Centres]:
+    """Run Lloyd's steps until all clusters are used and settled; return their squared distances and the centres."""
+    count, point = F.col("count"), F.col("point")
+    while True:
+        placed = points.select("*", F.inline(F.array(_nearest(centres))))
+        mean = F.array(*(F.sum(point[axis] * count) / F.sum(count) for axis in (0, 1)))
+        means = [mean for _, mean in sorted(placed.groupBy("cluster").agg(mean).collect())]
+        if len(means) < styles:
+            # The worst served point starts a cluster in place of one that ran empty.
+            centres = [*means, points.agg(F.max(F.struct(_nearest(means)["distance"], point))["point"]).first()[0]]
+            continue
+        own = F.array(*map(_distance, means))[F.col("cluster")]
+        unsettled = F.sum(F.when(own > _nearest(means)["distance"], count).otherwise(0)) / F.sum(count)
+        cost, share = placed.agg(F.sum(own * count), unsettled).first()
+        if share <= _UNSETTLED_SHARE:
+            return cost, centres
+        centres = means
+
+
+def _distance(centre: Sequence[float]) -> Column:
+    return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+
+
+def _nearest(centres: Centres) -> Column:
+    options = (F.struct(_distance(c).alias("distance"), F.lit(n).alias("cluster")) for n, c in enumerate(centres))
+    return F.array_min(F.array(*options))
 
 
 def _valued(stocks: DataFrame) -> DataFrame:

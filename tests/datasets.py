@@ -19,6 +19,7 @@ _ALWAYS_FILLED = {
     "sector_list_pages": {"page_id", "fetched_at"},
     "sector_pages": {"page_id", "sector_id", "fetched_at"},
     "quotes": {"download_id", "row_no", "ticker", "fetched_at"},
+    "flash_quotes": {"download_id", "row_no", "ticker", "fetched_at"},
     "quote_frames": {"frame_id", "fetched_at"},
     "quality_log": {"id", "check_name", "table_name"},
     "read_requests": {"request_id", "endpoint"},

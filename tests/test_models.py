@@ -5,13 +5,24 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from closingbell.definitions import statement
+from closingbell.ingest.quotes import quote_bars
 from closingbell.marts.views import Views
 from closingbell.models import anomalies, factors, forecasts, peers, queries, sectors, valuation
-from closingbell.sources.tables import DIM_STOCK, FACT_DAILY_PRICE, PRICES, RAW_PRICES, RAW_SECTORS
+from closingbell.sources.tables import (
+    BAR_KEY,
+    BAR_VALUES,
+    DIM_STOCK,
+    FACT_DAILY_PRICE,
+    PRICES,
+    QUOTES,
+    RAW_PRICES,
+    RAW_SECTORS,
+)
 from tests.support import assert_same_rows, database, day, frame, price, rows
 
 CUTOFF = dt.date(2025, 2, 1)
@@ -33,7 +44,7 @@ def fact_of(spark, ticks: np.ndarray):
     return frame(spark, FACT_DAILY_PRICE, records)
 
 
-def assert_good_peers(found: pd.DataFrame, matrix: pd.DataFrame):
+def assert_good_peers(found: pd.DataFrame, matrix: pd.DataFrame, shortfall: float = 0.06):
     moving = matrix[matrix.any(axis=1)]
     units = moving.to_numpy() / np.linalg.norm(moving, axis=1, keepdims=True)
     cosines, count = units @ units.T, min(5, len(moving) - 1)
@@ -43,13 +54,26 @@ def assert_good_peers(found: pd.DataFrame, matrix: pd.DataFrame):
     assert len(found) == count * len(moving)
     np.testing.assert_allclose(found.similarity, cosines[stock, peer], atol=1e-12)
     ideal = np.sort(cosines)[:, -count:].sum()
-    assert ideal - found.similarity.sum() <= 0.06 * abs(ideal)
+    assert ideal - found.similarity.sum() <= shortfall * abs(ideal)
 
 
 def test_peers_are_nearly_the_best(spark, large, matrix):
     assert_good_peers(queries.similar_stocks(spark, large).toPandas(), matrix)
 
 
+def test_peers_stay_nearly_the_best_when_every_cluster_overflows(spark, large, matrix, monkeypatch):
+    monkeypatch.setattr(peers, "_CENTRES", 4)
+    monkeypatch.setattr(peers, "_BLOCK_SIZE", 100)
+    assert_good_peers(queries.similar_stocks(spark, large).toPandas(), matrix)
+
+
+def test_a_search_that_cannot_meet_its_bound_ends_with_the_exact_peers(spark, monkeypatch):
+    monkeypatch.setattr(peers, "_BLOCK_SIZE", 40)
+    ticks = np.random.default_rng(0).integers(-300, 300, (80, 60))
+    found = peers.similar_stocks(fact_of(spark, ticks), max_shortfall=0).toPandas()
+    assert_good_peers(found, pd.DataFrame(ticks, index=[f"{stock:04d}" for stock in range(80)]), shortfall=1e-12)
+
+
 @pytest.mark.parametrize("stocks", [3, 7, 600])
 def test_peers_in_pure_noise_with_a_mass_of_copies(spark, monkeypatch, stocks):
     monkeypatch.setattr(peers, "_BLOCK_SIZE", 100)
@@ -120,6 +144,29 @@ def test_equal_points_share_a_style_and_every_style_is_used(spark, distinct):
     assert len(styles) == distinct and len({cluster for _, cluster in styles}) == min(distinct, 4)
 
 
+def test_styles_that_miss_their_bound_are_reported(spark, caplog, monkeypatch):
+    monkeypatch.setattr(valuation, "_RESTARTS", 2)
+    grid = [{"stock_code": str(n), "roe": Decimal(n % 4), "pbr": Decimal(2 ** (n // 4))} for n in range(16)]
+    styles = valuation.valuation_styles(frame(spark, DIM_STOCK, grid), max_unexplained=0.1)
+    assert len(set(rows(styles, "cluster"))) == 4 and "of the variance unexplained" in caplog.text
+
+
+def test_a_cluster_that_runs_empty_is_seeded_again(spark):
+    points = spark.range(3).select(F.array(F.col("id") * 1.0, F.lit(0.0)).alias("point"), F.lit(1).alias("count"))
+    cost, centres = valuation._settle(points, [[0.0, 0.0], [99.0, 0.0], [100.0, 0.0]], 3)
+    assert (cost, len(centres)) == (0, 3)
+
+
+@pytest.mark.parametrize("examples", [4, 49, 50])
+def test_even_a_short_past_is_learned_from(spark, examples):
+    seesaw = fact_of(spark, np.array([[100, -100] * 30]))
+    fact = seesaw.withColumn("volume", F.when(F.col("change_rate") > 0, 900).otherwise(100))
+    directions = forecasts.next_day_direction(fact, day(examples + 3)).collect()
+    assert all((row.probability > 0.5) == row.went_up for row in directions)
+    volumes = forecasts.volume_forecast(fact, day(examples + 2)).collect()
+    assert all(abs(row.predicted - row.actual) < abs(row.baseline - row.actual) / 2 for row in volumes)
+
+
 @pytest.mark.parametrize("tables", ["medium", "large"])
 def test_the_volume_forecast_beats_repeating_the_last_volume(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -184,6 +231,43 @@ def test_planted_feed_errors_score_above_ordinary_bars(spark):
     assert scored.where("error_score BETWEEN 0 AND 1 AND (error_score > 0.5) = suspect").count() == landed.count()
 
 
+def test_a_lasting_jump_is_followed_only_if_it_looks_like_a_split(spark):
+    downloads = {
+        "wrong unit": [100] * 5,
+        "another stock": [1, 1, 1.17, 1.17, 1.17],
+        "shifted day": [1, 0.8, 1, 1, 1],
+        "split": [1, 1, 0.1, 0.1, 0.1],
+        "split on the first day": [0.5] * 5,
+        "no history": [1, 1, 1, 3.3, 1],
+    }
+    history = [price(code, n, 1000 + n % 2) for code in downloads if code != "no history" for n in range(1, 62)]
+    landed = [price(code, n, round(1000 * by), 70) for code, own in downloads.items() for n, by in enumerate(own, 64)]
+    again = [price("split", 30, 1000, 71), price("split", 31, 1200, 71)]
+    scored = anomalies.score_bars(frame(spark, RAW_PRICES, landed + again), frame(spark, RAW_PRICES, history))
+    wrong = {"wrong unit": range(64, 69), "another stock": (66, 67, 68), "shifted day": (65,), "no history": (67,)}
+    expected = [("split", day(31)), *((code, day(n)) for code, days in wrong.items() for n in days)]
+    assert rows(scored.where("suspect"), *BAR_KEY) == sorted(expected)
+
+
+def test_errors_planted_in_the_landed_quotes_are_found_with_few_false_alarms(spark, large):
+    views = Views(spark, large)
+    bars = quote_bars(views.read(QUOTES)).where(F.least(*PRICES) > 0).toPandas()
+    # Made-up errors: whole downloads in another unit, and downloads that switch to the next stock's bars.
+    draw = bars.download_id % 37
+    bars["planted"] = np.select([draw == 0, (draw == 1) & (bars.row_no > 2)], ["unit", "other"], "")
+    typical = bars.groupby(["trade_date", "stock_code"])[list(BAR_VALUES)].first()
+    neighbours = typical.groupby("trade_date").transform(lambda values: np.roll(values, 1))
+    swapped = bars.planted == "other"
+    places = pd.MultiIndex.from_frame(bars.loc[swapped, ["trade_date", "stock_code"]])
+    bars.loc[swapped, list(BAR_VALUES)] = neighbours.loc[places].to_numpy()
+    bars.loc[bars.planted == "unit", list(PRICES)] *= 100
+
+    scored = anomalies.score_bars(spark.createDataFrame(pa.Table.from_pandas(bars)), views.bars()).toPandas()
+    recall = scored.groupby("planted").suspect.mean()
+    assert recall["unit"] > 0.95 and recall["other"] > 0.9
+    assert (scored.planted[scored.suspect] != "").mean() > 0.85
+
+
 def test_the_impossible_prices_among_the_landed_bars_are_suspect_and_little_else(spark, large):
     scored = queries.bad_bar_detector(spark, large).toPandas()
     impossible = (scored[list(PRICES)] <= 0).any(axis=1)
