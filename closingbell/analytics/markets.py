@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.numbers import TICKS_PER_UNIT, to_ticks
 from closingbell.history.listings import with_known_valuation
-from closingbell.marts.prices import plausible_returns, with_change_rate
+from closingbell.marts.prices import plausible_returns, price_fact, with_change_rate
 from closingbell.operators.skew import lookup_join
 from closingbell.operators.versions import top_per_key
-from closingbell.runtime import checkpoint
+from closingbell.runtime import checkpoint, checkpoint_counted
 from closingbell.sources.tables import BAR_KEY
 
 MIN_COMMON_DAYS = 20
-MAX_PAIRED_STOCKS = 1000
 
 _MARKET_DAY = ["trade_date", "market_type"]
 _PERCENTS = (1, 5, 50, 95, 99)
+_STOCKS_PER_BLOCK = 500
 
 
 def market_returns(fact: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -97,14 +97,24 @@ def stock_beta(returns: DataFrame) -> DataFrame:
     return fitted.where(F.col("days") >= MIN_COMMON_DAYS)
 
 
-def pair_correlations(fact: DataFrame, stock_codes: list[str]) -> DataFrame:
-    """The return correlation of every pair on a short list of stocks, over the dates that both have."""
-    if len(stock_codes) > MAX_PAIRED_STOCKS:
-        raise ValueError(f"At most {MAX_PAIRED_STOCKS} stocks can be paired; `similar_stocks` handles any number")
-    returns = plausible_returns(fact.where(F.col("stock_code").isin(stock_codes)))
+def pair_correlations(raw_prices: DataFrame, universe: DataFrame) -> DataFrame:
+    """The return correlation of every pair of stocks in `universe`, over the dates that both have.
+
+    The result grows with the square of the universe, so the stocks are dealt into blocks, and no join key holds
+    more than two blocks on one date. To find only each stock's closest peers, use `similar_stocks`.
+    """
+    codes, size = checkpoint_counted(universe.select("stock_code").distinct())
+    returns = plausible_returns(price_fact(lookup_join(raw_prices, codes, ["stock_code"], "left_semi")))
     returns = checkpoint(returns.select(*BAR_KEY, to_ticks(F.col("change_rate"))))
-    first, second = (returns.toDF(f"code_{side}", "trade_date", side) for side in "ab")
-    pairs = first.join(second, "trade_date").where(F.col("code_a") < F.col("code_b")).groupBy("code_a", "code_b")
+    blocks = size // _STOCKS_PER_BLOCK + 1
+
+    def side(own: str, other: str) -> DataFrame:
+        named = returns.toDF(f"code_{own}", "trade_date", own)
+        dealt = named.withColumn(f"block_{own}", F.pmod(F.hash(f"code_{own}"), F.lit(blocks)))
+        return dealt.withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    paired = side("a", "b").join(side("b", "a"), ["block_a", "block_b", "trade_date"])
+    pairs = paired.where(F.col("code_a") < F.col("code_b")).groupBy("code_a", "code_b")
     fitted = pairs.agg(F.count(F.lit(1)).alias("days"), _correlation("a", "b").alias("correlation"))
     return fitted.where(F.col("days") >= MIN_COMMON_DAYS)
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closingbell.analytics import markets, series, sketches, valuation
+from closingbell.analytics import backtests, markets, series, sketches, valuation
+from closingbell.history.splits import adjust_for_splits, detect_splits
 from closingbell.marts.stocks import UNIVERSE_SIZE, largest_stocks
 from closingbell.marts.views import Views
+from closingbell.runtime import checkpoint
 from closingbell.sources.folder import Folder
 from closingbell.sources.tables import DAILY_SKETCHES, RAW_LISTINGS, RAW_PRICES
 from closingbell.sources.warehouse import Warehouse
@@ -61,8 +64,7 @@ def stock_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the stocks that the price job follows."""
     views = Views(spark, data_dir)
-    universe = largest_stocks(views.stocks(), UNIVERSE_SIZE).select("stock_code").collect()
-    return markets.pair_correlations(views.fact(), [code for (code,) in universe])
+    return markets.pair_correlations(views.read(RAW_PRICES), largest_stocks(views.stocks(), UNIVERSE_SIZE))
 
 
 def valuation_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,14 @@ def capped_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.capped_weights(Views(spark, data_dir).stocks())
 
 
+def value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether cheap stocks beat dear ones: monthly price/book quintiles and their split-adjusted growth."""
+    views = Views(spark, data_dir)
+    bars, listings = checkpoint(views.bars()), views.read(RAW_LISTINGS)
+    (last_day,) = bars.agg(F.max("trade_date")).first()
+    return backtests.value_backtest(adjust_for_splits(bars, detect_splits(bars, listings)), listings, last_day)
+
+
 def approx_stock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per trade date in a scratch warehouse, and estimate monthly and overall counts from those."""
     warehouse = Warehouse.scratch(spark)

@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from closingbell.analytics import markets, queries, series, valuation
-from closingbell.sources.tables import DIM_STOCK, FACT_DAILY_PRICE, RAW_PRICES
-from tests.support import database, day, frame, price, rows
+from closingbell.analytics import backtests, markets, queries, series, valuation
+from closingbell.definitions import statement
+from closingbell.history.queries import adjust_for_splits
+from closingbell.sources.tables import DIM_STOCK, FACT_DAILY_PRICE, PRICES, RAW_LISTINGS, RAW_PRICES
+from tests.support import assert_matches_sql, database, day, frame, listing, price, rows
 
 
 def closes(spark, **histories):
@@ -92,3 +94,28 @@ def test_sketched_counts_are_within_five_percent(spark, large):
     exact = sorted(database(large).sql(sql).fetchall())
     expected = [(period, count, *(pytest.approx(n, rel=0.05) for n in distinct)) for period, count, *distinct in exact]
     assert rows(queries.approx_stock_counts(spark, large)) == expected
+
+
+def test_a_universe_of_any_size_is_paired_in_full(spark):
+    histories = {f"{n:04d}": [1000 + (n % 2 or -1) * (date % 3) for date in range(21)] for n in range(1001)}
+    bars = closes(spark, **histories)
+    counts = markets.pair_correlations(bars, bars).selectExpr("count(*)", "count_if(correlation < -0.99)").first()
+    assert tuple(counts) == (1001 * 1000 // 2, 501 * 500)
+
+
+def test_a_backtest_holds_last_months_choice_and_chains_its_growth(spark):
+    cheap = [price("A", 30, 100), price("A", 31, 0), price("A", 60, 150), price("A", 61, 300)]
+    bars = frame(spark, RAW_PRICES, [*cheap, price("B", 31, 10), price("B", 61, 99), price("unlisted", 31, 1)])
+    raw = frame(spark, RAW_LISTINGS, [listing("A", pbr="0.5"), listing("B", pbr="2"), listing("B", 31, pbr="0.1")])
+    adjusted = bars.withColumnsRenamed({name: f"adj_{name}" for name in PRICES})
+    assert rows(backtests.value_backtest(adjusted, raw, day(61)).drop("market_type")) == [
+        (day(32), 1, 1, 0, 1.5, 1.5),
+        (day(32), 3, 1, 1, 1.0, 1.0),
+        (day(61), 1, 1, 0, 2.0, 3.0),
+    ]
+
+
+def test_the_backtest_matches_its_sql_over_the_adjusted_bars(spark, medium):
+    connection = database(medium)
+    connection.register("adjusted_bars", adjust_for_splits(spark, medium).toArrow())
+    assert assert_matches_sql(queries.value_backtest(spark, medium), connection, statement("quintile_growth")) >= 80
