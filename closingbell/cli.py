@@ -18,6 +18,7 @@ from closingbell.plans import daily, maintenance
 from closingbell.plans.run import Run
 from closingbell.quality.log import QualityError
 from closingbell.serving import reads
+from closingbell.serving.publishing import publish_marts
 from closingbell.session import build_session
 from closingbell.sources import files, tables
 from closingbell.sources.database import Database
@@ -75,13 +76,23 @@ def _reload(warehouse: str, landed: str):
 
 
 def _expire(warehouse: str, table: str, before: dt.datetime):
-    """Delete a raw table's rows that were ingested before a time."""
-    return {"deleted": maintenance.expire(_open(warehouse), _STORED[table], before)}
+    """Delete a raw table's rows that were ingested before a time, except for the winning version of each bar."""
+    deleted = maintenance.expire(_open(warehouse), _STORED[table], before)
+    return {"deleted": deleted, "unused_folders": _open(warehouse).superseded(_STORED[table])}
 
 
 def _compact(warehouse: str):
     """Drop raw prices that only repeat a bar's previous version."""
-    return dict(zip(("before", "after"), maintenance.compact_prices(_open(warehouse)), strict=True))
+    before, after = maintenance.compact_prices(_open(warehouse))
+    return {"before": before, "after": after, "unused_folders": _open(warehouse).superseded(tables.RAW_PRICES)}
+
+
+def _publish(warehouse: str, url: str, since: dt.date | None):
+    """Publish the marts to keyed tables at a JDBC address, the fact and the summary date by date."""
+    dimension, fact, summary = (_read(warehouse, mart) for mart in daily.MARTS)
+    recent = [rows.where(rows.trade_date >= since) if since else rows for rows in (fact, summary)]
+    publish_marts(Database(_spark(), url), dimension, *recent)
+    return {"published": [mart.name for mart in daily.MARTS]}
 
 
 def _export(warehouse: str, table: str, form: str, target: str, name: str | None):
@@ -196,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_expire, "warehouse")
     command.add_argument("table", choices=[tables.RAW_LISTINGS.name, tables.RAW_PRICES.name])
     command.add_argument("before", type=dt.datetime.fromisoformat)
+    command = add(_publish, "warehouse", "url")
+    command.add_argument("--since", type=dt.date.fromisoformat, help="leave earlier dates as they are")
     command = add(_export, "warehouse")
     command.add_argument("table", choices=_STORED)
     command.add_argument("form", choices=["json", "csv", "jdbc"])

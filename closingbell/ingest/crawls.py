@@ -10,6 +10,7 @@ from closingbell.functions.text import last_argument
 from closingbell.ingest.layout import SITE, PageLayout
 from closingbell.ingest.listings import loadable_rows, parse_listing_pages
 from closingbell.operators.versions import first_per_key
+from closingbell.runtime import checkpoint
 
 _CRAWL = ["crawl_id", "market_code"]
 _PAGES_PER_BLOCK = 10_000
@@ -42,7 +43,7 @@ def page_requests(pages: DataFrame, base_url: str, layout: PageLayout = SITE) ->
     `base_url` is the list's address up to the market code. A first page with an error gives no requests.
     """
     return_url = F.concat(F.lit(base_url), "market_code", F.lit("&page="), F.col("page").cast("string"))
-    return _announced_pages(pages, layout).select(
+    return _announced_pages(discover(pages.where(F.col("page") == 1), layout)).select(
         *_CRAWL, "page", F.lit(layout.menu).alias("menu"), "field_ids", return_url.alias("return_url")
     )
 
@@ -50,16 +51,16 @@ def page_requests(pages: DataFrame, base_url: str, layout: PageLayout = SITE) ->
 def missing_pages(pages: DataFrame, layout: PageLayout = SITE) -> DataFrame:
     """The pages that a crawl should have delivered but that gave no row: a work list for fetching again."""
     key = [*_CRAWL, "page"]
-    first = pages.select(*_CRAWL).distinct().withColumn("page", F.lit(1))
-    expected = first.unionByName(_announced_pages(pages, layout).where(F.col("page") > 1).select(*key))
-    landed = (
-        parse_listing_pages(pages, layout)
-        .groupBy(*key)
-        .agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.count_if(F.col("page_problem") == "no_html").alias("failed"),
-            F.count_if(F.size(loadable_rows()) > 0).alias("useful"),
-        )
+    parsed = parse_listing_pages(pages.withColumn("first_html", F.when(F.col("page") == 1, F.col("html"))), layout)
+    read = discover(parsed.withColumnRenamed("first_html", "html"), layout).withColumn("rows", F.size(loadable_rows()))
+    read = checkpoint(read.select(*key, "page_id", "page_problem", "rows", "last_page", "error"))
+
+    first = read.select(*_CRAWL).distinct().withColumn("page", F.lit(1))
+    expected = first.unionByName(_announced_pages(read).where(F.col("page") > 1).select(*key))
+    landed = read.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("page_problem") == "no_html").alias("failed"),
+        F.count_if(F.col("rows") > 0).alias("useful"),
     )
     reason = (
         F.when(F.col("attempts") == 0, "not_landed")
@@ -70,10 +71,15 @@ def missing_pages(pages: DataFrame, layout: PageLayout = SITE) -> DataFrame:
     return outcomes.where(F.col("useful") == 0).select(*key, "attempts", reason.alias("reason"))
 
 
-def _announced_pages(pages: DataFrame, layout: PageLayout) -> DataFrame:
-    """One row per page that a crawl's first page announces, made in blocks so that no array grows large."""
-    first_pages = first_per_key(pages.where(F.col("page") == 1), _CRAWL, [F.desc("page_id")])
+def _announced_pages(discovered: DataFrame) -> DataFrame:
+    """One row per page that a crawl's newest first page announces.
+
+    One bad link can announce billions, so the range is cut into blocks that are dealt to all tasks.
+    """
+    first_pages = first_per_key(discovered.where(F.col("page") == 1), _CRAWL, [F.desc("page_id")])
     last, start = F.col("last_page").cast("bigint"), F.col("_start")
     starts = F.when(F.isnull("error") & (last >= 1), F.sequence(F.lit(1), last, F.lit(_PAGES_PER_BLOCK)))
     block = F.sequence(start, F.least(start + _PAGES_PER_BLOCK - 1, last)).cast("array<int>")
-    return discover(first_pages, layout).withColumn("_start", F.explode(starts)).withColumn("page", F.explode(block))
+    tasks = discovered.sparkSession.sparkContext.defaultParallelism
+    blocks = first_pages.withColumn("_start", F.explode(starts)).repartition(tasks, *_CRAWL, "_start")
+    return blocks.withColumn("page", F.explode(block))

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.marts.summary import market_summary
 from closingbell.marts.views import Views
-from closingbell.runtime import checkpoint, is_local, scratch_path
+from closingbell.runtime import checkpoint, scratch_path
 from closingbell.serving import batches, reads
 from closingbell.sources import files
 from closingbell.sources.database import Database
@@ -20,6 +19,7 @@ from closingbell.sources.tables import (
     DIM_STOCK,
     FACT_DAILY_PRICE,
     QUALITY_LOG,
+    RAW_PRICES,
     READ_REQUESTS,
     REJECTED_REQUESTS,
     UNSERVED_STOCKS,
@@ -29,8 +29,6 @@ from closingbell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-JDBC_URL = "spark.closingbell.jdbcUrl"
-
 
 def list_stocks(spark: SparkSession, data_dir: str, market_type: str | None = "KOSPI", limit: int = 50) -> DataFrame:
     """The largest stocks of a market. Stocks set aside for a missing required field are reported."""
@@ -60,8 +58,14 @@ def stock_prices(
 def recent_market_summary(
     spark: SparkSession, data_dir: str, market_type: str | None = "", limit: int = 10
 ) -> DataFrame:
-    """The newest rows of the market summary."""
-    return reads.recent_market_summary(Views(spark, data_dir).summary(), market_type, limit)
+    """The newest rows of the market summary. Only the dates that can be among them are added up."""
+    views = Views(spark, data_dir)
+    listed = views.stocks().where(F.col("market_type") == market_type if market_type else F.isnotnull("market_type"))
+    stocks = checkpoint(listed)
+    dates = views.read(RAW_PRICES).join(stocks, "stock_code", "left_semi").select("trade_date").distinct()
+    newest = dates.orderBy(F.desc("trade_date")).take(reads.LIMITS["summary"].checked(limit))
+    bars = views.bars().where(F.col("trade_date") >= min((day for (day,) in newest), default=None))
+    return reads.recent_market_summary(market_summary(bars, stocks, dt.datetime.now()), market_type, limit)
 
 
 def quality_logs(spark: SparkSession, data_dir: str, status: str | None = "FAIL", limit: int = 20) -> DataFrame:
@@ -100,15 +104,8 @@ def export_price_results(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Publish the dimension to a database, refresh it there, and return the table read back.
-
-    The address is `url` or the `spark.closingbell.jdbcUrl` setting. A local session needs neither: it
-    can use the Derby engine bundled with Spark, which lives inside its process and opens no port.
-    """
-    url = url or spark.conf.get(JDBC_URL, None)
-    if url is None and not is_local(spark):
-        raise ValueError(f"Set {JDBC_URL} to a database that all executors can reach")
-    database = Database(spark, url or f"jdbc:derby:memory:closingbell{uuid.uuid4().hex};create=true")
+    """Publish the dimension to a database, refresh it there, and return the table read back."""
+    database = Database.of_session(spark, url)
     dimension = checkpoint(Views(spark, data_dir).dimension())
     database.publish(DIM_STOCK, dimension)
     database.publish(DIM_STOCK, dimension)

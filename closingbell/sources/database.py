@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closingbell.runtime import is_local
 from closingbell.sources.tables import TEXT, Table
 
+JDBC_URL = "spark.closingbell.jdbcUrl"
+
+# Keys need a type that can be compared and indexed; other text takes the database's unlimited type.
+_KEY_TEXT = "VARCHAR(255)"
+# These databases ignore trailing spaces when they compare text.
+_PADDING = ("jdbc:derby:", "jdbc:db2:")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -21,16 +31,43 @@ class Database:
     connections: int = 4
     identifier_quote: str = '"'
 
-    def publish(self, table: Table, rows: DataFrame, name: str | None = None) -> None:
-        """Replace a database table's rows, keeping its definition, or create it if it is missing.
+    @classmethod
+    def of_session(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The database at `url`, or at the `spark.closingbell.jdbcUrl` setting.
+
+        A local session needs neither: it gets a new one in the Derby engine bundled with Spark, which lives inside
+        its process and opens no port.
+        """
+        url = url or spark.conf.get(JDBC_URL, None)
+        if url is None and not is_local(spark):
+            raise ValueError(f"Set {JDBC_URL} to a database that all executors can reach")
+        return cls(spark, url or f"jdbc:derby:memory:closingbell{uuid.uuid4().hex};create=true")
+
+    def publish(self, table: Table, rows: DataFrame, name: str | None = None, by_date: bool = False) -> None:
+        """Replace a database table's rows, or with `by_date` only those of the trade dates that occur in `rows`.
 
-        `name` is what the table is called in the database, if not the same as here.
+        A missing table is created with its primary key, and an existing one keeps its definition. The executors
+        fill a staging table, and one transaction moves the rows over. So readers never see half a refresh, and a
+        batch that is empty or breaks the key changes nothing. `name` is what the table is called in the database,
+        if not the same as here.
         """
-        writer = table.conform(rows).write.options(truncate=True, numPartitions=self.connections, batchsize=10_000)
-        # Keys need a type that can be compared and indexed; other text takes the database's unlimited type.
-        if text_keys := [f"{column} VARCHAR(255)" for column in table.key if table.columns[column] == TEXT]:
+        name = name or table.name
+        staged = f"{name}_{uuid.uuid4().hex[:12]}"
+        writer = table.conform(rows).write.options(numPartitions=self.connections, batchsize=10_000)
+        if text_keys := [f"{column} {_KEY_TEXT}" for column in table.key if table.columns[column] == TEXT]:
             writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
-        writer.jdbc(self.url, name or table.name, mode="overwrite", properties=dict(self.properties))
+
+        columns, day = ", ".join(map(self._quoted, table.columns)), self._quoted("trade_date")
+        replaced = f"{day} IN (SELECT DISTINCT {day} FROM {staged})" if by_date else f"EXISTS (SELECT 1 FROM {staged})"
+        try:
+            writer.jdbc(self.url, staged, properties=dict(self.properties))
+            if not self._exists(name):
+                self._execute(f"CREATE TABLE {name} ({self._definition(table)})")
+            move = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staged}"
+            self._execute(f"DELETE FROM {name} WHERE {replaced}", move)
+        finally:
+            if self._exists(staged):
+                self._execute(f"DROP TABLE {staged}")
 
     def read(self, table: Table, name: str | None = None) -> DataFrame:
         """Read a table in its declared types. One that is keyed by id or by stock is split over the connections."""
@@ -51,6 +88,52 @@ class Database:
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
 
+    def _definition(self, table: Table) -> str:
+        """The columns in this database's types, and the key. Only key columns refuse nulls."""
+        jvm, parts, key = self.spark._jvm.org.apache.spark.sql, [], []
+        dialect = jvm.jdbc.JdbcDialects.get(self.url)
+        for column, kind in table.columns.items():
+            own = jvm.execution.datasources.jdbc.JdbcUtils.getJdbcType(jvm.types.DataType.fromDDL(kind), dialect)
+            declared = own.databaseTypeDefinition()
+            if column in table.key:
+                declared = f"{_KEY_TEXT if kind == TEXT else declared} NOT NULL"
+            parts.append(f"{self._quoted(column)} {declared}")
+        for column in table.key:
+            key.append(self._quoted(column))
+            if table.columns[column] == TEXT and self.url.startswith(_PADDING):
+                # With its length in the key, a text differs from the same text with trailing spaces.
+                key.append(self._quoted(f"{column}_length"))
+                parts.append(f"{key[-1]} INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH({self._quoted(column)}))")
+        return ", ".join([*parts, f"PRIMARY KEY ({', '.join(key)})"] if key else parts)
+
+    def _exists(self, name: str) -> bool:
+        with self._connected(name) as (connection, options):
+            utilities = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+            return utilities.tableExists(connection, options)
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connected("none") as (connection, _):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def _connected(self, name: str) -> Iterator[tuple]:
+        """A connection made as Spark's own JDBC source makes it, with that source's options for a table."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": name})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(settings)
+        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            yield connection, options
+        finally:
+            connection.close()
+
     def _quoted(self, column: str) -> str:
         return f"{self.identifier_quote}{column}{self.identifier_quote}"
 

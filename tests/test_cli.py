@@ -34,7 +34,8 @@ def test_a_day_in_the_life_of_a_warehouse(run, small, tmp_path):
     assert {verdict["status"] for verdict in run("logs", root, "--status", "PASS")} == {"PASS"}
 
     sizes = run("compact", root)
-    assert sizes["after"] < sizes["before"]
+    assert sizes["after"] < sizes["before"] and sizes["unused_folders"]
+    assert len(run("publish", root, "jdbc:derby:memory:served;create=true", "--since", "2025-03-20")["published"]) == 3
     assert run("expire", root, "raw_listings", "2025-01-01")["deleted"] > 0
     run("export", root, "raw_prices", "csv", tmp_path / "dump")
     assert run("restore", tmp_path / "copy", "raw_prices", tmp_path / "dump") == {

@@ -9,7 +9,7 @@ from closingbell.marts.views import Views
 from closingbell.quality.checks import null_ratio_suite
 from closingbell.serving import reads
 from closingbell.sources.tables import FACT_DAILY_PRICE, RAW_PRICES
-from tests.support import at, day, frame, plan_of, price
+from tests.support import at, day, file_scans, frame, plan_of, price
 
 QUERIES = all_queries()
 
@@ -44,8 +44,25 @@ def test_a_suite_scans_its_table_once(spark, small):
 @pytest.mark.parametrize("name", ["listing_cells", "listing_headers", "page_discovery"])
 def test_pages_are_cleaned_once_and_without_python(spark, small, name):
     plan = plan_of(QUERIES[name](spark, small))
-    assert plan.count("script|style") == 1 and "Python" not in plan
+    assert len(re.findall(r"regexp_replace\(html#", plan)) == 1 and "Python" not in plan
 
 
 def test_wide_downloads_are_flattened_without_a_shuffle(spark, small):
     assert "Exchange" not in plan_of(QUERIES["flatten_quotes"](spark, small))
+
+
+def test_the_recent_summary_reads_only_recent_dates(spark, small):
+    with file_scans(spark) as scans:
+        QUERIES["recent_market_summary"](spark, small).collect()
+    assert re.search(r"GreaterThanOrEqual\(trade_date,2025-03-", next(scan for scan in scans if "volume#" in scan))
+
+
+def test_a_crawls_page_range_is_dealt_to_many_tasks_before_it_is_expanded(spark, small):
+    steps = re.findall(r"Generate|Exchange hashpartitioning.*_start", plan_of(QUERIES["page_requests"](spark, small)))
+    assert [step.split()[0] for step in steps] == ["Generate", "Exchange", "Generate"]
+
+
+def test_missing_pages_reads_the_pages_once(spark, small):
+    with file_scans(spark) as scans:
+        QUERIES["missing_pages"](spark, small).collect()
+    assert len(scans) == 1

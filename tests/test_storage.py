@@ -184,6 +184,27 @@ def test_a_refresh_keeps_the_database_tables_definition(spark):
     assert rows(database.read(RAW_PRICES)) == rows(prices)
 
 
+def test_a_published_table_enforces_its_key_and_is_refreshed_by_date(spark):
+    database = Database.of_session(spark)
+
+    def publish(*bars):
+        database.publish(FACT_DAILY_PRICE, frame(spark, RAW_PRICES, bars), by_date=True)
+
+    publish(price("A", 1, 1), price("A", 2, 1), price("B", 2, 1))
+    publish(price("A", 2, 2), price("A ", 2, 3), price("a", 3, 4))
+    publish()
+    with pytest.raises(Exception, match="duplicate key"):
+        publish(price("A", 1, 8), price("A", 1, 9))
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        publish(price("A", 1, 9, trade_date=None))
+    assert rows(database.read(FACT_DAILY_PRICE), "trade_date", "stock_code", "close") == [
+        (day(1), "A", 1),
+        (day(2), "A", 2),
+        (day(2), "A ", 3),
+        (day(3), "a", 4),
+    ]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = (runtime.scratch_path(spark, "work") for _ in range(2))
