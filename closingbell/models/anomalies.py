@@ -16,7 +16,7 @@ from closingbell.functions.arrays import once
 from closingbell.functions.numbers import median_of_three
 from closingbell.history.splits import OVERNIGHT_TOLERANCE, simple_ratio
 from closingbell.marts.prices import DAILY_LIMIT, price_level, stock_timeline, trusted_price, within_limit
-from closingbell.operators.skew import salted_join
+from closingbell.operators.skew import lookup_join, salted_join
 from closingbell.runtime import checkpoint
 from closingbell.sources.tables import BAR_KEY, PRICES
 
@@ -76,6 +76,7 @@ def _daily_context(landed: DataFrame, history: DataFrame) -> DataFrame:
     """Per stock and landed day: the `view` that its bars are held against, and the stock's profile from `history`."""
     prices = {name: trusted_price(name).cast("double") for name in ("open", "close")}
     measures = {"range": F.log(F.greatest(*PRICES)) - F.log(F.least(*PRICES)), "size": F.log("volume")}
+    history = lookup_join(history, landed.select("stock_code").distinct(), ["stock_code"], "left_semi")
     stored = history.select(*BAR_KEY, *_named(level=price_level(), **prices, **measures)).dropna(subset="level")
 
     timeline, level = stock_timeline(), F.col("level")
