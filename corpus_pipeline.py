@@ -5,6 +5,8 @@ Each stage takes the documents that the stage before it kept. All but the last r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.llm.decontamination import drop_contaminated
@@ -14,6 +16,10 @@ from closingbell.llm.quality import fit_quality, keep_good
 from closingbell.llm.queries import SOURCE_WEIGHTS, export_tokens
 from closingbell.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_table, stored
 from closingbell.runtime import scratch_path
+from closingbell.session import build_session
+
+# The setting that names the folder for the token store. Without it, the store goes to the shared folder.
+TOKEN_STORE = "spark.closingbell.llm.tokenStore"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to a token store in the shared folder, and list what its files hold."""
-    return export_tokens(docs, scratch_path(spark, "tokens"))
+    """Write every row, repeats included, to a new token store, and list what its files hold."""
+    return export_tokens(docs, spark.conf.get(TOKEN_STORE, None) or scratch_path(spark, "tokens"))
 
 
 STAGES = [
@@ -61,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("store", help="a new folder for the token store")
+    options = parser.parse_args()
+    listed = run(build_session({TOKEN_STORE: options.store}), options.folder)
+    listed.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
