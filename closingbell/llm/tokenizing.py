@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from closingbell.llm.ragged import as_lists, as_strings, run_sums, string_bytes
+from closingbell.llm.ragged import as_lists, as_strings, offsets_of, run_sums, string_bytes
 from closingbell.llm.texts import chunks
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -20,6 +20,7 @@ ENCODED_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 12 << 20
 _BYTES_PER_CALL = 64 << 10
+_WORDS_PER_STRING = 50
 _SPACE = ord(" ")
 # The first bytes of the white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -54,7 +55,12 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.cuts_words = _splits_at_words(json.loads(vocabulary.definition))
+        definition = json.loads(vocabulary.definition)
+        self.cuts_words = _splits_at_words(definition)
+        self.token_bytes = _token_bytes(definition) if self.cuts_words else None
+        # A special token is taken out before the split pattern runs, so the space before it belongs to no word.
+        self.starts_word = _STARTS_VISIBLE.copy()
+        self.starts_word[[token["content"].encode()[0] for token in definition["added_tokens"]]] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +81,7 @@ class Encoder:
         if self.known.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, offsets = string_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self.cuts_words else offsets
+        cuts = _word_cuts(data, offsets, self.starts_word) if self.cuts_words else offsets
         before = len(self.known)
         coded = pa.concat_arrays([self.known, as_strings(data, cuts, pa.binary())]).dictionary_encode()
         self.known, new = coded.dictionary, coded.dictionary[before:]
@@ -83,17 +89,28 @@ class Encoder:
         return coded.indices[before:], np.diff(np.searchsorted(cuts, offsets))
 
     def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
-        strings = pieces.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64))
-
-
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        if not self.cuts_words:
+            return as_lists(*self._call_tokenizer(pieces))
+        # Every string has a fixed cost, so words are joined again, and their ids are told apart by their bytes.
+        data, offsets = string_bytes(pieces)
+        starts = offsets[:-1]
+        joins = (data[starts] == _SPACE) & (np.diff(offsets) > 1) & self.starts_word[data.take(starts + 1, mode="clip")]
+        joins[::_WORDS_PER_STRING] = False
+        ids, _ = self._call_tokenizer(as_strings(data, np.append(starts[~joins], len(data)), pa.binary()))
+        return as_lists(ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)))
+
+    def _call_tokenizer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self.tokenizer.encode_batch_fast(texts.view(pa.string()).to_pylist(), add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+
+
+def _word_cuts(data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """The byte offsets at which the byte-level split pattern surely cuts, whatever lies farther away."""
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     gaps = np.flatnonzero((data[:-1] == _SPACE) | (data[:-1] == ord("\n")))
-    gaps = gaps[_STARTS_VISIBLE[data[gaps + 1]] & ~cut[gaps + 1]]
+    gaps = gaps[starts_word[data[gaps + 1]] & ~cut[gaps + 1]]
     # A space belongs to the word after it; a line break before a word stands alone.
     cut[gaps] = True
     cut[gaps[data[gaps] != _SPACE] + 1] = True
@@ -104,10 +121,22 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _splits_at_words(definition: dict) -> bool:
     def survives_cutting(token: dict) -> bool:
-        whole = len(_word_cuts(*string_bytes(pa.array([f"a{token['content']}a"])))) == 2
+        whole = len(_word_cuts(*string_bytes(pa.array([f"a{token['content']}a"])), _STARTS_VISIBLE)) == 2
         return whole and not (token["lstrip"] or token["rstrip"] or token["single_word"])
 
-    splitter = definition["pre_tokenizer"] or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    unaltered = not (definition["normalizer"] or splitter.get("add_prefix_space"))
-    return byte_level and unaltered and all(map(survives_cutting, definition["added_tokens"]))
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and model.get("type") == "BPE"
+    marks = splitter.get("add_prefix_space"), model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")
+    return (
+        byte_level
+        and not (definition["normalizer"] or any(marks))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(map(survives_cutting, definition["added_tokens"]))
+    )
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)

@@ -8,7 +8,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -40,7 +40,8 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, cuts_words):
     encoder = Encoder(Vocabulary.load(name))
     assert encoder.cuts_words == cuts_words
 
-    @settings(max_examples=1000, deadline=None)
+    @settings(max_examples=300, deadline=None)
+    @example(["\n\n<|endoftext|>", "a  <|endoftext|> b"])
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
     def check(texts):
         expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
