@@ -34,10 +34,10 @@ def volume_forecast(bars: DataFrame, cutoff: dt.date) -> DataFrame:
     examples = checkpoint(traded.withColumns({"baseline": baseline, **gaps}).dropna(subset="baseline"))
 
     past = _before(examples, cutoff, list(gaps), actual - F.col("baseline"))
-    if past.isEmpty():
-        change = F.lit(0.0)
-    else:
-        model = LinearRegression(regParam=_RIDGE, standardization=False, solver="normal").fit(past)
+    change = F.lit(0.0)
+    if size := past.count():
+        # The penalty weighs as much as one example, so it steadies a short past and fades with a long one.
+        model = LinearRegression(regParam=1 / size, standardization=False, solver="normal").fit(past)
         change = _linear(model, list(gaps))
     predicted = (F.col("baseline") + change).alias("predicted")
     return examples.where(F.col("trade_date") >= cutoff).select(*BAR_KEY, "actual", "baseline", predicted)

@@ -174,7 +174,7 @@ def test_expiring_prices_leaves_the_fact_and_its_returns_as_they_were(spark, war
     "job", [maintenance.compact_prices, partial(maintenance.expire, table=RAW_PRICES, cutoff=at(9))]
 )
 def test_a_stop_at_any_step_of_a_rewrite_loses_no_bar(spark, warehouse, monkeypatch, job):
-    for load, codes in enumerate(["AB", "ABC"]):
+    for load, codes in enumerate(["AB", "AB", "ABC"]):
         versions = [price(code, 1, 10, load + 1, id=10 * load + n) for n, code in enumerate(codes)]
         warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, versions), f"load-{load}")
     fact, files, mark = rows(price_fact(warehouse.read(RAW_PRICES))), data_files(warehouse, RAW_PRICES), warehouse._mark
@@ -191,7 +191,7 @@ def test_a_stop_at_any_step_of_a_rewrite_loses_no_bar(spark, warehouse, monkeypa
         assert rows(price_fact(warehouse.read(RAW_PRICES))) == fact
     job(warehouse)
     assert warehouse.read(RAW_PRICES).count() == 3 and rows(price_fact(warehouse.read(RAW_PRICES))) == fact
-    assert files <= data_files(warehouse, RAW_PRICES) and warehouse.last_id(RAW_PRICES) == 12
+    assert files <= data_files(warehouse, RAW_PRICES) and warehouse.last_id(RAW_PRICES) == 22
 
 
 def test_nothing_survives_a_reload(spark, warehouse):

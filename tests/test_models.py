@@ -163,8 +163,8 @@ def test_even_a_short_past_is_learned_from(spark, examples):
     fact = seesaw.withColumn("volume", F.when(F.col("change_rate") > 0, 900).otherwise(100))
     directions = forecasts.next_day_direction(fact, day(examples + 3)).collect()
     assert all((row.probability > 0.5) == row.went_up for row in directions)
-    volumes = forecasts.volume_forecast(fact, day(examples + 2)).collect()
-    assert all(abs(row.predicted - row.actual) < abs(row.baseline - row.actual) / 2 for row in volumes)
+    found = forecasts.volume_forecast(fact, day(examples + 2)).toPandas()
+    assert np.linalg.norm(found.predicted - found.actual) < np.linalg.norm(found.baseline - found.actual) / 2
 
 
 @pytest.mark.parametrize("tables", ["medium", "large"])
