@@ -21,21 +21,24 @@ _SEQ = "_seq"
 _MAX_IDS_PER_ROW = 10_000
 
 
-def order_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:
+def order_ids(rows: DataFrame, order: Sequence[str], after: int = 0, place: str | None = None) -> DataFrame:
     """Add a unique `id` above `after` that ascends in the given order, with gaps.
 
     Usually the first column numbers small groups, such as pages or downloads, almost consecutively. Each group
-    then gets an equal stretch of ids, which needs no sort across tasks. Otherwise the rows are counted off.
+    then gets an equal stretch of ids, which needs no sort across tasks, and no shuffle at all if the column
+    `place` already numbers each group's rows from 1. Otherwise the rows are counted off.
     """
     group = F.col(order[0])
     if isinstance(rows.schema[order[0]].dataType, IntegralType):
-        sizes = rows.groupBy(group).count()
-        figures = sizes.agg(F.min(group), F.max(group), F.max("count"), F.sum("count"), F.every(group.isNotNull()))
-        low, high, largest, total, complete = figures.first()
-        fits_tasks = complete and largest <= hot_key_rows(rows.sparkSession)
-        if fits_tasks and (high - low + 1) * largest <= _MAX_IDS_PER_ROW * total:
-            place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-            return rows.withColumn("id", (group.cast("long") - low) * largest + place + after)
+        if place:
+            sizes, largest, total = rows, F.max(place), F.count(place)
+        else:
+            sizes, largest, total = rows.groupBy(group).count(), F.max("count"), F.sum("count")
+        figures = sizes.agg(F.min(group), F.max(group), largest, total, F.every(group.isNotNull()))
+        low, high, stretch, size, complete = figures.first()
+        if complete and stretch <= hot_key_rows(rows.sparkSession) and (high - low) * stretch < _MAX_IDS_PER_ROW * size:
+            within = F.col(place) if place else F.row_number().over(Window.partitionBy(group).orderBy(*order))
+            return rows.withColumn("id", (group.cast("long") - low) * stretch + within + after)
     return number_rows(rows, order, after)
 
 

@@ -9,6 +9,7 @@ from closingbell.ingest.layout import SITE, PageLayout
 from closingbell.ingest.listings import listing_rejects, listing_rows, pages_without_rows, parse_listing_pages
 from closingbell.ingest.sectors import failed_sector_pages, newest_memberships
 from closingbell.marts.stocks import newest_listings, stock_dimension
+from closingbell.operators.ordered import order_ids
 from closingbell.plans.run import Run
 from closingbell.quality.checks import LISTING_SUITE
 from closingbell.quality.log import run_suite
@@ -22,10 +23,14 @@ def load_listing_pages(warehouse: Warehouse, pages: DataFrame, load_id: str, lay
     """Append the pages' stock rows to the raw listings, record what was skipped, and return the rows added."""
     parsed = checkpoint(parse_listing_pages(pages, layout))
     skipped = listing_rejects(parsed).unionByName(pages_without_rows(parsed))
+
+    def append_rows() -> int:
+        last_id = warehouse.last_id(tables.RAW_LISTINGS)
+        rows = order_ids(listing_rows(parsed, layout), ("page_id", "row_no"), last_id, place="row_no")
+        return warehouse.append(tables.RAW_LISTINGS, rows, load_id)
+
     inserted, _ = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.append(tables.RAW_LISTINGS, listing_rows(parsed, layout), load_id, ("page_id", "row_no")),
-        lambda: warehouse.append(tables.LISTING_REJECTS, skipped, load_id),
+        warehouse.spark, append_rows, lambda: warehouse.append(tables.LISTING_REJECTS, skipped, load_id)
     )
     return inserted
 

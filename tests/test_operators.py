@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closingbell.operators.asof import asof_join
 from closingbell.operators.components import connected_components
-from closingbell.operators.ordered import consecutive_runs, look_back, number_rows
+from closingbell.operators.ordered import consecutive_runs, look_back, number_rows, order_ids
 from closingbell.operators.skew import hot_keys, lookup_join, salted_join
 from closingbell.runtime import small_frame
 from tests.support import assert_same_rows, plan_of, rows, settings
@@ -112,3 +112,13 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, monkeypatch):
     components = connected_components(small_frame(spark, [*chain, *star, *cycle, (5000, 5000)], "a int, b int"))
     members = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows(members, "nodes") == [(list(range(301)),), (list(range(1000, 1200)),), ([2000, 2001, 2002],)]
+
+
+@pytest.mark.parametrize("place", [None, "place"])
+@pytest.mark.parametrize("groups", [(5, 6, 9), (-(2**62), 0, 2**62)], ids=["nearly consecutive", "far apart"])
+def test_ids_are_unique_and_ordered_however_the_groups_are_numbered(spark, groups, place):
+    entries = [(group, number) for size, group in enumerate(groups, 1) for number in range(1, size + 1)]
+    numbered = order_ids(small_frame(spark, entries[::-1], "page bigint, place int"), ["page", "place"], 100, place)
+    ids = [row[-1] for row in rows(numbered)]
+    assert ids == sorted(set(ids)) and len(ids) == len(entries) and 100 < ids[0] < ids[-1] < 200
+    assert place is None or "Exchange" not in plan_of(numbered)
