@@ -46,7 +46,9 @@ def detect_splits(bars: DataFrame, raw_listings: DataFrame) -> DataFrame:
     overnight, share_growth = F.col("overnight"), F.col("after.shares") / F.col("before.shares")
     rounding = _SHARES_TOLERANCE + F.col("before.rounding") + F.col("after.rounding")
     by_prices = simple_ratio(overnight, F.lit(OVERNIGHT_TOLERANCE))
-    by_listings = F.coalesce(simple_ratio(share_growth, rounding, most_old_shares=4), by_prices, share_growth)
+    # A very small market cap is rounded so coarsely that the prices tell the ratio better.
+    by_shares = F.when(rounding <= OVERNIGHT_TOLERANCE, simple_ratio(share_growth, rounding, most_old_shares=4))
+    by_listings = F.coalesce(by_shares, by_prices, share_growth)
     unchanged = within_limit(share_growth, F.lit(1)).eqNullSafe(True)
     drift = _DRIFT_DEVIATIONS * _VOLATILITY * F.sqrt("gap_days")
     sudden = (F.abs(1 / overnight - 1) > float(DAILY_LIMIT)) & (F.abs(F.log(overnight)) > drift)
