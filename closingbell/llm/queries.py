@@ -52,7 +52,7 @@ def perplexities(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """The exact histogram of encoded lengths, with totals, quantiles and what each context limit keeps."""
-    return length_histogram(read_table(spark, folder, DOCUMENTS), Vocabulary.load())
+    return length_histogram(read_table(spark, folder, DOCUMENTS), Vocabulary(spark))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_tokens(docs: DataFrame, location: str) -> DataFrame:
     """Write `docs` to a new token store, and return each document's place and checksum as read from its files."""
-    store = write_token_store(docs, location, Vocabulary.load(), END_OF_DOCUMENT)
+    store = write_token_store(docs, location, Vocabulary(docs.sparkSession), END_OF_DOCUMENT)
     read = read_documents(stored_keys(docs.sparkSession, store), store)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy")
 

@@ -57,7 +57,7 @@ def write_token_store(
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     cores = spark.sparkContext.defaultParallelism
-    id_type = "<u2" if max(vocabulary.largest_id(), end_id) < 1 << 16 else "<u4"
+    id_type = "<u2" if max(vocabulary.largest_id, end_id) < 1 << 16 else "<u4"
     store = TokenStore(location, id_type, max(math.ceil(rows / keys_per_part), cores))
 
     shards = cores * max(math.ceil((size + rows) / shard_bytes / cores), 1)

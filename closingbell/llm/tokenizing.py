@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -27,19 +26,27 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _STARTS_VISIBLE = np.array([code > _SPACE and code not in _WIDE_SPACE_LEADS for code in range(256)])
 
 
-@dataclass(frozen=True)
 class Vocabulary:
-    """The content of a tokenizer file. It is read where the job is submitted and travels with the tasks."""
+    """A tokenizer file, read where the job is submitted and broadcast.
 
-    definition: str
+    Each worker process so builds the tokenizer once for all its tasks. The library never frees a tokenizer's
+    cache, so one for each task would make a worker grow without bound.
+    """
 
-    @classmethod
-    def load(cls, name: str = DEFAULT_FILE, folder: str | None = None) -> Vocabulary:
+    def __init__(self, spark: SparkSession, name: str = DEFAULT_FILE, folder: str | None = None):
         """Read the file `name` from `folder`, by default the one that `TOKENIZER_DIR` names."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+        tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        self.tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self.largest_id = max(tokenizer.get_vocab().values())
 
-    def largest_id(self) -> int:
-        return max(Tokenizer.from_str(self.definition).get_vocab().values())
+        definition = json.loads(tokenizer.to_str())
+        self.cuts_words = _splits_at_words(definition)
+        self.token_bytes = _token_bytes(definition) if self.cuts_words else None
+        # A special token is taken out before the split pattern runs, so the space before it belongs to no word.
+        self.starts_word = _STARTS_VISIBLE.copy()
+        self.starts_word[[token["content"].encode()[0] for token in definition["added_tokens"]]] = False
 
 
 class Encoder:
@@ -52,15 +59,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        definition = json.loads(vocabulary.definition)
-        self.cuts_words = _splits_at_words(definition)
-        self.token_bytes = _token_bytes(definition) if self.cuts_words else None
-        # A special token is taken out before the split pattern runs, so the space before it belongs to no word.
-        self.starts_word = _STARTS_VISIBLE.copy()
-        self.starts_word[[token["content"].encode()[0] for token in definition["added_tokens"]]] = False
+        self.vocabulary = vocabulary
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +80,7 @@ class Encoder:
         if self.known.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, offsets = string_bytes(texts)
-        cuts = _word_cuts(data, offsets, self.starts_word) if self.cuts_words else offsets
+        cuts = _word_cuts(data, offsets, self.vocabulary.starts_word) if self.vocabulary.cuts_words else offsets
         before = len(self.known)
         coded = pa.concat_arrays([self.known, as_strings(data, cuts, pa.binary())]).dictionary_encode()
         self.known, new = coded.dictionary, coded.dictionary[before:]
@@ -89,18 +88,20 @@ class Encoder:
         return coded.indices[before:], np.diff(np.searchsorted(cuts, offsets))
 
     def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
-        if not self.cuts_words:
+        if not self.vocabulary.cuts_words:
             return as_lists(*self._call_tokenizer(pieces))
         # Every string has a fixed cost, so words are joined again, and their ids are told apart by their bytes.
         data, offsets = string_bytes(pieces)
         starts = offsets[:-1]
-        joins = (data[starts] == _SPACE) & (np.diff(offsets) > 1) & self.starts_word[data.take(starts + 1, mode="clip")]
+        joins = (data[starts] == _SPACE) & (np.diff(offsets) > 1)
+        joins &= self.vocabulary.starts_word[data.take(starts + 1, mode="clip")]
         joins[::_WORDS_PER_STRING] = False
         ids, _ = self._call_tokenizer(as_strings(data, np.append(starts[~joins], len(data)), pa.binary()))
-        return as_lists(ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)))
+        return as_lists(ids, np.diff(np.searchsorted(offsets_of(self.vocabulary.token_bytes[ids]), offsets)))
 
     def _call_tokenizer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self.tokenizer.encode_batch_fast(texts.view(pa.string()).to_pylist(), add_special_tokens=False)
+        strings = texts.view(pa.string()).to_pylist()
+        encodings = self.vocabulary.tokenizer.value.encode_batch_fast(strings, add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
         return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
 
@@ -139,4 +140,4 @@ def _token_bytes(definition: dict) -> np.ndarray:
     """How many bytes of text each id of a byte-level vocabulary stands for."""
     sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
-    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)

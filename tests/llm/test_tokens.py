@@ -1,6 +1,7 @@
 """Encoding, counting and storing tokens, against the tokenizer applied to each whole text."""
 
 import math
+import os
 import zlib
 from fractions import Fraction
 from itertools import accumulate
@@ -16,7 +17,7 @@ from closingbell.llm import queries
 from closingbell.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from closingbell.llm.token_files import TokenStore
 from closingbell.llm.token_store import read_documents, stored_keys, write_token_store
-from closingbell.llm.tokenizing import Encoder, Vocabulary
+from closingbell.llm.tokenizing import DEFAULT_FILE, Encoder, Vocabulary
 from closingbell.runtime import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import read_records, rows
@@ -25,26 +26,27 @@ FRAGMENTS = [*" \n\t\r.,'1sé字🙂", "  ", "ab", "'ll", " ", " ", "　", "\
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return Vocabulary.load()
+def vocabulary(spark):
+    return Vocabulary(spark)
 
 
 @pytest.fixture(scope="module")
-def encode(vocabulary):
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
+def encode():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize(("name", "cuts_words"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_encoding_by_pieces_equals_encoding_whole_texts(name, cuts_words):
-    encoder = Encoder(Vocabulary.load(name))
-    assert encoder.cuts_words == cuts_words
+def test_encoding_by_pieces_equals_encoding_whole_texts(spark, name, cuts_words):
+    vocabulary = Vocabulary(spark, name)
+    encoder, tokenizer = Encoder(vocabulary), vocabulary.tokenizer.value
+    assert vocabulary.cuts_words == cuts_words
 
     @settings(max_examples=300, deadline=None)
     @example(["\n\n<|endoftext|>", "a  <|endoftext|> b"])
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
     def check(texts):
-        expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, lengths = encoder.encode(pa.array(texts, pa.string()))
         assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
 
