@@ -150,7 +150,7 @@ def _followers(sampled: DataFrame, settings: Settings) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(
         F.min("set_id").alias("leader"), _pieces(F.sum("cost"), settings).alias("ways"), F.count("cost").alias("sets")
     )
-    shared = salted_join(entries, buckets.where(F.col("sets") > 1), ["bucket"])
+    shared = lookup_join(entries, buckets.where(F.col("sets") > 1), ["bucket"])
     return shared.where(F.col("set_id") != F.col("leader"))
 
 
@@ -176,7 +176,7 @@ def _open_tiles(followers: DataFrame, settings: Settings) -> DataFrame:
         _pieces(F.sum("cost") - F.max("cost"), settings).alias("outer"),
         _pieces(F.max("cost"), settings).alias("inner"),
     )
-    members = salted_join(followers, buckets.where(F.col("outer") > 0), ["bucket"])
+    members = lookup_join(followers, buckets.where(F.col("outer") > 0), ["bucket"])
 
     inside, outer, inner = F.col("class") == F.col("largest"), F.col("outer"), F.col("inner")
     piece = F.when(inside, outer + F.pmod("set_id", inner)).otherwise(F.pmod("set_id", outer))
