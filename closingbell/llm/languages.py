@@ -7,6 +7,7 @@ languages share take the language of its neighbours.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ _LONGEST_GRAM = 4
 _GRAM_BUCKETS = 1 << 16
 # A lexicon feature tells whether a word is among a language's first 10, 100 or 1000 words.
 _RANK_TIERS = (10, 100, 1000)
+_MERGED_AT_ONCE = 32
 _EXCERPTS_PER_CHAIN = 3
 _FIT_STEPS = 40
 _COUNTED_BYTES = 8 << 20
@@ -161,9 +163,7 @@ def _count_lexicon(known: DataFrame, languages: tuple[str, ...]) -> Lexicon:
     texts = known.where(F.col("label").isin(*languages)).select("label", F.make_valid_utf8("text").alias("text"))
     counts = texts.mapInArrow(count, "language bigint, word string, uses bigint")
     totals = counts.groupBy("language", "word").agg(F.sum("uses").alias("uses"))
-    # Spark applies a rank limit of this size before the shuffle too, so no task gets a language's vocabulary.
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("uses"), "word"))
-    frequent = totals.withColumn("rank", rank).where(F.col("rank") <= _RANK_TIERS[-1]).toArrow()
+    frequent = _most_used(totals).toArrow()
 
     words = frequent["word"].combine_chunks().dictionary_encode()
     tier = np.searchsorted(_RANK_TIERS, frequent["rank"].to_numpy())
@@ -172,6 +172,19 @@ def _count_lexicon(known: DataFrame, languages: tuple[str, ...]) -> Lexicon:
     return Lexicon(words.dictionary, marks)
 
 
+def _most_used(totals: DataFrame) -> DataFrame:
+    """Each language's most used words with their `rank`, from the best of each partition, merged a few at a time."""
+    rank = F.row_number().over(Window.partitionBy("language", "part").orderBy(F.desc("uses"), "word"))
+    ranked = totals.withColumn("part", F.spark_partition_id())
+    parts = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        parts = math.ceil(parts / _MERGED_AT_ONCE)
+        ranked = ranked.withColumn("part", F.col("part") % parts).withColumn("rank", rank)
+        ranked = ranked.where(F.col("rank") <= _RANK_TIERS[-1])
+        if parts == 1:
+            return ranked
+
+
 def _spans(labels: np.ndarray, lengths: np.ndarray, names: pa.Array) -> pa.ListArray:
     text_of_word = owners(lengths)
     bounds = run_bounds(text_of_word * len(names) + labels)
