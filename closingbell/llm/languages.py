@@ -64,12 +64,17 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
 
 
-def fit_languages(docs: DataFrame, max_documents: int = 6000, max_words: int = 24) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, max_documents: int = 6000, max_words: int = 24, max_letters: int = 64
+) -> LanguageModel:
     """Learn from the rows of `docs` (doc_id, text, lang) that have a language.
 
     The lexicons are counted over all those rows. The weights are fitted on a sample: `max_documents` documents,
     drawn by hash and about equally from all languages, and of each a run of at most `max_words` words from
     anywhere in it. The runs are spliced in threes, which teaches the transitions what a switch looks like.
+
+    In a script without spaces one word can be a whole text. So that sample and model stay bounded, the sample holds
+    at most `max_letters` characters of a word, and a longer word is known by its n-grams, not by a lexicon entry.
     With nothing to learn from, the only language is `und`.
     """
     known = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").alias("label"))
@@ -79,7 +84,7 @@ def fit_languages(docs: DataFrame, max_documents: int = 6000, max_words: int = 2
     def excerpt(texts: pa.Array) -> pa.Array:
         words, lengths = _lettered_words(texts)
         kept, kept_lengths = excerpts(texts, lengths, max_words)
-        return as_lists(words.take(kept).dictionary_decode(), kept_lengths)
+        return as_lists(pc.utf8_slice_codeunits(words.take(kept).dictionary_decode(), 0, max_letters), kept_lengths)
 
     sample = drawn.select("draw", "label", per_text(excerpt, "array<string>", F.make_valid_utf8("text")).alias("words"))
     sample = sample.toArrow().sort_by("draw")
@@ -87,7 +92,7 @@ def fit_languages(docs: DataFrame, max_documents: int = 6000, max_words: int = 2
     lengths = pc.list_value_length(sample["words"]).to_numpy()
     labels = np.repeat(pc.index_in(sample["label"], pa.array(languages)).to_numpy(), lengths)
 
-    lexicon = _count_lexicon(known, languages)
+    lexicon = _count_lexicon(known, languages, max_letters)
     features = _WordFeatures(pc.list_flatten(sample["words"]).combine_chunks().dictionary_encode(), lexicon)
     shape = (_GRAM_BUCKETS + lexicon.marks.shape[1], len(languages))
     chains = np.bincount(owners(lengths) // _EXCERPTS_PER_CHAIN)
@@ -147,7 +152,7 @@ def _lettered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return kept, run_sums(lettered, lengths)
 
 
-def _count_lexicon(known: DataFrame, languages: tuple[str, ...]) -> Lexicon:
+def _count_lexicon(known: DataFrame, languages: tuple[str, ...], max_letters: int) -> Lexicon:
     names = pa.array(languages)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +166,7 @@ def _count_lexicon(known: DataFrame, languages: tuple[str, ...]) -> Lexicon:
                 yield pa.record_batch({"language": language, "word": words.dictionary.take(word), "uses": counts})
 
     texts = known.where(F.col("label").isin(*languages)).select("label", F.make_valid_utf8("text").alias("text"))
-    counts = texts.mapInArrow(count, "language bigint, word string, uses bigint")
+    counts = texts.mapInArrow(count, "language bigint, word string, uses bigint").where(F.length("word") <= max_letters)
     totals = counts.groupBy("language", "word").agg(F.sum("uses").alias("uses"))
     frequent = _most_used(totals).toArrow()
 

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from closingbell.llm import queries
@@ -57,3 +59,16 @@ def test_nothing_to_learn_from_leaves_every_text_undetermined(spark):
     unlearned = fit_languages(documents(spark, []))
     assert rows(identify_languages(documents(spark, ["word"]), unlearned), "lang_pred") == [("und",)]
     assert identify_languages(documents(spark, []), unlearned).count() == 0
+
+
+def test_texts_without_spaces_are_learned_from_a_bounded_sample(spark):
+    def unspaced(seed, letters, length):
+        return "".join(random.Random(seed).choices(letters, k=length))
+
+    scripts = {"ja": "あいうえおかきくけこ", "zh": "天地人山水火木金土日"}
+    known = [{"text": unspaced(n, own, 200_000), "lang": lang} for lang, own in scripts.items() for n in range(10)]
+    model = fit_languages(documents(spark, known), max_letters=50)
+    assert len(model.lexicon.words) == 0
+    unknown = documents(spark, [unspaced(99, own, 100_000) for own in scripts.values()])
+    labelled = by_id(identify_languages(unknown, model))
+    assert [(labelled[n].lang_pred, round(labelled[n].score, 2)) for n in (1, 2)] == [("ja", 1), ("zh", 1)]
