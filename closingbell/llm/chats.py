@@ -8,6 +8,8 @@ are rendered with a template. Only built-in functions are used.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,12 @@ class ChatTemplate:
     trained_role: str = "assistant"
     missing_role: str = "unknown"
 
+    def is_imitated_by(self, role: Column, text: Column) -> Column:
+        """True if a turn holds markers of its own, so that its rendering would read as other turns than it is."""
+        markers = [marker for marker in (self.before_role.strip(), self.after_text.strip()) if marker]
+        found = [value.contains(marker) for value in (role, text) for marker in markers]
+        return reduce(or_, found, role.contains(self.after_role) if self.after_role else F.lit(False))
+
 
 CHAT_ML = ChatTemplate()
 
@@ -67,6 +75,9 @@ def render(turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: i
     `trained_spans` are the code point ranges, from 0 and without the end, of the trained role's texts with their
     closing markers: a loss mask. A conversation of more than `turns_per_part` turns goes on in further rows,
     numbered by `part`, so that no row grows without bound.
+
+    Turns are rendered unchanged. `has_markers` tells that one of them holds the template's own markers, which a
+    tokenizer would take for the end of a turn; such rows are best left out of training.
     """
     role = F.coalesce("role", F.lit(template.missing_role))
     body = F.concat("text", F.lit(template.after_text))
@@ -77,11 +88,15 @@ def render(turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: i
         "copies",
         F.concat(F.lit(template.before_role), role, F.lit(template.after_role), body).alias("rendered"),
         F.when(F.col("role") == template.trained_role, F.length(body)).alias("trained"),
+        template.is_imitated_by(role, F.col("text")).alias("has_markers"),
     )
     end = F.sum(F.length("rendered")).over(Window.partitionBy("conv_id", "part").orderBy("position"))
     span = F.when(F.col("trained").isNotNull(), F.struct((end - F.col("trained")).alias("start"), end.alias("end")))
     parts = rendered.withColumn("span", span).groupBy("conv_id", "part", "copies")
-    gathered = parts.agg(F.sort_array(F.collect_list(F.struct("position", "rendered", "span"))).alias("turns"))
+    gathered = parts.agg(
+        F.sort_array(F.collect_list(F.struct("position", "rendered", "span"))).alias("turns"),
+        F.bool_or("has_markers").alias("has_markers"),
+    )
     return gathered.select(
         "conv_id",
         "part",
@@ -89,6 +104,7 @@ def render(turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: i
         "copies",
         F.array_join("turns.rendered", "").alias("text"),
         F.array_compact("turns.span").alias("trained_spans"),
+        "has_markers",
     )
 
 
