@@ -18,6 +18,7 @@ class Layout(Enum):
     LOADS = "load_id"
     SNAPSHOT = "snapshot"
     DATES = "trade_date"
+    BUCKETS = "bucket"
 
 
 @dataclass(frozen=True, eq=False)
@@ -311,7 +312,7 @@ SUMMED_STOCKS = Table(
     {name: DIM_STOCK.columns[name] for name in ("stock_code", "market_type", *RATIOS, "market_cap")},
     key=("stock_code",),
 )
-RECENT_BARS = Table("recent_bars", RAW_PRICES.columns, key=BAR_KEY)
+RECENT_BARS = Table("recent_bars", RAW_PRICES.columns, Layout.BUCKETS, key=BAR_KEY)
 BOARD_UPDATES = Table(
     "board_updates",
     dict(

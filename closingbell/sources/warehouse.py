@@ -3,7 +3,8 @@
 Append-only tables have a folder per load, and an empty marker file once the load is complete. Readers
 see only marked loads, and a retried job skips them. A load is never changed in place: its next generation
 is written beside it and then marked. Snapshots and dated tables are replaced by dynamic partition overwrite,
-which builds the new files aside, swaps them in at commit, and does nothing when there are no rows. A table
+which builds the new files aside, swaps them in at commit, and does nothing when there are no rows. A bucketed
+table has a folder per hash of its first key column, so changing a few keys rewrites only their folders. A table
 takes one writer at a time.
 """
 
@@ -16,7 +17,7 @@ from collections.abc import Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.operators.ordered import order_ids
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 
 INITIAL_LOAD = "initial"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+# Part of the stored format: rows written under one number can't be found under another.
+_BUCKETS = 64
 
 
 class _Mark(NamedTuple):
@@ -107,6 +110,14 @@ class Warehouse:
         folders = (self._load_path(table, name, marks.get(name, _Mark()).generation) for name in sorted(load_ids))
         return reader.parquet(*folders).withColumn("load_id", F.substring_index("load_id", "~", 1))
 
+    def read_buckets(self, table: Table, of: DataFrame) -> DataFrame:
+        """Read only those folders of a bucketed table into which the keys of some rows fall."""
+        if not self.has(table):
+            return table.empty(self.spark)
+        wanted = [bucket for (bucket,) in of.select(_bucket(table)).distinct().collect()]
+        stored = self.spark.read.schema(f"{table.ddl}, {Layout.BUCKETS.value} int").parquet(self.path(table))
+        return stored.where(F.col(Layout.BUCKETS.value).isin(wanted)).select(*table.columns)
+
     def create_missing(self, source: Folder | None, *tables: Table) -> None:
         """Create the tables that don't exist yet, starting from the source's rows where it has any."""
 
@@ -176,17 +187,27 @@ class Warehouse:
             self.upsert(table, rows, ["trade_date"])
 
     def upsert(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> None:
-        """Put `rows` into a snapshot in place of the rows with the same key, or the same `on`; null matches null."""
-        rows = table.conform(rows)
+        """Put `rows` in place of the rows with the same key, or the same `on`; null matches null.
+
+        A snapshot is rewritten whole. A bucketed table is rewritten only where `rows` fall, so `on` must
+        include its first key column.
+        """
+        rows, bucketed = table.conform(rows), table.layout is Layout.BUCKETS
+        if bucketed and table.key[0] not in (on or table.key):
+            raise ValueError(f"Rows of {table.name} can only be matched together with their {table.key[0]}")
         if self.has(table):
             rows, count = checkpoint_counted(rows)
             if not count:
                 return
             key = F.struct(*(on or table.key))
             replaced = rows.select(key.alias("_key"))
-            kept = self.read(table).join(replaced, key == F.col("_key"), "left_anti")
-            rows = kept.unionByName(rows).hint("rebalance")
-        self.replace(table, rows)
+            stored = self.read_buckets(table, rows) if bucketed else self.read(table)
+            rows = stored.join(replaced, key == F.col("_key"), "left_anti").unionByName(rows)
+        if bucketed:
+            dealt = rows.select("*", _bucket(table)).hint("rebalance", Layout.BUCKETS.value)
+            _write(dealt, self.path(table), Layout.BUCKETS, dynamic=True)
+        else:
+            self.replace(table, rows.hint("rebalance"))
 
     def _mark(self, table: Table, load_id: str, last_id: int = 0, generation: int = 0) -> None:
         paths.touch(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}.{last_id}.{generation}")
@@ -221,6 +242,11 @@ def _write(rows: DataFrame, path: str, layout: Layout | None = None, dynamic: bo
     return count
 
 
+def _bucket(table: Table) -> Column:
+    key = F.col(table.key[0]).cast(table.columns[table.key[0]])
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("int").alias(Layout.BUCKETS.value)
+
+
 def _cluster_by_date(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each date into few files, split dates that are too large, and sort for lookups by key."""
     within_date = [name for name in table.key if name != "trade_date"]

@@ -86,14 +86,17 @@ def maintain_summary(raw_prices: DataFrame, raw_listings: DataFrame, warehouse:
 
 
 def maintain_board(raw_prices: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each stock's two latest bars, and publish the board rows that a batch changes to `board_updates`."""
+    """Keep each stock's two latest bars, and publish the board rows that a batch changes to `board_updates`.
+
+    The bars are stored in buckets by stock. A batch reads those of its stocks, and rewrites those that it changes.
+    """
 
     def apply(batch: DataFrame, run: Run) -> None:
-        before = _of_stocks(warehouse.read(tables.RECENT_BARS), batch)
-        after = checkpoint(recent_bars(before.unionByName(batch)))
+        before = _of_stocks(warehouse.read_buckets(tables.RECENT_BARS, batch), batch)
+        after = checkpoint(recent_bars(before.unionByName(batch)).select(*before.columns))
         # Publishing comes first: once the bars are stored, a replay would find nothing changed.
         warehouse.append(tables.BOARD_UPDATES, price_board(after).subtract(price_board(before)), run.load_id)
-        warehouse.upsert(tables.RECENT_BARS, after, on=["stock_code"])
+        warehouse.upsert(tables.RECENT_BARS, _of_stocks(after, after.subtract(before)), on=["stock_code"])
 
     return _writer(raw_prices, warehouse, "board", apply)
 

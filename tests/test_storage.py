@@ -19,6 +19,7 @@ from closingbell.sources.tables import (
     MARKET_SUMMARY,
     RAW_LISTINGS,
     RAW_PRICES,
+    RECENT_BARS,
 )
 from tests.support import data_files, day, frame, price, rows
 
@@ -216,3 +217,19 @@ def test_parallel_steps_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.in_parallel(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_an_upsert_keeps_the_other_keys_of_its_buckets(spark, warehouse):
+    def bars(codes, close):
+        return frame(spark, RAW_PRICES, [price(code, 1, close) for code in codes])
+
+    codes = [None, *map(str, range(200))]
+    warehouse.upsert(RECENT_BARS, bars([], 0))
+    warehouse.upsert(RECENT_BARS, bars(codes, 1))
+    warehouse.upsert(RECENT_BARS, bars([None, "7", "new"], 2))
+    stored = rows(warehouse.read(RECENT_BARS), "stock_code", "close")
+    assert len(stored) == 202 and dict(stored) == dict.fromkeys(codes, 1) | {None: 2, "7": 2, "new": 2}
+    neighbours = rows(warehouse.read_buckets(RECENT_BARS, bars(["7"], 0)), "stock_code")
+    assert ("7",) in neighbours and len(neighbours) < 20
+    with pytest.raises(ValueError, match="stock_code"):
+        warehouse.upsert(RECENT_BARS, bars(["7"], 3), on=["trade_date"])

@@ -15,7 +15,7 @@ from closingbell.sources.tables import RAW_LISTINGS, RAW_PRICES
 from closingbell.streaming import jobs
 from closingbell.streaming.board import price_board
 from closingbell.streaming.inbox import watch
-from tests.support import at, day, file_scans, frame, listing, price, rows, stop_at, write_table
+from tests.support import at, data_files, day, file_scans, frame, listing, price, rows, stop_at, write_table
 
 
 class Feed:
@@ -135,6 +135,18 @@ def test_the_board_publishes_only_what_changed(warehouse):
     ]
 
 
+def test_the_board_rewrites_only_the_state_of_stocks_that_change(warehouse):
+    codes = [f"S{number}" for number in range(40)]
+    feed = Feed(warehouse, jobs.maintain_board, RAW_PRICES)
+    feed.land([price(code, traded, 100) for code in codes for traded in (8, 9)]).run()
+    before = data_files(warehouse, tables.RECENT_BARS)
+    feed.land([price("S0", 10, 110), *(price(code, 1, 1) for code in codes)]).run()
+    rewritten = before ^ data_files(warehouse, tables.RECENT_BARS)
+    assert len(before) > 20 and len({file.parent for file in rewritten}) == 1
+    board = dict(rows(price_board(warehouse.read(tables.RECENT_BARS)), "stock_code", "change_rate"))
+    assert board == dict.fromkeys(codes, 0) | {"S0": Decimal("0.1")}
+
+
 def test_late_rows_revise_a_days_verdicts(warehouse):
     feed = Feed(warehouse, jobs.check_daily_loads, RAW_PRICES)
     feed.land([price("A", 3, None, 5), price("A", 3, 1, None)]).run()
