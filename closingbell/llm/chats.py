@@ -52,6 +52,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Only the order of turn numbers matters, and a null one comes last. Turns with the same number are ordered by a
     hash of their content, and repeated rows count once. A null text equals the empty one. Rows without an id make
     up one conversation. Other columns are ignored. A conversation too long for one task is split over several.
+    No turns give no rows.
     """
     numbered = stored(_numbered(turns), "turns")
     # A sum of the hashes of positioned turns rolls like a polynomial hash, but can be added up in any grouping.

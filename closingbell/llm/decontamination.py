@@ -43,7 +43,8 @@ def find_contamination(
     and the documents are read once for each slice. No text of theirs is shuffled.
 
     Null and empty texts have no words, on either side. An item without an id hits but isn't listed. Repeated
-    rows count once, on either side. Other columns are ignored.
+    rows count once, on either side. An empty benchmark hits nothing, and no documents give no rows. Other columns
+    are ignored.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     passes = [

@@ -56,7 +56,7 @@ def compare_versions(
 
     Paragraphs are the non-empty pieces between matches of `separator`. Their order doesn't matter, but a repeated
     one counts each time. Null is the empty text, and two texts without paragraphs have likeness 1. Rows are
-    independent, so repeated rows repeat. No name in `rows` can clash with a result.
+    independent, so repeated rows repeat and no rows give none. No name in `rows` can clash with a result.
     """
     digests, sketches, width = F.col("digests"), F.col("sketches"), F.lit(_WIDTH)
 

@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `lang_pred` is the language with the largest expected share of the text's words, the first by name on a tie,
     and `score` is that share. Words are counted from 0, among those that hold a letter. A text that is null or
     has no letter gets `und`, 0 and no spans. Texts are labelled whole, each on its own, so repeated rows
-    repeat. Other columns are ignored.
+    repeat and no rows give none. Other columns are ignored.
     """
     labelled = per_text(model, _RESULT, F.make_valid_utf8("text"), _LABELLED_BYTES)
     return docs.select("doc_id", labelled.alias("labelled")).select("doc_id", "labelled.*")

@@ -27,7 +27,10 @@ _BITS_PER_LEVEL = 10
 
 
 def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """Store each row's `doc_id`, `source` and `size`, by default its words, so that texts are read only once."""
+    """Store each row's `doc_id`, `source` and `size`, by default its words, so that texts are read only once.
+
+    A null or empty text, like a null or negative size, counts 0. Other columns are ignored.
+    """
     size = F.regexp_count("text", F.lit(_WORD)) if size is None else size
     return stored(docs.select("doc_id", "source", F.greatest(size, F.lit(0)).cast("long").alias("size")), "sizes")
 
@@ -50,7 +53,8 @@ def plan_mix(
     is within half a document of the target; on a tie the document is taken.
 
     Null is a source like any other. A source without a positive weight, or of size 0, gets nothing, and of
-    several weights the largest counts. Rows with the same id, or none, are taken or left together.
+    several weights the largest counts. Rows with the same id, or none, are taken or left together. No rows give
+    an empty plan.
     """
     targets = checkpoint(_targets(sizes, weights, budgets, max_passes))
     hashed = sizes.where(F.col("size") > 0).select(_source_key(), _draw().alias("draw"), "size")

@@ -59,7 +59,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = _DEFAULT_SETTIN
     without words only the same characters; null is the empty text.
 
     Rows without an id are ignored. An id gets one row however often it occurs, with the lowest class of its
-    texts if they differ. Other columns are ignored.
+    texts if they differ. Texts are compared whole, and no documents give no rows. Other columns are ignored.
     """
     weighed = stored(_weigh(docs, settings), "weighted-sets")
     sampled = weighed.where(F.size("bands") > 0)

@@ -85,7 +85,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Give every row its `doc_id`, `score` from 0 to 1, `predicted` label, and the `line_scores` of non-blank lines.
 
     Texts are scored whole, each on its own, so repeated rows repeat. A null or blank text scores 0. A score of
-    exactly 0.5 predicts 1. Other columns are ignored.
+    exactly 0.5 predicts 1. Ids may be null, and no documents give no rows. Other columns are ignored.
     """
     judged = docs.select("doc_id", _judgement(model).alias("judged")).select("doc_id", "judged.*")
     return judged.select("doc_id", "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"), "line_scores")
