@@ -1,6 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage takes the documents that the stage before it kept. All but the last return the same columns.
+Each stage takes the documents that the stage before it kept. All but the last return the same columns, extra ones
+included, whatever their names. Every stage reads texts whole, however long, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -23,28 +24,48 @@ TOKEN_STORE = "spark.closingbell.llm.tokenStore"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the labelled ones, rejects. Null and blank texts go."""
+    """Drop the documents that a classifier, learned from the labelled ones, rejects.
+
+    Null and blank texts go; nulls in other columns don't matter. A score of exactly 0.5 stays, so without labels
+    every other text does. Repeated rows stay or go together.
+    """
     return keep_good(docs, fit_quality(docs, read_table(spark, sf_dir, LABELS)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the one with the lowest id, of each class of exact and near copies. Rows without an id go."""
+    """Keep one row, the one with the lowest id, of each class of exact and near copies.
+
+    Null and empty texts are copies of each other, and so is a pair exactly on the threshold. A repeated row stays
+    once. Rows without an id go; nulls in other columns don't matter.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and such items match nothing; nulls in other columns don't matter. Repeated rows
+    stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources, null among them, to their weights at the same total size. A row comes up to three times."""
+    """Bring the sources, null among them, to their weights at the same total size. A row comes up to three times.
+
+    Null and empty texts have size 0 and are drawn like any other. Rows with the same id, or none, are taken or left
+    together within a source. A document that would miss its source's target equally either way is taken.
+    """
     sizes = measure(docs)
     return apply_mix(docs, plan_mix(sizes, cycling_weights(sizes, SOURCE_WEIGHTS)))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to a new token store, and list what its files hold."""
+    """Write every row to a new token store, and list what its files hold.
+
+    A null or empty text is the end id alone. Rows that repeat an id are all stored and numbered as its copies.
+    Rows without an id go, and other columns are ignored.
+    """
     return export_tokens(docs, spark.conf.get(TOKEN_STORE, None) or scratch_path(spark, "tokens"))
 
 
