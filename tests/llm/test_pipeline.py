@@ -48,3 +48,23 @@ def test_a_run_ends_in_one_unbroken_stream_of_tokens(spark, small):
 
 def test_no_documents_give_an_empty_store(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("quality", [None, 4, 4, 5]),
+        ("near_duplicates", [1, 4, 5]),
+        ("decontamination", [None, 1, 2, 4, 4, 5]),
+        ("mixing", [None, 1, 2, 4, 4, 5]),
+        ("tokens", [1, 2, 4, 4, 5]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, folder, tmp_path, name, expected):
+    write_table(tmp_path / "labels.parquet", LABELS, [])
+    repeated = {"doc_id": 4, "text": prose(4)}
+    odd = [None, "", {"doc_id": None, "text": prose(3)}, repeated, prose(5, 3000), repeated]
+    docs = with_clashing_columns(documents(spark, odd))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
+    assert name == "tokens" or kept.columns == docs.columns
