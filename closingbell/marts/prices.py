@@ -14,16 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closingbell.functions.numbers import change_rate, median_of_three
-from closingbell.operators.skew import lookup_join
 from closingbell.operators.versions import first_per_key, newest_first, newest_per_key
-from closingbell.runtime import checkpoint_counted
 from closingbell.sources.tables import BAR_KEY, BAR_VALUES
 
 # The exchange stops a stock from moving further than this in one day.
 DAILY_LIMIT = Decimal("0.3")
 
-_NEARBY_DAYS = 7
-
 
 def stock_timeline() -> WindowSpec:
     """A stock's daily rows in date order."""
@@ -84,34 +80,23 @@ def on_dates(dates: Sequence[dt.date]) -> Column:
     return F.expr("trade_date IN ({})".format(", ".join(f"DATE '{day.isoformat()}'" for day in dates)))
 
 
-def restated_bars(
-    fact: DataFrame, stored_dates: Sequence[dt.date], offered: DataFrame, dates: Sequence[dt.date]
-) -> DataFrame:
-    """The rows of a stored fact that change when the `offered` bars, on `dates`, contest its own.
+def contested_timeline(stored: DataFrame, offered: DataFrame, overrule: bool = False) -> DataFrame:
+    """One row per stock and day of the `stored` and the `offered` bars; it is `new` if the offered one won.
+
+    Both sides have the `id` and `ingested_at` of their raw version. The newer version wins, or with `overrule`
+    the offered one. An offered bar without a version says that the bar is `gone`.
+    """
+    new, stored = F.col("new"), stored.select(*offered.columns)
+    both = offered.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
+    winners = first_per_key(both.repartition("stock_code"), BAR_KEY, [~new] if overrule else [*newest_first(), new])
+    return winners.withColumn("gone", new & F.isnull("id"))
+
+
+def restated_bars(timeline: DataFrame) -> DataFrame:
+    """The fact rows that a `contested_timeline` changes, given that it holds both neighbours of every new bar.
 
-    Both sides have the `id` and `ingested_at` of their raw version. What changes are the offered bars that win and
-    the bar after each, however far ahead, whose return rests on it. Only the offered stocks' rows on the days
-    around the offered dates are shuffled. The other dates are read only if a bar has no neighbour that near.
+    Those are the new bars, and the bar after each, however far ahead, whose return rests on it.
     """
-    day, new, stored = F.col("trade_date"), F.col("_new"), fact.drop("change_rate").withColumn("_new", F.lit(False))
-    around = {date.toordinal() + shift for date in dates for shift in range(-_NEARBY_DAYS, _NEARBY_DAYS + 1)}
-    near_dates = [date for date in stored_dates if date.toordinal() in around]
-    far_dates = [date for date in stored_dates if date.toordinal() not in around]
-
-    def history(on: Sequence[dt.date], of: DataFrame) -> DataFrame:
-        return lookup_join(stored.where(on_dates(on)), of.select("stock_code").distinct(), ["stock_code"], "left_semi")
-
-    both = offered.withColumn("_new", F.lit(True)).unionByName(history(near_dates, offered))
-    current = first_per_key(both.repartition("stock_code"), BAR_KEY, [*newest_first(), new])
-
-    def is_far(neighbour: Column) -> Column:
-        return ~(F.abs(F.datediff(neighbour.over(stock_timeline()), day)) <= _NEARBY_DAYS).eqNullSafe(True)
-
-    loose = F.lit(False)
-    if far_dates:
-        loose = new & (is_far(F.lag(day)) & (day > min(far_dates)) | is_far(F.lead(day)) & (day < max(far_dates)))
-    timeline, loose_bars = checkpoint_counted(current.withColumn("_loose", loose), F.col("_loose").cast("int"))
-    if loose_bars:
-        timeline = timeline.unionByName(history(far_dates, timeline.where("_loose")), allowMissingColumns=True)
-    marked = timeline.withColumn("_affected", new | F.lag(new).over(stock_timeline()))
-    return with_change_rate(marked).where("_affected").select(*fact.columns)
+    marked = timeline.withColumn("affected", F.col("new") | F.lag("new").over(stock_timeline()))
+    rated = with_change_rate(marked.where("NOT gone")).where("affected").drop("affected")
+    return rated.unionByName(timeline.where("gone"), allowMissingColumns=True).drop("new")

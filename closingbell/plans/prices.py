@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.ingest.quotes import empty_frames, frames_as_quotes, quote_bars, skipped_downloads
-from closingbell.marts.prices import newest_bars, on_dates, price_fact, restated_bars, trade_dates
+from closingbell.marts.prices import newest_bars, on_dates, price_fact, trade_dates
 from closingbell.marts.stocks import UNIVERSE_SIZE, target_universe
 from closingbell.operators.skew import lookup_join
+from closingbell.plans.restating import TRACED_FACT, Restatement, indexed_stretches
 from closingbell.plans.run import Run
 from closingbell.quality.checks import PRICE_SUITE
 from closingbell.quality.log import run_suite
 from closingbell.runtime import checkpoint, in_parallel
 from closingbell.sources import tables
 from closingbell.sources.folder import Folder
-from closingbell.sources.tables import BAR_KEY, FACT_DAILY_PRICE, RAW_PRICES
+from closingbell.sources.tables import FACT_DAILY_PRICE, RAW_PRICES
 from closingbell.sources.warehouse import Warehouse
 
-_TRACED_FACT = FACT_DAILY_PRICE.with_origin
-
 
 def load_quotes(warehouse: Warehouse, quotes: DataFrame, load_id: str) -> int:
     """Append the quotes' bars to the raw prices, record the skipped downloads, and return the bars added."""
@@ -38,15 +40,17 @@ def load_frames(warehouse: Warehouse, frames: DataFrame, load_id: str) -> int:
     return inserted
 
 
-def rebuild_fact(warehouse: Warehouse) -> None:
-    """Recompute the fact from all raw prices, and replace each computed date whole."""
+def rebuild_fact(warehouse: Warehouse, dates: Collection[dt.date] = ()) -> None:
+    """Recompute the fact from all raw prices, and replace each computed date, and each of `dates`, whole."""
     loads = warehouse.loads(RAW_PRICES)
-    warehouse.replace_dates(_TRACED_FACT, price_fact(warehouse.read_loads(RAW_PRICES, loads), *FACT_DAILY_PRICE.origin))
+    fact = price_fact(warehouse.read_loads(RAW_PRICES, loads), *FACT_DAILY_PRICE.origin)
+    warehouse.replace_dates(TRACED_FACT, fact, dates)
+    indexed_stretches(warehouse)
     warehouse.mark_applied(FACT_DAILY_PRICE, loads)
 
 
 def refresh_fact(warehouse: Warehouse) -> None:
-    """Bring the fact to where `rebuild_fact` would, rewriting only the dates that new raw loads affect.
+    """Bring the fact to where `rebuild_fact` would, reading and rewriting only the dates that new raw loads affect.
 
     Each stored bar names the raw version that it came from, so earlier raw loads aren't opened. The fact is rebuilt
     instead if it can't be built on: when a contested date was stored without those names, or when an earlier try
@@ -59,13 +63,9 @@ def refresh_fact(warehouse: Warehouse) -> None:
         return rebuild_fact(warehouse)
     versions = warehouse.read_loads(RAW_PRICES, pending)
     if dates := trade_dates(versions):
-        fact = warehouse.read(_TRACED_FACT)
-        if not fact.where(on_dates(dates) & F.isnull("id")).isEmpty():
+        if not warehouse.read(TRACED_FACT).where(on_dates(dates) & F.isnull("id")).isEmpty():
             return rebuild_fact(warehouse)
-        offered = checkpoint(newest_bars(versions, *FACT_DAILY_PRICE.origin))
-        changed = checkpoint(restated_bars(fact, warehouse.dates(FACT_DAILY_PRICE), offered, dates))
-        unchanged = fact.where(on_dates(trade_dates(changed))).join(changed, list(BAR_KEY), "left_anti")
-        warehouse.replace_dates(_TRACED_FACT, unchanged.unionByName(changed))
+        Restatement.of(warehouse, newest_bars(versions, *FACT_DAILY_PRICE.origin)).store()
     warehouse.mark_applied(FACT_DAILY_PRICE, pending)
 
 

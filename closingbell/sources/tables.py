@@ -295,6 +295,9 @@ DAILY_SKETCHES = Table(
 NEWEST_LISTINGS = Table("newest_listings", RAW_LISTINGS.columns, key=("stock_code",))
 LOADED_PAGES = Table("loaded_pages", dict(page_id=WHOLE), Layout.LOADS, key=("page_id",))
 LOADED_FRAMES = Table("loaded_frames", dict(frame_id=WHOLE), Layout.LOADS, key=("frame_id",))
+STOCK_STRETCHES = Table(
+    "stock_stretches", dict(stock_code=TEXT, first_dates="array<date>", last_dates="array<date>"), key=("stock_code",)
+)
 # The exact sums behind the market summary, and the stocks as those sums count them.
 SUMMARY_TOTALS = Table(
     "summary_totals",

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+import uuid
 from collections.abc import Collection, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.operators.ordered import order_ids
-from closingbell.runtime import checkpoint_counted, in_parallel, scratch_path
+from closingbell.runtime import checkpoint, checkpoint_counted, in_parallel, scratch_path
 from closingbell.sources import paths
 from closingbell.sources.folder import Folder
 from closingbell.sources.tables import Layout, Table
@@ -73,10 +74,9 @@ class Warehouse:
         """Return the highest id ever appended to a table, or 0, without reading it."""
         return max((mark.last_id for mark in self._marks(table).values()), default=0)
 
-    def dates(self, table: Table) -> list[dt.date]:
-        """Return the dates that a dated table holds, in order, without reading it."""
-        folders = paths.glob(self.spark, f"{self.path(table)}/{Layout.DATES.value}=????-??-??")
-        return sorted(dt.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+    def writes(self, table: Table) -> set[str]:
+        """Return an id for each write to a dated table, finished or not, so that an index can tell if it is stale."""
+        return {marker.rpartition("/")[2] for marker in paths.glob(self.spark, f"{self.path(table)}/_writes/*")}
 
     def superseded(self, table: Table) -> list[str]:
         """Return the folders of earlier generations. Nothing reads them any more, so their owner may remove them."""
@@ -175,14 +175,29 @@ class Warehouse:
 
     def reload(self, table: Table, rows: DataFrame) -> int:
         """Replace everything that a snapshot or dated table holds, even with no rows."""
-        if table.layout is Layout.DATES:
-            return _write(_cluster_by_date(table, rows), self.path(table), Layout.DATES)
-        return self.replace(table, rows) or _write(table.empty(self.spark), self._data_path(table))
+        if table.layout is not Layout.DATES:
+            return self.replace(table, rows) or _write(table.empty(self.spark), self._data_path(table))
+        count = _write(_cluster_by_date(table, rows), self.path(table), Layout.DATES)
+        self._mark_write(table)
+        return count
+
+    def replace_dates(self, table: Table, rows: DataFrame, dates: Collection[dt.date] = ()) -> None:
+        """Replace every trade date that occurs in `rows` whole; other dates keep their rows.
 
-    def replace_dates(self, table: Table, rows: DataFrame) -> None:
-        """Replace every trade date that occurs in `rows` whole; other dates keep their rows."""
+        Those of `dates` are replaced even if they don't occur, which leaves them empty.
+        """
         if table.layout is Layout.DATES:
-            _write(_cluster_by_date(table, rows), self.path(table), Layout.DATES, dynamic=True)
+            self._mark_write(table)
+            rows, filled = _cluster_by_date(table, rows), Observation()
+            if dates:
+                rows = rows.observe(filled, F.collect_set("trade_date").alias("dates"))
+            _write(rows, self.path(table), Layout.DATES, dynamic=True)
+            for day in set(dates).difference(filled.get["dates"]) if dates else ():
+                _write(table.empty(self.spark).drop("trade_date"), f"{self.path(table)}/{Layout.DATES.value}={day}")
+        elif dates:
+            rows = checkpoint(table.conform(rows))
+            others = self.read(table).where(~F.col("trade_date").isin(*dates)).join(rows, "trade_date", "left_anti")
+            self.reload(table, others.unionByName(rows).hint("rebalance"))
         else:
             self.upsert(table, rows, ["trade_date"])
 
@@ -212,6 +227,9 @@ class Warehouse:
     def _mark(self, table: Table, load_id: str, last_id: int = 0, generation: int = 0) -> None:
         paths.touch(self.spark, f"{self.path(table)}/_loads/{_checked(load_id)}.{last_id}.{generation}")
 
+    def _mark_write(self, table: Table) -> None:
+        paths.touch(self.spark, f"{self.path(table)}/_writes/{uuid.uuid4().hex}")
+
     def _marks(self, table: Table, load_pattern: str = "*") -> dict[str, _Mark]:
         """Map the marked loads to their markers of the latest generation."""
         markers = paths.glob(self.spark, f"{self.path(table)}/_loads/{load_pattern}.*")

@@ -57,7 +57,7 @@ def test_a_refresh_shuffles_only_the_days_around_the_batchs_bars(spark, warehous
     monkeypatch.setattr(prices, "with_change_rate", lambda bars: windowed.append(bars) or with_change_rate(bars))
     with file_scans(spark) as scans:
         refresh_fact(warehouse)
-    assert rows(windowed[0], *BAR_KEY) == [("A", day(n)) for n in (*range(3, 18), *range(54, 62))]
+    assert rows(windowed[0], *BAR_KEY) == [("A", day(n)) for n in (*range(3, 18), 60, 61)]
     assert scans and not any("load_id=history" in scan for scan in scans)
     assert rows(warehouse.read(FACT_DAILY_PRICE)) == rows(price_fact(warehouse.read(RAW_PRICES)))
 
