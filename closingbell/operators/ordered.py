@@ -26,7 +26,8 @@ def order_ids(rows: DataFrame, order: Sequence[str], after: int = 0, place: str
 
     Usually the first column numbers small groups, such as pages or downloads, almost consecutively. Each group
     then gets an equal stretch of ids, which needs no sort across tasks, and no shuffle at all if the column
-    `place` already numbers each group's rows from 1. Otherwise the rows are counted off.
+    `place` already numbers each group's rows from 1. If that would waste too many ids, the rows are counted off.
+    Either way the ids follow from the rows alone, not from how the work is split.
     """
     group = F.col(order[0])
     if isinstance(rows.schema[order[0]].dataType, IntegralType):
@@ -36,8 +37,13 @@ def order_ids(rows: DataFrame, order: Sequence[str], after: int = 0, place: str
             sizes, largest, total = rows.groupBy(group).count(), F.max("count"), F.sum("count")
         figures = sizes.agg(F.min(group), F.max(group), largest, total, F.every(group.isNotNull()))
         low, high, stretch, size, complete = figures.first()
-        if complete and stretch <= hot_key_rows(rows.sparkSession) and (high - low) * stretch < _MAX_IDS_PER_ROW * size:
-            within = F.col(place) if place else F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        if complete and (high - low) * stretch < _MAX_IDS_PER_ROW * size:
+            if place:
+                within = F.col(place)
+            elif stretch <= hot_key_rows(rows.sparkSession):
+                within = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+            else:
+                rows, within = look_back(rows, order[:1], order, totals={"id": F.lit(1)}), F.col("id") + 1
             return rows.withColumn("id", (group.cast("long") - low) * stretch + within + after)
     return number_rows(rows, order, after)
 

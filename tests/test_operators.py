@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closingbell.operators.asof import asof_join
 from closingbell.operators.components import connected_components
 from closingbell.operators.ordered import consecutive_runs, look_back, number_rows, order_ids
-from closingbell.operators.skew import hot_keys, lookup_join, salted_join
+from closingbell.operators.skew import HOT_KEY_ROWS, hot_keys, lookup_join, salted_join
 from closingbell.runtime import small_frame
 from tests.support import assert_same_rows, plan_of, rows, settings
 
@@ -122,3 +122,13 @@ def test_ids_are_unique_and_ordered_however_the_groups_are_numbered(spark, group
     ids = [row[-1] for row in rows(numbered)]
     assert ids == sorted(set(ids)) and len(ids) == len(entries) and 100 < ids[0] < ids[-1] < 200
     assert place is None or "Exchange" not in plan_of(numbered)
+
+
+@pytest.mark.parametrize("place", [None, "place"])
+def test_ids_do_not_depend_on_which_groups_count_as_hot(spark, place):
+    entries = [(page, number) for page, size in ((1, 300), (2, 1), (4, 40)) for number in range(1, size + 1)]
+    pages = small_frame(spark, entries[::-1], "page bigint, place int").repartition(3)
+    for hot_above in (5, 299, 300):
+        with settings(spark, {HOT_KEY_ROWS: str(hot_above)}):
+            numbered = rows(order_ids(pages, ["page", "place"], 7, place))
+        assert numbered == [(page, number, 7 + 300 * (page - 1) + number) for page, number in entries]
