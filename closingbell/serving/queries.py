@@ -12,6 +12,7 @@ from closingbell.marts.summary import market_summary
 from closingbell.marts.views import Views
 from closingbell.runtime import checkpoint, scratch_path
 from closingbell.serving import batches, reads
+from closingbell.serving.recent import summarise_recent
 from closingbell.sources import files
 from closingbell.sources.database import Database
 from closingbell.sources.folder import Folder
@@ -60,12 +61,7 @@ def recent_market_summary(
 ) -> DataFrame:
     """The newest rows of the market summary. Only the dates that can be among them are added up."""
     views = Views(spark, data_dir)
-    listed = views.stocks().where(F.col("market_type") == market_type if market_type else F.isnotnull("market_type"))
-    stocks = checkpoint(listed)
-    dates = views.read(RAW_PRICES).join(stocks, "stock_code", "left_semi").select("trade_date").distinct()
-    newest = dates.orderBy(F.desc("trade_date")).take(reads.LIMITS["summary"].checked(limit))
-    bars = views.bars().where(F.col("trade_date") >= min((day for (day,) in newest), default=None))
-    return reads.recent_market_summary(market_summary(bars, stocks, dt.datetime.now()), market_type, limit)
+    return summarise_recent(views.read(RAW_PRICES), views.stocks(), market_type, limit, dt.datetime.now())
 
 
 def quality_logs(spark: SparkSession, data_dir: str, status: str | None = "FAIL", limit: int = 20) -> DataFrame:

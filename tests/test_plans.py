@@ -9,7 +9,7 @@ from closingbell.marts.views import Views
 from closingbell.quality.checks import null_ratio_suite
 from closingbell.serving import reads
 from closingbell.sources.tables import FACT_DAILY_PRICE, RAW_PRICES
-from tests.support import at, day, file_scans, frame, plan_of, price
+from tests.support import at, day, file_scans, frame, plan_of, price, settings, watching_plans
 
 QUERIES = all_queries()
 
@@ -51,10 +51,14 @@ def test_wide_downloads_are_flattened_without_a_shuffle(spark, small):
     assert "Exchange" not in plan_of(QUERIES["flatten_quotes"](spark, small))
 
 
-def test_the_recent_summary_reads_only_recent_dates(spark, small):
-    with file_scans(spark) as scans:
+def test_no_join_or_keyed_shuffle_of_the_recent_summary_covers_earlier_dates(spark, small):
+    plans = []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}), watching_plans(spark, plans.append):
         QUERIES["recent_market_summary"](spark, small).collect()
-    assert re.search(r"GreaterThanOrEqual\(trade_date,2025-03-", next(scan for scan in scans if "volume#" in scan))
+    on_prices = [plan for plan in plans if RAW_PRICES.name in plan]
+    (unbounded,) = [plan for plan in on_prices if "GreaterThanOrEqual(trade_date,2025-03-" not in plan]
+    assert len(on_prices) > 1 and "ReadSchema: struct<trade_date:date>" in unbounded
+    assert not re.search("Join|hashpartitioning", unbounded)
 
 
 def test_a_crawls_page_range_is_dealt_to_many_tasks_before_it_is_expanded(spark, small):
