@@ -148,7 +148,9 @@ def _load_once(
 
     def apply(batch: DataFrame, run: Run) -> None:
         key = list(loaded.key)
-        earlier = warehouse.read_loads(loaded, warehouse.loads(loaded) - {run.load_id})
+        # Ids mostly rise, so their range lets the scan skip nearly all earlier loads.
+        in_range = F.col(key[0]).between(*batch.agg(F.min(key[0]), F.max(key[0])).first())
+        earlier = warehouse.read_loads(loaded, warehouse.loads(loaded) - {run.load_id}).where(in_range)
         repeated = lookup_join(earlier, batch.select(*key), key, "left_semi").select(*key)
         fresh = lookup_join(batch, repeated, key, "left_anti")
         cores = warehouse.spark.sparkContext.defaultParallelism

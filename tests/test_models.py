@@ -44,7 +44,8 @@ def fact_of(spark, ticks: np.ndarray):
     return frame(spark, FACT_DAILY_PRICE, records)
 
 
-def assert_good_peers(found: pd.DataFrame, matrix: pd.DataFrame, shortfall: float = 0.06):
+def assert_good_peers(found: pd.DataFrame, matrix: pd.DataFrame, shortfall: float = 0.06) -> float:
+    """Compare peers with brute force, and return their recall."""
     moving = matrix[matrix.any(axis=1)]
     units = moving.to_numpy() / np.linalg.norm(moving, axis=1, keepdims=True)
     cosines, count = units @ units.T, min(5, len(moving) - 1)
@@ -55,10 +56,11 @@ def assert_good_peers(found: pd.DataFrame, matrix: pd.DataFrame, shortfall: floa
     np.testing.assert_allclose(found.similarity, cosines[stock, peer], atol=1e-12)
     ideal = np.sort(cosines)[:, -count:].sum()
     assert ideal - found.similarity.sum() <= shortfall * abs(ideal)
+    return np.mean(found.similarity >= np.sort(cosines)[stock, -count] - 1e-12)
 
 
 def test_peers_are_nearly_the_best(spark, large, matrix):
-    assert_good_peers(queries.similar_stocks(spark, large).toPandas(), matrix)
+    assert assert_good_peers(queries.similar_stocks(spark, large).toPandas(), matrix) > 0.95
 
 
 def test_peers_stay_nearly_the_best_when_every_cluster_overflows(spark, large, matrix, monkeypatch):
