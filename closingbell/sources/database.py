@@ -1,33 +1,62 @@
-"""Publishing tables to a relational database over JDBC, and reading them from one."""
+"""Publishing tables to a relational database over JDBC, and reading them from one.
+
+Every write goes the same way. The batch is measured, and refused if a text wouldn't fit its column. The executors
+fill a staging table, and one transaction moves the rows over. So readers never see half a batch, and a batch that
+breaks a constraint changes nothing.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from closingbell.runtime import is_local
+from closingbell.runtime import checkpoint, is_local
+from closingbell.sources.jdbc import Connector
 from closingbell.sources.tables import TEXT, Table
 
 JDBC_URL = "spark.closingbell.jdbcUrl"
 
-# Keys need a type that can be compared and indexed; other text takes the database's unlimited type.
-_KEY_TEXT = "VARCHAR(255)"
+# The longest VARCHAR that each database accepts in an index of a few columns, whatever its characters.
+_INDEXED_WIDTHS = {"derby": 5000, "mysql": 760, "postgresql": 10_485_760, "sqlserver": 440}
+_LEAST_WIDTH = 255
 # These databases ignore trailing spaces when they compare text.
-_PADDING = ("jdbc:derby:", "jdbc:db2:")
+_PADDING = ("derby", "db2")
+_STAGING_TRIES = 3
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Checkpointed rows, with their trade dates and the longest value of each text column, in UTF-16 units."""
+
+    rows: DataFrame
+    size: int
+    dates: list[dt.date]
+    longest: dict[str, int]
+
+    @classmethod
+    def of(cls, table: Table, rows: DataFrame) -> _Batch:
+        texts, measured = [name for name, kind in table.columns.items() if kind == TEXT], Observation()
+        lengths = (F.max(F.octet_length(F.encode(name, "UTF-16BE"))).alias(f"bytes_{name}") for name in texts)
+        dates = F.collect_set("trade_date" if "trade_date" in table.columns else F.lit(None).cast("date"))
+        figures = F.count(F.lit(1)).alias("size"), dates.alias("dates"), *lengths
+        rows, found = checkpoint(table.conform(rows).observe(measured, *figures)), measured.get
+        return cls(rows, found["size"], found["dates"], {name: (found[f"bytes_{name}"] or 0) // 2 for name in texts})
 
 
 @dataclass(frozen=True)
-class Database:
-    """A JDBC address, its connection properties, and how many connections a job may open at once."""
+class Database(Connector):
+    """A database, and how many connections a job may open to it at once.
+
+    The methods take a declared table, and its `name` in the database if that isn't the same.
+    """
 
-    spark: SparkSession
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
     identifier_quote: str = '"'
 
@@ -43,96 +72,149 @@ class Database:
             raise ValueError(f"Set {JDBC_URL} to a database that all executors can reach")
         return cls(spark, url or f"jdbc:derby:memory:closingbell{uuid.uuid4().hex};create=true")
 
-    def publish(self, table: Table, rows: DataFrame, name: str | None = None, by_date: bool = False) -> None:
-        """Replace a database table's rows, or with `by_date` only those of the trade dates that occur in `rows`.
+    def set_up(self, table: Table, name: str | None = None, longest: Mapping[str, int] | None = None) -> list[str]:
+        """Create the table and its declared indexes where they are missing, and return the names of what is new.
 
-        A missing table is created with its primary key, and an existing one keeps its definition. The executors
-        fill a staging table, and one transaction moves the rows over. So readers never see half a refresh, and a
-        batch that is empty or breaks the key changes nothing. `name` is what the table is called in the database,
-        if not the same as here.
+        An existing table keeps its rows and its columns. `longest` gives the lengths of texts that are to come.
+        """
+        name, created = name or table.name, []
+        if not self.exists(name):
+            self.execute(f"CREATE TABLE {name} ({self._definition(table, self._widths(table, longest or {}))})")
+            created.append(name)
+        for columns in table.indexes:
+            if not any(index[: len(columns)] == columns for index in self.indexes(name)):
+                created.append(f"{name.rpartition('.')[2]}_by_{'_'.join(columns)}")
+                self.execute(f"CREATE INDEX {created[-1]} ON {name} ({self._listed(name, columns)})")
+        return created
+
+    def publish(
+        self,
+        table: Table,
+        rows: DataFrame,
+        name: str | None = None,
+        by_date: bool = False,
+        dates: Collection[dt.date] = (),
+    ) -> int:
+        """Replace a table's rows, unless there are none, and return their number. A missing table is set up first.
+
+        With `by_date`, only the trade dates that occur in `rows` are replaced, and those of `dates` even if they
+        don't. A text that is too long for its column raises `ValueError` before anything is written.
+        """
+        name, batch = name or table.name, _Batch.of(table, rows)
+        self._make_room(table, name, batch)
+        if by_date:
+            # An equality with a literal is what every planner answers from the index on the date.
+            column = self._listed(name, ["trade_date"])
+            deletes = [f"DELETE FROM {name} WHERE {column} = {{d '{day}'}}" for day in sorted({*batch.dates, *dates})]
+        else:
+            deletes = [f"DELETE FROM {name}"] if batch.size else []
+        return self._insert(table, name, batch, after=deletes)
+
+    def deliver(self, table: Table, rows: DataFrame, name: str | None = None) -> int:
+        """Append those rows of a log whose `id` the database lacks, however low it is, and return their number.
+
+        Delivered rows are never written again, and only the database's ids within the range of `rows` are read.
         """
         name = name or table.name
-        staged = f"{name}_{uuid.uuid4().hex[:12]}"
-        writer = table.conform(rows).write.options(numPartitions=self.connections, batchsize=10_000)
-        if text_keys := [f"{column} {_KEY_TEXT}" for column in table.key if table.columns[column] == TEXT]:
-            writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
-
-        columns, day = ", ".join(map(self._quoted, table.columns)), self._quoted("trade_date")
-        replaced = f"{day} IN (SELECT DISTINCT {day} FROM {staged})" if by_date else f"EXISTS (SELECT 1 FROM {staged})"
-        try:
-            writer.jdbc(self.url, staged, properties=dict(self.properties))
-            if not self._exists(name):
-                self._execute(f"CREATE TABLE {name} ({self._definition(table)})")
-            move = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staged}"
-            self._execute(f"DELETE FROM {name} WHERE {replaced}", move)
-        finally:
-            if self._exists(staged):
-                self._execute(f"DROP TABLE {staged}")
+        if self.exists(name):
+            low, high = rows.agg(F.min("id"), F.max("id")).first()
+            rows = rows.join(self.read(table, name).where(F.col("id").between(low, high)), "id", "left_anti")
+        batch = _Batch.of(table, rows)
+        self._make_room(table, name, batch)
+        return self._insert(table, name, batch)
 
     def read(self, table: Table, name: str | None = None) -> DataFrame:
         """Read a table in its declared types. One that is keyed by id or by stock is split over the connections."""
         name = name or table.name
         parts = range(1, self.connections)
         if "id" in table.key:
-            key = self._quoted("id")
+            key = self._listed(name, ["id"])
             low, high = self._scan(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds").first()
             cuts = [] if low is None else [low + (high - low) * part // self.connections for part in parts]
         elif "stock_code" in table.key:
             # Cuts made of digits only are in the same order under every collation.
-            key, cuts = self._quoted("stock_code"), [f"'{part * 10_000 // self.connections:04d}'" for part in parts]
+            key = self._listed(name, ["stock_code"])
+            cuts = [f"'{part * 10_000 // self.connections:04d}'" for part in parts]
         else:
             key, cuts = None, []
-        return table.conform(self._scan(name, _ranges(key, cuts) if cuts else None))
+        rows = self._scan(name, _ranges(key, cuts) if cuts else None)
+        return table.conform(rows.toDF(*map(str.lower, rows.columns)))
+
+    @property
+    def _product(self) -> str:
+        return self.url.split(":")[1]
 
     def _scan(self, source: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
 
-    def _definition(self, table: Table) -> str:
-        """The columns in this database's types, and the key. Only key columns refuse nulls."""
-        jvm, parts, key = self.spark._jvm.org.apache.spark.sql, [], []
-        dialect = jvm.jdbc.JdbcDialects.get(self.url)
+    def _make_room(self, table: Table, name: str, batch: _Batch) -> None:
+        """Check that all texts fit, since a database cuts spaces off silently, and then set up a missing table."""
+        widths = self._widths(table, batch.longest)
+        if exists := self.exists(name):
+            widths = {column: stored.width for column, stored in self.columns(name).items()}
+        for column, length in batch.longest.items():
+            if length > widths.get(column, 0) > 0:
+                raise ValueError(f"{name}.{column} holds {widths[column]} characters, but a value has {length}")
+        if not exists:
+            self.set_up(table, name, batch.longest)
+
+    def _widths(self, table: Table, longest: Mapping[str, int]) -> dict[str, int]:
+        """The width of each indexed text column: all that the database allows or, if unknown, twice what is needed."""
+        indexed = [column for columns in (table.key, *table.indexes) for column in columns]
+        return {
+            column: _INDEXED_WIDTHS.get(self._product, max(2 * longest.get(column, 0), _LEAST_WIDTH))
+            for column in indexed
+            if table.columns[column] == TEXT
+        }
+
+    def _definition(self, table: Table, widths: Mapping[str, int]) -> str:
+        """The columns in this database's types, and the key. Text without a width takes the unlimited type."""
+        parts, key = [], []
         for column, kind in table.columns.items():
-            own = jvm.execution.datasources.jdbc.JdbcUtils.getJdbcType(jvm.types.DataType.fromDDL(kind), dialect)
-            declared = own.databaseTypeDefinition()
-            if column in table.key:
-                declared = f"{_KEY_TEXT if kind == TEXT else declared} NOT NULL"
-            parts.append(f"{self._quoted(column)} {declared}")
+            declared = f"VARCHAR({widths[column]})" if column in widths else self.type_of(kind)
+            constraint = " NOT NULL" if column in (*table.key, *table.never_null) else ""
+            parts.append(f"{self._quoted(column)} {declared}{constraint}")
         for column in table.key:
             key.append(self._quoted(column))
-            if table.columns[column] == TEXT and self.url.startswith(_PADDING):
+            if table.columns[column] == TEXT and self._product in _PADDING:
                 # With its length in the key, a text differs from the same text with trailing spaces.
                 key.append(self._quoted(f"{column}_length"))
                 parts.append(f"{key[-1]} INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH({self._quoted(column)}))")
         return ", ".join([*parts, f"PRIMARY KEY ({', '.join(key)})"] if key else parts)
 
-    def _exists(self, name: str) -> bool:
-        with self._connected(name) as (connection, options):
-            utilities = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
-            return utilities.tableExists(connection, options)
+    def _insert(self, table: Table, name: str, batch: _Batch, after: Sequence[str] = ()) -> int:
+        """Insert a batch in one transaction with the statements that it comes `after`."""
+        targets, sources = self._listed(name, table.columns), ", ".join(map(self._quoted, table.columns))
+        with self._staged(name, batch) as staged:
+            self.execute(*after, f"INSERT INTO {name} ({targets}) SELECT {sources} FROM {staged}")
+        return batch.size
 
-    def _execute(self, *statements: str) -> None:
-        """Run statements as one transaction."""
-        with self._connected("none") as (connection, _):
-            connection.setAutoCommit(False)
+    @contextmanager
+    def _staged(self, name: str, batch: _Batch) -> Iterator[str]:
+        """A new table that holds the batch exactly once.
+
+        A task whose executor is lost just after its commit is run again, and its rows then come twice.
+        """
+        for _ in range(_STAGING_TRIES):
+            staged = f"{name}_{uuid.uuid4().hex[:12]}"
             try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
+                writer = batch.rows.write.options(numPartitions=self.connections, batchsize=10_000)
+                writer.jdbc(self.url, staged, properties=dict(self.properties))
+                if self._scan(f"(SELECT COUNT(*) AS staged_rows FROM {staged}) counted").first()[0] == batch.size:
+                    yield staged
+                    return
             finally:
-                connection.rollback()
-
-    @contextmanager
-    def _connected(self, name: str) -> Iterator[tuple]:
-        """A connection made as Spark's own JDBC source makes it, with that source's options for a table."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": name})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(settings)
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
-        try:
-            yield connection, options
-        finally:
-            connection.close()
+                if self.exists(staged):
+                    self.execute(f"DROP TABLE {staged}")
+        raise RuntimeError(f"Repeated tasks spoiled the staging of {name} {_STAGING_TRIES} times")
+
+    def _listed(self, name: str, columns: Collection[str]) -> str:
+        """Some columns of a table, as the database spells them."""
+        stored = self.columns(name)
+        if missing := [column for column in columns if column not in stored]:
+            raise ValueError(f"The database table {name} has no column {missing[0]}")
+        return ", ".join(self._quoted(stored[column].name) for column in columns)
 
     def _quoted(self, column: str) -> str:
         return f"{self.identifier_quote}{column}{self.identifier_quote}"

@@ -25,7 +25,9 @@ class Layout(Enum):
 class Table:
     """A named schema. `origin` columns are stored beside a row to trace it to what it was made from.
 
-    With `heavy_rows`, a row takes so much work that even a small table is worth spreading over all cores.
+    A row without its `required` columns isn't served. A database is given the `indexes`, and refuses nulls in the
+    key and in the `never_null` columns. With `heavy_rows`, a row takes so much work that even a small table is
+    worth spreading over all cores.
     """
 
     name: str
@@ -35,6 +37,8 @@ class Table:
     required: tuple[str, ...] = ()
     origin: Mapping[str, str] = field(default_factory=dict)
     heavy_rows: bool = False
+    indexes: tuple[tuple[str, ...], ...] = ()
+    never_null: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -168,6 +172,7 @@ RAW_LISTINGS = Table(
     key=("id",),
     required=("id",),
     origin=dict(page_id=WHOLE, row_no=INT),
+    indexes=(("stock_code", "ingested_at"),),
 )
 RAW_PRICES = Table(
     "raw_prices",
@@ -176,6 +181,8 @@ RAW_PRICES = Table(
     key=("id",),
     required=("id", *BAR_KEY),
     origin=dict(download_id=WHOLE, ticker=TEXT, row_no=INT),
+    indexes=(BAR_KEY,),
+    never_null=BAR_KEY,
 )
 RAW_SECTORS = Table(
     "raw_sectors",
@@ -209,6 +216,7 @@ FACT_DAILY_PRICE = Table(
     key=BAR_KEY,
     required=BAR_KEY,
     origin=dict(id=WHOLE, ingested_at=TIME),
+    indexes=(("trade_date",),),
 )
 # A few rows a day: one folder serves better than one for each date.
 MARKET_SUMMARY = Table(
@@ -246,6 +254,8 @@ QUALITY_LOG = Table(
     Layout.LOADS,
     key=("id",),
     required=("id", "check_name", "table_name"),
+    indexes=(("table_name", "checked_at"),),
+    never_null=("check_name", "table_name"),
 )
 DAILY_RUNS = Table(
     "daily_runs",
@@ -274,6 +284,25 @@ UNSERVED_STOCKS = Table("unserved_stocks", DIM_STOCK.columns)
 REJECTED_REQUESTS = Table("rejected_requests", READ_REQUESTS.columns)
 MALFORMED_RECORDS = Table("malformed_records", dict(table_name=TEXT, record=TEXT), Layout.LOADS)
 
+# Withdrawals: the raw prices that were taken out, each with the load that held it, and the bars that this changed.
+
+WITHDRAWN_PRICES = Table("withdrawn_prices", dict(raw_load=TEXT, **RAW_PRICES.with_origin.columns), Layout.LOADS)
+RESTATED_BARS = Table(
+    "restated_bars",
+    dict(
+        stock_code=TEXT,
+        trade_date=DATE,
+        action=TEXT,
+        old_close=WHOLE,
+        new_close=WHOLE,
+        old_volume=WHOLE,
+        new_volume=WHOLE,
+        old_change_rate=RATE,
+        new_change_rate=RATE,
+    ),
+    Layout.LOADS,
+)
+
 # Keyed merges: the winning version of every bar, and what each merge did to each key.
 
 CURRENT_BARS = Table("current_bars", RAW_PRICES.columns, Layout.DATES, key=BAR_KEY)
