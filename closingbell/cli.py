@@ -14,11 +14,14 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.catalogue import all_queries
+from closingbell.marts.prices import trade_dates
+from closingbell.marts.stocks import current_stocks
 from closingbell.plans import daily, maintenance
 from closingbell.plans.run import Run
+from closingbell.plans.withdrawals import withdraw_prices, withdrawal_report
 from closingbell.quality.log import QualityError
 from closingbell.serving import reads
-from closingbell.serving.publishing import publish_marts
+from closingbell.serving.publishing import deliver_verdicts, prepare_database, publish_marts, republish_dates
 from closingbell.session import build_session
 from closingbell.sources import files, tables
 from closingbell.sources.database import Database
@@ -87,6 +90,25 @@ def _compact(warehouse: str):
     return {"before": before, "after": after, "unused_folders": _open(warehouse).superseded(tables.RAW_PRICES)}
 
 
+def _withdraw(warehouse: str, load_dates: list[dt.date], url: str | None):
+    """Take the raw prices ingested on some days out, and restate the fact and the summary."""
+    stored, run = _open(warehouse), Run()
+    _read(warehouse, tables.RAW_PRICES)
+    has_dimension = stored.has(tables.DIM_STOCK)
+    stocks = stored.read(tables.DIM_STOCK) if has_dimension else current_stocks(stored.read(tables.RAW_LISTINGS))
+    withdrawn = withdraw_prices(stored, load_dates, stocks, run)
+    if url:
+        republish_dates(Database(_spark(), url), stored, trade_dates(stored.read(tables.RESTATED_BARS)))
+    bars = dict(withdrawal_report(stored, run.load_id).groupBy("action").count().collect())
+    return {"withdrawn": withdrawn, "bars": bars, "unused_folders": stored.superseded(tables.RAW_PRICES)}
+
+
+def _prepare_database(warehouse: str, url: str):
+    """Create the served tables and indexes that a database lacks, and deliver the verdicts that it doesn't have."""
+    database, verdicts = Database(_spark(), url), _read(warehouse, tables.QUALITY_LOG)
+    return {"created": prepare_database(database), "delivered": deliver_verdicts(database, verdicts)}
+
+
 def _publish(warehouse: str, url: str, since: dt.date | None):
     """Publish the marts to keyed tables at a JDBC address, the fact and the summary date by date."""
     dimension, fact, summary = (_read(warehouse, mart) for mart in daily.MARTS)
@@ -207,6 +229,10 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_expire, "warehouse")
     command.add_argument("table", choices=[tables.RAW_LISTINGS.name, tables.RAW_PRICES.name])
     command.add_argument("before", type=dt.datetime.fromisoformat)
+    command = add(_withdraw, "warehouse")
+    command.add_argument("load_dates", nargs="+", type=dt.date.fromisoformat, metavar="load_date")
+    command.add_argument("--url", help="also correct the restated dates in the database at this JDBC address")
+    add(_prepare_database, "warehouse", "url")
     command = add(_publish, "warehouse", "url")
     command.add_argument("--since", type=dt.date.fromisoformat, help="leave earlier dates as they are")
     command = add(_export, "warehouse")

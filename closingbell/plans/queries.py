@@ -12,12 +12,13 @@ from closingbell.ingest.sectors import MEMBERSHIP
 from closingbell.marts.views import Views
 from closingbell.plans import daily, maintenance
 from closingbell.plans.listings import load_listing_pages, load_sector_pages, run_listing_job
-from closingbell.plans.prices import load_quotes, run_price_job
+from closingbell.plans.prices import load_quotes, rebuild_fact, run_price_job
 from closingbell.plans.run import Run
-from closingbell.plans.summary import publish_if_prices_pass, run_summary_job
+from closingbell.plans.summary import publish_if_prices_pass, run_summary_job, store_summary
+from closingbell.plans.withdrawals import withdraw_prices, withdrawal_report
 from closingbell.quality.audits import control_totals
 from closingbell.quality.log import QualityError
-from closingbell.runtime import in_parallel, scratch_path, small_frame
+from closingbell.runtime import checkpoint, in_parallel, scratch_path, small_frame
 from closingbell.sources import files, tables
 from closingbell.sources.folder import Folder
 from closingbell.sources.warehouse import Warehouse
@@ -148,6 +149,20 @@ def compact_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.RAW_PRICES)
 
 
+def withdraw_price_loads(
+    spark: SparkSession, data_dir: str, load_dates: Sequence[dt.date] = (dt.date(2025, 1, 15), dt.date(2025, 3, 21))
+) -> DataFrame:
+    """Withdraw some days' loads from a stored copy of the raw prices and its marts, and list the bars that change."""
+    warehouse, views, run = Warehouse.scratch(spark), Views(spark, data_dir), Run()
+    stocks, _ = in_parallel(
+        spark, lambda: checkpoint(views.stocks()), lambda: warehouse.create_missing(views, tables.RAW_PRICES)
+    )
+    rebuild_fact(warehouse)
+    store_summary(warehouse, warehouse.read(tables.FACT_DAILY_PRICE), stocks, run.clock)
+    withdraw_prices(warehouse, load_dates, stocks, run)
+    return withdrawal_report(warehouse, run.load_id)
+
+
 def load_raw_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the raw listings through CSV files into a warehouse, and return control totals of what arrived."""
     warehouse, dump = Warehouse.scratch(spark), scratch_path(spark, "dump")

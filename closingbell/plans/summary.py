@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,17 @@ def store_summary(warehouse: Warehouse, bars: DataFrame, stocks: DataFrame, cloc
     warehouse.replace_dates(MARKET_SUMMARY, market_summary(bars, stocks, clock))
 
 
+def restate_summary(warehouse: Warehouse, dates: Sequence[dt.date], stocks: DataFrame, clock: dt.datetime) -> None:
+    """Add up some dates of the stored fact again. A date or market that has no bars left loses its rows.
+
+    If `refresh_summary` keeps exact sums in this warehouse, they follow, so that it doesn't bring the old rows back.
+    """
+    bars = warehouse.read(FACT_DAILY_PRICE).where(on_dates(dates))
+    if warehouse.has(SUMMARY_TOTALS):
+        warehouse.replace_dates(SUMMARY_TOTALS, market_totals(bars, warehouse.read(SUMMED_STOCKS)), dates)
+    warehouse.replace_dates(MARKET_SUMMARY, market_summary(bars, stocks, clock), dates)
+
+
 def refresh_summary(warehouse: Warehouse, stocks: DataFrame, clock: dt.datetime) -> None:
     """Bring the whole summary in line with the stored fact and `stocks`, after a load was applied to the fact.
 

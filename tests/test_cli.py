@@ -33,6 +33,13 @@ def test_a_day_in_the_life_of_a_warehouse(run, small, tmp_path):
     assert run("summary", root)[0]["updated_at"] == "2025-03-24 18:00:00"
     assert {verdict["status"] for verdict in run("logs", root, "--status", "PASS")} == {"PASS"}
 
+    url = "jdbc:derby:memory:prepared;create=true"
+    prepared = run("prepare-database", root, url)
+    assert len(prepared["created"]) == 6 and prepared["delivered"] > 7
+    assert run("prepare-database", root, url) == {"created": [], "delivered": 0}
+    assert run("withdraw", root, "2025-03-24", "--url", url)["bars"]["removed"] > 0
+    assert run("summary", root)[0]["trade_date"] < "2025-03-24"
+
     sizes = run("compact", root)
     assert sizes["after"] < sizes["before"] and sizes["unused_folders"]
     assert len(run("publish", root, "jdbc:derby:memory:served;create=true", "--since", "2025-03-20")["published"]) == 3
