@@ -18,8 +18,6 @@ from closingbell.llm.tables import stored
 from closingbell.operators.ordered import look_back
 from closingbell.operators.skew import lookup_join
 
-TURNS_PER_PART = 4096
-
 _HALVES = ("hash_a", "hash_b")
 
 
@@ -70,12 +68,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return kept.select("conversation.conv_id", "position", "role", "text", "copies")
 
 
-def render(turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def render(turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: int | None = None) -> DataFrame:
     """Render what `maximal_conversations` returns as one `text` per conversation.
 
     `trained_spans` are the code point ranges, from 0 and without the end, of the trained role's texts with their
-    closing markers: a loss mask. A conversation of more than `turns_per_part` turns goes on in further rows,
-    numbered by `part`, so that no row grows without bound.
+    closing markers: a loss mask. A conversation of any length is one row, whose `part` is 0. Only if
+    `turns_per_part` is given does a longer one go on in further parts.
 
     Turns are rendered unchanged. `has_markers` tells that one of them holds the template's own markers, which a
     tokenizer would take for the end of a turn; such rows are best left out of training.
@@ -84,7 +82,7 @@ def render(turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: i
     body = F.concat("text", F.lit(template.after_text))
     rendered = turns.select(
         "conv_id",
-        F.floor(F.col("position") / turns_per_part).alias("part"),
+        (F.floor(F.col("position") / turns_per_part) if turns_per_part else F.lit(0).cast("long")).alias("part"),
         "position",
         "copies",
         F.concat(F.lit(template.before_role), role, F.lit(template.after_role), body).alias("rendered"),

@@ -81,3 +81,9 @@ def test_turns_that_imitate_the_template_are_flagged(spark):
 
 def test_no_turns(spark):
     assert render(maximal_conversations(log(spark, []))).count() == 0
+
+
+def test_a_conversation_of_any_length_is_one_row(spark):
+    turns = [(1, n, "assistant" if n % 2 else "user", str(n)) for n in range(6001)]
+    (row,) = render(maximal_conversations(log(spark, turns))).collect()
+    assert (row.n_turns, row.text, len(row.trained_spans)) == (6001, brute_force(turns)[0][2], 3000)
