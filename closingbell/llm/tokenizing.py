@@ -1,4 +1,7 @@
-"""Encoding whole columns of text with a `tokenizers` vocabulary file."""
+"""Encoding whole columns of text with a `tokenizers` vocabulary file.
+
+That package is imported only when a vocabulary is read, so the other operators work without it.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,6 @@ import os
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from closingbell.llm.ragged import as_lists, as_strings, offsets_of, run_sums, string_bytes
 from closingbell.llm.texts import chunks
@@ -35,6 +36,8 @@ class Vocabulary:
 
     def __init__(self, spark: SparkSession, name: str = DEFAULT_FILE, folder: str | None = None):
         """Read the file `name` from `folder`, by default the one that `TOKENIZER_DIR` names."""
+        from tokenizers import Tokenizer
+
         tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -121,6 +124,8 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -
 
 
 def _splits_at_words(definition: dict) -> bool:
+    from tokenizers.pre_tokenizers import ByteLevel
+
     def survives_cutting(token: dict) -> bool:
         whole = len(_word_cuts(*string_bytes(pa.array([f"a{token['content']}a"])), _STARTS_VISIBLE)) == 2
         return whole and not (token["lstrip"] or token["rstrip"] or token["single_word"])

@@ -2,6 +2,8 @@
 
 import math
 import os
+import subprocess
+import sys
 import zlib
 from fractions import Fraction
 from itertools import accumulate
@@ -122,3 +124,8 @@ def test_an_empty_store_has_no_keys_and_no_store_is_overwritten(spark, vocabular
     assert store.get(1) is None and read_documents(stored_keys(spark, store), store).count() == 0
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, ["a"]), store.location, vocabulary, 2)
+
+
+def test_the_queries_import_without_the_tokenizers_package():
+    code = f"import sys; sys.path = {sys.path!r}; sys.modules['tokenizers'] = None; import closingbell.llm.queries"
+    subprocess.run([sys.executable, "-c", code], check=True)
