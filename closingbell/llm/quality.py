@@ -3,6 +3,9 @@
 A line is described by its own shape (kinds of characters, word lengths, repetition) and by that of the lines
 just before and after it. A document's score is the probability of "good", by forward-backward, averaged over
 its lines by their length. The features name no word, so one model serves all languages that use spaces.
+
+Features are worked out for a window of lines at a time, so a text of millions of lines needs only some hundred bytes
+for each. Repetition is still judged across the whole text, and the chain runs over all its lines.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 from closingbell.llm.crf import fit_chains, forward_backward
 from closingbell.llm.examples import drawn_rows, excerpts
 from closingbell.llm.hashing import GOLDEN, hash_strings, mix
-from closingbell.llm.ragged import as_lists, owners, run_sums, string_bytes
-from closingbell.llm.texts import ALL_BUT_SPACE, per_text, split_words, without_empty
+from closingbell.llm.ragged import as_lists, is_among, owners, run_sums, string_bytes
+from closingbell.llm.texts import ALL_BUT_SPACE, chunks, per_text, split_words, without_empty
 
 KEEP_FROM = 0.5
 
@@ -32,6 +35,10 @@ _KIND_OF_BYTE = np.array(
 )
 _SENTENCE_ENDS = np.frombuffer(b".!?\"'", np.uint8)
 _SHORT_WORD = 3
+# The shares of the kinds, seven more features of the line alone, and two of what it repeats from its whole text.
+_FEATURES = len(_KINDS) + 2 + 7 + 2
+_WINDOW_LINES = 8192
+_WINDOW_BYTES = 1 << 20
 _STEP_QUANTILES = (0.005, 0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98, 0.995)
 _DOCUMENTS_PER_CHAIN = 2
 _FIT_STEPS = 120
@@ -48,12 +55,19 @@ class QualityModel:
     transitions: np.ndarray
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        features, sizes, lengths = _describe_lines(texts)
-        lines = _LineFeatures(features, lengths, self.center, self.scale, self.thresholds)
-        good = forward_backward(lines.emit(self.weights), self.transitions, lengths)[0][:, 1]
+        lines, lengths = _lines_of(texts)
+        good = forward_backward(self._potentials(lines, lengths), self.transitions, lengths)[0][:, 1]
+        sizes = pc.binary_length(lines).to_numpy()
         score = run_sums(good * sizes, lengths) / np.maximum(run_sums(sizes, lengths), 1)
         return pa.StructArray.from_arrays([score.clip(0, 1), as_lists(good, lengths)], ["score", "line_scores"])
 
+    def _potentials(self, lines: pa.Array, lengths: np.ndarray) -> np.ndarray:
+        features, terms = _describe_lines(lines, lengths), np.empty((len(lines), 3 * 2), np.float32)
+        for start in range(0, len(lines), _WINDOW_LINES):
+            window = slice(start, start + _WINDOW_LINES)
+            terms[window] = _terms(_coded(features[window], self.center, self.scale, self.thresholds), self.weights)
+        return _with_neighbours(terms, _adjacent(lengths))
+
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_lines: int = 24) -> QualityModel:
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, quality), where 1 is good and 0 is bad.
@@ -69,16 +83,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, m
     labelled = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
 
     def excerpt(texts: pa.Array) -> pa.Array:
-        features, _, lengths = _describe_lines(texts)
+        lines, lengths = _lines_of(texts)
         kept, kept_lengths = excerpts(texts, lengths, max_lines)
-        return as_lists(features[kept].ravel(), kept_lengths * features.shape[1])
+        return as_lists(_describe_lines(lines, lengths)[kept].ravel(), kept_lengths * _FEATURES)
 
     drawn = drawn_rows(docs, labelled, F.xxhash64("doc_id"), max_documents)
     sample = drawn.select("draw", "label", per_text(excerpt, "array<float>", "text").alias("lines"))
     sample = sample.toArrow().sort_by("draw")
-    width = _describe_lines(pa.array([""]))[0].shape[1]
-    features = pc.list_flatten(sample["lines"]).to_numpy().reshape(-1, width)
-    return _fit(features, pc.list_value_length(sample["lines"]).to_numpy() // width, sample["label"].to_numpy())
+    features = pc.list_flatten(sample["lines"]).to_numpy().reshape(-1, _FEATURES)
+    return _fit(features, pc.list_value_length(sample["lines"]).to_numpy() // _FEATURES, sample["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -104,53 +117,76 @@ def _fit(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> Quali
     seen = features if len(features) else np.zeros((1, features.shape[1]), np.float32)
     coding = seen.mean(axis=0), np.maximum(seen.std(axis=0), 0.1), np.quantile(seen, _STEP_QUANTILES, axis=0)
     chains = np.bincount(owners(lengths) // _DOCUMENTS_PER_CHAIN)
-    lines, line_labels = _LineFeatures(features, chains, *coding), np.repeat(labels, lengths).astype(int)
-    shape = (3 * lines.coded.shape[1], 2)
-    fitted = fit_chains(lines.emit, lines.collect, shape, line_labels, chains, _FIT_STEPS, rate=0.05)
-    return QualityModel(*coding, *fitted)
+    coded, adjacent = _coded(features, *coding), _adjacent(chains)
+
+    def emit(weights: np.ndarray) -> np.ndarray:
+        return _with_neighbours(_terms(coded, weights), adjacent)
 
+    def collect(residuals: np.ndarray) -> np.ndarray:
+        of_next, of_previous = np.zeros((2, *residuals.shape))
+        of_next[:-1], of_previous[1:] = residuals[1:] * adjacent, residuals[:-1] * adjacent
+        return np.vstack(np.hsplit(coded.T @ np.hstack([residuals, of_next, of_previous], dtype=np.float32), 3))
 
-class _LineFeatures:
-    """The lines-by-features matrix: a line's coded features, then those of its two neighbours in the chain."""
+    shape, line_labels = (3 * coded.shape[1], 2), np.repeat(labels, lengths).astype(int)
+    return QualityModel(*coding, *fit_chains(emit, collect, shape, line_labels, chains, _FIT_STEPS, rate=0.05))
 
-    def __init__(
-        self, features: np.ndarray, lengths: np.ndarray, center: np.ndarray, scale: np.ndarray, thresholds: np.ndarray
-    ):
-        steps = (features > threshold for threshold in thresholds)
-        self.coded = np.hstack([np.ones((len(features), 1)), (features - center) / scale, *steps], dtype=np.float32)
-        self.adjacent = (np.diff(owners(lengths)) == 0)[:, None]
 
-    def emit(self, weights: np.ndarray) -> np.ndarray:
-        own, as_previous, as_next = np.hsplit(self.coded @ np.hstack(np.vsplit(weights, 3), dtype=np.float32), 3)
-        own[1:] += as_previous[:-1] * self.adjacent
-        own[:-1] += as_next[1:] * self.adjacent
-        return own
+def _coded(features: np.ndarray, center: np.ndarray, scale: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    steps = (features > threshold for threshold in thresholds)
+    return np.hstack([np.ones((len(features), 1)), (features - center) / scale, *steps], dtype=np.float32)
 
-    def collect(self, residuals: np.ndarray) -> np.ndarray:
-        of_next, of_previous = np.zeros((2, *residuals.shape))
-        of_next[:-1], of_previous[1:] = residuals[1:] * self.adjacent, residuals[:-1] * self.adjacent
-        return np.vstack(np.hsplit(self.coded.T @ np.hstack([residuals, of_next, of_previous], dtype=np.float32), 3))
+
+def _terms(coded: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What each line adds to the two labels' scores: for itself, for the line after it, and for the one before."""
+    return coded @ np.hstack(np.vsplit(weights, 3), dtype=np.float32)
 
 
-def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features and the bytes of every non-blank line, and how many such lines each text has."""
+def _with_neighbours(terms: np.ndarray, adjacent: np.ndarray) -> np.ndarray:
+    own, as_previous, as_next = np.hsplit(terms, 3)
+    scores = own.copy()
+    scores[1:] += as_previous[:-1] * adjacent
+    scores[:-1] += as_next[1:] * adjacent
+    return scores
+
+
+def _adjacent(lengths: np.ndarray) -> np.ndarray:
+    return (np.diff(owners(lengths)) == 0)[:, None]
+
+
+def _lines_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The trimmed lines that aren't blank, and how many each text has."""
     pieces = pc.split_pattern(texts.fill_null(""), "\n")
-    lines, lengths = without_empty(pc.ascii_trim_whitespace(pieces.flatten()), pieces.value_lengths().to_numpy())
+    return without_empty(pc.ascii_trim_whitespace(pieces.flatten()), pieces.value_lengths().to_numpy())
+
+
+def _describe_lines(lines: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """Every line's features. Between windows only hashes are kept, to find what a text repeats."""
+    features, text_of_line = np.empty((len(lines), _FEATURES), np.float32), mix(owners(lengths))
+    windows, counts, triples, wholes = chunks(lines, _WINDOW_BYTES, _WINDOW_BYTES // _WINDOW_LINES), [], [], []
+    for window in windows:
+        features[window, :-2], words, hashes = _describe_window(lines[window])
+        counts.append(words.astype(np.int32))
+        triples.append(hashes + np.repeat(text_of_line[window], words))
+        wholes.append(hash_strings(lines[window]) + text_of_line[window])
+    repeated_triples, repeated_lines = _repeated(triples), _repeated(wholes)
+    for window, words, own_triples, own_lines in zip(windows, counts, triples, wholes, strict=True):
+        features[window, -2] = run_sums(is_among(own_triples, repeated_triples), words) / words
+        features[window, -1] = is_among(own_lines, repeated_lines)
+    return features
+
+
+def _describe_window(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of each line alone, its number of words, and a hash of each word with the two before it."""
     data, offsets = string_bytes(lines)
-    sizes, kinds, text_of_line = np.diff(offsets), _KIND_OF_BYTE[data], mix(owners(lengths))
-    width = len(_KINDS) + 2
+    sizes, kinds, width = np.diff(offsets), _KIND_OF_BYTE[data], len(_KINDS) + 2
     by_kind = np.bincount(owners(sizes) * width + kinds, minlength=len(sizes) * width).reshape(-1, width)
 
     words, counts = split_words(lines, ALL_BUT_SPACE)
     hashes, line_of_word = hash_strings(words), owners(counts)
     previous = _shifted(hashes, line_of_word, 1)
     triples = (_shifted(hashes, line_of_word, 2) * GOLDEN + previous) * GOLDEN + hashes
-    word_marks = (
-        pc.binary_length(words).to_numpy() <= _SHORT_WORD,
-        hashes == previous,
-        _is_repeated(hashes + mix(line_of_word)),
-        _is_repeated(triples + text_of_line[line_of_word]),
-    )
+    is_short = pc.binary_length(words).to_numpy() <= _SHORT_WORD
+    word_marks = is_short, hashes == previous, _is_repeated(hashes + mix(line_of_word))
     features = [
         *np.sqrt(by_kind / sizes[:, None]).T,
         *(run_sums(marks, counts) / counts for marks in word_marks),
@@ -158,9 +194,15 @@ def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         np.log(sizes / counts),
         np.isin(data[offsets[1:] - 1], _SENTENCE_ENDS),
         kinds[offsets[:-1]] == _KINDS.index(string.ascii_lowercase),
-        _is_repeated(hash_strings(lines) + text_of_line),
     ]
-    return np.column_stack(features).astype(np.float32), sizes, lengths
+    return np.column_stack(features), counts, triples
+
+
+def _repeated(hashes: list[np.ndarray]) -> np.ndarray:
+    """The values, in order, that occur more than once in all the arrays together."""
+    ordered = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    ordered.sort()
+    return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
 
 
 def _shifted(hashes: np.ndarray, line_of_word: np.ndarray, distance: int) -> np.ndarray:

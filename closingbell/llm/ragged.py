@@ -30,9 +30,17 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of equal neighbours."""
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [len(values) > 0]]))
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of neighbours that are equal in all columns."""
+    differs = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(np.concatenate([[True], differs, [len(columns[0]) > 0]]))
+
+
+def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """For each value, whether a sorted array holds it."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -41,9 +41,13 @@ def without_empty(strings: pa.Array, lengths: np.ndarray) -> tuple[pa.Array, np.
     return strings.filter(filled), run_sums(filled, lengths)
 
 
-def chunks(values: pa.Array, size: int = _CHUNK_BYTES) -> list[slice]:
-    """Cut a string or binary column between rows, into pieces of at most `size` bytes and one more value."""
-    return [slice(*ends) for ends in pairwise(run_bounds(string_bytes(values)[1][:-1] // size))]
+def chunks(values: pa.Array, size: int = _CHUNK_BYTES, row_bytes: int = 0) -> list[slice]:
+    """Cut a string or binary column between rows, into pieces of at most `size` bytes and one more value.
+
+    Each row counts for `row_bytes` beside its own.
+    """
+    before = string_bytes(values)[1][:-1] + row_bytes * np.arange(len(values))
+    return [slice(*ends) for ends in pairwise(run_bounds(before // size))]
 
 
 def per_text(

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from itertools import pairwise, product
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ ODD_TEXTS = (None, "", " \t\n\r ", "\n\n", "!!! ???", "x", "Ünï 字 🙂 z\x0
 
 # Names that the operators use for columns of their own.
 _OWN_NAMES = "score block row key draw size copies count label kept text_ class_id position version found trained"
+_OWN_NAMES += " phrase words word n scan labels detections range next guest"
 
 
 def split_words(text: str | None, pattern: str = ALPHANUMERIC) -> list[str]:
@@ -59,3 +62,12 @@ def by_id(result: DataFrame) -> dict:
 def runs_python(result: DataFrame) -> bool:
     plan = result._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("Python", "Arrow", "Pandas"))
+
+
+def enumerated_marginals(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Each position's label probabilities in one short chain, by summing over all its labellings."""
+    marginals, positions = np.zeros(scores.shape), np.arange(len(scores))
+    for labels in product(range(len(transitions)), repeat=len(scores)):
+        total = scores[positions, labels].sum(dtype=float) + sum(float(transitions[move]) for move in pairwise(labels))
+        marginals[positions, labels] += np.exp(total)
+    return marginals / marginals.sum(axis=1, keepdims=True)

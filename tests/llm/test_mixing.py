@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from closingbell.llm import queries
 from closingbell.llm.mixing import apply_mix, count_copies, cycling_weights, measure, plan_mix
@@ -59,6 +60,21 @@ def test_budgets_are_nested_and_met_through_caps_and_refinement(spark):
     assert set(count_copies(sizes, plan_mix(sizes.repartition(7), table, budgets)).collect()) == set(counted)
 
 
+def test_the_documents_taken_are_those_of_a_running_sum_in_hash_order(spark):
+    records = [(n, ["a", "a", "a", "b", None][n % 5], n * n % 41) for n in range(6000)]
+    sizes, weights = small_frame(spark, records, "doc_id bigint, source string, size bigint"), {"a": 1, "b": 2, None: 3}
+    hashes = dict(sizes.select("doc_id", F.xxhash64(F.lit("mix"), F.col("doc_id").cast("string"))).collect())
+    totals = {source: sum(size for _, own, size in records if own == source) for source in weights}
+
+    expected = {}
+    for source, target in reshared(totals, weights).items():
+        passes, left = divmod(round(target), totals[source])
+        for _, doc_id, size in sorted((hashes[n] % 2**64, n, size) for n, own, size in records if own == source):
+            expected[doc_id], left = size * (passes + (2 * left >= size)), left - size
+    counted = count_copies(sizes, plan_mix(sizes, cycling_weights(sizes, (1, 2, 3))))
+    assert dict(rows(counted, "doc_id", "taken")) == expected
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     sizes = measure(documents(spark, [{"source": source} for source in ["b", None, "B", "é", "a", "a"]]))
     assert dict(cycling_weights(sizes, (1, 2, 3)).collect()) == {"B": 1, "a": 2, "b": 3, "é": 1, None: 2}

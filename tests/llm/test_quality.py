@@ -1,9 +1,16 @@
+import math
+import re
+import tracemalloc
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from closingbell.llm import queries
+from closingbell.llm import quality, queries
 from closingbell.llm.quality import fit_quality, keep_good, score_quality
 from closingbell.llm.tables import LABELS
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, junk, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, enumerated_marginals, junk, prose, with_clashing_columns
 from tests.support import frame, read_records, rows
 
 
@@ -18,9 +25,9 @@ def model(spark):
 def test_held_out_documents_are_classified_well(spark, large):
     scored, labels = by_id(queries.quality_scores(spark, large)), read_records(large, "labels")
     assert len(scored) == len(read_records(large, "documents"))
-    for quality in (0, 1):
-        judged = [scored[label["doc_id"]] for label in labels if label["quality"] == quality]
-        right = [row.predicted == quality for row in judged if row.held_out]
+    for mark in (0, 1):
+        judged = [scored[label["doc_id"]] for label in labels if label["quality"] == mark]
+        right = [row.predicted == mark for row in judged if row.held_out]
         assert sum(right) / len(right) > 0.97
 
 
@@ -32,6 +39,48 @@ def test_a_score_is_the_mean_of_its_lines_by_length(spark, model):
     assert row.score == pytest.approx(sum(a * b for a, b in zip(sizes, row.line_scores, strict=True)) / sum(sizes))
 
 
+def plain_features(lines: list[bytes]) -> np.ndarray:
+    def triples(line):
+        words = [None, None, *line.lower().split()]
+        return list(zip(words, words[1:], words[2:], strict=False))
+
+    in_text, described = Counter(triple for line in lines for triple in triples(line)), []
+    for line in lines:
+        kinds = [len(re.findall(kind, line)) for kind in (rb"[a-z] [A-Z] \d \s [.,] [!?] [;:'\"()-]").split()]
+        wide, words = sum(byte > 127 for byte in line), line.lower().split()
+        shares = np.sqrt(np.array([*kinds, len(line) - sum(kinds) - wide, wide]) / len(line))
+        marks = [(len(word) <= 3, word == before, words.count(word) > 1) for _, before, word in triples(line)]
+        shape = math.log(len(words)), math.log(len(line) / len(words)), line[-1] in b".!?\"'", line[:1].islower()
+        repeats = np.mean([in_text[triple] > 1 for triple in triples(line)]), lines.count(line) > 1
+        described.append([*shares, *np.mean(marks, axis=0), *shape, *repeats])
+    return np.array(described, np.float32)
+
+
+def test_scores_equal_plain_features_summed_over_every_labelling(model, monkeypatch):
+    monkeypatch.setattr(quality, "_WINDOW_LINES", 2)
+    texts = ["x", f"{prose(7, 2, 6)}\n\n {junk(8, 1)}\nBuy buy now now, 50% OFF!\né 🙂\nBuy buy now", "a b c\nD.\na b c"]
+    for text, judged in zip(texts, model(pa.array(texts)).to_pylist(), strict=True):
+        lines = [line.strip() for line in text.encode().split(b"\n") if line.strip()]
+        features = plain_features(lines)
+        coded = [[1, *(own - model.center) / model.scale, *(own > model.thresholds).flat] for own in features]
+        absent = [[0] * len(coded[0])]
+        neighbourhoods = np.hstack([coded, absent + coded[:-1], coded[1:] + absent])
+        good = enumerated_marginals(neighbourhoods @ model.weights, model.transitions)[:, 1]
+        assert judged["line_scores"] == pytest.approx(good, rel=1e-3)
+        assert judged["score"] == pytest.approx(np.average(good, weights=list(map(len, lines))), rel=1e-3)
+
+
+def test_a_million_short_lines_are_scored_whole_in_little_memory(model):
+    texts = pa.array(["\n".join(str(number % 10_000) for number in range(1_000_000))])
+    tracemalloc.start()
+    try:
+        judged, (_, peak) = model(texts), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # Arrow's buffers aren't traced. They hold a few copies of the 5 MB text.
+    assert len(judged[0]["line_scores"]) == 1_000_000 and peak < 160e6
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     (row,) = score_quality(documents(spark, [f"{prose(1, 4000)}\n{junk(2, 8000)}"]), model).collect()
     assert (len(row.line_scores), row.predicted) == (12_000, 0)
