@@ -3,35 +3,38 @@
 A word's features are its prefixes and suffixes of up to three characters, its character n-grams of up to four,
 and its rank in each language's lexicon of frequent words. Learned transitions let a word that several
 languages share take the language of its neighbours.
+
+Words are the runs of Unicode letters and marks. In scripts that are written without spaces, each letter is a word.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.llm.crf import fit_chains, forward_backward
 from closingbell.llm.examples import drawn_rows, excerpts
-from closingbell.llm.hashing import GOLDEN, bucket_of
+from closingbell.llm.hashing import GOLDEN, bucket_of, hash_strings
 from closingbell.llm.ragged import as_lists, offsets_of, owners, ranges, run_bounds, run_sums
+from closingbell.llm.ranking import leading_rows
 from closingbell.llm.texts import LETTERS, chunks, per_text, split_words
 from closingbell.operators.skew import lookup_join
 
 UNDETERMINED = "und"
 
 _RESULT = "lang_pred string, score double, spans array<struct<lang: string, first_word: bigint, n_words: bigint>>"
+# Those scripts, and the long-vowel mark that both kana share.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\x{30FC}]"
 _LONGEST_GRAM = 4
 _GRAM_BUCKETS = 1 << 16
 # A lexicon feature tells whether a word is among a language's first 10, 100 or 1000 words.
 _RANK_TIERS = (10, 100, 1000)
-_MERGED_AT_ONCE = 32
 _EXCERPTS_PER_CHAIN = 3
 _FIT_STEPS = 40
 _COUNTED_BYTES = 8 << 20
@@ -40,7 +43,7 @@ _LABELLED_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words of all languages, with a 0/1 row for each that marks its tier in every language."""
+    """The hashes of all languages' frequent words, with a 0/1 row for each that marks its tier in every language."""
 
     words: pa.Array
     marks: np.ndarray
@@ -57,25 +60,22 @@ class LanguageModel:
         words, lengths = _lettered_words(texts)
         scores = _WordFeatures(words, self.lexicon).emit(self.weights)
         marginals, _ = forward_backward(scores, self.transitions, lengths)
-        shares = run_sums(marginals, lengths) / np.maximum(lengths, 1)[:, None]
+        letters = pc.utf8_length(words.dictionary).to_numpy().astype(np.float32)[words.indices.to_numpy(), None]
+        shares = run_sums(marginals * letters, lengths) / np.maximum(run_sums(letters, lengths), 1)
         names = pa.array([*self.languages, UNDETERMINED])
         predicted = names.take(np.where(lengths > 0, shares.argmax(axis=1), len(self.languages)))
         columns = [predicted, shares.max(axis=1).clip(0, 1), _spans(marginals.argmax(axis=1), lengths, names)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
 
 
-def fit_languages(
-    docs: DataFrame, max_documents: int = 6000, max_words: int = 24, max_letters: int = 64
-) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_documents: int = 6000, max_words: int = 24) -> LanguageModel:
     """Learn from the rows of `docs` (doc_id, text, lang) that have a language.
 
     The lexicons are counted over all those rows. The weights are fitted on a sample: `max_documents` documents,
     drawn by hash and about equally from all languages, and of each a run of at most `max_words` words from
     anywhere in it. The runs are spliced in threes, which teaches the transitions what a switch looks like.
 
-    In a script without spaces one word can be a whole text. So that sample and model stay bounded, the sample holds
-    at most `max_letters` characters of a word, and a longer word is known by its n-grams, not by a lexicon entry.
-    With nothing to learn from, the only language is `und`.
+    Words count whole, however long. With nothing to learn from, the only language is `und`.
     """
     known = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").alias("label"))
     labelled = lookup_join(known.select("doc_id", "label"), known.groupBy("label").count(), ["label"])
@@ -84,7 +84,7 @@ def fit_languages(
     def excerpt(texts: pa.Array) -> pa.Array:
         words, lengths = _lettered_words(texts)
         kept, kept_lengths = excerpts(texts, lengths, max_words)
-        return as_lists(pc.utf8_slice_codeunits(words.take(kept).dictionary_decode(), 0, max_letters), kept_lengths)
+        return as_lists(words.take(kept).dictionary_decode(), kept_lengths)
 
     sample = drawn.select("draw", "label", per_text(excerpt, "array<string>", F.make_valid_utf8("text")).alias("words"))
     sample = sample.toArrow().sort_by("draw")
@@ -92,7 +92,7 @@ def fit_languages(
     lengths = pc.list_value_length(sample["words"]).to_numpy()
     labels = np.repeat(pc.index_in(sample["label"], pa.array(languages)).to_numpy(), lengths)
 
-    lexicon = _count_lexicon(known, languages, max_letters)
+    lexicon = _count_lexicon(known, languages)
     features = _WordFeatures(pc.list_flatten(sample["words"]).combine_chunks().dictionary_encode(), lexicon)
     shape = (_GRAM_BUCKETS + lexicon.marks.shape[1], len(languages))
     chains = np.bincount(owners(lengths) // _EXCERPTS_PER_CHAIN)
@@ -103,10 +103,10 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Give every row its `doc_id`, `lang_pred`, `score`, and the `spans` of consecutive words in one language.
 
-    `lang_pred` is the language with the largest expected share of the text's words, the first by name on a tie,
-    and `score` is that share. Words are counted from 0, among those that hold a letter. A text that is null or
-    has no letter gets `und`, 0 and no spans. Texts are labelled whole, each on its own, so repeated rows
-    repeat and no rows give none. Other columns are ignored.
+    `lang_pred` is the language with the largest expected share of the text's letters, the first by name on a tie,
+    and `score` is that share. Words are counted from 0. A text that is null or has no letter gets `und`, 0 and no
+    spans. Texts are labelled whole, each on its own, so repeated rows repeat and no rows give none. Other columns
+    are ignored.
     """
     labelled = per_text(model, _RESULT, F.make_valid_utf8("text"), _LABELLED_BYTES)
     return docs.select("doc_id", labelled.alias("labelled")).select("doc_id", "labelled.*")
@@ -117,7 +117,7 @@ class _WordFeatures:
 
     def __init__(self, words: pa.DictionaryArray, lexicon: Lexicon):
         self.codes = words.indices.to_numpy()
-        found = pc.index_in(words.dictionary, lexicon.words).fill_null(-1).to_numpy()
+        found = pc.index_in(hash_strings(words.dictionary), lexicon.words).fill_null(-1).to_numpy()
         self.listed = np.flatnonzero(found >= 0)
         self.marks = lexicon.marks[found[self.listed]]
 
@@ -144,15 +144,22 @@ class _WordFeatures:
 
 
 def _lettered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The lower-cased words that hold a letter, and how many each text has."""
-    words, lengths = split_words(texts, LETTERS)
-    coded = words.dictionary_encode()
-    lettered = pc.match_substring_regex(coded.dictionary, r"\pL").take(coded.indices).to_numpy(zero_copy_only=False)
-    kept = pa.DictionaryArray.from_arrays(coded.indices.filter(lettered), pc.utf8_lower(coded.dictionary))
-    return kept, run_sums(lettered, lengths)
+    """The lower-cased words, and how many each text has.
+
+    Texts are first cut at ASCII characters, which is fast, and then only the distinct runs by the rules of Unicode.
+    """
+    runs, lengths = split_words(texts, LETTERS)
+    runs = runs.dictionary_encode()
+    spaced = pc.replace_substring_regex(pc.utf8_lower(runs.dictionary), r"[^\pL\pM]+", " ")
+    pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(spaced, rf"{_UNSPACED}\pM*", r" \0 "))
+    lettered = pc.match_substring_regex(pieces.flatten(), r"\pL").to_numpy(zero_copy_only=False)
+    words, sizes = pieces.flatten().filter(lettered).dictionary_encode(), pieces.value_lengths().to_numpy()
+
+    sizes, run = run_sums(lettered, sizes), runs.indices.to_numpy()
+    return words.take(ranges(offsets_of(sizes)[run], sizes[run])), run_sums(sizes[run], lengths)
 
 
-def _count_lexicon(known: DataFrame, languages: tuple[str, ...], max_letters: int) -> Lexicon:
+def _count_lexicon(known: DataFrame, languages: tuple[str, ...]) -> Lexicon:
     names = pa.array(languages)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,31 +170,19 @@ def _count_lexicon(known: DataFrame, languages: tuple[str, ...], max_letters: in
                 keys = words.indices.to_numpy().astype(np.int64) * len(names) + language
                 keys, counts = np.unique(keys, return_counts=True)
                 word, language = np.divmod(keys, len(names))
-                yield pa.record_batch({"language": language, "word": words.dictionary.take(word), "uses": counts})
+                hashes = hash_strings(words.dictionary).view(np.int64)
+                yield pa.record_batch({"language": language, "word": hashes[word], "uses": counts})
 
     texts = known.where(F.col("label").isin(*languages)).select("label", F.make_valid_utf8("text").alias("text"))
-    counts = texts.mapInArrow(count, "language bigint, word string, uses bigint").where(F.length("word") <= max_letters)
+    counts = texts.mapInArrow(count, "language bigint, word bigint, uses bigint")
     totals = counts.groupBy("language", "word").agg(F.sum("uses").alias("uses"))
-    frequent = _most_used(totals).toArrow()
+    frequent = leading_rows(totals, "language", [F.desc("uses"), "word"], _RANK_TIERS[-1]).toArrow()
 
     words = frequent["word"].combine_chunks().dictionary_encode()
     tier = np.searchsorted(_RANK_TIERS, frequent["rank"].to_numpy())
     marks = np.zeros((len(words.dictionary), len(languages) * len(_RANK_TIERS)), bool)
     marks[words.indices.to_numpy(), frequent["language"].to_numpy() * len(_RANK_TIERS) + tier] = True
-    return Lexicon(words.dictionary, marks)
-
-
-def _most_used(totals: DataFrame) -> DataFrame:
-    """Each language's most used words with their `rank`, from the best of each partition, merged a few at a time."""
-    rank = F.row_number().over(Window.partitionBy("language", "part").orderBy(F.desc("uses"), "word"))
-    ranked = totals.withColumn("part", F.spark_partition_id())
-    parts = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    while True:
-        parts = math.ceil(parts / _MERGED_AT_ONCE)
-        ranked = ranked.withColumn("part", F.col("part") % parts).withColumn("rank", rank)
-        ranked = ranked.where(F.col("rank") <= _RANK_TIERS[-1])
-        if parts == 1:
-            return ranked
+    return Lexicon(words.dictionary.view(pa.uint64()), marks)
 
 
 def _spans(labels: np.ndarray, lengths: np.ndarray, names: pa.Array) -> pa.ListArray:

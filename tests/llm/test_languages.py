@@ -1,10 +1,15 @@
 import random
+import re
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from closingbell.llm import queries
+from closingbell.llm.hashing import GOLDEN, hash_strings
 from closingbell.llm.languages import fit_languages, identify_languages
-from tests.llm.corpus import by_id, documents, with_clashing_columns, words
+from tests.llm.corpus import by_id, documents, enumerated_marginals, with_clashing_columns, words
 from tests.support import read_records, rows
 
 # The syllables of three made-up languages. The word "an" belongs to all.
@@ -15,11 +20,13 @@ def text(language: str, seed: int, count: int = 40) -> str:
     return " ".join(words(seed, count, LANGUAGES[language]))
 
 
+KNOWN = [{"text": text(lang, n), "lang": lang} for n, lang in enumerate(["aa"] * 300 + ["bb"] * 40 + ["cc"] * 40)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    known = [{"text": text(lang, n), "lang": lang} for n, lang in enumerate(["aa"] * 300 + ["bb"] * 40 + ["cc"] * 40)]
     odd = [{"text": None, "lang": "aa"}, {"text": text("aa", 0)}, {"doc_id": None, "text": "", "lang": "bb"}]
-    docs = with_clashing_columns(documents(spark, known + odd))
+    docs = with_clashing_columns(documents(spark, KNOWN + odd))
     return fit_languages(docs.union(docs), max_documents=100)
 
 
@@ -34,7 +41,8 @@ def test_a_switch_of_language_is_found_at_its_word(spark, model):
     switched = f"{text('aa', 900, 19)} kalomi SCHÜRTZ an an tzürsch жидыро {text('cc', 901, 5)}"
     (row,) = identify_languages(documents(spark, [switched]), model).collect()
     assert list(map(tuple, row.spans)) == [("aa", 0, 20), ("bb", 20, 4), ("cc", 24, 6)]
-    assert (row.lang_pred, row.score) == ("aa", pytest.approx(20 / 30, abs=0.03))
+    letters = [len(word) for word in switched.split()]
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(sum(letters[:20]) / sum(letters), abs=0.03))
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
@@ -61,14 +69,56 @@ def test_nothing_to_learn_from_leaves_every_text_undetermined(spark):
     assert identify_languages(documents(spark, []), unlearned).count() == 0
 
 
-def test_texts_without_spaces_are_learned_from_a_bounded_sample(spark):
-    def unspaced(seed, letters, length):
-        return "".join(random.Random(seed).choices(letters, k=length))
+def test_scores_equal_plain_features_summed_over_every_labelling(spark, model):
+    def hashed(word):
+        return hash_strings(pa.array([word])).view(np.int64)[0]
+
+    ranks = []
+    for lang in LANGUAGES:
+        uses = Counter(word for doc in KNOWN if doc["lang"] == lang for word in doc["text"].split())
+        ranked = sorted((-count, hashed(word), word) for word, count in uses.items())
+        ranks.append({word: rank for rank, (*_, word) in enumerate(ranked, 1)})
+
+    def features(word):
+        """The rows of the weights for the word's grams, of which those with a space are affixes, and for its ranks."""
+        padded = f" {word} \0\0\0"
+        for start in range(len(word) + 2):
+            gram = 0
+            for character in padded[start : start + 4]:
+                gram = (gram + ord(character) + 1) * int(GOLDEN) % 2**64
+                yield gram >> 48
+        for language, own in enumerate(ranks):
+            if word in own:
+                yield 2**16 + 3 * language + (own[word] > 10) + (own[word] > 100)
+
+    texts = ["an", "anan An", "x yz, q", "an KAlo—tzür an", "kaжи anananan ды an", "éa 12 ro"]
+    labelled = by_id(identify_languages(documents(spark, texts), model))
+    for doc_id, own in enumerate(texts, 1):
+        split = re.findall(r"[^\W\d]+", own.lower())
+        scores = np.array([model.weights[list(features(word))].sum(axis=0) for word in split])
+        shares = np.average(enumerated_marginals(scores, model.transitions), axis=0, weights=list(map(len, split)))
+        assert labelled[doc_id].lang_pred == model.languages[shares.argmax()]
+        assert labelled[doc_id].score == pytest.approx(shares.max(), abs=1e-4)
+
+
+def test_scripts_without_spaces_count_by_their_letters(spark):
+    def unspaced(seed, letters, sentences):
+        draw = random.Random(seed)
+        return "".join("".join(draw.choices(letters, k=20)) + draw.choice("。、\u3000") for _ in range(sentences))
 
     scripts = {"ja": "あいうえおかきくけこ", "zh": "天地人山水火木金土日"}
-    known = [{"text": unspaced(n, own, 200_000), "lang": lang} for lang, own in scripts.items() for n in range(10)]
-    model = fit_languages(documents(spark, known), max_letters=50)
-    assert len(model.lexicon.words) == 0
-    unknown = documents(spark, [unspaced(99, own, 100_000) for own in scripts.values()])
+    known = [{"text": unspaced(n, own, 10_000), "lang": lang} for lang, own in scripts.items() for n in range(10)]
+    model = fit_languages(documents(spark, known + KNOWN[:10]))
+    mixed = unspaced(98, scripts["zh"], 100) + "kalomi\u00a0lomika，mikalo—kalo miloka loka"
+    unknown = documents(spark, [*(unspaced(99, own, 5000) for own in scripts.values()), mixed])
     labelled = by_id(identify_languages(unknown, model))
-    assert [(labelled[n].lang_pred, round(labelled[n].score, 2)) for n in (1, 2)] == [("ja", 1), ("zh", 1)]
+    assert [(row.lang_pred, round(row.score, 2)) for row in labelled.values()] == [("ja", 1), ("zh", 1), ("zh", 0.98)]
+    assert list(map(tuple, labelled[3].spans)) == [("zh", 0, 2000), ("aa", 2000, 6)]
+
+
+def test_long_words_are_learned_whole(spark):
+    known = [{"text": "x" * 300 + ending * 5, "lang": ending} for ending in "pq" for _ in range(5)]
+    model = fit_languages(documents(spark, known))
+    assert len(model.lexicon.words) == 2
+    labelled = identify_languages(documents(spark, ["qqqq", "pppp"]), model)
+    assert rows(labelled, "doc_id", "lang_pred") == [(1, "q"), (2, "p")]
