@@ -1,16 +1,20 @@
-"""Shuffling one small entry per word or shingle of the corpus without paying for a Spark row each.
+"""Adding up one small entry per word or shingle across the corpus, and answering each, without a Spark row for each.
 
-Documents are dealt into blocks that fit a task. A task packs all its entries for one destination into one
-row, a parcel, holding a delta-coded Parquet table, and Spark shuffles the parcels. An entry then costs a few
-bytes instead of some thirty.
+Documents are dealt into blocks that fit a task. Every block is a node of a network, and every key has one of the
+nodes as its home. A node packs all its entries for another into one row, a parcel, which holds a small Parquet
+table, and Spark shuffles the parcels. An entry then costs a few bytes instead of some thirty.
+
+A node's number is read as digits, and each hop settles one digit of the home's number. Between hops, equal keys
+are added up. So however large the corpus, no task gets more than `fanOut` parcels, or entries for one key.
+Answers retrace the hops in the order of the entries, so they need no keys, and a node hears only of its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,106 +22,182 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from closingbell.llm.ragged import run_bounds
-from closingbell.llm.texts import chunks
+from closingbell.llm.ragged import owners, run_bounds, run_sums
+from closingbell.operators.skew import fingerprint, hot_keys
+from closingbell.runtime import checkpoint
 
-# The settings that give the bytes of text in a block, and the most parcels that a task cuts its entries into.
+# The settings that give the bytes of text in a block, and the most parcels that a task sends or gets in one hop.
 BLOCK_BYTES = "spark.closingbell.llm.blockBytes"
 FAN_OUT = "spark.closingbell.llm.fanOut"
 
-PARCELS = "to bigint, parcel binary"
+PARCELS = "to bigint, sender bigint, parcel binary"
 
 _DEFAULT_BLOCK_BYTES = 6 << 20
 _DEFAULT_FAN_OUT = 256
 _BYTES_PER_ROW = 16
-_RELAYED_BYTES = 4 << 20
+_ADDRESS = ("home", "key")
 
 Columns = dict[str, np.ndarray]
 
 
 def pack(**columns: np.ndarray) -> bytes:
-    """Numeric columns of equal length as one value. Sorted, constant and consecutive numbers take little room."""
-    coding = {n: "BYTE_STREAM_SPLIT" if c.dtype.kind == "f" else "DELTA_BINARY_PACKED" for n, c in columns.items()}
+    """Numeric columns of equal length as one value. An ascending `home` or `key` and small numbers take little room."""
+    coding = {name: "DELTA_BINARY_PACKED" if name in _ADDRESS else "BYTE_STREAM_SPLIT" for name in columns}
+    compression = {name: "none" if name in _ADDRESS else "zstd" for name in columns}
     plain = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
     sink = pa.BufferOutputStream()
-    pq.write_table(pa.table(columns), sink, compression="none", column_encoding=coding, **plain)
+    pq.write_table(pa.table(columns), sink, compression=compression, column_encoding=coding, **plain)
     return sink.getvalue().to_pybytes()
 
 
-def unpack(packed: pa.Array | pa.ChunkedArray) -> Columns:
+def unpack(packed: Iterable[pa.Scalar]) -> Columns:
     """The columns of one or more packed values, end to end."""
-    table = pa.concat_tables(pq.ParquetFile(value.as_buffer()).read(use_threads=False) for value in packed)
-    return {name: table[name].to_numpy() for name in table.column_names}
+    return _as_columns(_read(packed))
+
+
+def parcel_rows(to: Iterable[int], sender: int, packed: list[bytes]) -> pa.Table:
+    """Rows of `PARCELS`."""
+    nodes = pa.array(to, pa.int64()), pa.array([sender] * len(packed), pa.int64())
+    return pa.table([*nodes, pa.array(packed, pa.binary())], ["to", "sender", "parcel"])
+
+
+def replies_to(parcels: pa.Table, answers: Iterable[Columns]) -> pa.Table:
+    """Answer each of a node's parcels with columns that line up with its entries."""
+    return parcel_rows(parcels["sender"].to_numpy(), parcels["to"][0].as_py(), [pack(**own) for own in answers])
+
+
+def read_replies(replies: pa.Table) -> Columns:
+    """The answers that a node got, lined up with the entries that it sent."""
+    return unpack(replies.sort_by("sender")["parcel"])
+
+
+def by_node(rows: DataFrame, column: str = "to") -> GroupedData:
+    """Group rows by node, under column ids of their own so that they can meet rows that were made from them."""
+    return rows.toDF(*rows.columns).groupBy(column)
+
+
+class Inbox:
+    """The parcels that reached one `node`, as `entries` with distinct keys, in order, and their counts added up."""
+
+    def __init__(self, parcels: pa.Table):
+        tables = _read(parcels["parcel"])
+        self.parcels, self.node, self.sizes = parcels, parcels["to"][0].as_py(), [len(table) for table in tables]
+        arrived = _as_columns(tables)
+        order = np.lexsort((arrived["key"], arrived["home"])) if "home" in arrived else np.argsort(arrived["key"])
+        address = {name: arrived.pop(name)[order] for name in _ADDRESS if name in arrived}
+        bounds = run_bounds(*address.values())
+        copies = np.diff(bounds)
+        self.entries = {name: column[bounds[:-1]] for name, column in address.items()}
+        self.entries |= {name: run_sums(column[order], copies) for name, column in arrived.items()}
+        self.place = np.empty(len(order), np.int32)
+        self.place[order] = owners(copies)
+
+    def reply(self, **answers: np.ndarray) -> pa.Table:
+        """Tell every sender the `answers`, which line up with `entries`, for the keys that it sent."""
+        asked = np.split(self.place, np.cumsum(self.sizes)[:-1])
+        return replies_to(self.parcels, ({name: column[own] for name, column in answers.items()} for own in asked))
 
 
 @dataclass(frozen=True)
-class Route:
-    """The way to destinations numbered from 0.
+class Network:
+    """Nodes numbered from 0, whose numbers have one digit of each of the `radices`."""
 
-    With very many destinations a parcel would hold only an entry or two. Beyond `fan_out`, a parcel therefore
-    serves a range of destinations, and each further shuffle merges such parcels and narrows their range.
-    """
+    radices: tuple[int, ...]
 
-    destinations: int
-    fan_out: int
+    @classmethod
+    def of(cls, least_nodes: int, fan_out: int) -> Network:
+        """A network of at least so many nodes, with as few hops as `fan_out` allows."""
+        hops = next(hops for hops in count(1) if fan_out**hops >= least_nodes)
+        radix = next(radix for radix in count(1) if radix**hops >= least_nodes)
+        return cls((math.ceil(least_nodes / radix ** (hops - 1)), *[radix] * (hops - 1)))
 
     @property
-    def spans(self) -> list[int]:
-        """How many destinations a parcel serves in each shuffle."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.destinations:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
+    def nodes(self) -> int:
+        return math.prod(self.radices)
+
+    def send(self, node: int, home: np.ndarray, key: np.ndarray, **counts: np.ndarray) -> pa.Table:
+        """Inside a task: a node's entries as rows of `PARCELS`. They must be distinct, and sorted by home and key."""
+        return self._hop(0, node, {"home": home, "key": key, **counts})
+
+    def deliver(self, parcels: DataFrame) -> Delivery:
+        """Pass what the nodes sent on to the homes."""
+        hops = [parcels.repartition("to")]
+        for hop in range(1, len(self.radices)):
+            hops.append(by_node(hops[-1]).applyInArrow(self._relay(hop), PARCELS).repartition("to"))
+        return Delivery(hops)
+
+    def _relay(self, hop: int):
+        def forward(parcels: pa.Table) -> pa.Table:
+            inbox = Inbox(parcels)
+            return self._hop(hop, inbox.node, inbox.entries)
 
-    def send(self, to: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        """Inside a task: address entries, as rows of `PARCELS`."""
-        return _parcels({"to": to, **columns}, self.spans[0])
+        return forward
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """Group rows of `PARCELS` by their destination."""
-        for wide, narrow in pairwise(self.spans):
-            relays = parcels.repartition("to", F.xxhash64("parcel") % wide).sortWithinPartitions("to")
-            parcels = relays.mapInArrow(_relay(narrow), PARCELS)
-        return parcels.groupBy("to")
+    def _hop(self, hop: int, node: int, entries: Columns) -> pa.Table:
+        radix, span = self.radices[hop], math.prod(self.radices[hop + 1 :])
+        bounds = run_bounds(entries["home"] // span)
+        to = node + (entries["home"][bounds[:-1]] // span % radix - node // span % radix) * span
+        sent = {name: column for name, column in entries.items() if name != "home" or hop + 1 < len(self.radices)}
+        packed = [pack(**{name: column[a:b] for name, column in sent.items()}) for a, b in pairwise(bounds)]
+        return parcel_rows(to, node, packed)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The parcels of each hop."""
+
+    hops: list[DataFrame]
+
+    def at_homes(self) -> GroupedData:
+        """Each home's parcels, for an `Inbox`."""
+        return by_node(self.hops[-1])
+
+    def back(self, replies: DataFrame) -> DataFrame:
+        """Pass the homes' `replies` back until they are addressed to the nodes that first sent the entries."""
+
+        def pass_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+            return Inbox(parcels).reply(**read_replies(answers))
+
+        for relayed in reversed(self.hops[:-1]):
+            replies = by_node(relayed).cogroup(by_node(replies)).applyInArrow(pass_back, PARCELS)
+        return replies
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents partitioned by a `block` number, their count, and a route with one destination per block."""
+    """Documents partitioned by a `block` number, their count, and a network with one node per block."""
 
     rows: DataFrame
     documents: int
-    route: Route
+    network: Network
 
     def grouped(self) -> GroupedData:
-        return self.rows.toDF(*self.rows.columns).groupBy("block")
+        return by_node(self.rows, "block")
 
 
 def into_blocks(docs: DataFrame) -> Blocks:
-    """Deal rows with `doc_id` and `text` into blocks of about equal size; copies of a text are spread over all."""
+    """Deal rows with `doc_id` and `text` into blocks of about equal size; copies of a row are spread over all."""
     spark = docs.sparkSession
     documents, text_bytes = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     size = (text_bytes or 0) + _BYTES_PER_ROW * documents
     filled = math.ceil(size / int(spark.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES))))
-    count = max(filled, spark.sparkContext.defaultParallelism)
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition("block")
-    return Blocks(dealt, documents, Route(count, max(int(spark.conf.get(FAN_OUT, str(_DEFAULT_FAN_OUT))), 2)))
+    fan_out = max(int(spark.conf.get(FAN_OUT, str(_DEFAULT_FAN_OUT))), 2)
+    network = Network.of(max(filled, spark.sparkContext.defaultParallelism), fan_out)
 
+    drawn = docs.withColumn("block", F.xxhash64("doc_id", "text"))
+    if hot := hot_keys(docs, ["doc_id"]):
+        # Nothing in identical rows tells them apart. The checkpoint fixes their numbers for a task that runs again.
+        is_hot = fingerprint(["doc_id"]).isin(list(hot))
+        numbered = checkpoint(docs.where(is_hot).withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+        drawn = drawn.where(~is_hot).union(numbered)
+    dealt = drawn.withColumn("block", F.pmod("block", F.lit(network.nodes))).repartition("block")
+    return Blocks(dealt, documents, network)
 
-def _parcels(entries: Columns, span: int) -> pa.Table:
-    target = entries["to"] // span
-    if (target[1:] < target[:-1]).any():
-        order = np.argsort(target, kind="stable")
-        target, entries = target[order], {name: column[order] for name, column in entries.items()}
-    bounds = run_bounds(target)
-    packed = [pack(**{name: column[a:b] for name, column in entries.items()}) for a, b in pairwise(bounds)]
-    return pa.table({"to": pa.array(target[bounds[:-1]], pa.int64()), "parcel": pa.array(packed, pa.binary())})
 
+def _read(packed: Iterable[pa.Scalar]) -> list[pa.Table]:
+    return [pq.ParquetFile(value.as_buffer()).read(use_threads=False) for value in packed]
 
-def _relay(span: int):
-    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["parcel"], _RELAYED_BYTES):
-                yield from _parcels(unpack(batch["parcel"][chunk]), span).to_batches()
 
-    return repack
+def _as_columns(tables: list[pa.Table]) -> Columns:
+    table = pa.concat_tables(tables)
+    return {name: table[name].to_numpy() for name in table.column_names}

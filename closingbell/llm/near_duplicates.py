@@ -4,9 +4,13 @@
    count there times `1 + ln(N / df) / ln(N)`. So boilerplate weighs as little as half of what unique text does,
    but no less: a text with millions of near copies must not weigh nothing beside their edits.
 2. Consistent weighted samples of each text are banded, and texts that agree in a band share a bucket.
-3. Members of a bucket are verified against its first member by their exact weighted Jaccard similarity.
-4. Where a bucket then still holds several classes, those are verified against each other, in tiles of bounded
-   size. Only links that join classes leave a tile, so no bucket is capped and none emits all its pairs.
+3. Members of a bucket are verified against its lightest member by their exact weighted Jaccard similarity.
+4. Where a bucket then still holds several classes, a text is verified against those of the larger classes. It meets
+   them in its buckets or, if that is less work, in the groups that share one of its rarest shingles; both hold all
+   its partners. Pages of one template crowd the same buckets, but share nothing rare, and so never meet.
+
+Texts meet in tiles of bounded size, and only links that join classes leave a tile. So no bucket is capped, and
+none emits all its pairs.
 
 A text's similarity to any other is at most the share of its weight that lies on shingles found elsewhere. Texts
 for which that is below the threshold, most of a corpus, can have no link and need no samples.
@@ -23,16 +27,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.exchange import PARCELS, into_blocks, unpack
+from closingbell.llm.exchange import PARCELS, Inbox, by_node, into_blocks, read_replies
 from closingbell.llm.hashing import bucket_of, mix
 from closingbell.llm.ragged import as_lists, as_strings, offsets_of, run_sums, string_bytes
 from closingbell.llm.tables import stored
-from closingbell.llm.weighted_sets import MEMBER, TOLERANCE, Comparison, Shingles, band_keys, consistent_samples
+from closingbell.llm.weighted_sets import (
+    MEMBER,
+    TOLERANCE,
+    Comparison,
+    Shingles,
+    band_keys,
+    consistent_samples,
+    rare_prefixes,
+)
 from closingbell.operators.components import connected_components
 from closingbell.operators.skew import lookup_join, salted_join
 
-# `set_id` identifies a weighted set. Only one row of it in each block has `bands` and `members`, if any needs them.
-_WEIGHED = "doc_id bigint, set_id bigint, size bigint, bands array<bigint>, members binary"
+# `set_id` identifies a weighted set. At most one row of it in each block has `bands`, `members` and `prefix`.
+_WEIGHED = (
+    "doc_id bigint, set_id bigint, size bigint, mass double, bands array<bigint>, members binary,"
+    " prefix array<struct<shingle: bigint, reach: float>>"
+)
+# Tiles with one leader are cheap to repeat, so they are made this many times smaller, which spreads a crowd evenly.
+_LEADER_SPLIT = 8
 # In a tile, a short text counts as this many shingles, which bounds the number of texts in it too.
 _LEAST_COST = 512
 
@@ -65,8 +82,9 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = _DEFAULT_SETTIN
     sampled = weighed.where(F.size("bands") > 0)
     followers = stored(_followers(sampled, settings), "buckets")
 
-    first = stored(connected_components(_verify(_leader_tiles(followers), sampled, settings)), "classes")
-    open_tiles = stored(_open_tiles(_with_class(followers, first), settings), "tiles")
+    leader_tiles = stored(_leader_tiles(followers), "tiles")
+    first = stored(connected_components(_verify(leader_tiles, sampled, settings)), "classes")
+    open_tiles = stored(_open_tiles(followers, first, sampled, settings), "tiles")
     second = connected_components(_verify(open_tiles, sampled, settings))
 
     classed = _with_class(_with_class(weighed.select("doc_id", "set_id"), first), second, of="class")
@@ -91,64 +109,59 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = _DEFAULT_SETTINGS
 
 def _weigh(docs: DataFrame, settings: Settings) -> DataFrame:
     blocks = into_blocks(docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text"))
-    route, log_documents = blocks.route, math.log(max(blocks.documents, 2))
+    network, log_documents = blocks.network, math.log(max(blocks.documents, 2))
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
         shingles = Shingles.of(block["text"], settings.shingle_words)
-        hashes, texts = shingles.hashes, np.bincount(shingles.place).astype(np.int32)
-        sender, slots = np.full(len(hashes), key[0].as_py(), np.int32), np.arange(len(hashes), dtype=np.int32)
-        return route.send(bucket_of(hashes, route.destinations), shingle=hashes, texts=texts, block=sender, slot=slots)
+        texts = np.bincount(shingles.place).astype(np.int32)
+        return network.send(key[0].as_py(), bucket_of(shingles.hashes, network.nodes), shingles.hashes, texts=texts)
 
     def answer(parcels: pa.Table) -> pa.Table:
-        """Tell each block of those of its shingles that other blocks have too."""
-        asked = unpack(parcels["parcel"])
-        _, shingle = np.unique(asked["shingle"], return_inverse=True)
-        texts = np.bincount(shingle, asked["texts"]).astype(np.int64)[shingle]
-        wider = texts > asked["texts"]
-        return route.send(asked["block"][wider], slot=asked["slot"][wider], texts=texts[wider])
+        inbox = Inbox(parcels)
+        return inbox.reply(texts=inbox.entries["texts"])
 
     def weigh(block: pa.Table, replies: pa.Table) -> pa.Table:
-        shingles = Shingles.of(block["text"], settings.shingle_words)
-        frequency = np.bincount(shingles.place)
-        if len(replies):
-            answers = unpack(replies["parcel"])
-            frequency[answers["slot"]] = answers["texts"]
+        shingles, frequency = Shingles.of(block["text"], settings.shingle_words), read_replies(replies)["texts"]
         rarity = (2 - np.log(frequency) / log_documents).astype(np.float32)
-        described = _describe(shingles, rarity, frequency > 1, settings)
-        return pa.table({"doc_id": block["doc_id"], **described})
+        return pa.table({"doc_id": block["doc_id"], **_describe(shingles, rarity, frequency, settings)})
 
-    replies = route.deliver(blocks.grouped().applyInArrow(ask, PARCELS)).applyInArrow(answer, PARCELS)
-    return blocks.grouped().cogroup(route.deliver(replies)).applyInArrow(weigh, _WEIGHED)
+    asked = network.deliver(blocks.grouped().applyInArrow(ask, PARCELS))
+    replies = asked.back(asked.at_homes().applyInArrow(answer, PARCELS))
+    return blocks.grouped().cogroup(by_node(replies)).applyInArrow(weigh, _WEIGHED)
 
 
-def _describe(shingles: Shingles, rarity: np.ndarray, is_shared: np.ndarray, settings: Settings) -> dict:
-    sizes, hashes = shingles.sizes, shingles.hashes[shingles.place]
+def _describe(shingles: Shingles, rarity: np.ndarray, frequency: np.ndarray, settings: Settings) -> dict:
+    sizes, hashes, frequency = shingles.sizes, shingles.hashes[shingles.place], frequency[shingles.place]
     weights = rarity[shingles.place] * shingles.count.astype(np.float32)
     set_ids = run_sums(mix(hashes + shingles.count.astype(np.uint64)), sizes).view(np.int64)
 
-    sampled = np.zeros(len(sizes), bool)
+    sampled, masses = np.zeros(len(sizes), bool), run_sums(weights, sizes)
     sampled[np.unique(set_ids, return_index=True)[1]] = True
-    shared_weight = run_sums(weights * is_shared[shingles.place], sizes)
-    sampled &= shared_weight >= (settings.threshold - TOLERANCE) * run_sums(weights, sizes)
+    sampled &= run_sums(weights * (frequency > 1), sizes) >= (settings.threshold - TOLERANCE) * masses
 
     needed = np.repeat(sampled, sizes)
     members = np.rec.fromarrays([hashes[needed], weights[needed]], dtype=MEMBER).view(np.ndarray)
     samples = consistent_samples(members, sizes[sampled], settings.bands * settings.samples_per_band)
+    prefixes = rare_prefixes(members, frequency[needed], sizes[sampled], settings.threshold)
     return {
         "set_id": set_ids,
         "size": sizes,
+        "mass": masses,
         "bands": as_lists(band_keys(samples, settings.bands).ravel(), sampled * settings.bands),
         "members": as_strings(members.tobytes(), offsets_of(sampled * sizes) * MEMBER.itemsize, pa.binary()),
+        "prefix": prefixes.take(pa.array(np.cumsum(sampled) - 1, mask=~sampled)),
     }
 
 
 def _followers(sampled: DataFrame, settings: Settings) -> DataFrame:
-    """The members of every bucket but its first, each with that `leader` and the `ways` to split the bucket."""
+    """The members of every bucket but its lightest, each with that `leader` and the `ways` to split the bucket."""
     cost = F.greatest("size", F.lit(_LEAST_COST)).alias("cost")
-    sets = sampled.select("set_id", cost, "bands").distinct()
-    entries = sets.select("set_id", "cost", F.posexplode("bands").alias("band", "bucket"))
+    sets = sampled.select("set_id", cost, "mass", "bands").dropDuplicates(["set_id"])
+    entries = sets.select("set_id", "cost", "mass", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(
-        F.min("set_id").alias("leader"), _pieces(F.sum("cost"), settings).alias("ways"), F.count("cost").alias("sets")
+        F.min(F.struct("mass", "set_id"))["set_id"].alias("leader"),
+        _pieces(_LEADER_SPLIT * F.sum("cost"), settings).alias("ways"),
+        F.count("cost").alias("sets"),
     )
     shared = lookup_join(entries, buckets.where(F.col("sets") > 1), ["bucket"])
     return shared.where(F.col("set_id") != F.col("leader"))
@@ -158,33 +171,76 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     """Tiles of a leader and some of its followers. A pair is in one tile, however many buckets it shares."""
     pairs = followers.groupBy("leader", "set_id").agg(F.max("ways").alias("ways"))
     tile = F.xxhash64("leader", F.pmod("set_id", "ways")).alias("tile")
-    seats = pairs.select(tile, F.posexplode(F.array("leader", "set_id")).alias("side", "set_id")).distinct()
-    roles = [(F.col("side") == 0).alias("probe"), (F.col("side") == 1).alias("target")]
-    return seats.select("tile", F.lit(0).alias("band"), "set_id", F.col("set_id").alias("class"), *roles)
+    seats = pairs.select(tile, F.posexplode(F.array("leader", "set_id")).alias("size", "set_id")).distinct()
+    roles = [(F.col("size") == 0).alias("probe"), (F.col("size") == 1).alias("target")]
+    return seats.select("tile", F.lit(0).alias("band"), "set_id", "size", F.col("set_id").alias("class"), *roles)
+
+
+def _open_tiles(followers: DataFrame, classes: DataFrame, sampled: DataFrame, settings: Settings) -> DataFrame:
+    """Tiles in which each set, as a probe, meets all sets of a higher `rank` that might be similar, as targets.
 
+    Classes rank by their size, so the largest class of a crowd never probes.
+    """
+    sizes = classes.groupBy(F.col("component").alias("class")).count()
+    sized = lookup_join(_with_class(followers.where(F.col("sets") > 2), classes), sizes, ["class"], "left")
+    rank = F.struct(F.coalesce("count", F.lit(1)).alias("size"), "class").alias("rank")
+    by_bucket = _contested(sized.select(F.col("bucket").alias("key"), "band", "set_id", "cost", rank), "bucket")
+    by_rarity = _contested(_rare_entries(by_bucket.select("set_id", "cost", "rank").distinct(), sampled), "rarity")
+    entries, has_higher = by_bucket.union(by_rarity), F.col("rank") < F.col("highest")
+
+    saving = F.sum(F.when(F.col("way") == "bucket", F.col("total")).otherwise(-F.col("total")))
+    cheaper = F.when(saving > 0, "rarity").otherwise("bucket").alias("chosen")
+    chosen = lookup_join(entries, entries.where(has_higher).groupBy("set_id").agg(cheaper), ["set_id"], "left")
+    return _tiles(chosen.withColumn("probe", has_higher & F.col("way").eqNullSafe(F.col("chosen"))), settings)
 
-def _open_tiles(followers: DataFrame, settings: Settings) -> DataFrame:
-    """Tiles in which every two followers of a bucket meet, unless both are in the bucket's largest class.
 
-    The other classes are dealt into the first pieces and the largest class into further ones. Each of the first
-    pieces makes a tile with itself and with every later piece.
+def _contested(entries: DataFrame, way: str) -> DataFrame:
+    """The sets of each `key` that has several classes, with its `highest` rank and its `total` cost.
+
+    Keys with the same sets make one `group`.
     """
-    followers = followers.where(F.col("sets") > 2)
-    by_class = followers.groupBy("bucket", "class").agg(F.sum("cost").alias("cost"))
-    buckets = by_class.groupBy("bucket").agg(
-        F.max(F.struct("cost", "class"))["class"].alias("largest"),
-        _pieces(F.sum("cost") - F.max("cost"), settings).alias("outer"),
-        _pieces(F.max("cost"), settings).alias("inner"),
+    keys = entries.groupBy("key").agg(
+        F.xxhash64(F.lit(way), F.bit_xor(F.xxhash64("set_id"))).alias("group"),
+        F.min("rank").alias("lowest"),
+        F.max("rank").alias("highest"),
+        F.sum("cost").alias("total"),
+    )
+    mixed = lookup_join(entries, keys.where(F.col("lowest") < F.col("highest")).drop("lowest"), ["key"])
+    grouped = mixed.groupBy("group", "highest", "total", "set_id", "cost", "rank").agg(F.min("band").alias("band"))
+    return stored(grouped.withColumn("way", F.lit(way)), f"{way}-groups")
+
+
+def _rare_entries(sets: DataFrame, sampled: DataFrame) -> DataFrame:
+    """The `sets` under each of their `rare_prefixes`, unless their masses rule out all others that have it."""
+    described = lookup_join(sampled.select("set_id", "mass", "prefix"), sets, ["set_id"]).dropDuplicates(["set_id"])
+    entries = described.select(*sets.columns, "mass", F.inline("prefix").alias("key", "reach"))
+    limits = entries.groupBy("key").agg(
+        F.min("mass").alias("lightest"), F.max("reach").alias("furthest"), F.count("mass").alias("sets")
     )
-    members = lookup_join(followers, buckets.where(F.col("outer") > 0), ["bucket"])
+    within_reach = (F.col("reach") >= F.col("lightest")) & (F.col("mass") <= F.col("furthest"))
+    kept = lookup_join(entries, limits.where(F.col("sets") > 1), ["key"]).where(within_reach)
+    return kept.select("key", F.lit(0).alias("band"), *sets.columns)
+
+
+def _tiles(entries: DataFrame, settings: Settings) -> DataFrame:
+    """Deal a group's probes into rows and its targets into columns, and seat each set in all tiles of its line."""
+    probing = entries.where("probe").groupBy("group")
+    grids = probing.agg(F.min("rank").alias("lowest"), _pieces(F.sum("cost"), settings).alias("rows"))
+    members = lookup_join(entries, grids, ["group"]).withColumn("columns", _pieces(F.col("total"), settings))
 
-    inside, outer, inner = F.col("class") == F.col("largest"), F.col("outer"), F.col("inner")
-    piece = F.when(inside, outer + F.pmod("set_id", inner)).otherwise(F.pmod("set_id", outer))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    low, high = F.least(piece, "partner"), F.greatest(piece, "partner")
-    roles = [(piece == low).alias("probe"), (piece == high).alias("target")]
-    seats = members.withColumn("partner", F.explode(partners))
-    return seats.select(F.xxhash64("bucket", low, high).alias("tile"), "band", "set_id", "class", *roles)
+    def line(own: str, across: str, probe: bool) -> Column:
+        def seat(other: Column) -> Column:
+            place = (F.pmod("set_id", own), other) if probe else (other, F.pmod("set_id", own))
+            return F.struct(F.xxhash64("group", *place).alias("tile"), F.lit(probe).alias("probe"))
+
+        return F.transform(F.sequence(F.lit(0), F.col(across) - 1), seat)
+
+    as_probe = F.when(F.col("probe"), line("rows", "columns", probe=True))
+    as_target = F.when(F.col("rank") > F.col("lowest"), line("columns", "rows", probe=False))
+    lines = F.flatten(F.array_compact(F.array(as_probe, as_target)))
+    seats = members.select("band", "set_id", "rank.*", F.inline(lines))
+    roles = [F.bool_or("probe").alias("probe"), F.bool_or(~F.col("probe")).alias("target")]
+    return seats.groupBy("tile", "band", "set_id", "size", "class").agg(*roles)
 
 
 def _verify(seats: DataFrame, sampled: DataFrame, settings: Settings) -> DataFrame:
@@ -193,11 +249,17 @@ def _verify(seats: DataFrame, sampled: DataFrame, settings: Settings) -> DataFra
     def link(tile: pa.Table) -> pa.Table:
         data, offsets = string_bytes(tile["members"])
         comparison = Comparison(data.view(MEMBER), np.diff(offsets) // MEMBER.itemsize)
-        # A pair that shares an earlier band's bucket too is compared there.
-        earlier = pc.list_flatten(tile["bands"]).to_numpy().reshape(len(tile), -1)[:, : tile["band"][0].as_py()]
-        roles = (tile[name].to_numpy() for name in ("class", "probe", "target"))
-        links = np.array(list(comparison.links(*roles, earlier, settings.threshold)), np.int64).reshape(-1, 2)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+        bands, band = pc.list_flatten(tile["bands"]).to_numpy().reshape(len(tile), -1), tile["band"][0].as_py()
+        sizes, classes, probes, targets = (tile[name].to_numpy() for name in ("size", "class", "probe", "target"))
+        ranks = np.argsort(np.lexsort((classes, sizes)))
+
+        def partners(probe: int) -> np.ndarray:
+            """A pair must share a bucket, and if it shares one of an earlier band, it is compared there."""
+            agrees = bands == bands[probe]
+            return targets & (ranks > ranks[probe]) & agrees.any(axis=1) & ~agrees[:, :band].any(axis=1)
+
+        links = np.array(list(comparison.links(classes, probes, partners, settings.threshold)), np.int64)
+        return pa.table({"a": links.reshape(-1, 2)[:, 0], "b": links.reshape(-1, 2)[:, 1]})
 
     needed = lookup_join(sampled, seats.select("set_id").distinct(), ["set_id"], "left_semi")
     sets = needed.select("set_id", "bands", "members").dropDuplicates(["set_id"])

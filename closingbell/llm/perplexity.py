@@ -1,8 +1,8 @@
 """Scoring documents with a hierarchical Pitman-Yor language model learned from the corpus itself.
 
 Words are numbered across the whole corpus, blocks of documents are stored as word numbers, and their word pairs
-go to the sampler in `restaurants`. Every word and pair counts: nothing is pruned, and neither the vocabulary nor
-the model is ever gathered in one place.
+go to the sampler in `restaurants`. Each block then asks about its own words and pairs. Every word and pair counts:
+nothing is pruned, and neither the vocabulary nor the model is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -11,21 +11,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.exchange import PARCELS, Blocks, into_blocks, pack, unpack
-from closingbell.llm.hashing import bucket_of, hash_strings
+from closingbell.llm.exchange import PARCELS, by_node, into_blocks, read_replies, unpack
 from closingbell.llm.ragged import run_sums
-from closingbell.llm.restaurants import Grid, Settings, predict, sample_seatings
-from closingbell.llm.tables import stored
-from closingbell.llm.texts import ALL_BUT_SPACE, split_words
+from closingbell.llm.restaurants import Settings, answer_pairs, answer_words, predict, sample_seatings
+from closingbell.llm.vocabulary import DOCUMENT, Numbering, WordList, number_words
 
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
 _DEFAULT_SETTINGS = Settings()
-_DOCUMENT = "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, log_counts double"
 
 
 def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = _DEFAULT_SETTINGS) -> DataFrame:
@@ -41,114 +39,77 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = _D
 
     A null or empty text is the end token alone. A null `learn_from` is false. Repeated rows are learned and scored
     each time, and ids may be null. With nothing to learn from, every token is the one unknown word and scores 0.
-    Other columns are ignored. A run repeats exactly for the same rows, seed and number of blocks.
+    Other columns are ignored. The same rows and seed give the same scores on any cluster and with any block size.
     """
     trained = F.coalesce(learn_from, F.lit(False)).alias("trained")
-    blocks = into_blocks(docs.select(F.col("doc_id").cast("long"), "text", trained))
-    grid, back = Grid.like(blocks.route), blocks.route
-    encoded = stored(_encode(blocks), "word-numbers")
+    corpus = number_words(into_blocks(docs.select(F.col("doc_id").cast("long"), "text", trained)))
+    numbering, network = corpus.numbering, corpus.numbering.network
 
-    def training_pairs(block: int, pairs: _Pairs) -> pa.Table:
-        seen = pairs.customers > 0
-        return grid.send(pairs.contexts[seen], pairs.dishes[seen], customers=pairs.customers[seen])
+    def send_words(block: pa.RecordBatch) -> pa.Table:
+        return WordList(unpack(block["numbers"])["key"], network).send(block["block"][0].as_py())
 
-    def all_pairs(block: int, pairs: _Pairs) -> pa.Table:
-        slots = np.arange(len(pairs.dishes), dtype=np.int32)
-        sender = np.full(len(slots), block, np.int32)
-        return grid.send(pairs.contexts, pairs.dishes, customers=pairs.customers, block=sender, slot=slots)
+    training = _from_each(corpus.blocks, lambda block: _Pairs(block, numbering).send(least_customers=1))
+    seatings = sample_seatings(training, corpus.shares, numbering, settings)
+    pairs = _from_each(corpus.blocks, lambda block: _Pairs(block, numbering).send(least_customers=0))
+    words = _from_each(corpus.blocks.select("block", "numbers"), send_words)
+    replies = answer_pairs(network.deliver(pairs), seatings).withColumn("about", F.lit("pairs"))
+    replies = replies.union(answer_words(network.deliver(words), seatings).withColumn("about", F.lit("words")))
+    totals = [seating.totals for seating in seatings]
 
     def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
-        pairs, answers = _Pairs(block, 0, grid), unpack(replies["parcel"])
-        log10 = np.empty(len(pairs.dishes), np.float32)
-        log10[answers["slot"]] = answers["log10"]
-        scores = run_sums(log10[pairs.of_token], pairs.documents["n_tokens"].to_numpy())
-        return pairs.documents.append_column("score", pa.array(scores))
-
-    seatings = sample_seatings(_send_pairs(encoded, grid, training_pairs), grid, settings)
-    replies = predict(_send_pairs(encoded, grid, all_pairs), grid, seatings, settings, back)
-    waiting = encoded.toDF(*encoded.columns).groupBy("block")
-    scored = waiting.cogroup(back.deliver(replies)).applyInArrow(add_up, f"{_DOCUMENT}, score double")
-
-    totals = seatings[0].totals
-    base_mass = F.log10(F.lit(totals.customers + BASE_SMOOTHING * (totals.known + 1)))
+        own = _Pairs(block, numbering)
+        pairs, words = (read_replies(replies.filter(pc.field("about") == about)) for about in ("pairs", "words"))
+        place = WordList(own.numbers, network).place
+        uses = words["customers"][place]
+        log10 = np.log10(predict(pairs, words, place[own.contexts], place[own.dishes], totals, settings))
+        by_token = (uses > 0)[own.tokens], np.log10(uses + BASE_SMOOTHING)[own.tokens], log10[own.of_token]
+        sums = [run_sums(values, own.documents["n_tokens"].to_numpy()) for values in by_token]
+        names = [*own.documents.column_names, "n_known", "log_counts", "score"]
+        return pa.table([*own.documents.columns, *sums], names)
+
+    schema = f"{DOCUMENT}, n_known bigint, log_counts double, score double"
+    scored = by_node(corpus.blocks, "block").cogroup(by_node(replies)).applyInArrow(add_up, schema)
+    base_mass = F.log10(F.lit(totals[0].customers + BASE_SMOOTHING * (totals[0].known + 1)))
     return scored.select(
         "doc_id",
         "trained",
         "n_tokens",
         "n_known",
-        F.lit(totals.customers).cast("long").alias("train_tokens"),
+        F.lit(totals[0].customers).cast("long").alias("train_tokens"),
         (F.col("log_counts") - F.col("n_tokens") * base_mass).alias("base_score"),
         "score",
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _encode(blocks: Blocks) -> DataFrame:
-    """One row per block: its `documents` with their unigram figures, and its `tokens` as corpus-wide word numbers."""
-    route = blocks.route
-
-    def ask(key: tuple, docs: pa.Table) -> pa.Table:
-        words, tokens, lengths = _tokenize(docs["text"])
-        uses = np.bincount(tokens[np.repeat(docs["trained"].to_numpy(), lengths)], minlength=len(words))
-        sender, slots = np.full(len(words), key[0].as_py()), np.arange(len(words))
-        return route.send(bucket_of(words, route.destinations), word=words, uses=uses, block=sender, slot=slots)
-
-    def answer(key: tuple, parcels: pa.Table) -> pa.Table:
-        """Number one share of the vocabulary, frequent words first, in turns with the other shares."""
-        asked = unpack(parcels["parcel"])
-        _, word = np.unique(asked["word"], return_inverse=True)
-        uses = np.bincount(word, asked["uses"]).astype(np.int64)
-        number = np.argsort(np.argsort(-uses, kind="stable")) * route.destinations + key[0].as_py()
-        return route.send(asked["block"], slot=asked["slot"], number=number[word], uses=uses[word])
-
-    def encode(key: tuple, docs: pa.Table, replies: pa.Table) -> pa.Table:
-        words, tokens, lengths = _tokenize(docs["text"])
-        answers = unpack(replies["parcel"])
-        number, uses = np.empty((2, len(words)), np.int64)
-        number[answers["slot"]], uses[answers["slot"]] = answers["number"], answers["uses"]
-        known, log_counts = (run_sums(value[tokens], lengths) for value in (uses > 0, np.log10(uses + BASE_SMOOTHING)))
-        figures = {"n_tokens": lengths, "n_known": known, "log_counts": log_counts}
-        documents = pa.table({"doc_id": docs["doc_id"], "trained": docs["trained"], **figures})
-        listed = pa.ListArray.from_arrays([0, len(docs)], documents.to_struct_array().combine_chunks())
-        return pa.table({"block": [key[0].as_py()], "documents": listed, "tokens": [pack(word=number[tokens])]})
-
-    replies = route.deliver(blocks.grouped().applyInArrow(ask, PARCELS)).applyInArrow(answer, PARCELS)
-    schema = f"block bigint, documents array<struct<{_DOCUMENT}>>, tokens binary"
-    return blocks.grouped().cogroup(route.deliver(replies)).applyInArrow(encode, schema)
-
-
-def _tokenize(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted 64-bit hashes of the distinct tokens, each token's place among them, and each text's token count."""
-    words, lengths = split_words(texts, ALL_BUT_SPACE)
-    coded = words.dictionary_encode()
-    # No word is empty, so the empty string stands for the end.
-    hashes = hash_strings(pa.concat_arrays([coded.dictionary, pa.array([""])]))
-    distinct, place = np.unique(hashes, return_inverse=True)
-    return distinct, place[np.insert(coded.indices.to_numpy(), np.cumsum(lengths), len(hashes) - 1)], lengths + 1
-
-
 class _Pairs:
-    """The distinct word pairs of one encoded block, cell by cell, with how often training saw each."""
-
-    def __init__(self, blocks: pa.Table | pa.RecordBatch, row: int, grid: Grid):
-        self.documents = pa.Table.from_struct_array(blocks["documents"][row].values)
-        coded = pa.array(unpack(blocks["tokens"][row : row + 1])["word"]).dictionary_encode()
-        words = coded.dictionary.to_numpy()
-        by_line = np.lexsort((words, words % grid.lines))
-        words, dishes, size = words[by_line], np.argsort(by_line)[coded.indices.to_numpy()], len(words)
+    """The distinct word pairs of one stored block, in the order of sending. Words are places in its `numbers`."""
+
+    def __init__(self, block: pa.Table | pa.RecordBatch, numbering: Numbering):
+        self.block, self.numbering = block["block"][0].as_py(), numbering
+        self.documents = pa.Table.from_struct_array(block["documents"][0].values)
+        self.numbers, self.tokens = unpack(block["numbers"])["key"], unpack(block["tokens"])["place"]
         # Every text closes with the end token, so the token before a text's first word is always that.
-        contexts = np.roll(dishes, 1)
-        keys = ((words % grid.lines)[contexts] * size + dishes) * size + contexts
-        keys, self.of_token = np.unique(keys, return_inverse=True)
-        self.contexts, self.dishes = words[keys % size], words[keys // size % size]
+        dishes = self.numbers[self.tokens]
+        by_dish = numbering.cells(np.roll(dishes, 1), dishes) * numbering.ranks + dishes // numbering.network.nodes
+        keys, self.of_token = np.unique(by_dish * len(self.numbers) + np.roll(self.tokens, 1), return_inverse=True)
+        self.contexts, self.dishes = keys % len(self.numbers), np.empty(len(keys), np.int32)
+        self.dishes[self.of_token] = self.tokens
+
+    def send(self, least_customers: int) -> pa.Table:
+        """Address the pairs that training saw at least so often here to their cells."""
         trained = np.repeat(self.documents["trained"].to_numpy(), self.documents["n_tokens"].to_numpy())
-        self.customers = np.bincount(self.of_token[trained], minlength=len(keys)).astype(np.int32)
+        customers = np.bincount(self.of_token[trained], minlength=len(self.dishes)).astype(np.int32)
+        sent, numbering = customers >= least_customers, self.numbering
+        words = self.numbers[self.contexts[sent]], self.numbers[self.dishes[sent]]
+        address = numbering.cells(*words), numbering.keys(*words)
+        return numbering.network.send(self.block, *address, customers=customers[sent])
 
 
-def _send_pairs(encoded: DataFrame, grid: Grid, send: Callable[[int, _Pairs], pa.Table]) -> DataFrame:
+def _from_each(blocks: DataFrame, send: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, block in enumerate(batch["block"].to_pylist()):
-                yield from send(block, _Pairs(batch, row, grid)).to_batches()
+            for row in range(len(batch)):
+                yield from send(batch.slice(row, 1)).to_batches()
 
-    return encoded.mapInArrow(each_block, PARCELS)
+    return blocks.mapInArrow(each_block, PARCELS)

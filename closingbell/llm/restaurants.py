@@ -10,31 +10,34 @@ and likewise P(w) in the parent. A restaurant's dishes depend on each other only
 for each restaurant, drawn given t_u, makes them independent, so a sweep reseats all of them at once. It uses the
 parent's predictions from the sweep before, and then reseats the parent's new customers.
 
-Words are dealt into lines by their number, and word pairs into a grid of cells by the lines of both. A cell needs
-only those two lines, and the restaurant of a frequent word is spread over a whole row of cells.
+Word pairs lie in cells, and each word's totals at its home. In a sweep a cell hears of just the words that its
+pairs use, and reports on just those. A pair that occurs once always has one table, and takes no part. Every draw is
+seeded by its word or pair, so the result doesn't depend on how the work is split.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from closingbell.llm.exchange import PARCELS, Columns, Route, pack, unpack
-from closingbell.llm.seating import draw_tables
+from closingbell.llm.exchange import PARCELS, Columns, Delivery, Inbox, by_node, pack, parcel_rows, read_replies, unpack
+from closingbell.llm.randomness import Streams
+from closingbell.llm.seating import Stirling, draw_tables
 from closingbell.llm.tables import stored
+from closingbell.llm.vocabulary import Numbering, WordList
 
-_PLACE_BITS = 31
-# A cell reports to the line of its contexts and to that of its dishes, and its first report also holds its pairs.
-_REPORTS = "to bigint, side string, parcel binary"
-_LINES = "line bigint, words binary, known bigint, customers bigint, tables bigint, parent_tables bigint"
+# A cell's rows are of three kinds: a `report` to each home, its `tables`, and at first also its repeated `pairs`.
+_CELLS = f"{PARCELS}, kind string"
+_HOMES = "to bigint, words binary, known bigint, customers bigint, tables bigint, parent_tables bigint"
+_SEATED = ("tables", "served", "parent_tables")
+# What a sweep draws random numbers for.
+_OPENNESS, _TABLES, _PARENT_OPENNESS, _PARENT_TABLES = range(4)
 
 
 @dataclass(frozen=True)
@@ -52,9 +55,9 @@ class Prior:
         """A dish's probability from its `own` discounted count, its restaurant's totals and its `base` probability."""
         return (own + (self.strength + self.discount * tables) * base) / (self.strength + customers)
 
-    def draw_openness(self, tables: np.ndarray | int, random: np.random.Generator) -> np.ndarray:
+    def draw_openness(self, tables: np.ndarray, random: Streams) -> np.ndarray:
         """The gamma variable of a restaurant with so many tables. Times a dish's base probability, it is its pull."""
-        return self.discount * random.standard_gamma(self.strength / self.discount + tables)
+        return self.discount * random.gamma(self.strength / self.discount + tables)
 
 
 @dataclass(frozen=True)
@@ -67,22 +70,12 @@ class Settings:
     samples: int = 3
     seed: int = 0
 
+    def __post_init__(self):
+        if self.samples < 1:
+            raise ValueError("At least one sample is needed")
 
-@dataclass(frozen=True)
-class Grid:
-    lines: int
-    route: Route
-
-    @classmethod
-    def like(cls, route: Route) -> Grid:
-        """A grid with at least as many cells as `route` has destinations."""
-        lines = math.isqrt(route.destinations - 1) + 1
-        return cls(lines, Route(lines**2, route.fan_out))
-
-    def send(self, contexts: np.ndarray, dishes: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        """Inside a task: address word pairs to their cells, where words go by their places in their lines."""
-        (context, row), (dish, column) = np.divmod(contexts, self.lines), np.divmod(dishes, self.lines)
-        return self.route.send(row * self.lines + column, context=context, dish=dish, **columns)
+    def streams(self, hashes: np.ndarray, sweep: int, purpose: int) -> Streams:
+        return Streams(hashes).branch(self.seed, sweep, purpose)
 
 
 @dataclass(frozen=True)
@@ -94,8 +87,8 @@ class Totals:
     tables: int
     parent_tables: int
 
-    def parent_probabilities(self, words: Columns, places: np.ndarray, prior: Prior) -> np.ndarray:
-        own = _at(words["served"], places) - prior.discount * _at(words["parent_tables"], places)
+    def parent_probabilities(self, served: np.ndarray, parent_tables: np.ndarray, prior: Prior) -> np.ndarray:
+        own = served - prior.discount * parent_tables
         return prior.predict(own, self.tables, self.parent_tables, 1 / (self.known + 1))
 
 
@@ -103,165 +96,165 @@ class Totals:
 class Seating:
     """One state of the sampler, as stored tables.
 
-    `reports` hold each cell's table counts. `lines` hold for each word its `customers` and the `tables` of its own
-    restaurant, the tables at which it is `served`, which are its customers in the parent, and its `parent_tables`.
+    `homes` hold for each word its `customers` and the `tables` of its own restaurant, the tables at which it is
+    `served`, which are its customers in the parent, and its `parent_tables`.
     """
 
-    reports: DataFrame
-    lines: DataFrame
+    cells: DataFrame
+    homes: DataFrame
     totals: Totals
 
 
-def sample_seatings(pairs: DataFrame, grid: Grid, settings: Settings) -> list[Seating]:
-    """Sample seatings for the word pairs that tasks sent through `grid`, each with its `customers`.
+def sample_seatings(pairs: DataFrame, shares: DataFrame, numbering: Numbering, settings: Settings) -> list[Seating]:
+    """Sample seatings for the parcels of word `pairs`, with their `customers`, and the vocabulary's `shares`.
 
     Every word must be a context as often as it is a dish, as when the end token also starts a text.
     """
-    if settings.samples < 1:
-        raise ValueError("At least one sample is needed")
-    counted = stored(grid.route.deliver(pairs).applyInArrow(_counter(grid), _REPORTS), "word-pairs")
-    repeated = counted.where(F.col("side") == "pairs")
-    seatings = [_seat_parent(counted, None, 0, settings)]
+
+    def reports(cells: DataFrame) -> Delivery:
+        return numbering.network.deliver(_of_kind(cells, "report"))
+
+    cells = stored(numbering.network.deliver(pairs).at_homes().applyInArrow(_counter(numbering), _CELLS), "word-pairs")
+    repeated = _of_kind(cells, "pairs")
+    seatings = [Seating(cells, *_seat_parent(reports(cells), shares, None, 0, settings))]
     for sweep in range(1, settings.burn_in + settings.samples + 1):
         last = seatings[-1]
-        cells = repeated.groupBy("to").cogroup(_to_cells(last.lines, grid).groupBy("to"))
-        reports = stored(cells.applyInArrow(_reseater(grid, last.totals, sweep, settings), _REPORTS), "seating")
-        seatings.append(_seat_parent(reports, last, sweep, settings))
+        told = by_node(repeated).cogroup(by_node(_tell_cells(reports(last.cells), last, sweep, settings)))
+        cells = stored(told.applyInArrow(_reseater(numbering, sweep, settings), _CELLS), "seating")
+        seatings.append(Seating(cells, *_seat_parent(reports(cells), last.homes, last.totals, sweep, settings)))
     return seatings[-settings.samples :]
 
 
-def predict(pairs: DataFrame, grid: Grid, seatings: Sequence[Seating], settings: Settings, back: Route) -> DataFrame:
-    """Send each word pair's `log10` probability, averaged over `seatings`, `back` to its `block` with its `slot`.
+def answer_pairs(asked: Delivery, seatings: Sequence[Seating]) -> DataFrame:
+    """Tell of each word pair its `customers`, and how many of them `joined` a table in all `seatings` together.
 
-    The pairs must include all training pairs with their `customers`. So the many that occur once, and always
-    have one table, are never stored.
+    The pairs must include all training pairs with their `customers`, so the many that occur once are never stored.
     """
-    totals = [seating.totals for seating in seatings]
 
-    def answer(parcels: pa.Table, states: pa.Table) -> pa.Table:
-        if not len(parcels):
-            return parcels
-        asked = unpack(parcels["parcel"])
-        contexts, dishes, customers, pair = _distinct_pairs(asked)
-        probability = np.zeros(len(customers))
-        for sample, total in enumerate(totals):
-            state = states.filter(pc.equal(states["sample"], sample))
-            tables = np.minimum(customers, 1)
-            if (customers > 1).any():
-                tables[customers > 1] = _side(state, "pairs")["tables"]
-            base = total.parent_probabilities(_side(state, "dish"), dishes, settings.parent)
-            restaurants = _side(state, "context")
-            sizes = _at(restaurants["customers"], contexts), _at(restaurants["tables"], contexts)
-            probability += settings.contexts.predict(customers - settings.contexts.discount * tables, *sizes, base)
-        log10 = np.log10(probability / len(totals)).astype(np.float32)
-        return back.send(asked["block"], slot=asked["slot"], log10=log10[pair])
-
-    def state(sample: int, seating: Seating) -> DataFrame:
-        own = seating.reports.where(F.col("side") == "pairs")
-        return own.union(_to_cells(seating.lines, grid)).withColumn("sample", F.lit(sample))
-
-    states = reduce(DataFrame.union, (state(*numbered) for numbered in enumerate(seatings)))
-    return grid.route.deliver(pairs).cogroup(states.groupBy("to")).applyInArrow(answer, PARCELS)
-
-
-def _counter(grid: Grid):
-    def count(key: tuple, parcels: pa.Table) -> pa.Table:
+    def answer(parcels: pa.Table, samples: pa.Table) -> pa.Table:
+        inbox = Inbox(parcels)
+        customers = inbox.entries["customers"]
+        joined, repeated = np.zeros_like(customers), customers > 1
+        for sample in samples["parcel"]:
+            joined[repeated] += customers[repeated] - unpack([sample])["tables"]
+        return inbox.reply(customers=customers, joined=joined)
+
+    tables = reduce(DataFrame.union, (_of_kind(seating.cells, "tables") for seating in seatings))
+    return asked.back(asked.at_homes().cogroup(by_node(tables)).applyInArrow(answer, PARCELS))
+
+
+def answer_words(asked: Delivery, seatings: Sequence[Seating]) -> DataFrame:
+    """Tell of each word its `customers`, and its tables in each of the `seatings`."""
+
+    def answer(parcels: pa.Table, samples: pa.Table) -> pa.Table:
+        inbox, states = Inbox(parcels), [unpack([words]) for words in samples.sort_by("sample")["words"]]
+        figures = {f"{name}_{sample}": state[name] for sample, state in enumerate(states) for name in _SEATED}
+        figures["customers"] = states[0]["customers"]
+        return inbox.reply(**{name: column[inbox.entries["key"]] for name, column in figures.items()})
+
+    homes = reduce(DataFrame.union, (own.homes.withColumn("sample", F.lit(n)) for n, own in enumerate(seatings)))
+    return asked.back(asked.at_homes().cogroup(by_node(homes)).applyInArrow(answer, PARCELS))
+
+
+def predict(
+    pairs: Columns, words: Columns, contexts: np.ndarray, dishes: np.ndarray, totals: list[Totals], settings: Settings
+) -> np.ndarray:
+    """Each pair's probability, averaged over the seatings, from the answers and the places of its two words in them."""
+    prior, customers = settings.contexts, words["customers"][contexts]
+    # A prediction is linear in the pair's own tables, so their mean serves for all seatings.
+    own = pairs["customers"] - prior.discount * (pairs["customers"] - pairs["joined"] / len(totals))
+    summed = np.zeros(len(contexts))
+    for sample, total in enumerate(totals):
+        tables, served, parent_tables = (words[f"{name}_{sample}"] for name in _SEATED)
+        base = total.parent_probabilities(served, parent_tables, settings.parent)
+        summed += prior.predict(own, customers, tables[contexts], base[dishes])
+    return summed / len(totals)
+
+
+def _counter(numbering: Numbering):
+    def count(parcels: pa.Table) -> pa.Table:
         """Add up a cell's pairs, and start with one table for each."""
-        contexts, dishes, customers, _ = _distinct_pairs(unpack(parcels["parcel"]))
-        repeated = customers > 1
-        pairs = pack(context=contexts[repeated], dish=dishes[repeated], customers=customers[repeated])
-        return _report(key[0].as_py(), grid, contexts, dishes, customers - 1, pairs, customers)
+        inbox = Inbox(parcels)
+        pairs = {name: column[inbox.entries["customers"] > 1] for name, column in inbox.entries.items()}
+        words = WordList(np.concatenate(numbering.pairs(inbox.node, pairs["key"])), numbering.network)
+        return _report(inbox.node, words, pairs["customers"] - 1, "pairs", pack(**pairs))
 
     return count
 
 
-def _reseater(grid: Grid, totals: Totals, sweep: int, settings: Settings):
-    def reseat(key: tuple, cell: pa.Table, lines: pa.Table) -> pa.Table:
-        if not len(cell):
-            return cell
-        number, pairs = key[0].as_py(), unpack(cell["parcel"])
-        contexts, dishes, customers = pairs["context"], pairs["dish"], pairs["customers"]
-        # All cells of a row must draw the same variable for a restaurant that they share.
-        by_row = np.random.default_rng([settings.seed, sweep, 0, number // grid.lines])
-        openness = settings.contexts.draw_openness(_side(lines, "context")["tables"], by_row)[contexts]
-        pull = openness * totals.parent_probabilities(_side(lines, "dish"), dishes, settings.parent)
-        by_cell = np.random.default_rng([settings.seed, sweep, 1, number])
-        tables = draw_tables(customers, pull, settings.contexts.discount, by_cell)
-        return _report(number, grid, contexts, dishes, customers - tables, pack(tables=tables), 0 * customers)
+def _tell_cells(reports: Delivery, last: Seating, sweep: int, settings: Settings) -> DataFrame:
+    """Answer each cell's last report with what the next sweep needs to know of the words in it."""
+    totals = last.totals
 
-    return reseat
+    def tell(parcels: pa.Table, home: pa.Table) -> pa.Table:
+        if not len(parcels):
+            return parcels
+        inbox = Inbox(parcels)
+        words = {name: column[inbox.entries["key"]] for name, column in unpack(home["words"]).items()}
+        openness = settings.contexts.draw_openness(words["tables"], settings.streams(words["hash"], sweep, _OPENNESS))
+        base = totals.parent_probabilities(words["served"], words["parent_tables"], settings.parent)
+        return inbox.reply(hash=words["hash"], openness=openness.astype(np.float32), base=base.astype(np.float32))
+
+    return reports.back(reports.at_homes().cogroup(by_node(last.homes)).applyInArrow(tell, PARCELS))
 
 
-def _report(
-    cell: int, grid: Grid, contexts: np.ndarray, dishes: np.ndarray, joined: np.ndarray, pairs: bytes, new: np.ndarray
-) -> pa.Table:
-    """Tell both lines, word by word, of `new` customers and of those who `joined` a table instead of opening one."""
+def _reseater(numbering: Numbering, sweep: int, settings: Settings):
+    stirling = Stirling(settings.contexts.discount)
 
-    def by_word(places: np.ndarray) -> bytes:
-        arrived, sharing = (np.bincount(places, values).astype(np.int64) for values in (new, joined))
-        told = np.flatnonzero(arrived + sharing)
-        return pack(place=told, new=arrived[told], joined=sharing[told])
+    def reseat(key: tuple, repeated: pa.Table, replies: pa.Table) -> pa.Table:
+        cell, pairs = key[0].as_py(), unpack(repeated["parcel"])
+        words = WordList(np.concatenate(numbering.pairs(cell, pairs["key"])), numbering.network)
+        tables = customers = pairs["customers"]
+        if len(customers):
+            told, (contexts, dishes) = read_replies(replies), np.split(words.place, 2)
+            pull = told["openness"][contexts].astype(np.float64) * told["base"][dishes]
+            random = settings.streams(told["hash"], sweep, _TABLES)[contexts].branch(told["hash"][dishes])
+            tables = draw_tables(customers, pull, stirling, random)
+        return _report(cell, words, customers - tables, "tables", pack(tables=tables))
+
+    return reseat
 
-    parcels = [by_word(contexts), by_word(dishes), pairs]
-    return pa.table({"to": [*divmod(cell, grid.lines), cell], "side": ["context", "dish", "pairs"], "parcel": parcels})
 
+def _report(cell: int, words: WordList, joined: np.ndarray, kind: str, kept: bytes) -> pa.Table:
+    """Tell the homes, word by word, how many customers `joined` a table instead of opening one; add a row to keep."""
+    sums = (np.bincount(places, joined, len(words)).astype(np.int64) for places in np.split(words.place, 2))
+    reports = words.send(cell, **dict(zip(("as_context", "as_dish"), sums, strict=True)))
+    rows = pa.concat_tables([reports, parcel_rows([cell], cell, [kept])])
+    return rows.append_column("kind", pa.array(["report"] * len(reports) + [kind]))
 
-def _seat_parent(reports: DataFrame, last: Seating | None, sweep: int, settings: Settings) -> Seating:
-    """Add up the cells' reports by word, and reseat the customers that they send to the parent."""
-    pull = None
-    news = reports.where(F.col("side") != "pairs")
+
+def _seat_parent(
+    reports: Delivery, homes: DataFrame, last: Totals | None, sweep: int, settings: Settings
+) -> tuple[DataFrame, Totals]:
+    """Reseat the customers that the cells send to the parent. At the start, each word gets one table there."""
+    stirling, pull = Stirling(settings.parent.discount), None
     if last:
-        shared = np.random.default_rng([settings.seed, sweep, 2])
-        pull = settings.parent.draw_openness(last.totals.parent_tables, shared) / (last.totals.known + 1)
-        news = news.union(last.lines.select("line", F.lit("last"), "words"))
-
-    def update(key: tuple, told: pa.Table) -> pa.Table:
-        line, contexts, dishes = key[0].as_py(), _side(told, "context"), _side(told, "dish")
-        if pull is None:
-            customers = np.bincount(dishes["place"], dishes["new"]).astype(np.int64)
-        else:
-            customers = _side(told, "last")["customers"]
-        tables, served = (
-            customers - np.bincount(side["place"], side["joined"], len(customers)).astype(np.int64)
-            for side in (contexts, dishes)
-        )
+        shared = settings.streams(np.zeros(1, np.uint64), sweep, _PARENT_OPENNESS)
+        pull = settings.parent.draw_openness(np.array([last.parent_tables]), shared) / (last.known + 1)
+
+    def update(key: tuple, parcels: pa.Table, home: pa.Table) -> pa.Table:
+        words = unpack(home["words"])
+        customers = words["customers"]
+        tables, served = customers.copy(), customers.copy()
+        if len(parcels):
+            told = Inbox(parcels).entries
+            tables[told["key"]] -= told["as_context"]
+            served[told["key"]] -= told["as_dish"]
         parent_tables = np.minimum(served, 1)
         if pull is not None:
-            random = np.random.default_rng([settings.seed, sweep, 3, line])
-            parent_tables = draw_tables(served, np.full(len(served), pull), settings.parent.discount, random)
-        words = pack(customers=customers, tables=tables, served=served, parent_tables=parent_tables)
+            random = settings.streams(words["hash"], sweep, _PARENT_TABLES)
+            parent_tables = draw_tables(served, np.repeat(pull, len(served)), stirling, random)
+        # Nothing is ever drawn for a word that occurs once, so its hash needn't be stored again and again.
+        hashes = np.where(customers > 1, words["hash"], 0)
+        state = pack(hash=hashes, customers=customers, tables=tables, served=served, parent_tables=parent_tables)
         sums = {"known": customers > 0, "customers": customers, "tables": tables, "parent_tables": parent_tables}
-        return pa.table({"line": [line], "words": [words], **{name: [int(v.sum())] for name, v in sums.items()}})
+        return pa.table({"to": [key[0].as_py()], "words": [state], **{n: [int(v.sum())] for n, v in sums.items()}})
 
     totals, names = Observation(), list(Totals.__annotations__)
-    updated = news.groupBy("to").applyInArrow(update, _LINES).observe(totals, *(F.sum(n).alias(n) for n in names))
-    lines = stored(updated.select("line", "words"), "restaurants")
-    return Seating(reports, lines, Totals(*(totals.get[name] or 0 for name in names)))
-
-
-def _to_cells(lines: DataFrame, grid: Grid) -> DataFrame:
-    """Copy each line to the row of cells that has it as contexts, and to the column that has it as dishes."""
-    line, other = F.col("line"), F.col("other")
-    row = F.struct((line * grid.lines + other).alias("to"), F.lit("context").alias("side"))
-    column = F.struct((other * grid.lines + line).alias("to"), F.lit("dish").alias("side"))
-    paired = lines.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(grid.lines - 1))))
-    return paired.select(F.inline(F.array(row, column)), F.col("words").alias("parcel"))
-
-
-def _distinct_pairs(entries: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The contexts, dishes and customers of a cell's distinct pairs, in order, and each entry's pair."""
-    keys, pair = np.unique(entries["context"] << _PLACE_BITS | entries["dish"], return_inverse=True)
-    customers = np.bincount(pair, entries["customers"]).astype(np.int64)
-    return keys >> _PLACE_BITS, keys % (1 << _PLACE_BITS), customers, pair
-
-
-def _side(rows: pa.Table, side: str) -> Columns:
-    """What the rows of one side hold. A line without training words has no row, and only zeros."""
-    parcels = rows["parcel"].filter(pc.equal(rows["side"], side))
-    nothing = dict.fromkeys(("customers", "tables", "served", "parent_tables"), np.zeros(0, np.int64))
-    return unpack(parcels) if len(parcels) else nothing
+    updated = reports.at_homes().cogroup(by_node(homes)).applyInArrow(update, _HOMES)
+    homes = stored(updated.observe(totals, *(F.sum(n).alias(n) for n in names)).select("to", "words"), "restaurants")
+    return homes, Totals(*(totals.get[name] or 0 for name in names))
 
 
-def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The values at `places`; 0 beyond the end, where words lie that training never saw."""
-    return np.append(values, 0).take(places, mode="clip")
+def _of_kind(cells: DataFrame, kind: str) -> DataFrame:
+    return cells.where(F.col("kind") == kind).drop("kind")

@@ -5,62 +5,166 @@ Given the rest of the model, a seating of a dish's c customers at tables of size
 table. Predictions depend on a seating only through t, so all c customers are reseated at once by drawing t
 with a probability in proportion to `S(c, t) * pull**t`. S is the generalised Stirling number, the sum of
 those products over all seatings.
+
+The draw is by rejection, so it is exact for a dish of any size, and it needs S at only a handful of places.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+import math
+from collections.abc import Callable
 
 import numpy as np
 
-from closingbell.llm.ragged import run_bounds
+from closingbell.llm.randomness import Streams
+
+# Most dishes are small, and for them a table is the faster way to the same numbers.
+_TABULATED = 256
+
+# The path of integration leaves the saddle point in this direction, and ends where the integrand has lost so much.
+_DIRECTION = np.exp(0.625j * np.pi)
+_LOG_DECAY = 30
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(48)
+
+
+class Stirling:
+    """Gives `log(S(c, t) / (c - 1)!)` for one discount, and the least upper bound of that which is concave in t.
+
+    The recurrence keeps a row concave once it is so with at least d / (1 - d) customers. The table reaches at least
+    that far, so beyond it the numbers are their own bound.
+    """
 
-# Stirling numbers are tabulated for dishes of up to this many customers.
-TABULATED = 256
+    def __init__(self, discount: float, tabulated: int = _TABULATED):
+        rows = [np.zeros(1)]
+        while len(rows) < max(tabulated, discount / (1 - discount)) or not _is_concave(rows[-1]):
+            seated, before = len(rows), rows[-1] - math.log(len(rows))
+            joins = before + np.log(seated - discount * np.arange(1, seated + 1))
+            rows.append(np.concatenate([joins[:1], np.logaddexp(joins[1:], before[:-1]), before[-1:]]))
+        self.discount, self.tabulated = discount, len(rows)
+        self.table, self.bounds = np.concatenate(rows), np.concatenate([_concave_bound(row) for row in rows])
 
-_NEWTON_STEPS = 30
+    def __call__(self, customers: np.ndarray, tables: np.ndarray, bound: bool = False) -> np.ndarray:
+        customers, tables = np.broadcast_arrays(customers, tables)
+        row = np.minimum(customers, self.tabulated)
+        logs = (self.bounds if bound else self.table).take((row * (row - 1) >> 1) + tables - 1, mode="clip")
+        if (beyond := customers > self.tabulated).any():
+            logs[beyond] = self._integrate(customers[beyond], tables[beyond])
+        return logs
 
+    def _integrate(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """Cauchy's integral, in constant time and to about ten digits.
 
-def log_stirling(discount: float, most: int = TABULATED) -> np.ndarray:
-    """The table of log S(c, t) for c and t up to `most`."""
-    table = np.full((most + 1, most + 1), -np.inf)
-    table[0, 0] = 0
-    for seated in range(most):
-        joins = table[seated, 1 : seated + 1] + np.log(seated - discount * np.arange(1, seated + 1))
-        table[seated + 1, 1 : seated + 2] = np.logaddexp(table[seated, : seated + 1], np.append(joins, -np.inf))
-    return table
+        With w = 1 - (1 - z)**d, the coefficient of z**(c - 1) in `w**(t - 1) * (1 - z)**(d - 1)` is
+        `S(c, t) * (t - 1)! * d**(t - 1) / (c - 1)!`. Any path around 0 gives it. This one runs in s = -log(z), and
+        starts near the saddle point, so that its terms don't cancel.
+        """
+        discount = self.discount
 
+        def log_integrand(s: np.ndarray) -> np.ndarray:
+            log_rest = np.log(-np.expm1(-s))
+            log_w = np.log(-np.expm1(discount * log_rest))
+            return (customers - 1) * s + (tables - 1) * log_w + (discount - 1) * log_rest
 
-def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Reseat many dishes, each with its number of `customers` and its `pull`, and return their numbers of tables."""
-    tables = np.minimum(customers, 1)
-    crowded = customers > TABULATED
-    tables[crowded] = _draw_crowded(customers[crowded], pull[crowded], discount, random)
+        def is_past_saddle(s: np.ndarray) -> np.ndarray:
+            table_size = discount / np.expm1(-discount * np.log1p(-np.exp(-s)))
+            # The 3 keeps the path clear of the branch point at s = 0.
+            return (tables - 1) * table_size + 3 < customers * np.expm1(s)
 
-    stirling = log_stirling(discount)
-    dishes = np.flatnonzero((customers > 1) & ~crowded)
-    dishes = dishes[np.argsort(customers[dishes].astype(np.uint16), kind="stable")]
-    for start, end in pairwise(run_bounds(customers[dishes])):
-        alike, seated = dishes[start:end], customers[dishes[start]]
-        weights = stirling[seated, 1 : seated + 1, None] + np.outer(np.arange(1, seated + 1), np.log(pull[alike]))
-        running = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
-        tables[alike] = 1 + (running < random.random(len(alike)) * running[-1]).sum(axis=0)
+        start = _bisect(is_past_saddle, 1 / customers, np.log(customers) + 3, steps=32)
+        peak, half_turn = log_integrand(start), np.pi / _DIRECTION.imag
+
+        def has_decayed(distance: np.ndarray) -> np.ndarray:
+            return log_integrand(start + distance * _DIRECTION).real < peak - _LOG_DECAY
+
+        path = _bisect(has_decayed, 1 / customers, np.full(len(start), half_turn), steps=9) * _DIRECTION
+        terms = np.exp(log_integrand(start + np.outer(_NODES + 1, path / 2)) - peak)
+        integral = ((_WEIGHTS[:, None] * terms).sum(axis=0) * path).imag / (2 * np.pi)
+        factorials = np.fromiter(map(math.lgamma, tables), float)
+        return peak + np.log(integral) - factorials - (tables - 1) * math.log(discount)
+
+
+def draw_tables(customers: np.ndarray, pull: np.ndarray, stirling: Stirling, random: Streams) -> np.ndarray:
+    """Reseat many dishes, each with its `customers`, its `pull` and its stream, and return their numbers of tables.
+
+    A line through two neighbouring points of a concave bound lies above all log weights. Numbers are proposed from
+    under two such lines, anchored on either side of the peak, and a rejected one becomes its side's anchor.
+    """
+    tables, dishes, attempt = np.minimum(customers, 1), np.flatnonzero(customers > 1), 0
+    pull = np.maximum(pull, 1e-300)
+
+    def log_weight(counts: np.ndarray, bound: bool = False) -> np.ndarray:
+        return stirling(customers[dishes], counts, bound) + counts * np.log(pull[dishes])
+
+    def lines(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        here, beside = log_weight(np.stack([anchors, anchors + 1]), bound=True)
+        return here - (beside - here) * anchors, beside - here
+
+    center, spread = _center_and_spread(customers[dishes], pull[dishes], stirling.discount)
+    anchors = np.clip([center - spread - 0.5, center + spread + 1], 1, customers[dishes] - 1).astype(np.int64)
+    while len(dishes):
+        attempt += 1
+        own = random[dishes].branch(attempt)
+        tables[dishes], height = _draw_under(*lines(anchors), anchors, customers[dishes], own.branch(0))
+        rejected = np.log(own.branch(1).uniform()) > log_weight(tables[dishes]) - height
+        dishes, (left, right) = dishes[rejected], anchors[:, rejected]
+        moved = np.minimum(tables[dishes], customers[dishes] - 1)
+        anchors = np.sort(np.where(lines(moved)[1] > 0, [moved, right], [left, moved]), axis=0)
     return tables
 
 
-def _draw_crowded(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Draw from the same distribution by its saddle point, in constant time however many customers there are.
+def _draw_under(
+    offsets: np.ndarray, slopes: np.ndarray, anchors: np.ndarray, most: np.ndarray, random: Streams
+) -> tuple[np.ndarray, np.ndarray]:
+    """Draw from 1 .. `most` with log weights that follow one line and then the other; also give the draw's weight."""
+    crossing = (offsets[1] - offsets[0]) / np.maximum(slopes[0] - slopes[1], 1e-100)
+    split = np.clip(crossing, *anchors).astype(np.int64)
+    lows, highs = np.stack([np.ones_like(split), split + 1]), np.stack([split, most])
+    peaks, sizes, rates = np.where(slopes > 0, highs, lows), highs - lows + 1, -np.maximum(abs(slopes), 1e-100)
+    covered = np.expm1(rates * sizes)
+    masses = offsets + slopes * peaks + np.log(covered / np.expm1(rates))
+
+    on_right = np.log(random.branch(0).uniform()) > masses[0] - np.logaddexp(*masses)
+    line = on_right.astype(np.int64), np.arange(len(most))
+    steps = np.minimum(np.log1p(random.branch(1).uniform() * covered[line]) / rates[line], sizes[line] - 1)
+    drawn = peaks[line] + np.where(slopes[line] > 0, -1, 1) * steps.astype(np.int64)
+    return drawn, offsets[line] + slopes[line] * drawn
+
+
+def _center_and_spread(customers: np.ndarray, pull: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Roughly the mean and standard deviation of the number of tables.
 
     Tables of k customers behave like independent Poisson counts whose means have the generating function
-    `pull * (1 - (1 - z)**d) / d`, with z such that the expected number of customers is the true one. The tables
-    beyond the first are drawn from the binomial with their mean, and their variance given that total. This is
-    a limit law: its mean can be off by a table or two, or a fraction of its standard deviation.
+    `pull * (1 - (1 - z)**d) / d`. Newton's method finds the log odds of the z that seats the true number of customers.
     """
-    odds, wanted = np.zeros(len(customers)), np.log(customers / pull)
-    for _ in range(_NEWTON_STEPS):
-        log_z, log_rest = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
-        odds -= (log_z - (1 - discount) * log_rest - wanted) / (1 - discount * np.exp(log_z))
-    mean = pull * -np.expm1(discount * log_rest) / discount
-    explained = customers * np.exp(-np.logaddexp(0, odds + np.log(discount)))
-    trials = np.clip(np.ceil(mean**2 / np.maximum(explained, 1e-100)), 1, customers - 1)
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean * (1 - 1 / customers) / trials, 1))
+    wanted = np.log(customers) - np.log(pull)
+    odds, precision = np.maximum(wanted, wanted / (1 - discount)), np.minimum(np.minimum(pull, customers), 1e9)
+    moving = np.arange(len(odds))
+    while len(moving):
+        log_z = -np.logaddexp(0, -odds[moving])
+        step = (discount * log_z + (1 - discount) * odds[moving] - wanted[moving]) / (1 - discount * np.exp(log_z))
+        odds[moving] -= step
+        moving = moving[abs(step) * precision[moving] > 0.2]
+    mean = pull * -np.expm1(-discount * np.logaddexp(0, odds)) / discount
+    explained = customers * np.exp(-np.logaddexp(0, odds + math.log(discount)))
+    return 1 + mean * (1 - 1 / customers), np.sqrt(np.maximum(mean - explained, 0))
+
+
+def _is_concave(values: np.ndarray) -> bool:
+    return not (np.diff(values, 2) > 0).any()
+
+
+def _concave_bound(values: np.ndarray) -> np.ndarray:
+    """The values with every dent bridged by a straight line."""
+    corners = places = np.arange(len(values))
+    while (dents := np.diff(np.diff(values[corners]) / np.diff(corners)) > 0).any():
+        corners = np.delete(corners, np.flatnonzero(dents) + 1)
+    return np.interp(places, corners, values[corners])
+
+
+def _bisect(is_past: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray, steps: int) -> np.ndarray:
+    """A positive number just past where a condition begins to hold, found on a logarithmic scale."""
+    for _ in range(steps):
+        middle = np.sqrt(low * high)
+        past = is_past(middle)
+        low, high = np.where(past, low, middle), np.where(past, middle, high)
+    return high

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.runtime import scratch_path
@@ -18,7 +22,11 @@ LABELS = Table("labels", {"doc_id": WHOLE, "quality": INT, "toxic": INT}, key=("
 BENCHMARK = Table("benchmark", {"item_id": WHOLE, "text": TEXT}, key=("item_id",))
 CONVERSATIONS = Table("conversations", {"conv_id": WHOLE, "turn": WHOLE, "role": TEXT, "text": TEXT})
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# For each session that is writing: what that setting was before, and how many writes are under way.
+_WRITES: dict[SparkSession, tuple[str, int]] = {}
+_WRITES_LOCK = threading.Lock()
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -36,11 +44,24 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     Nothing needs the shuffles behind a written table again, and here they can be as large as the corpus,
     so Spark is asked to release them at once instead of at some later garbage collection.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting holds for the whole session, so of overlapping writes only the last restores it."""
+    with _WRITES_LOCK:
+        before, writes = _WRITES.get(spark) or (spark.conf.get(RELEASE_SHUFFLES), 0)
+        _WRITES[spark] = before, writes + 1
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _WRITES_LOCK:
+            before, writes = _WRITES.pop(spark)
+            if writes > 1:
+                _WRITES[spark] = before, writes - 1
+            else:
+                spark.conf.set(RELEASE_SHUFFLES, before)

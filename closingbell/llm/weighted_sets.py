@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from closingbell.llm.hashing import GOLDEN, hash_strings, mix
-from closingbell.llm.ragged import offsets_of, owners, ranges, run_bounds, run_sums
+from closingbell.llm.ragged import as_lists, offsets_of, owners, ranges, run_bounds, run_sums
 from closingbell.llm.texts import LETTERS_AND_DIGITS, chunks, split_words
 
 # One member of a weighted set.
@@ -80,6 +80,23 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
     return numbered.reshape(len(samples), bands, samples.shape[1] // bands).sum(axis=2).view(np.int64)
 
 
+def rare_prefixes(members: np.ndarray, frequency: np.ndarray, sizes: np.ndarray, threshold: float) -> pa.ListArray:
+    """Each set's shingles that could be the rarest one that it shares with a similar set, each with its `reach`.
+
+    Similar sets share at least threshold / (1 + threshold) of their summed masses, and they share nothing rarer than
+    that shingle. So the weight from it onwards bounds the other set's mass, and that bound is the reach. Only the
+    rarest `1 - threshold` of a set's weight has enough. Members must be in the order of their shingles.
+    """
+    order, least = np.argsort(owners(sizes) << 40 | frequency, kind="stable"), threshold - 10 * TOLERANCE
+    weights = members["weight"][order].astype(np.float64)
+    running, mass = np.cumsum(weights), np.repeat(run_sums(weights, sizes), sizes)
+    onwards = np.repeat(running[np.cumsum(sizes) - 1], sizes) - running + weights
+    reach = onwards * (1 + least) / least - mass
+    kept = (reach >= least * mass) & (frequency[order] > 1)
+    columns = [members["shingle"][order][kept].view(np.int64), reach[kept].astype(np.float32)]
+    return as_lists(pa.StructArray.from_arrays(columns, ["shingle", "reach"]), run_sums(kept, sizes))
+
+
 class Comparison:
     """Exact weighted Jaccard similarities among some weighted sets: summed minima over summed maxima."""
 
@@ -97,16 +114,12 @@ class Comparison:
         return shared / (self.masses[one] + self.masses[others] - shared)
 
     def links(
-        self, classes: np.ndarray, probes: np.ndarray, targets: np.ndarray, earlier: np.ndarray, threshold: float
+        self, classes: np.ndarray, probes: np.ndarray, partners: Callable[[int], np.ndarray], threshold: float
     ) -> Iterator[tuple[int, int]]:
-        """Compare probes with targets, and give just enough links between `classes` to join all similar ones.
-
-        Sets in one class aren't compared, and neither are sets that agree in one of their `earlier` band keys.
-        """
-        classes, targets = classes.copy(), targets.copy()
+        """Compare each probe with the sets that `partners` marks; give just enough links to join similar `classes`."""
+        classes = classes.copy()
         for probe in np.flatnonzero(probes):
-            targets[probe] = False
-            others = np.flatnonzero(targets & (classes != classes[probe]) & (earlier != earlier[probe]).all(axis=1))
+            others = np.flatnonzero(partners(probe) & (classes != classes[probe]))
             if len(others):
                 joined = np.unique(classes[others[self.similarities(probe, others) >= threshold - TOLERANCE]])
                 yield from ((classes[probe], other) for other in joined)

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from closingbell.llm import queries
-from closingbell.llm.exchange import BLOCK_BYTES, Route, unpack
+from closingbell.llm.exchange import BLOCK_BYTES, FAN_OUT, Network, into_blocks, pack, read_replies
+from closingbell.llm.hashing import mix
 from closingbell.llm.perplexity import score_documents
-from closingbell.llm.restaurants import Grid, Prior, Settings, predict, sample_seatings
-from closingbell.llm.seating import TABULATED, draw_tables, log_stirling
+from closingbell.llm.restaurants import Prior, Settings, answer_pairs, answer_words, predict, sample_seatings
+from closingbell.llm.vocabulary import Numbering, WordList
+from closingbell.runtime import small_frame
 from tests.llm.corpus import NOT_SPACE, ODD_TEXTS, by_id, documents, split_words, with_clashing_columns, words
-from tests.support import rows, settings
+from tests.support import assert_same_rows, rows, settings
 
 END = ""
 BRIEF = Settings(burn_in=0, samples=1)
@@ -66,27 +68,6 @@ def textbook_scores(training, texts, model):
     return [sum(math.log10(sums[pair]) for pair in own) for own in asked]
 
 
-def test_stirling_numbers_sum_over_all_seatings():
-    # Four customers at two tables: four ways to sit as 3 + 1, and three as 2 + 2.
-    assert np.exp(log_stirling(0.3)[4, 2]) == pytest.approx(4 * 0.7 * 1.7 + 3 * 0.7 * 0.7)
-
-
-@pytest.mark.parametrize("customers", [2, 30, TABULATED, TABULATED + 1, 1500])
-@pytest.mark.parametrize("pull", [1e-6, 0.05, 2.0, 40.0, 1e5])
-@pytest.mark.parametrize("discount", [0.5, 0.9])
-def test_tables_follow_their_conditional_distribution(customers, pull, discount):
-    counts = np.arange(customers + 1)
-    weights = log_stirling(discount, customers)[customers] + counts * np.log(pull)
-    chances = np.exp(weights - np.logaddexp.reduce(weights))
-    mean = chances @ counts
-    spread = math.sqrt(chances @ (counts - mean) ** 2)
-    drawn = draw_tables(np.full(5000, customers), np.full(5000, pull), discount, np.random.default_rng(0))
-    assert 1 <= drawn.min() and drawn.max() <= customers
-    sampling_error, limit_error = 0.05 * spread + 0.01, 0.2 * spread * (customers > TABULATED)
-    assert drawn.mean() == pytest.approx(mean, abs=sampling_error + limit_error)
-    assert drawn.std() == pytest.approx(spread, rel=0.15, abs=0.05)
-
-
 def test_scores_agree_with_the_textbook_sampler_and_the_unigram_formula(spark):
     texts = [*(" ".join(words(seed, 60, "abC")) for seed in range(40)), "never seen a b", *ODD_TEXTS]
     training = [text for doc_id, text in enumerate(texts, 1) if doc_id % 4 != 1]
@@ -105,18 +86,31 @@ def test_scores_agree_with_the_textbook_sampler_and_the_unigram_formula(spark):
 
 
 def test_the_probabilities_after_every_word_add_up_to_one(spark):
-    # Word 11 is never seen, and the grid is wide enough for its parcels to be relayed.
-    grid, back = Grid.like(Route(9, fan_out=3)), Route(1, fan_out=3)
-    corpus = np.random.default_rng(0).zipf(1.5, 5000) % 11
-    contexts, dishes = np.divmod(np.arange(144), 12)
-    customers = np.bincount(np.roll(corpus, 1) * 12 + corpus, minlength=144)
-    seen = customers > 0
-    training = spark.createDataFrame(grid.send(contexts[seen], dishes[seen], customers=customers[seen]))
-    asked = grid.send(contexts, dishes, customers=customers, block=0 * dishes, slot=np.arange(144))
-
-    replies = predict(spark.createDataFrame(asked), grid, sample_seatings(training, grid, BRIEF), BRIEF, back)
-    answers = unpack(replies.toArrow()["parcel"])
-    assert np.bincount(contexts[answers["slot"]], 10 ** answers["log10"]) == pytest.approx(np.ones(12), abs=1e-5)
+    # Word 11 is never seen, and parcels take two hops.
+    network = Network.of(9, fan_out=3)
+    numbering, corpus = Numbering(network, ranks=2), np.random.default_rng(0).zipf(1.5, 5000) % 11
+    every_pair = np.divmod(np.arange(144), 12)
+    order = np.lexsort((numbering.keys(*every_pair), numbering.cells(*every_pair)))
+    (contexts, dishes), customers = np.divmod(order, 12), np.bincount(np.roll(corpus, 1) * 12 + corpus, minlength=144)
+    address = numbering.cells(contexts, dishes), numbering.keys(contexts, dishes)
+    pairs = spark.createDataFrame(network.send(0, *address, customers=customers[order]))
+    uses, listed = np.bincount(corpus, minlength=12), WordList(np.arange(12), network)
+    shares = [(home, pack(hash=mix(np.arange(12))[home::9], customers=uses[home::9])) for home in range(9)]
+
+    seatings = sample_seatings(pairs, small_frame(spark, shares, "to bigint, words binary"), numbering, BRIEF)
+    of_pairs = read_replies(answer_pairs(network.deliver(pairs), seatings).toArrow())
+    of_words = read_replies(answer_words(network.deliver(spark.createDataFrame(listed.send(0))), seatings).toArrow())
+    predicted = predict(of_pairs, of_words, listed.place[contexts], listed.place[dishes], [seatings[0].totals], BRIEF)
+    assert np.bincount(contexts, predicted) == pytest.approx(np.ones(12))
+
+
+def test_scores_are_the_same_with_sixteen_times_the_blocks(spark):
+    docs = documents(spark, [" ".join(words(seed, 400, "ab")) + " a" * 20 for seed in range(60)])
+    model = Settings(burn_in=1, samples=1)
+    few = rows(score_documents(docs, F.col("doc_id") > 5, model))
+    with settings(spark, {BLOCK_BYTES: "700", FAN_OUT: "12"}):
+        assert into_blocks(docs).network.nodes >= 16 * 8
+        assert_same_rows(rows(score_documents(docs, F.col("doc_id") > 5, model)), few)
 
 
 def test_the_model_beats_the_unigram_baseline_on_held_out_documents(spark, small):
