@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from closingbell.llm.chats import maximal_conversations, render
 from closingbell.llm.decontamination import find_contamination
 from closingbell.llm.languages import fit_languages, identify_languages
+from closingbell.llm.licenses import Kind, Rule, read_rules, scan_licenses
 from closingbell.llm.mixing import count_copies, cycling_weights, measure, plan_mix
 from closingbell.llm.near_duplicates import near_duplicate_classes
 from closingbell.llm.perplexity import score_documents
+from closingbell.llm.phrases import mine_collocations
 from closingbell.llm.quality import fit_quality, score_quality
 from closingbell.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, read_table
 from closingbell.llm.token_counts import length_histogram
@@ -21,6 +23,13 @@ from closingbell.runtime import scratch_path
 # The sources, by name, get these weights in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
 END_OF_DOCUMENT = 2
+# The most common license names, with their labels. They are reported wherever they stand, whatever surrounds them.
+BASE_LICENSES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +94,32 @@ def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
     return render(maximal_conversations(read_table(spark, folder, CONVERSATIONS)))
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words among those that occur at least 100 times."""
+    return mine_collocations(read_table(spark, folder, DOCUMENTS))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license labels, and where the base phrases stand in it."""
+    rules = [*(Rule.of_phrase(*entry) for entry in BASE_LICENSES.items()), *read_rules()]
+    base = F.filter("detections", lambda found: found["kind"] == Kind.PHRASE.name.lower())
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_table(spark, folder, DOCUMENTS), rules).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], "labels")).alias("labels"),
+        "score",
+        listed(F.col("labels")).alias("resolved_labels"),
+    )
+
+
 def export_tokens(docs: DataFrame, location: str) -> DataFrame:
     """Write `docs` to a new token store, and return each document's place and checksum as read from its files."""
     store = write_token_store(docs, location, Vocabulary(docs.sparkSession), END_OF_DOCUMENT)
