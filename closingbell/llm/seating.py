@@ -117,7 +117,8 @@ def _draw_under(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Draw from 1 .. `most` with log weights that follow one line and then the other; also give the draw's weight."""
     crossing = (offsets[1] - offsets[0]) / np.maximum(slopes[0] - slopes[1], 1e-100)
-    split = np.clip(crossing, *anchors).astype(np.int64)
+    # Lines often cross exactly on a whole number, whose side must not hang on a rounding error.
+    split = np.clip(crossing + 0.001, *anchors).astype(np.int64)
     lows, highs = np.stack([np.ones_like(split), split + 1]), np.stack([split, most])
     peaks, sizes, rates = np.where(slopes > 0, highs, lows), highs - lows + 1, -np.maximum(abs(slopes), 1e-100)
     covered = np.expm1(rates * sizes)
