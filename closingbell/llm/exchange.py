@@ -18,6 +18,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -37,13 +38,15 @@ _DEFAULT_FAN_OUT = 256
 _BYTES_PER_ROW = 16
 _ADDRESS = ("home", "key")
 
-Columns = dict[str, np.ndarray]
+# Numbers are held by numpy, and texts by Arrow.
+Columns = dict[str, np.ndarray | pa.Array]
 
 
-def pack(**columns: np.ndarray) -> bytes:
-    """Numeric columns of equal length as one value. An ascending `home` or `key` and small numbers take little room."""
+def pack(**columns: np.ndarray | pa.Array) -> bytes:
+    """Columns of equal length as one value. Small numbers, and an ascending `home` or `key`, take little room."""
     coding = {name: "DELTA_BINARY_PACKED" if name in _ADDRESS else "BYTE_STREAM_SPLIT" for name in columns}
-    compression = {name: "none" if name in _ADDRESS else "zstd" for name in columns}
+    coding |= {name: "DELTA_LENGTH_BYTE_ARRAY" for name, column in columns.items() if isinstance(column, pa.Array)}
+    compression = {name: "none" if own == "DELTA_BINARY_PACKED" else "zstd" for name, own in coding.items()}
     plain = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
     sink = pa.BufferOutputStream()
     pq.write_table(pa.table(columns), sink, compression=compression, column_encoding=coding, **plain)
@@ -83,11 +86,12 @@ class Inbox:
         tables = _read(parcels["parcel"])
         self.parcels, self.node, self.sizes = parcels, parcels["to"][0].as_py(), [len(table) for table in tables]
         arrived = _as_columns(tables)
-        order = np.lexsort((arrived["key"], arrived["home"])) if "home" in arrived else np.argsort(arrived["key"])
-        address = {name: arrived.pop(name)[order] for name in _ADDRESS if name in arrived}
-        bounds = run_bounds(*address.values())
+        address = {name: arrived.pop(name) for name in _ADDRESS if name in arrived}
+        sortable = [_in_order(column) for column in reversed(address.values())]
+        order = np.lexsort(sortable) if "home" in address else np.argsort(*sortable)
+        bounds = run_bounds(*(column[order] for column in sortable))
         copies = np.diff(bounds)
-        self.entries = {name: column[bounds[:-1]] for name, column in address.items()}
+        self.entries = {name: column.take(order[bounds[:-1]]) for name, column in address.items()}
         self.entries |= {name: run_sums(column[order], copies) for name, column in arrived.items()}
         self.place = np.empty(len(order), np.int32)
         self.place[order] = owners(copies)
@@ -115,8 +119,8 @@ class Network:
     def nodes(self) -> int:
         return math.prod(self.radices)
 
-    def send(self, node: int, home: np.ndarray, key: np.ndarray, **counts: np.ndarray) -> pa.Table:
-        """Inside a task: a node's entries as rows of `PARCELS`. They must be distinct, and sorted by home and key."""
+    def send(self, node: int, home: np.ndarray, key: np.ndarray | pa.Array, **counts: np.ndarray) -> pa.Table:
+        """Inside a task: a node's entries, which must be sorted by home, as rows of `PARCELS`."""
         return self._hop(0, node, {"home": home, "key": key, **counts})
 
     def deliver(self, parcels: DataFrame) -> Delivery:
@@ -200,4 +204,10 @@ def _read(packed: Iterable[pa.Scalar]) -> list[pa.Table]:
 
 def _as_columns(tables: list[pa.Table]) -> Columns:
     table = pa.concat_tables(tables)
-    return {name: table[name].to_numpy() for name in table.column_names}
+    columns = (column.combine_chunks() if column.type == pa.string() else column.to_numpy() for column in table)
+    return dict(zip(table.column_names, columns, strict=True))
+
+
+def _in_order(column: np.ndarray | pa.Array) -> np.ndarray:
+    """Numbers that compare as the column's values do."""
+    return pc.rank(column, tiebreaker="dense").to_numpy() if isinstance(column, pa.Array) else column

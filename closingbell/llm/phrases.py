@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.exchange import PARCELS, by_node, into_blocks, read_replies, replies_to, unpack
+from closingbell.llm.exchange import PARCELS, Inbox, by_node, into_blocks, read_replies, replies_to, unpack
 from closingbell.llm.frequent_items import Summary, capacity_for
 from closingbell.llm.hashing import bucket_of, hash_strings, mix
 from closingbell.llm.ragged import as_lists, as_strings, is_among, ranges, string_bytes
@@ -36,7 +36,6 @@ _BREAKS = b".,;:!?\n\v\f\r"
 _IS_BREAK = np.array([code in _BREAKS for code in range(256)])
 _ALPHABET = ALL_BUT_SPACE.translate(bytes.maketrans(_BREAKS, b" " * len(_BREAKS)))
 
-_COUNTS = "lang string, phrase string, words int, count bigint"
 _FINGERPRINT = 0xFFFFFFFF
 
 
@@ -88,16 +87,24 @@ def frequent_ngrams(docs: DataFrame, settings: Settings = _DEFAULT_SETTINGS) ->
         survivors = reduce(partial(Summary.merge, capacity=capacity), summaries()).candidates(settings.min_count)
         return replies_to(parcels, ({"survives": is_among(own.keys, survivors).view(np.int8)} for own in summaries()))
 
-    def spell(block: pa.Table, replies: pa.Table) -> pa.Table:
+    def spell(key: tuple, block: pa.Table, replies: pa.Table) -> pa.Table:
         ngrams = _Ngrams(block, network.nodes, settings.max_words)
         prints, _ = ngrams.fingerprints()
-        return ngrams.count(prints[read_replies(replies)["survives"] > 0] if len(replies) else prints)
+        spelled = ngrams.count(prints[read_replies(replies)["survives"] > 0] if len(replies) else prints)
+        homes = bucket_of(hash_strings(spelled["key"]), network.nodes)
+        texts, counts = spelled.take(np.argsort(homes)).columns
+        return network.send(key[0].as_py(), np.sort(homes), texts.combine_chunks(), count=counts.to_numpy())
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        return pa.table(Inbox(parcels).entries).filter(pc.field("count") >= settings.min_count)
 
     asked = network.deliver(blocks.grouped().applyInArrow(ask, PARCELS))
     replies = asked.back(asked.at_homes().applyInArrow(sift, PARCELS))
-    spelled = blocks.grouped().cogroup(by_node(replies)).applyInArrow(spell, _COUNTS)
-    counts = spelled.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-    return stored(counts.where(F.col("count") >= settings.min_count), "ngrams")
+    spelled = network.deliver(blocks.grouped().cogroup(by_node(replies)).applyInArrow(spell, PARCELS))
+    counts = spelled.at_homes().applyInArrow(add_up, "key string, count bigint")
+    phrase, lang = (F.split("key", "\n", 2)[place] for place in (0, 1))
+    words = F.regexp_count(phrase, F.lit("[^ ]+"))
+    return stored(counts.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("words"), "count"), "ngrams")
 
 
 def rank_phrases(ngrams: DataFrame, settings: Settings = _DEFAULT_SETTINGS) -> DataFrame:
@@ -152,7 +159,10 @@ class _Ngrams:
         return np.unique(np.concatenate([prints for _, prints in self._by_length()]), return_counts=True)
 
     def count(self, survivors: np.ndarray) -> pa.Table:
-        """Spell out and count the n-grams that, like all their prefixes, have one of these fingerprints."""
+        """The `count` of each n-gram that, like all its prefixes, has one of these fingerprints.
+
+        Its `key` is its words, a line break and its language.
+        """
         # Equal n-grams get equal ids: at first their language's, and then one for each id and next word.
         ids = self.language.astype(np.int64)
         tables = [self._spelled(np.arange(len(ids)), ids, 0)]
@@ -184,4 +194,4 @@ class _Ngrams:
         words = self.words.dictionary.take(self.codes[ranges(examples, lengths)])
         phrases = pc.binary_join(as_lists(words, lengths), " ")
         languages = self.languages.dictionary.take(self.language[examples])
-        return pa.table({"lang": languages, "phrase": phrases, "words": lengths, "count": counts[counts > 0]})
+        return pa.table({"key": pc.binary_join_element_wise(phrases, languages, "\n"), "count": counts[counts > 0]})
