@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm.exchange import PARCELS, Inbox, by_node, into_blocks, read_replies
@@ -188,10 +188,9 @@ def _open_tiles(followers: DataFrame, classes: DataFrame, sampled: DataFrame, se
     by_rarity = _contested(_rare_entries(by_bucket.select("set_id", "cost", "rank").distinct(), sampled), "rarity")
     entries, has_higher = by_bucket.union(by_rarity), F.col("rank") < F.col("highest")
 
-    saving = F.sum(F.when(F.col("way") == "bucket", F.col("total")).otherwise(-F.col("total")))
-    cheaper = F.when(saving > 0, "rarity").otherwise("bucket").alias("chosen")
-    chosen = lookup_join(entries, entries.where(has_higher).groupBy("set_id").agg(cheaper), ["set_id"], "left")
-    return _tiles(chosen.withColumn("probe", has_higher & F.col("way").eqNullSafe(F.col("chosen"))), settings)
+    saving = F.when(has_higher, F.when(F.col("way") == "bucket", F.col("total")).otherwise(-F.col("total")))
+    cheaper = F.when(F.sum(saving).over(Window.partitionBy("set_id")) > 0, "rarity").otherwise("bucket")
+    return _tiles(entries.withColumn("probe", has_higher & (F.col("way") == cheaper)), settings)
 
 
 def _contested(entries: DataFrame, way: str) -> DataFrame:
