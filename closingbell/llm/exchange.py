@@ -1,8 +1,8 @@
 """Adding up one small entry per word or shingle across the corpus, and answering each, without a Spark row for each.
 
 Documents are dealt into blocks that fit a task. Every block is a node of a network, and every key has one of the
-nodes as its home. A node packs all its entries for another into one row, a parcel, which holds a small Parquet
-table, and Spark shuffles the parcels. An entry then costs a few bytes instead of some thirty.
+nodes as its home. A node packs all its entries for another into one row, a parcel, and Spark shuffles
+the parcels. An entry then costs a few bytes instead of some thirty.
 
 A node's number is read as digits, and each hop settles one digit of the home's number. Between hops, equal keys
 are added up. So however large the corpus, no task gets more than `fanOut` parcels, or entries for one key.
@@ -19,10 +19,10 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from closingbell.llm.packing import ADDRESS, Columns, joined, pack, unpack, unpack_each
 from closingbell.llm.ragged import owners, run_bounds, run_sums
 from closingbell.operators.skew import fingerprint, hot_keys
 from closingbell.runtime import checkpoint
@@ -36,26 +36,6 @@ PARCELS = "to bigint, sender bigint, parcel binary"
 _DEFAULT_BLOCK_BYTES = 6 << 20
 _DEFAULT_FAN_OUT = 256
 _BYTES_PER_ROW = 16
-_ADDRESS = ("home", "key")
-
-# Numbers are held by numpy, and texts by Arrow.
-Columns = dict[str, np.ndarray | pa.Array]
-
-
-def pack(**columns: np.ndarray | pa.Array) -> bytes:
-    """Columns of equal length as one value. Small numbers, and an ascending `home` or `key`, take little room."""
-    coding = {name: "DELTA_BINARY_PACKED" if name in _ADDRESS else "BYTE_STREAM_SPLIT" for name in columns}
-    coding |= {name: "DELTA_LENGTH_BYTE_ARRAY" for name, column in columns.items() if isinstance(column, pa.Array)}
-    compression = {name: "none" if own == "DELTA_BINARY_PACKED" else "zstd" for name, own in coding.items()}
-    plain = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
-    sink = pa.BufferOutputStream()
-    pq.write_table(pa.table(columns), sink, compression=compression, column_encoding=coding, **plain)
-    return sink.getvalue().to_pybytes()
-
-
-def unpack(packed: Iterable[pa.Scalar]) -> Columns:
-    """The columns of one or more packed values, end to end."""
-    return _as_columns(_read(packed))
 
 
 def parcel_rows(to: Iterable[int], sender: int, packed: list[bytes]) -> pa.Table:
@@ -83,10 +63,10 @@ class Inbox:
     """The parcels that reached one `node`, as `entries` with distinct keys, in order, and their counts added up."""
 
     def __init__(self, parcels: pa.Table):
-        tables = _read(parcels["parcel"])
-        self.parcels, self.node, self.sizes = parcels, parcels["to"][0].as_py(), [len(table) for table in tables]
-        arrived = _as_columns(tables)
-        address = {name: arrived.pop(name) for name in _ADDRESS if name in arrived}
+        parts = unpack_each(parcels["parcel"])
+        self.parcels, self.node, self.sizes = parcels, parcels["to"][0].as_py(), [len(part["key"]) for part in parts]
+        arrived = joined(parts)
+        address = {name: arrived.pop(name) for name in ADDRESS if name in arrived}
         sortable = [_in_order(column) for column in reversed(address.values())]
         order = np.lexsort(sortable) if "home" in address else np.argsort(*sortable)
         bounds = run_bounds(*(column[order] for column in sortable))
@@ -198,16 +178,6 @@ def into_blocks(docs: DataFrame) -> Blocks:
     return Blocks(dealt, documents, network)
 
 
-def _read(packed: Iterable[pa.Scalar]) -> list[pa.Table]:
-    return [pq.ParquetFile(value.as_buffer()).read(use_threads=False) for value in packed]
-
-
-def _as_columns(tables: list[pa.Table]) -> Columns:
-    table = pa.concat_tables(tables)
-    columns = (column.combine_chunks() if column.type == pa.string() else column.to_numpy() for column in table)
-    return dict(zip(table.column_names, columns, strict=True))
-
-
 def _in_order(column: np.ndarray | pa.Array) -> np.ndarray:
     """Numbers that compare as the column's values do."""
     return pc.rank(column, tiebreaker="dense").to_numpy() if isinstance(column, pa.Array) else column

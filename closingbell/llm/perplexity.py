@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.exchange import PARCELS, by_node, into_blocks, read_replies, unpack
+from closingbell.llm.exchange import PARCELS, by_node, into_blocks, read_replies
+from closingbell.llm.packing import unpack
 from closingbell.llm.ragged import run_sums
 from closingbell.llm.restaurants import Settings, answer_pairs, answer_words, predict, sample_seatings
 from closingbell.llm.vocabulary import DOCUMENT, Numbering, WordList, number_words

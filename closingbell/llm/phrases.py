@@ -22,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.exchange import PARCELS, Inbox, by_node, into_blocks, read_replies, replies_to, unpack
+from closingbell.llm.exchange import PARCELS, Inbox, by_node, into_blocks, read_replies, replies_to
 from closingbell.llm.frequent_items import Summary, capacity_for
 from closingbell.llm.hashing import bucket_of, hash_strings, mix
+from closingbell.llm.packing import unpack
 from closingbell.llm.ragged import as_lists, as_strings, is_among, ranges, string_bytes
 from closingbell.llm.ranking import leading_rows
 from closingbell.llm.tables import stored

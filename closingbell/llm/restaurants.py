@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from closingbell.llm.exchange import PARCELS, Columns, Delivery, Inbox, by_node, pack, parcel_rows, read_replies, unpack
+from closingbell.llm.exchange import PARCELS, Delivery, Inbox, by_node, parcel_rows, read_replies
+from closingbell.llm.packing import Columns, pack, unpack
 from closingbell.llm.randomness import Streams
 from closingbell.llm.seating import Stirling, draw_tables
 from closingbell.llm.tables import stored

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from closingbell.llm.exchange import PARCELS, Blocks, Inbox, Network, by_node, pack, read_replies
+from closingbell.llm.exchange import PARCELS, Blocks, Inbox, Network, by_node, read_replies
 from closingbell.llm.hashing import bucket_of, hash_strings
+from closingbell.llm.packing import pack
 from closingbell.llm.tables import stored
 from closingbell.llm.texts import ALL_BUT_SPACE, split_words
 

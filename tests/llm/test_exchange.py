@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from closingbell.llm.exchange import PARCELS, Inbox, Network, by_node, into_blocks, pack, read_replies, unpack
+from closingbell.llm.exchange import PARCELS, Inbox, Network, by_node, into_blocks, read_replies
 from closingbell.llm.hashing import mix
+from closingbell.llm.packing import pack, unpack
 from closingbell.llm.tables import RELEASE_SHUFFLES, stored
 from closingbell.runtime import in_parallel
 

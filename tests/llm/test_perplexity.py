@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from closingbell.llm import queries
-from closingbell.llm.exchange import BLOCK_BYTES, FAN_OUT, Network, into_blocks, pack, read_replies
+from closingbell.llm.exchange import BLOCK_BYTES, FAN_OUT, Network, into_blocks, read_replies
 from closingbell.llm.hashing import mix
+from closingbell.llm.packing import pack
 from closingbell.llm.perplexity import score_documents
 from closingbell.llm.restaurants import Prior, Settings, answer_pairs, answer_words, predict, sample_seatings
 from closingbell.llm.vocabulary import Numbering, WordList
