@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closingbell.llm.packing import ADDRESS, Columns, joined, pack, unpack, unpack_each
-from closingbell.llm.ragged import owners, run_bounds, run_sums
+from closingbell.llm.ragged import owners, run_bounds, run_sums, sort_order
 from closingbell.operators.skew import fingerprint, hot_keys
 from closingbell.runtime import checkpoint
 
@@ -68,7 +68,7 @@ class Inbox:
         arrived = joined(parts)
         address = {name: arrived.pop(name) for name in ADDRESS if name in arrived}
         sortable = [_in_order(column) for column in reversed(address.values())]
-        order = np.lexsort(sortable) if "home" in address else np.argsort(*sortable)
+        order = np.lexsort(sortable) if "home" in address else sort_order(*sortable)
         bounds = run_bounds(*(column[order] for column in sortable))
         copies = np.diff(bounds)
         self.entries = {name: column.take(order[bounds[:-1]]) for name, column in address.items()}

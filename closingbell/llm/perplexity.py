@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.exchange import PARCELS, by_node, into_blocks, read_replies
 from closingbell.llm.packing import unpack
-from closingbell.llm.ragged import run_sums
+from closingbell.llm.ragged import distinct, run_sums
 from closingbell.llm.restaurants import Settings, answer_pairs, answer_words, predict, sample_seatings
 from closingbell.llm.vocabulary import DOCUMENT, Numbering, WordList, number_words
 
@@ -93,7 +93,7 @@ class _Pairs:
         # Every text closes with the end token, so the token before a text's first word is always that.
         dishes = self.numbers[self.tokens]
         by_dish = numbering.cells(np.roll(dishes, 1), dishes) * numbering.ranks + dishes // numbering.network.nodes
-        keys, self.of_token = np.unique(by_dish * len(self.numbers) + np.roll(self.tokens, 1), return_inverse=True)
+        keys, self.of_token = distinct(by_dish * len(self.numbers) + np.roll(self.tokens, 1))
         self.contexts, self.dishes = keys % len(self.numbers), np.empty(len(keys), np.int32)
         self.dishes[self.of_token] = self.tokens
 

@@ -36,6 +36,22 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], differs, [len(columns[0]) > 0]]))
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """The order of integers from 0 up. Sorting them with their places in the spare bits is several times faster."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(values)
+    return np.sort(values.astype(np.int64) << bits | np.arange(len(values))) & (1 << bits) - 1
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among integers from 0 up, in order, and each value's place among them."""
+    order, place = sort_order(values), np.empty(len(values), np.int64)
+    bounds = run_bounds(values[order])
+    place[order] = owners(np.diff(bounds))
+    return values[order[bounds[:-1]]], place
+
+
 def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """For each value, whether a sorted array holds it."""
     if not len(ordered):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from closingbell.llm.exchange import PARCELS, Blocks, Inbox, Network, by_node, read_replies
 from closingbell.llm.hashing import bucket_of, hash_strings
 from closingbell.llm.packing import pack
+from closingbell.llm.ragged import distinct
 from closingbell.llm.tables import stored
 from closingbell.llm.texts import ALL_BUT_SPACE, split_words
 
@@ -58,7 +59,7 @@ class WordList:
 
     def __init__(self, numbers: np.ndarray, network: Network):
         ranks, homes = np.divmod(numbers, network.nodes)
-        self.network, (self.addresses, self.place) = network, np.unique(homes << 32 | ranks, return_inverse=True)
+        self.network, (self.addresses, self.place) = network, distinct(homes << 32 | ranks)
 
     def __len__(self) -> int:
         return len(self.addresses)
@@ -99,7 +100,7 @@ def number_words(blocks: Blocks) -> NumberedCorpus:
     def encode(key: tuple, docs: pa.Table, replies: pa.Table) -> pa.Table:
         words, tokens, lengths = _tokenize(docs["text"])
         numbers = read_replies(replies)["rank"].astype(np.int64) * network.nodes + bucket_of(words, network.nodes)
-        numbers, place = np.unique(numbers, return_inverse=True)
+        numbers, place = distinct(numbers)
         documents = pa.table({"doc_id": docs["doc_id"], "trained": docs["trained"], "n_tokens": lengths})
         listed = pa.ListArray.from_arrays([0, len(docs)], documents.to_struct_array().combine_chunks())
         coded = {"numbers": [pack(key=numbers)], "tokens": [pack(place=place.astype(np.int32)[tokens])]}
@@ -132,5 +133,5 @@ def _tokenize(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     coded = words.dictionary_encode()
     # No word is empty, so the empty string stands for the end.
     hashes = hash_strings(pa.concat_arrays([coded.dictionary, pa.array([""])]))
-    distinct, place = np.unique(hashes, return_inverse=True)
-    return distinct, place[np.insert(coded.indices.to_numpy(), np.cumsum(lengths), len(hashes) - 1)], lengths + 1
+    ordered, place = np.unique(hashes, return_inverse=True)
+    return ordered, place[np.insert(coded.indices.to_numpy(), np.cumsum(lengths), len(hashes) - 1)], lengths + 1
