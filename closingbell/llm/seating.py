@@ -19,7 +19,7 @@ import numpy as np
 from closingbell.llm.randomness import Streams
 
 # Most dishes are small, and for them a table is the faster way to the same numbers.
-_TABULATED = 256
+_TABULATED = 512
 
 # The path of integration leaves the saddle point in this direction, and ends where the integrand has lost so much.
 _DIRECTION = np.exp(0.625j * np.pi)

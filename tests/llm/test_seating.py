@@ -34,7 +34,7 @@ def test_the_integral_obeys_the_recurrence_for_huge_dishes(customers):
     assert stirling(customers + 1, tables) == pytest.approx(expected, abs=1e-8)
 
 
-@pytest.mark.parametrize("customers", [2, 3, 30, 256, 257, 1500])
+@pytest.mark.parametrize("customers", [2, 3, 30, 256, 257, 513, 1500])
 def test_tables_follow_their_conditional_distribution_at_every_size(by_recurrence, customers):
     counts, stirling = np.arange(1, customers + 1), Stirling(by_recurrence.discount)
     for pull in (1e-6, 0.05, 2.0, 40.0, 1000.0, 1e5):
