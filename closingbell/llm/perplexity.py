@@ -59,7 +59,8 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = _D
 
     def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
         own = _Pairs(block, numbering)
-        pairs, words = (read_replies(replies.filter(pc.field("about") == about)) for about in ("pairs", "words"))
+        about_pairs = pc.equal(replies["about"], "pairs")
+        pairs, words = (read_replies(replies.filter(chosen)) for chosen in (about_pairs, pc.invert(about_pairs)))
         place = WordList(own.numbers, network).place
         uses = words["customers"][place]
         log10 = np.log10(predict(pairs, words, place[own.contexts], place[own.dishes], totals, settings))

@@ -161,15 +161,15 @@ def predict(
     pairs: Columns, words: Columns, contexts: np.ndarray, dishes: np.ndarray, totals: list[Totals], settings: Settings
 ) -> np.ndarray:
     """Each pair's probability, averaged over the seatings, from the answers and the places of its two words in them."""
-    prior, customers = settings.contexts, words["customers"][contexts]
-    # A prediction is linear in the pair's own tables, so their mean serves for all seatings.
-    own = pairs["customers"] - prior.discount * (pairs["customers"] - pairs["joined"] / len(totals))
-    summed = np.zeros(len(contexts))
+    prior, customers = settings.contexts, words["customers"]
+    # A prediction is linear in the pair's own count and in the base, so each one's factor is worked out once per word.
+    own = pairs["customers"] * (1 - prior.discount) + pairs["joined"] * (prior.discount / len(totals))
+    averaged = own * prior.predict(1, customers, 0, 0)[contexts]
     for sample, total in enumerate(totals):
         tables, served, parent_tables = (words[f"{name}_{sample}"] for name in _SEATED)
-        base = total.parent_probabilities(served, parent_tables, settings.parent)
-        summed += prior.predict(own, customers, tables[contexts], base[dishes])
-    return summed / len(totals)
+        base = total.parent_probabilities(served, parent_tables, settings.parent) / len(totals)
+        averaged += prior.predict(0, customers, tables, 1)[contexts] * base[dishes]
+    return averaged
 
 
 def _counter(numbering: Numbering):
