@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -91,31 +92,46 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, stirling: Stirling, ran
     """
     tables, dishes, attempt = np.minimum(customers, 1), np.flatnonzero(customers > 1), 0
     pull = np.maximum(pull, 1e-300)
+    log_pull = np.log(pull)
 
     def log_weight(counts: np.ndarray, bound: bool = False) -> np.ndarray:
-        return stirling(customers[dishes], counts, bound) + counts * np.log(pull[dishes])
+        return stirling(customers[dishes], counts, bound) + counts * log_pull[dishes]
 
-    def lines(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def lines_at(anchors: np.ndarray) -> _Lines:
         here, beside = log_weight(np.stack([anchors, anchors + 1]), bound=True)
-        return here - (beside - here) * anchors, beside - here
+        return _Lines(here - (beside - here) * anchors, beside - here, anchors)
 
     center, spread = _center_and_spread(customers[dishes], pull[dishes], stirling.discount)
     anchors = np.clip([center - spread - 0.5, center + spread + 1], 1, customers[dishes] - 1).astype(np.int64)
+    lines = lines_at(anchors)
     while len(dishes):
         attempt += 1
         own = random[dishes].branch(attempt)
-        tables[dishes], height = _draw_under(*lines(anchors), anchors, customers[dishes], own.branch(0))
-        rejected = np.log(own.branch(1).uniform()) > log_weight(tables[dishes]) - height
-        dishes, (left, right) = dishes[rejected], anchors[:, rejected]
-        moved = np.minimum(tables[dishes], customers[dishes] - 1)
-        anchors = np.sort(np.where(lines(moved)[1] > 0, [moved, right], [left, moved]), axis=0)
+        tables[dishes], height = _draw_under(lines, customers[dishes], own.branch(0))
+        rejected = np.flatnonzero(np.log(own.branch(1).uniform()) > log_weight(tables[dishes]) - height)
+        dishes, kept = dishes[rejected], _Lines(*(part[:, rejected] for part in lines))
+        lines = _tightened(kept, lines_at(np.minimum(tables[dishes], customers[dishes] - 1)))
     return tables
 
 
-def _draw_under(
-    offsets: np.ndarray, slopes: np.ndarray, anchors: np.ndarray, most: np.ndarray, random: Streams
-) -> tuple[np.ndarray, np.ndarray]:
+class _Lines(NamedTuple):
+    """Lines that touch the bound at their anchors and one further. Where a dish has two, the rows are left and right."""
+
+    offsets: np.ndarray
+    slopes: np.ndarray
+    anchors: np.ndarray
+
+
+def _tightened(lines: _Lines, new: _Lines) -> _Lines:
+    """Put a rising new line in place of the left one, and any other in place of the right."""
+    replaced = np.stack([new.slopes > 0, new.slopes <= 0])
+    lines = _Lines(*(np.where(replaced, own, old) for own, old in zip(new, lines, strict=True)))
+    return _Lines(*(np.where(lines.anchors[0] > lines.anchors[1], part[::-1], part) for part in lines))
+
+
+def _draw_under(lines: _Lines, most: np.ndarray, random: Streams) -> tuple[np.ndarray, np.ndarray]:
     """Draw from 1 .. `most` with log weights that follow one line and then the other; also give the draw's weight."""
+    offsets, slopes, anchors = lines
     crossing = (offsets[1] - offsets[0]) / np.maximum(slopes[0] - slopes[1], 1e-100)
     # Lines often cross exactly on a whole number, whose side must not hang on a rounding error.
     split = np.clip(crossing + 0.001, *anchors).astype(np.int64)
@@ -124,11 +140,12 @@ def _draw_under(
     covered = np.expm1(rates * sizes)
     masses = offsets + slopes * peaks + np.log(covered / np.expm1(rates))
 
-    on_right = np.log(random.branch(0).uniform()) > masses[0] - np.logaddexp(*masses)
-    line = on_right.astype(np.int64), np.arange(len(most))
-    steps = np.minimum(np.log1p(random.branch(1).uniform() * covered[line]) / rates[line], sizes[line] - 1)
-    drawn = peaks[line] + np.where(slopes[line] > 0, -1, 1) * steps.astype(np.int64)
-    return drawn, offsets[line] + slopes[line] * drawn
+    on_right = np.log(random.branch(0).uniform()) > -_softplus(masses[1] - masses[0])
+    line = on_right * len(most) + np.arange(len(most))
+    offset, slope, peak, size, rate = (part.take(line) for part in (offsets, slopes, peaks, sizes, rates))
+    steps = np.minimum(np.log1p(random.branch(1).uniform() * covered.take(line)) / rate, size - 1)
+    drawn = peak + np.where(slope > 0, -1, 1) * steps.astype(np.int64)
+    return drawn, offset + slope * drawn
 
 
 def _center_and_spread(customers: np.ndarray, pull: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
@@ -141,15 +158,20 @@ def _center_and_spread(customers: np.ndarray, pull: np.ndarray, discount: float)
     odds, precision = np.maximum(wanted, wanted / (1 - discount)), np.minimum(np.minimum(pull, customers), 1e9)
     moving = np.arange(len(odds))
     while len(moving):
-        log_z = -np.logaddexp(0, -odds[moving])
+        log_z = -_softplus(-odds[moving])
         step = (discount * log_z + (1 - discount) * odds[moving] - wanted[moving]) / (1 - discount * np.exp(log_z))
         odds[moving] -= step
         moving = moving[abs(step) * precision[moving] > 0.2]
-    mean = pull * -np.expm1(-discount * np.logaddexp(0, odds)) / discount
-    explained = customers * np.exp(-np.logaddexp(0, odds + math.log(discount)))
+    mean = pull * -np.expm1(-discount * _softplus(odds)) / discount
+    explained = customers * np.exp(-_softplus(odds + math.log(discount)))
     return 1 + mean * (1 - 1 / customers), np.sqrt(np.maximum(mean - explained, 0))
 
 
+def _softplus(values: np.ndarray) -> np.ndarray:
+    """`log(1 + exp(x))` without overflow, from functions that numpy vectorises, unlike `logaddexp`."""
+    return np.maximum(values, 0) + np.log1p(np.exp(-abs(values)))
+
+
 def _is_concave(values: np.ndarray) -> bool:
     return not (np.diff(values, 2) > 0).any()
 
