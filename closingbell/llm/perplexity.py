@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.exchange import PARCELS, by_node, into_blocks, read_replies
 from closingbell.llm.packing import unpack
-from closingbell.llm.ragged import distinct, run_sums
+from closingbell.llm.ragged import distinct, offsets_of, run_bounds, run_sums
 from closingbell.llm.restaurants import Settings, answer_pairs, answer_words, predict, sample_seatings
-from closingbell.llm.vocabulary import DOCUMENT, Numbering, WordList, number_words
+from closingbell.llm.vocabulary import DOCUMENT, Numbering, WordList, divide, number_words
 
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
@@ -61,10 +61,10 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = _D
         own = _Pairs(block, numbering)
         about_pairs = pc.equal(replies["about"], "pairs")
         pairs, words = (read_replies(replies.filter(chosen)) for chosen in (about_pairs, pc.invert(about_pairs)))
-        place = WordList(own.numbers, network).place
+        place, (contexts, dishes, of_token) = WordList(own.numbers, network).place, own.listed()
         uses = words["customers"][place]
-        log10 = np.log10(predict(pairs, words, place[own.contexts], place[own.dishes], totals, settings))
-        by_token = (uses > 0)[own.tokens], np.log10(uses + BASE_SMOOTHING)[own.tokens], log10[own.of_token]
+        log10 = np.log10(predict(pairs, words, place[contexts], place[dishes], totals, settings))
+        by_token = (uses > 0)[own.tokens], np.log10(uses + BASE_SMOOTHING)[own.tokens], log10[of_token]
         sums = [run_sums(values, own.documents["n_tokens"].to_numpy()) for values in by_token]
         names = [*own.documents.column_names, "n_known", "log_counts", "score"]
         return pa.table([*own.documents.columns, *sums], names)
@@ -85,27 +85,39 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = _D
 
 
 class _Pairs:
-    """The distinct word pairs of one stored block, in the order of sending. Words are places in its `numbers`."""
+    """One stored block, with a code for the word pair that each token ends. Words are places in its `numbers`.
+
+    A code's digits are the pair's cell, the rank of its dish and its context, so codes ascend in the order of sending.
+    """
 
     def __init__(self, block: pa.Table | pa.RecordBatch, numbering: Numbering):
         self.block, self.numbering = block["block"][0].as_py(), numbering
         self.documents = pa.Table.from_struct_array(block["documents"][0].values)
         self.numbers, self.tokens = unpack(block["numbers"])["key"], unpack(block["tokens"])["place"]
         # Every text closes with the end token, so the token before a text's first word is always that.
-        dishes = self.numbers[self.tokens]
+        dishes = self.numbers.take(self.tokens)
         by_dish = numbering.cells(np.roll(dishes, 1), dishes) * numbering.ranks + dishes // numbering.network.nodes
-        keys, self.of_token = distinct(by_dish * len(self.numbers) + np.roll(self.tokens, 1))
-        self.contexts, self.dishes = keys % len(self.numbers), np.empty(len(keys), np.int32)
-        self.dishes[self.of_token] = self.tokens
+        self.codes = by_dish * len(self.numbers) + np.roll(self.tokens, 1)
+
+    def listed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts and dishes of the distinct pairs, in the order of sending, and each token's place among them."""
+        codes, of_token = distinct(self.codes)
+        dishes = np.empty(len(codes), np.int32)
+        dishes[of_token] = self.tokens
+        return divide(codes, len(self.numbers))[1], dishes, of_token
 
     def send(self, least_customers: int) -> pa.Table:
         """Address the pairs that training saw at least so often here to their cells."""
         trained = np.repeat(self.documents["trained"].to_numpy(), self.documents["n_tokens"].to_numpy())
-        customers = np.bincount(self.of_token[trained], minlength=len(self.dishes)).astype(np.int32)
-        sent, numbering = customers >= least_customers, self.numbering
-        words = self.numbers[self.contexts[sent]], self.numbers[self.dishes[sent]]
-        address = numbering.cells(*words), numbering.keys(*words)
-        return numbering.network.send(self.block, *address, customers=customers[sent])
+        flagged, numbering = np.sort(self.codes << 1 | trained), self.numbering
+        bounds = run_bounds(flagged >> 1)
+        customers = np.diff(offsets_of(flagged & 1)[bounds]).astype(np.int32)
+        sent = customers >= least_customers
+        by_dish, contexts = divide(flagged[bounds[:-1][sent]] >> 1, len(self.numbers))
+        cells, ranks = divide(by_dish, numbering.ranks)
+        # A key leaves out the dish's home, so the first word of its rank can stand for the dish.
+        keys = numbering.keys(self.numbers[contexts], ranks * numbering.network.nodes)
+        return numbering.network.send(self.block, cells, keys, customers=customers[sent])
 
 
 def _from_each(blocks: DataFrame, send: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:

@@ -23,6 +23,12 @@ from closingbell.llm.texts import ALL_BUT_SPACE, split_words
 DOCUMENT = "doc_id bigint, trained boolean, n_tokens bigint"
 
 
+def divide(numbers: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotients and remainders. Numpy vectorises only the quotient, so this is faster than its `divmod` or `%`."""
+    quotients = numbers // divisor
+    return quotients, numbers - quotients * divisor
+
+
 @dataclass(frozen=True)
 class Numbering:
     """How words and word pairs are addressed in a network whose homes have at most `ranks` words each.
@@ -43,22 +49,22 @@ class Numbering:
         return self.ranks * self.network.nodes
 
     def cells(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-        return (contexts + dishes) % self.network.nodes
+        return divide(contexts + dishes, self.network.nodes)[1]
 
     def keys(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
         return dishes // self.network.nodes * self.words + contexts
 
     def pairs(self, cell: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contexts and dishes that `keys` stand for in a cell."""
-        ranks, contexts = np.divmod(keys, self.words)
-        return contexts, ranks * self.network.nodes + (cell - contexts) % self.network.nodes
+        ranks, contexts = divide(keys, self.words)
+        return contexts, ranks * self.network.nodes + divide(cell - contexts, self.network.nodes)[1]
 
 
 class WordList:
     """The distinct words among some word numbers, in the order of sending, and each number's `place` among them."""
 
     def __init__(self, numbers: np.ndarray, network: Network):
-        ranks, homes = np.divmod(numbers, network.nodes)
+        ranks, homes = divide(numbers, network.nodes)
         self.network, (self.addresses, self.place) = network, distinct(homes << 32 | ranks)
 
     def __len__(self) -> int:
