@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from closingbell.llm.packing import ADDRESS, Columns, joined, pack, unpack, unpack_each
+from closingbell.llm.packing import ADDRESS, Columns, pack, pack_runs, unpack, unpack_runs
 from closingbell.llm.ragged import owners, run_bounds, run_sums, sort_order
 from closingbell.operators.skew import fingerprint, hot_keys
 from closingbell.runtime import checkpoint
@@ -63,9 +63,8 @@ class Inbox:
     """The parcels that reached one `node`, as `entries` with distinct keys, in order, and their counts added up."""
 
     def __init__(self, parcels: pa.Table):
-        parts = unpack_each(parcels["parcel"])
-        self.parcels, self.node, self.sizes = parcels, parcels["to"][0].as_py(), [len(part["key"]) for part in parts]
-        arrived = joined(parts)
+        self.node, self.senders = parcels["to"][0].as_py(), parcels["sender"].to_numpy()
+        arrived, self.parcel_bounds = unpack_runs(parcels["parcel"])
         address = {name: arrived.pop(name) for name in ADDRESS if name in arrived}
         sortable = [_in_order(column) for column in reversed(address.values())]
         order = np.lexsort(sortable) if "home" in address else sort_order(*sortable)
@@ -78,8 +77,8 @@ class Inbox:
 
     def reply(self, **answers: np.ndarray) -> pa.Table:
         """Tell every sender the `answers`, which line up with `entries`, for the keys that it sent."""
-        asked = np.split(self.place, np.cumsum(self.sizes)[:-1])
-        return replies_to(self.parcels, ({name: column[own] for name, column in answers.items()} for own in asked))
+        asked = {name: column.take(self.place) for name, column in answers.items()}
+        return parcel_rows(self.senders, self.node, pack_runs(self.parcel_bounds, **asked))
 
 
 @dataclass(frozen=True)
@@ -122,8 +121,7 @@ class Network:
         bounds = run_bounds(entries["home"] // span)
         to = node + (entries["home"][bounds[:-1]] // span % radix - node // span % radix) * span
         sent = {name: column for name, column in entries.items() if name != "home" or hop + 1 < len(self.radices)}
-        packed = [pack(**{name: column[a:b] for name, column in sent.items()}) for a, b in pairwise(bounds)]
-        return parcel_rows(to, node, packed)
+        return parcel_rows(to, node, pack_runs(bounds, **sent))
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import marshal
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from closingbell.llm.ragged import as_strings, string_bytes
+from closingbell.llm.ragged import as_strings, offsets_of, string_bytes
 
 # The columns that ascend.
 ADDRESS = ("home", "key")
@@ -22,50 +23,72 @@ Columns = dict[str, np.ndarray | pa.Array]
 
 
 def pack(**columns: np.ndarray | pa.Array) -> bytes:
-    codec, packed = pa.Codec("zstd"), {}
-    for name, column in columns.items():
-        if isinstance(column, pa.Array):
-            data, offsets = string_bytes(column)
-            packed[name] = [_encode(codec, data, ascending=False), _encode(codec, offsets, ascending=True)]
-        else:
-            packed[name] = [_encode(codec, column, ascending=name in ADDRESS)]
-    return marshal.dumps(packed)
+    """One value for columns of any lengths."""
+    whole = {name: _encode_column(name, column, np.array([0, len(column)]))[0] for name, column in columns.items()}
+    return marshal.dumps(whole)
 
 
-def unpack(packed: Iterable[pa.Scalar]) -> Columns:
-    """The columns of one or more packed values, end to end."""
-    return joined(unpack_each(packed))
+def pack_runs(bounds: np.ndarray, **columns: np.ndarray | pa.Array) -> list[bytes]:
+    """One value for each run of rows, where `bounds` lead from 0 to the end. Only compressing is done run by run."""
+    runs = zip(*(_encode_column(name, column, bounds) for name, column in columns.items()), strict=True)
+    return [marshal.dumps(dict(zip(columns, run, strict=True))) for run in runs]
 
 
-def unpack_each(packed: Iterable[pa.Scalar]) -> list[Columns]:
-    codec = pa.Codec("zstd")
+def unpack(packed: Iterable[pa.Scalar]) -> Columns:
+    """The columns of one or more packed values of the same types, end to end."""
+    return unpack_runs(packed)[0]
 
-    def column(parts: list[tuple]) -> np.ndarray | pa.Array:
-        arrays = [_decode(codec, *part) for part in parts]
-        return arrays[0] if len(arrays) == 1 else as_strings(*arrays, pa.string())
 
-    return [{name: column(parts) for name, parts in marshal.loads(value.as_py()).items()} for value in packed]
+def unpack_runs(packed: Iterable[pa.Scalar]) -> tuple[Columns, np.ndarray]:
+    """Undo `pack_runs`: the columns, and the bounds of each value's rows in them."""
+    values = [marshal.loads(value.as_py()) for value in packed]
+    columns, bounds = zip(*(_decode_column([value[name] for value in values]) for name in values[0]), strict=True)
+    return dict(zip(values[0], columns, strict=True)), bounds[0]
 
 
-def joined(parts: Sequence[Columns]) -> Columns:
-    def join(pieces: list) -> np.ndarray | pa.Array:
-        return pa.concat_arrays(pieces) if isinstance(pieces[0], pa.Array) else np.concatenate(pieces)
+def _encode_column(name: str, column: np.ndarray | pa.Array, bounds: np.ndarray) -> list[tuple]:
+    """For each run its numbers, or the lengths and the bytes of its texts."""
+    if not isinstance(column, pa.Array):
+        return [(run,) for run in _encode(column, bounds, ascending=name in ADDRESS)]
+    data, offsets = string_bytes(column)
+    return list(zip(_encode(np.diff(offsets), bounds), _encode(data, offsets[bounds]), strict=True))
 
-    return {name: join([part[name] for part in parts]) for name in parts[0]}
 
+def _decode_column(runs: Sequence[tuple]) -> tuple[np.ndarray | pa.Array, np.ndarray]:
+    (numbers, bounds), *data = map(_decode, zip(*runs, strict=True))
+    return as_strings(data[0][0], offsets_of(numbers), pa.string()) if data else numbers, bounds
 
-def _encode(codec: pa.Codec, numbers: np.ndarray, ascending: bool) -> tuple:
-    raw = numbers.view(f"<u{numbers.itemsize}").copy()
-    if ascending:
-        raw[1:] -= raw[:-1]
-    width = max((int(raw.max(initial=0)).bit_length() + 7) // 8, 1)
-    planes = np.ascontiguousarray(raw.view(np.uint8).reshape(-1, raw.itemsize)[:, :width].T).tobytes()
-    return numbers.dtype.str, len(raw), width, ascending, codec.compress(planes, asbytes=True)
 
-
-def _decode(codec: pa.Codec, kind: str, size: int, width: int, ascending: bool, compressed: bytes) -> np.ndarray:
-    numbers = np.zeros(size, kind)
-    planes = np.frombuffer(codec.decompress(compressed, size * width, asbytes=True), np.uint8).reshape(width, size)
+def _encode(numbers: np.ndarray, bounds: np.ndarray, ascending: bool = False) -> list[tuple]:
+    raw, filled = np.ascontiguousarray(numbers).view(f"<u{numbers.itemsize}"), np.diff(bounds) > 0
+    starts, largest = bounds[:-1][filled], np.zeros(len(filled), raw.dtype)
+    if ascending:
+        steps = np.empty_like(raw)
+        np.subtract(raw[1:], raw[:-1], out=steps[1:])
+        steps[starts] = raw[starts]
+        raw = steps
+    largest[filled] = np.maximum.reduceat(raw, starts)
+    widths = [max((number.bit_length() + 7) // 8, 1) for number in largest.tolist()]
+    planes = np.ascontiguousarray(raw.view(np.uint8).reshape(-1, raw.itemsize)[:, : max(widths, default=1)].T)
+    codec, kind = pa.Codec("zstd"), numbers.dtype.str
+    return [
+        (kind, end - start, width, ascending, codec.compress(planes[:width, start:end].tobytes(), asbytes=True))
+        for width, (start, end) in zip(widths, pairwise(bounds.tolist()), strict=True)
+    ]
+
+
+def _decode(runs: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    kinds, sizes, widths, ascending, compressed = zip(*runs, strict=True)
+    if len(set(kinds)) > 1:
+        raise ValueError(f"A column was packed with several types: {sorted(set(kinds))}")
+    codec, bounds = pa.Codec("zstd"), offsets_of(sizes)
+    planes, numbers = np.zeros((max(widths), bounds[-1]), np.uint8), np.zeros(bounds[-1], kinds[0])
+    for start, size, width, data in zip(bounds[:-1].tolist(), sizes, widths, compressed, strict=True):
+        own = codec.decompress(data, size * width, asbytes=True)
+        planes[:width, start : start + size] = np.ndarray((width, size), np.uint8, own)
     for place, plane in enumerate(planes):
         numbers.view(np.uint8)[place :: numbers.itemsize] = plane
-    return numbers.cumsum(dtype=kind) if ascending else numbers
+    if ascending[0]:
+        for start, end in pairwise(bounds.tolist()):
+            np.add.accumulate(numbers[start:end], out=numbers[start:end])
+    return numbers, bounds
