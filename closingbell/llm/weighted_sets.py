@@ -18,7 +18,9 @@ MEMBER = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
 # Sums of 32-bit weights carry rounding errors, which must not decide a pair that lies exactly on the threshold.
 TOLERANCE = 1e-6
 
-_SAMPLED_AT_ONCE = 512
+_SAMPLED_AT_ONCE = 1024
+# Far more than the relative error of a draw in 32 bits.
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -43,35 +45,63 @@ class Shingles:
         return cls(hashes, np.bincount(members >> 32), (members & 0xFFFFFFFF).astype(np.int32), count.astype(np.int32))
 
 
-def consistent_samples(members: np.ndarray, sizes: np.ndarray, samples: int) -> np.ndarray:
+def consistent_samples(members: np.ndarray, sizes: np.ndarray, samples: int, margin: float = 7) -> np.ndarray:
     """Draw `samples` values from each weighted set by Ioffe's improved consistent weighted sampling.
 
     Two sets agree in a value with a probability equal to their weighted Jaccard similarity. For each sample, a
     shingle's hash seeds r and c from Gamma(2, 1) and b from Uniform(0, 1). With t = floor(ln(weight) / r + b),
-    the value is a hash of the shingle and its t for the least ln(c) - r * (t - b + 1).
+    the value is a hash of the shingle and its t for the least a = c / exp(r * (t - b + 1)).
+
+    Few draws are worked out. A set's least a is exponential with a mean of 1 / mass, and every a is at least
+    u * v / weight, for two of the uniforms behind it. Draws that this puts above `margin` times that mean are
+    skipped, and a set that has none below it is sampled again with twice the margin. So the margin changes no value.
     """
-    multipliers = (mix(np.arange(4 * samples)).astype(np.uint32) | 1).reshape(4, samples)
-    least = np.full((len(sizes), samples), np.inf, np.float32)
-    values = np.zeros((len(sizes), samples), np.uint64)
-    owner, each = owners(sizes), np.arange(samples)
+    least = np.full(len(sizes) * samples, np.inf, np.float32)
+    values = np.zeros(len(least), np.uint64)
+    owner, ceilings = owners(sizes), margin / run_sums(members["weight"], sizes)
+    multipliers = (mix(np.arange(3 * samples)).astype(np.uint32) | 1).reshape(3, samples)
 
     for first in range(0, len(members), _SAMPLED_AT_ONCE):
-        some = members[first : first + _SAMPLED_AT_ONCE]
-        seeds = mix(some["shingle"] + np.arange(4, dtype=np.uint64)[:, None]).astype(np.uint32)
-        bits = (seeds[:, :, None] * multipliers[:, None, :] >> 9).view(np.int32)
-        e = -np.log((bits.astype(np.float32) + 0.5) * np.float32(2.0**-23))
-        # A sum of two exponentials is Gamma(2, 1), and the share of one in it is uniform and independent of the sum.
-        r, c = e[0] + e[1], e[2] + e[3]
-        t = np.floor((np.log(some["weight"])[:, None] + e[0]) / r)
-        rank = np.log(c) - r * t - e[1]
-
-        bounds = run_bounds(owner[first : first + _SAMPLED_AT_ONCE])
-        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-            text, winner = owner[first + start], start + rank[start:end].argmin(axis=0)
-            better = rank[winner, each] < least[text]
-            drawn = some["shingle"][winner] + t[winner, each].astype(np.int64).view(np.uint64)
-            least[text, better], values[text, better] = rank[winner, each][better], drawn[better]
-    return mix(values)
+        some, texts = members[first : first + _SAMPLED_AT_ONCE], owner[first : first + _SAMPLED_AT_ONCE]
+        seeds = mix(some["shingle"] + np.arange(3, dtype=np.uint64)[:, None]).astype(np.uint32)
+        member, sample = _contenders(seeds, multipliers, some["weight"] * ceilings[texts])
+        a, t = _draw(seeds.take(member, axis=1) * multipliers.take(sample, axis=1), some["weight"][member])
+        slot = texts[member] * samples + sample
+        np.minimum.at(least, slot, a)
+        won = np.flatnonzero(a == least[slot])
+        values[slot[won]] = some["shingle"][member[won]] + t[won].astype(np.int64).view(np.uint64)
+
+    values = mix(values).reshape(-1, samples)
+    unsure = least.reshape(-1, samples).max(axis=1) > ceilings * (1 - _ROUNDING)
+    if unsure.any():
+        values[unsure] = consistent_samples(members[unsure[owner]], sizes[unsure], samples, 2 * margin)
+    return values
+
+
+def _contenders(seeds: np.ndarray, multipliers: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each member and sample whose u * v may be within the member's limit, judged by their leading 16 bits."""
+    u, v = np.multiply.outer(seeds[0], multipliers[0]), np.multiply.outer(seeds[1], multipliers[1])
+    u >>= 16
+    v >>= 16
+    u *= v
+    scaled = np.minimum(limits * 2**32, 2**32 - 1).astype(np.uint32)
+    places = np.flatnonzero(u <= scaled[:, None])
+    member = places // u.shape[1]
+    return member, places - member * u.shape[1]
+
+
+def _draw(bits: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The a and t of `consistent_samples`, from three rows of random bits.
+
+    A sum of two exponentials is Gamma(2, 1), and the share of one in it is uniform and independent of the sum. So
+    the share within c serves as one of the two uniforms behind r, and the share within r serves as b.
+    """
+    u, v, w = ((bits >> 9).view(np.int32).astype(np.float32) + 0.5) * np.float32(2.0**-23)
+    rb, part = -np.log(u), -np.log(1 - v)
+    c = part - np.log(w)
+    r = rb + np.log(c / part)
+    t = np.floor((np.log(weights) + rb) / r)
+    return part * np.exp(-r * t), t
 
 
 def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
