@@ -22,6 +22,7 @@ from closingbell.plans.withdrawals import withdraw_prices, withdrawal_report
 from closingbell.quality.log import QualityError
 from closingbell.serving import reads
 from closingbell.serving.publishing import deliver_verdicts, prepare_database, publish_marts, republish_dates
+from closingbell.serving.recent import stored_prices
 from closingbell.session import build_session
 from closingbell.sources import files, tables
 from closingbell.sources.database import Database
@@ -164,7 +165,7 @@ def _stock(warehouse: str, code: str):
 
 def _prices(warehouse: str, code: str, start: dt.date | None, end: dt.date | None, limit: int | None):
     """List a stock's newest bars."""
-    return _records(reads.stock_prices(_read(warehouse, tables.FACT_DAILY_PRICE), code, start, end, limit))
+    return _records(stored_prices(_holding(warehouse, tables.FACT_DAILY_PRICE), code, start, end, limit))
 
 
 def _summary(warehouse: str, market: str | None, limit: int | None):
@@ -269,12 +270,16 @@ def _open(root: str) -> Warehouse:
     return Warehouse(_spark(), root)
 
 
-def _read(root: str, table: Table) -> DataFrame:
-    """Read a table that must exist, so that a mistyped path doesn't pass for an empty warehouse."""
+def _holding(root: str, table: Table) -> Warehouse:
+    """Open a warehouse that must have a table, so that a mistyped path doesn't pass for an empty warehouse."""
     warehouse = _open(root)
     if not warehouse.has(table):
         raise NotFound(f"There is no table {table.name} in {root}")
-    return warehouse.read(table)
+    return warehouse
+
+
+def _read(root: str, table: Table) -> DataFrame:
+    return _holding(root, table).read(table)
 
 
 def _records(page: DataFrame) -> list[dict]:

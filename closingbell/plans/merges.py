@@ -22,7 +22,7 @@ def merge_bars(warehouse: Warehouse, raw_prices: DataFrame, load_id: str) -> Non
     """
     values = F.struct(recency().alias("recency"), *(name for name in CURRENT_BARS.columns if name not in BAR_KEY))
     offered = newest_per_key(raw_prices, BAR_KEY).select(*BAR_KEY, values.alias("offered"))
-    on_batch_dates = warehouse.read(CURRENT_BARS).where(on_dates(trade_dates(raw_prices)))
+    on_batch_dates = warehouse.read_dates(CURRENT_BARS, trade_dates(raw_prices))
     stored = on_batch_dates.select(*BAR_KEY, values.alias("stored"))
     action = (
         F.when(F.isnull("stored"), "inserted")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.ingest.quotes import empty_frames, frames_as_quotes, quote_bars, skipped_downloads
-from closingbell.marts.prices import newest_bars, on_dates, price_fact, trade_dates
+from closingbell.marts.prices import newest_bars, price_fact, trade_dates
 from closingbell.marts.stocks import UNIVERSE_SIZE, target_universe
 from closingbell.operators.skew import lookup_join
 from closingbell.plans.restating import TRACED_FACT, Restatement, indexed_stretches
@@ -63,7 +63,7 @@ def refresh_fact(warehouse: Warehouse) -> None:
         return rebuild_fact(warehouse)
     versions = warehouse.read_loads(RAW_PRICES, pending)
     if dates := trade_dates(versions):
-        if not warehouse.read(TRACED_FACT).where(on_dates(dates) & F.isnull("id")).isEmpty():
+        if not warehouse.read_dates(TRACED_FACT, dates).where(F.isnull("id")).isEmpty():
             return rebuild_fact(warehouse)
         Restatement.of(warehouse, newest_bars(versions, *FACT_DAILY_PRICE.origin)).store()
     warehouse.mark_applied(FACT_DAILY_PRICE, pending)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from closingbell.marts.prices import contested_timeline, on_dates, restated_bars, trade_dates
+from closingbell.marts.prices import contested_timeline, restated_bars, trade_dates
 from closingbell.marts.stretches import neighbouring_dates, restretched, stock_stretches
 from closingbell.operators.skew import lookup_join
 from closingbell.runtime import checkpoint, in_parallel
@@ -17,10 +17,15 @@ from closingbell.sources.warehouse import Warehouse
 TRACED_FACT = FACT_DAILY_PRICE.with_origin
 
 
+def has_current_index(warehouse: Warehouse) -> bool:
+    """Tell whether the stored index of the fact's dates has followed every write to the fact."""
+    return warehouse.has(STOCK_STRETCHES) and warehouse.writes(FACT_DAILY_PRICE) <= warehouse.loads(STOCK_STRETCHES)
+
+
 def indexed_stretches(warehouse: Warehouse) -> DataFrame:
     """The stored index of the fact's dates. It is built anew if the fact was written without it."""
-    writes = warehouse.writes(FACT_DAILY_PRICE)
-    if not (warehouse.has(STOCK_STRETCHES) and writes <= warehouse.loads(STOCK_STRETCHES)):
+    if not has_current_index(warehouse):
+        writes = warehouse.writes(FACT_DAILY_PRICE)
         warehouse.reload(STOCK_STRETCHES, stock_stretches(warehouse.read(FACT_DAILY_PRICE)))
         warehouse.mark_applied(STOCK_STRETCHES, writes)
     return warehouse.read(STOCK_STRETCHES)
@@ -42,7 +47,7 @@ class Restatement:
         Only the dates that the index names are read, and of those only the offered stocks' rows are shuffled.
         """
         offered, stretches = checkpoint(offered), indexed_stretches(warehouse)
-        nearby = warehouse.read(TRACED_FACT).where(on_dates(neighbouring_dates(stretches, offered)))
+        nearby = warehouse.read_dates(TRACED_FACT, neighbouring_dates(stretches, offered))
         stored = lookup_join(nearby, offered.select("stock_code").distinct(), ["stock_code"], "left_semi")
         timeline = checkpoint(contested_timeline(stored, offered, overrule))
         changed = checkpoint(restated_bars(timeline))
@@ -50,7 +55,7 @@ class Restatement:
 
     def replaced(self) -> DataFrame:
         """All stored bars of the dates that change."""
-        return self.warehouse.read(TRACED_FACT).where(on_dates(self.dates))
+        return self.warehouse.read_dates(TRACED_FACT, self.dates)
 
     def store(self) -> None:
         """Rewrite the dates that change, and the index."""

@@ -29,7 +29,7 @@ def restate_summary(warehouse: Warehouse, dates: Sequence[dt.date], stocks: Data
 
     If `refresh_summary` keeps exact sums in this warehouse, they follow, so that it doesn't bring the old rows back.
     """
-    bars = warehouse.read(FACT_DAILY_PRICE).where(on_dates(dates))
+    bars = warehouse.read_dates(FACT_DAILY_PRICE, dates)
     if warehouse.has(SUMMARY_TOTALS):
         warehouse.replace_dates(SUMMARY_TOTALS, market_totals(bars, warehouse.read(SUMMED_STOCKS)), dates)
     warehouse.replace_dates(MARKET_SUMMARY, market_summary(bars, stocks, clock), dates)

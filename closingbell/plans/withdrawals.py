@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.times import date_of, falls_on
-from closingbell.marts.prices import newest_bars, on_dates
+from closingbell.marts.prices import newest_bars
 from closingbell.operators.skew import lookup_join
 from closingbell.plans.prices import rebuild_fact, refresh_fact
 from closingbell.plans.restating import TRACED_FACT, Restatement
@@ -89,8 +89,8 @@ def _restate_fact(warehouse: Warehouse, load_id: str) -> list[dt.date]:
     warehouse.rewrite_loads(RAW_PRICES, raw_loads, kept)
 
     # A bar that was stored without the name of its version may have come from a bad one too.
-    lost = warehouse.read(TRACED_FACT).where(on_dates(dates) & (is_bad | F.isnull("id"))).select(*BAR_KEY)
-    remaining = lookup_join(warehouse.read(RAW_PRICES).where(on_dates(dates)), lost, BAR_KEY, "left_semi")
+    lost = warehouse.read_dates(TRACED_FACT, dates).where(is_bad | F.isnull("id")).select(*BAR_KEY)
+    remaining = lookup_join(warehouse.read_dates(RAW_PRICES, dates), lost, BAR_KEY, "left_semi")
     returning = lost.join(newest_bars(remaining, *FACT_DAILY_PRICE.origin), list(BAR_KEY), "left")
     restatement = Restatement.of(warehouse, returning, overrule=True)
     warehouse.append(RESTATED_BARS, _differences(restatement.replaced(), restatement.changed), load_id)

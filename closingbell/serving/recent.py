@@ -1,9 +1,11 @@
-"""The newest rows of the market summary, added up from only as many dates as they need."""
+"""The newest rows of the market summary or of a stock's prices, from only as many dates as they need."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,11 @@ from pyspark.sql import functions as F
 from closingbell.functions.text import MARKETS
 from closingbell.marts.prices import newest_bars
 from closingbell.marts.summary import market_summary
+from closingbell.plans.restating import has_current_index
 from closingbell.runtime import checkpoint_counted, in_parallel
 from closingbell.serving import reads
-from closingbell.sources.tables import MARKET_SUMMARY
+from closingbell.sources.tables import FACT_DAILY_PRICE, MARKET_SUMMARY, STOCK_STRETCHES
+from closingbell.sources.warehouse import Warehouse
 
 
 def summarise_recent(
@@ -31,11 +35,50 @@ def summarise_recent(
         lambda: checkpoint_counted(listed),
         raw_prices.agg(F.sort_array(F.collect_set("trade_date"))).first,
     )
-    summary, found = MARKET_SUMMARY.empty(stocks.sparkSession), 0
-    step = wanted if market_type else math.ceil(wanted / len(MARKETS))
-    while any_listed and dates and found < wanted:
-        dates, searched = dates[:-step], dates[-step:]
+
+    def add_up(searched: list[dt.date]) -> DataFrame:
         bars = newest_bars(raw_prices.where(F.col("trade_date").between(searched[0], searched[-1])))
-        rows, count = checkpoint_counted(market_summary(bars, listed, clock))
-        summary, found, step = summary.unionByName(rows), found + count, 2 * step
+        return market_summary(bars, listed, clock)
+
+    step = wanted if market_type else math.ceil(wanted / len(MARKETS))
+    parts = _search_backwards(add_up, dates if any_listed else [], wanted, step)
+    summary = reduce(DataFrame.unionByName, parts, MARKET_SUMMARY.empty(stocks.sparkSession))
     return reads.recent_market_summary(summary, market_type, wanted)
+
+
+def stored_prices(
+    warehouse: Warehouse,
+    stock_code: str,
+    start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """What `reads.stock_prices` would find in the stored fact, by a backward search through its dates.
+
+    The index of stretches leads past the dates on which the stock was halted or not listed, so an unknown code opens
+    none. An index that missed a write is passed over, not rebuilt: a read changes no table.
+    """
+    wanted = reads.LIMITS["prices"].checked(limit)
+    dates = [day for day in warehouse.dates(FACT_DAILY_PRICE) if (start_date or day) <= day <= (end_date or day)]
+    if has_current_index(warehouse):
+        own = warehouse.read(STOCK_STRETCHES).where(F.col("stock_code") == stock_code).first()
+        stretches = list(zip(own.first_dates, own.last_dates, strict=True)) if own else []
+        dates = [day for day in dates if any(first <= day <= last for first, last in stretches)]
+
+    def own_bars(searched: list[dt.date]) -> DataFrame:
+        bars = warehouse.read_dates(FACT_DAILY_PRICE, searched)
+        return bars.where((F.col("stock_code") == stock_code) & FACT_DAILY_PRICE.is_complete())
+
+    parts = _search_backwards(own_bars, dates, wanted, step=wanted)
+    bars = reduce(DataFrame.unionByName, parts, FACT_DAILY_PRICE.empty(warehouse.spark))
+    return reads.stock_prices(bars, stock_code, limit=wanted)
+
+
+def _search_backwards(
+    rows_of: Callable[[list[dt.date]], DataFrame], dates: list[dt.date], wanted: int, step: int
+) -> Iterator[DataFrame]:
+    """The rows of the last `step` dates, then of twice as many before them, and so on until there are enough."""
+    while dates and wanted > 0:
+        rows, count = checkpoint_counted(rows_of(dates[-step:]))
+        yield rows
+        dates, wanted, step = dates[:-step], wanted - count, 2 * step

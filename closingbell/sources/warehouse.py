@@ -78,6 +78,10 @@ class Warehouse:
         """Return an id for each write to a dated table, finished or not, so that an index can tell if it is stale."""
         return {marker.rpartition("/")[2] for marker in paths.glob(self.spark, f"{self.path(table)}/_writes/*")}
 
+    def dates(self, table: Table) -> list[dt.date]:
+        """Return, in order, the dates for which a dated table has a folder, without looking into any."""
+        return sorted(dt.date.fromisoformat(folder[-10:]) for folder in self._date_folders(table, "????-??-??"))
+
     def superseded(self, table: Table) -> list[str]:
         """Return the folders of earlier generations. Nothing reads them any more, so their owner may remove them."""
         marks = self._marks(table).items()
@@ -110,6 +114,19 @@ class Warehouse:
         folders = (self._load_path(table, name, marks.get(name, _Mark()).generation) for name in sorted(load_ids))
         return reader.parquet(*folders).withColumn("load_id", F.substring_index("load_id", "~", 1))
 
+    def read_dates(self, table: Table, dates: Collection[dt.date]) -> DataFrame:
+        """Read some trade dates. A filter on `read` would first list the files of every date that a table has."""
+        if not dates:
+            return table.empty(self.spark)
+        wanted = F.col("trade_date").isin(*dates)
+        if table.layout is not Layout.DATES:
+            return self.read(table).where(wanted)
+        folders = self._date_folders(table, "{" + ",".join(map(str, dates)) + "}")
+        if not folders:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
+        return reader.parquet(*folders).where(wanted).select(*table.columns)
+
     def read_buckets(self, table: Table, of: DataFrame) -> DataFrame:
         """Read only those folders of a bucketed table into which the keys of some rows fall."""
         if not self.has(table):
@@ -236,6 +253,9 @@ class Warehouse:
         names = (marker.rpartition("/")[2].split(".") for marker in markers)
         return dict(sorted((load_id, _Mark(*map(int, numbers))) for load_id, *numbers in names))
 
+    def _date_folders(self, table: Table, date_pattern: str) -> list[str]:
+        return paths.glob(self.spark, f"{self.path(table)}/{Layout.DATES.value}={date_pattern}")
+
     def _data_path(self, table: Table) -> str:
         return f"{self.path(table)}/snapshot=current" if table.layout is Layout.SNAPSHOT else self.path(table)
 

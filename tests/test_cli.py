@@ -79,6 +79,11 @@ def test_a_mistyped_warehouse_is_not_exported_as_an_empty_one(spark, tmp_path, c
     assert "no table dim_stock" in capsys.readouterr().err and not (tmp_path / "export").exists()
 
 
+def test_a_mistyped_warehouse_does_not_pass_for_one_without_prices(spark, tmp_path, capsys):
+    assert main(["prices", str(tmp_path / "mistyped"), "004213"]) != 0
+    assert "There is no table fact_daily_price" in capsys.readouterr().err
+
+
 def test_a_limit_out_of_range_is_a_usage_error(tmp_path):
     with pytest.raises(SystemExit, match="2"):
         main(["stocks", str(tmp_path), "--limit", "501"])

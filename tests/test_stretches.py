@@ -1,4 +1,4 @@
-"""The index of each stock's dates, and the refreshes that read the fact through it."""
+"""The index of each stock's dates, and the refreshes and lookups that read the fact through it."""
 
 import random
 import re
@@ -9,7 +9,10 @@ from closingbell.marts.prices import contested_timeline, price_fact
 from closingbell.marts.stretches import neighbouring_dates, restretched, stock_stretches
 from closingbell.plans.prices import rebuild_fact, refresh_fact
 from closingbell.plans.restating import TRACED_FACT
+from closingbell.serving.reads import stock_prices
+from closingbell.serving.recent import stored_prices
 from closingbell.sources.tables import FACT_DAILY_PRICE, RAW_PRICES, STOCK_STRETCHES
+from closingbell.sources.warehouse import Warehouse
 from tests.support import Stopped, day, file_scans, frame, price, rows, stop_at
 
 
@@ -25,6 +28,11 @@ def dates_read(scans: list[str]) -> set[str]:
     return set().union(*named)
 
 
+def dates_listed(scans: list[str]) -> set[str]:
+    """The dates whose files the scans of the fact listed; the table's whole folder gives an empty name."""
+    return {name for scan in scans for name in re.findall(rf"/{FACT_DAILY_PRICE.name}(?:/trade_date=([\d-]+))?", scan)}
+
+
 def assert_equals_a_rebuild(warehouse):
     fact = warehouse.read(FACT_DAILY_PRICE)
     assert rows(fact) == rows(price_fact(warehouse.read(RAW_PRICES)))
@@ -76,7 +84,7 @@ def test_new_and_resumed_stocks_read_only_the_dates_of_their_neighbours(spark, w
     warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, batch), "next")
     with file_scans(spark) as scans:
         refresh_fact(warehouse)
-    assert dates_read(scans) == {str(day(n)) for n in (12, 60, 61)}
+    assert dates_read(scans) == dates_listed(scans) == {str(day(n)) for n in (12, 60)}
     assert_equals_a_rebuild(warehouse)
 
 
@@ -100,3 +108,39 @@ def test_a_stop_between_the_fact_and_its_index_is_repaired(spark, warehouse, tab
         refresh_fact(warehouse)
     refresh_fact(warehouse)
     assert_equals_a_rebuild(warehouse)
+
+
+@pytest.fixture(scope="module")
+def indexed(spark, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("indexed")))
+    history = bars(spark, steady=range(1, 31), resumed=[1, 2, 3, 29, 30], sparse=range(1, 31, 5))
+    warehouse.append(RAW_PRICES, history, "history")
+    rebuild_fact(warehouse)
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    ("asked", "opened"),
+    [
+        (("steady", None, None, 3), [28, 29, 30]),
+        (("steady", day(9), day(10), 365), [9, 10]),
+        (("steady", day(10), day(9), 5), []),
+        (("resumed", None, None, 4), [2, 3, 29, 30]),
+        (("sparse", None, None, 3), range(6, 27)),
+        (("unknown", None, None, None), []),
+    ],
+)
+def test_a_price_lookup_opens_only_the_dates_that_it_needs(spark, indexed, asked, opened):
+    with file_scans(spark) as scans:
+        found = stored_prices(indexed, *asked).collect()
+    assert found == stock_prices(indexed.read(FACT_DAILY_PRICE), *asked).collect()
+    assert dates_listed(scans) == {str(day(n)) for n in opened}
+
+
+def test_a_price_lookup_neither_trusts_nor_rebuilds_a_stale_index(spark, warehouse):
+    assert stored_prices(warehouse, "A").isEmpty()
+    warehouse.append(RAW_PRICES, bars(spark, A=[1, 2]), "history")
+    rebuild_fact(warehouse)
+    warehouse.replace_dates(FACT_DAILY_PRICE, bars(spark, A=[30]), [day(2)])
+    assert rows(stored_prices(warehouse, "A"), "trade_date") == [(day(1),), (day(30),)]
+    assert rows(warehouse.read(STOCK_STRETCHES)) == [("A", [day(1)], [day(2)])]
