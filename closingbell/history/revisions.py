@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.times import date_of
-from closingbell.operators.ordered import look_back
+from closingbell.operators.ordered import look_back_parts
 from closingbell.operators.versions import oldest_first, recency
 from closingbell.sources.tables import BAR_KEY, BAR_VALUES
 
@@ -15,10 +17,7 @@ _VERSION = ("id", *BAR_KEY, *BAR_VALUES, "ingested_at")
 
 def classify_versions(raw_prices: DataFrame) -> DataFrame:
     """Add each row's `kind`: a bar's `arrival`, a `revision` of the version before it, or a `repeat` of that."""
-    values = F.struct(*BAR_VALUES)
-    compared = look_back(raw_prices, BAR_KEY, oldest_first(), previous={"_before": values})
-    kind = F.when(F.isnull("_before"), "arrival").when(values == F.col("_before"), "repeat").otherwise("revision")
-    return compared.withColumn("kind", kind).drop("_before")
+    return reduce(DataFrame.unionByName, _classified_parts(raw_prices))
 
 
 def without_repeats(raw_prices: DataFrame) -> DataFrame:
@@ -30,8 +29,7 @@ def revised_bars(raw_prices: DataFrame) -> DataFrame:
     """The bars whose values changed between downloads, with what was first and last reported."""
     revised = F.col("kind") == "revision"
     reported = F.struct("close", "volume")
-    bars = classify_versions(raw_prices.select(*_VERSION)).groupBy(*BAR_KEY)
-    audited = bars.agg(
+    figures = (
         F.count(F.lit(1)).alias("versions"),
         F.count_if(revised).alias("revisions"),
         F.min_by(reported, recency())["close"].alias("first_close"),
@@ -40,7 +38,8 @@ def revised_bars(raw_prices: DataFrame) -> DataFrame:
         F.max_by(reported, recency())["volume"].alias("last_volume"),
         F.max(F.when(revised, recency()))["ingested_at"].alias("last_revised_at"),
     )
-    return audited.where(F.col("revisions") > 0)
+    audited = (part.groupBy(*BAR_KEY).agg(*figures) for part in _classified_parts(raw_prices.select(*_VERSION)))
+    return reduce(DataFrame.unionByName, audited).where(F.col("revisions") > 0)
 
 
 def arrival_delays(raw_prices: DataFrame) -> DataFrame:
@@ -48,3 +47,11 @@ def arrival_delays(raw_prices: DataFrame) -> DataFrame:
     delay = F.datediff(date_of("ingested_at"), "trade_date").alias("delay_days")
     counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("arrival", "revision", "repeat")]
     return classify_versions(raw_prices.select(*_VERSION)).groupBy(delay).agg(*counts)
+
+
+def _classified_parts(raw_prices: DataFrame) -> list[DataFrame]:
+    """The rows with their `kind`, as frames that share no bar."""
+    values = F.struct(*BAR_VALUES)
+    parts = look_back_parts(raw_prices, BAR_KEY, oldest_first(), previous={"_before": values})
+    kind = F.when(F.isnull("_before"), "arrival").when(values == F.col("_before"), "repeat").otherwise("revision")
+    return [part.withColumn("kind", kind).drop("_before") for part in parts]

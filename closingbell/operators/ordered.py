@@ -2,18 +2,19 @@
 
 A window sends a whole group to one task. Here a hot group is instead sorted across many tasks into
 consecutive slices; each slice is handled alone, and a row or two per slice carry what the next one
-needs to know.
+needs to know. A large table gets more tasks than the session's shuffles have, so that none sorts more as it grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from closingbell.operators.skew import fingerprint, hot_key_rows, hot_keys
+from closingbell.operators.skew import fingerprint, hot_key_rows, key_sizes, sort_tasks
 from closingbell.runtime import checkpoint
 
 _SLICE = "_slice"
@@ -73,6 +74,20 @@ def look_back(
     Each of `previous` is its expression's value on the row just before, null on a group's first row.
     Each of `totals` is its expression's sum over all rows before, 0 on a group's first row.
     """
+    return reduce(DataFrame.unionByName, look_back_parts(rows, keys, order, previous, totals))
+
+
+def look_back_parts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    previous: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
+) -> list[DataFrame]:
+    """The rows of `look_back`, as one or two frames that share no group.
+
+    Grouping each by `keys` reuses the sort of the ordinary groups. Their union would be sorted and shuffled again.
+    """
     previous, totals = previous or {}, totals or {}
 
     def shift(frame: DataFrame, window: WindowSpec) -> DataFrame:
@@ -81,19 +96,19 @@ def look_back(
         sums = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals}
         return frame.withColumns(lags | sums)
 
-    ordinary, sliced = _split_hot_groups(rows.withColumns({**previous, **totals}), keys, order)
+    ordinary, sliced, hot_tasks = _split_hot_groups(rows.withColumns({**previous, **totals}), keys, order)
     result = shift(ordinary, Window.partitionBy(*keys).orderBy(*order))
     if sliced is None:
-        return result
+        return [result]
 
     closing = sliced.groupBy(*keys, _SLICE).agg(
         *(F.max_by(name, _SEQ).alias(name) for name in previous), *(F.sum(name).alias(name) for name in totals)
     )
     # Each slice gets one leading row that stands for all earlier slices of its group.
     opening = shift(closing, Window.partitionBy(*keys).orderBy(_SLICE))
-    led = sliced.unionByName(opening, allowMissingColumns=True)
+    led = _dealt(sliced.unionByName(opening, allowMissingColumns=True), [*keys, _SLICE], hot_tasks)
     shifted = shift(led, Window.partitionBy(*keys, _SLICE).orderBy(F.asc_nulls_first(_SEQ)))
-    return result.unionByName(shifted.where(F.col(_SEQ).isNotNull()).drop(_SLICE, _SEQ))
+    return [result, shifted.where(F.col(_SEQ).isNotNull()).drop(_SLICE, _SEQ)]
 
 
 def consecutive_runs(
@@ -104,7 +119,7 @@ def consecutive_runs(
     A run has the keys, its `label`, the sums of `totals`, and three structs of the `order` columns:
     `first` and `last` from its own ends, and `next` from the row after it, null for a group's last run.
     """
-    ordinary, sliced = _split_hot_groups(rows, keys, order)
+    ordinary, sliced, hot_tasks = _split_hot_groups(rows, keys, order)
 
     def as_runs(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
         position = F.struct(*order)
@@ -114,7 +129,7 @@ def consecutive_runs(
 
     runs = as_runs(ordinary, keys)
     if sliced is not None:
-        pieces = as_runs(sliced, [*keys, _SLICE]).drop(_SLICE)
+        pieces = as_runs(_dealt(sliced, [*keys, _SLICE], hot_tasks), [*keys, _SLICE]).drop(_SLICE)
         at_edge = (F.col("_run") == 1) | F.col("next").isNull()
         runs = runs.unionByName(pieces.where(~at_edge)).unionByName(
             _join_runs(pieces.where(at_edge), keys, list(totals))
@@ -140,20 +155,29 @@ def _join_runs(pieces: DataFrame, groups: Sequence[str], totals: Sequence[str])
 
 def _split_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows of ordinary groups, and those of hot groups in slices, if there are any."""
-    hot = hot_keys(rows, keys)
-    if not hot:
-        return rows, None
-    is_hot = fingerprint(keys).isin(list(hot))
-    return rows.where(~is_hot), _sort_into_slices(rows.where(is_hot), [*keys, *order])
+) -> tuple[DataFrame, DataFrame | None, int | None]:
+    """Return the rows of ordinary groups and, if there are hot groups, their rows in slices and their `sort_tasks`."""
+    sizes = key_sizes(rows, keys)
+    tasks, hot_tasks = (sort_tasks(rows.sparkSession, size) for size in (sizes.other_rows, sizes.hot_rows))
+    if not sizes.hot:
+        return _dealt(rows, keys, tasks), None, None
+    is_hot = fingerprint(keys).isin(list(sizes.hot))
+    sliced = _sort_into_slices(rows.where(is_hot), [*keys, *order], hot_tasks)
+    return _dealt(rows.where(~is_hot), keys, tasks), sliced, hot_tasks
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Give a window over `keys` its number of tasks. This shuffle takes the place of the window's own."""
+    return rows.repartition(tasks, *keys) if tasks else rows
 
 
-def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
     """Sort across tasks, noting each row's slice and its consecutive position within the slice.
 
     Slice bounds come from a sample, so the result is checkpointed for every reader to see the same ones.
     The source partition comes last in the order so that a mass of tied rows can be split too.
     """
-    ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
-    return checkpoint(ordered.withColumns({_SLICE: F.spark_partition_id(), _SEQ: F.monotonically_increasing_id()}))
+    rows, order = rows.withColumn("_source", F.spark_partition_id()), [*order, "_source"]
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+    places = {_SLICE: F.spark_partition_id(), _SEQ: F.monotonically_increasing_id()}
+    return checkpoint(ordered.drop("_source").withColumns(places))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,11 @@ from closingbell.runtime import checkpoint_counted
 
 # The setting that gives the number of rows above which a key's work is split.
 HOT_KEY_ROWS = "spark.closingbell.hotKeyRows"
+# The setting that gives about the most rows that one task sorts for order-dependent work.
+SORT_ROWS = "spark.closingbell.sortRows"
 
 _DEFAULT_HOT_KEY_ROWS = 5_000
+_DEFAULT_SORT_ROWS = 500_000
 _SAMPLED_AT_THRESHOLD = 25
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -26,6 +30,14 @@ _MAX_WAYS = 4096
 _MAX_BROADCAST_BYTES = 32 << 20
 
 
+class KeySizes(NamedTuple):
+    """A table's `hot_keys`, and about how many rows they and all other keys have."""
+
+    hot: dict[int, int]
+    hot_rows: float
+    other_rows: float
+
+
 def fingerprint(keys: Sequence[str]) -> Column:
     """One number for a key of any columns, nulls included."""
     return F.xxhash64(*keys)
@@ -35,17 +47,32 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def sort_tasks(spark: SparkSession, rows: float) -> int | None:
+    """How many tasks it takes to sort so many rows in bounded memory; None if a plain shuffle has enough."""
+    tasks = math.ceil(rows / int(spark.conf.get(SORT_ROWS, str(_DEFAULT_SORT_ROWS))))
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> dict[int, int]:
     """Map the fingerprint of each hot key to the number of tasks that its rows would fill.
 
     `row_cost` says how many ordinary rows one of these is worth in later work.
     """
+    return key_sizes(rows, keys, row_cost).hot
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> KeySizes:
+    """Find the hot keys and estimate the table's size from one sample. Fewer rows than a hot key has count as none."""
     threshold = max(hot_key_rows(rows.sparkSession) // row_cost, 1)
     fraction = min(_SAMPLED_AT_THRESHOLD / threshold, 1.0)
     per_task = threshold * fraction
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint(keys).alias("key")).count()
-    heaviest = counts.where(F.col("count") > per_task).orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS)
-    return {key: min(math.ceil(count / per_task), _MAX_WAYS) for key, count in heaviest.collect()}
+    sampled = rows.select(*keys).sample(fraction, seed=0).select(fingerprint(keys).alias("key"))
+    # No fingerprint is null, so that key is the total, and it sorts first.
+    counts = sampled.rollup("key").count().where(F.col("count") > per_task)
+    heaviest = dict(counts.orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS + 1).collect())
+    total = heaviest.pop(None, 0)
+    hot = {key: min(math.ceil(count / per_task), _MAX_WAYS) for key, count in heaviest.items()}
+    return KeySizes(hot, sum(heaviest.values()) / fraction, (total - sum(heaviest.values())) / fraction)
 
 
 def lookup_join(many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

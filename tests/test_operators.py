@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closingbell.operators.asof import asof_join
 from closingbell.operators.components import connected_components
 from closingbell.operators.ordered import consecutive_runs, look_back, number_rows, order_ids
-from closingbell.operators.skew import HOT_KEY_ROWS, hot_keys, lookup_join, salted_join
+from closingbell.operators.skew import HOT_KEY_ROWS, SORT_ROWS, hot_keys, lookup_join, salted_join
 from closingbell.runtime import small_frame
 from tests.support import assert_same_rows, plan_of, rows, settings
 
@@ -98,6 +98,18 @@ def test_runs_are_joined_across_slices(spark, events, one_long_run):
     assert_same_rows(rows(runs, "key", "label", "first.position", "last.position", "next.position", "size"), expected)
 
 
+def test_sorting_in_more_tasks_changes_no_result(spark, events):
+    def results():
+        frame, value = as_frame(spark, events), F.col("value")
+        earlier = look_back(frame, ["key"], [F.desc("position")], {"before": value}, {"total": value})
+        runs = consecutive_runs(frame, ["key"], ["position"], value, {"size": F.lit(1)})
+        return rows(earlier), rows(runs, "key", "label", "first.position", "last.position", "next.position", "size")
+
+    expected = results()
+    with settings(spark, {SORT_ROWS: "10"}):
+        assert results() == expected
+
+
 def test_an_asof_join_is_strict_and_takes_whole_rows(spark):
     left = small_frame(spark, [("a", 1), ("a", 2), ("a", 3), ("a", 9), ("b", 9)], "key string, time int")
     right = small_frame(spark, [("a", 2, "x"), ("a", 5, None), ("a", None, "y")], "key string, time int, tag string")
