@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.models.vectors import ReturnVectors, best_columns, best_pairs, unit_rows
+from closingbell.models.vectors import ReturnVectors, best_columns, best_pairs, in_strips, unit_rows
 from closingbell.operators.ordered import look_back
 from closingbell.operators.versions import top_per_key
 from closingbell.runtime import checkpoint, checkpoint_counted, small_frame
@@ -98,7 +98,7 @@ def _search_clusters(vectors: ReturnVectors, centres: np.ndarray, reach: int, co
     planes = np.random.default_rng(seed).standard_normal((len(vectors.dates), _HYPERPLANES))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_strips(batches):
             units = unit_rows(read(batch))
             for cluster in best_columns(units @ centres.T, reach).T:
                 # The planes cut what sets the members apart, not the direction that they share.
@@ -134,12 +134,12 @@ def _search_everywhere(vectors: ReturnVectors, count: int) -> DataFrame:
 
 
 def _scan_for(vectors: ReturnVectors, probes: pa.Table, count: int) -> DataFrame:
-    """The probes' best peers within every batch of stocks."""
+    """The probes' best peers within every strip of stocks."""
     read = vectors.matrix_reader()
     codes, wanted = probes["stock_code"], unit_rows(read(probes))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_strips(batches, _BLOCK_SIZE):
             yield best_pairs(codes, batch["stock_code"], wanted @ unit_rows(read(batch)).T, count)
 
     return vectors.rows.mapInArrow(scan, _PAIRS)

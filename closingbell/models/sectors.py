@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closingbell.marts.stocks import one_sector_per_stock
-from closingbell.models.vectors import ReturnVectors, unit_rows
+from closingbell.models.vectors import ReturnVectors, in_strips, unit_rows
 from closingbell.runtime import checkpoint
 
 _Reader = Callable[[pa.RecordBatch], np.ndarray]
@@ -75,7 +75,7 @@ def _keep_best(stocks: DataFrame, sectors: Sequence[Row], own_moves: _Reader) ->
     sums, sizes = np.array([row["moves"] for row in sectors]), np.array([row["count"] for row in sectors])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_strips(batches):
             moves = own_moves(batch)
             scores = moves @ unit_rows(sums).T
 

@@ -23,6 +23,8 @@ from closingbell.runtime import checkpoint_counted
 
 MIN_RETURNS = 60
 
+_STRIP_ROWS = 256
+
 # Tasks call the numpy helpers below. Shipping them with the task spares installing the package on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,7 +68,7 @@ class ReturnVectors:
         read = self.matrix_reader()
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partial = sum((of_block(read(batch)) for batch in batches), np.zeros(shape)).ravel()
+            partial = sum((of_block(read(batch)) for batch in in_strips(batches)), np.zeros(shape)).ravel()
             cells = np.flatnonzero(partial)
             yield pa.record_batch({"cell": cells, "value": partial[cells]})
 
@@ -77,6 +79,13 @@ class ReturnVectors:
         return total
 
 
+def in_strips(batches: Iterator[pa.RecordBatch], rows: int = _STRIP_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut a task's batches into strips of at most `rows`. The scores of a whole batch would take hundreds of MB."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale rows to length 1; rows without length stay 0."""
     lengths = np.linalg.norm(matrix, axis=-1, keepdims=True)
@@ -86,7 +95,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def best_columns(scores: np.ndarray, count: int) -> np.ndarray:
     """The positions of each row's `count` highest scores, or of all if it has fewer, in no order."""
     count = min(count, scores.shape[1])
-    return np.argpartition(scores, -count, axis=1)[:, -count:] if count else np.empty((len(scores), 0), int)
+    best = np.empty((len(scores), count), int)
+    for start in range(0, len(scores) if count else 0, _STRIP_ROWS):
+        strip = slice(start, start + _STRIP_ROWS)
+        best[strip] = np.argpartition(scores[strip], -count, axis=1)[:, -count:]
+    return best
 
 
 def best_pairs(codes: pa.Array, peer_codes: pa.Array, similarity: np.ndarray, count: int) -> pa.RecordBatch:

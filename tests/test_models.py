@@ -1,6 +1,7 @@
 """The models against brute force or held-out data."""
 
 import datetime as dt
+import tracemalloc
 from decimal import Decimal
 
 import numpy as np
@@ -13,6 +14,7 @@ from closingbell.definitions import statement
 from closingbell.ingest.quotes import quote_bars
 from closingbell.marts.views import Views
 from closingbell.models import anomalies, factors, forecasts, peers, queries, sectors, valuation
+from closingbell.models.vectors import ReturnVectors, best_columns
 from closingbell.sources.tables import (
     BAR_KEY,
     BAR_VALUES,
@@ -86,6 +88,27 @@ def test_peers_in_pure_noise_with_a_mass_of_copies(spark, monkeypatch, stocks):
     assert_good_peers(found, pd.DataFrame(ticks, index=[f"{stock:04d}" for stock in range(stocks)]))
 
 
+@pytest.mark.parametrize("stocks", [1000, 9000])
+def test_a_task_scores_few_stocks_at_once_however_many_it_has(spark, stocks):
+    histories = spark.range(stocks, numPartitions=1).select(
+        F.array(F.lit(day(1))).alias("dates"), F.array(F.lit(0.1)).alias("returns")
+    )
+    vectors = ReturnVectors(histories, [day(1)], stocks)
+    blocks_by_size = vectors.total((stocks + 1,), lambda block: np.bincount([len(block)], minlength=stocks + 1))
+    assert blocks_by_size @ np.arange(stocks + 1) == stocks
+    assert np.flatnonzero(blocks_by_size).max() <= 256
+
+
+def test_the_best_columns_need_little_room_beside_the_scores():
+    scores = np.random.default_rng(0).random((3000, 500))
+    tracemalloc.start()
+    best = best_columns(scores, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_array_equal(np.sort(best), np.sort(np.argsort(scores)[:, -5:]))
+    assert peak < scores.nbytes / 4
+
+
 def test_factors_equal_a_full_decomposition(spark, large, matrix):
     _, strengths, directions = np.linalg.svd(matrix, full_matrices=False)
     found = queries.return_factors(spark, large).toPandas().sort_values("trade_date")
