@@ -31,6 +31,7 @@ from closingbell.llm.exchange import PARCELS, Inbox, by_node, into_blocks, read_
 from closingbell.llm.hashing import bucket_of, mix
 from closingbell.llm.ragged import as_lists, as_strings, offsets_of, run_sums, string_bytes
 from closingbell.llm.tables import stored
+from closingbell.llm.texts import release_memory
 from closingbell.llm.weighted_sets import (
     MEMBER,
     TOLERANCE,
@@ -123,7 +124,10 @@ def _weigh(docs: DataFrame, settings: Settings) -> DataFrame:
     def weigh(block: pa.Table, replies: pa.Table) -> pa.Table:
         shingles, frequency = Shingles.of(block["text"], settings.shingle_words), read_replies(replies)["texts"]
         rarity = (2 - np.log(frequency) / log_documents).astype(np.float32)
-        return pa.table({"doc_id": block["doc_id"], **_describe(shingles, rarity, frequency, settings)})
+        weighed = pa.table({"doc_id": block["doc_id"], **_describe(shingles, rarity, frequency, settings)})
+        del shingles, frequency, rarity
+        release_memory()
+        return weighed
 
     asked = network.deliver(blocks.grouped().applyInArrow(ask, PARCELS))
     replies = asked.back(asked.at_homes().applyInArrow(answer, PARCELS))

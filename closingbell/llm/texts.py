@@ -50,6 +50,13 @@ def chunks(values: pa.Array, size: int = _CHUNK_BYTES, row_bytes: int = 0) -> li
     return [slice(*ends) for ends in pairwise(run_bounds(before // size))]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and its allocators would keep the peak."""
+    pa.default_memory_pool().release_unused()
+    # This pool stands for the C allocator, which numpy and the tokenizer use too.
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str, chunk_bytes: int = _CHUNK_BYTES
 ) -> Column:
@@ -59,5 +66,7 @@ def per_text(
         for texts in batches:
             for chunk in chunks(texts, chunk_bytes):
                 yield compute(texts[chunk])
+            del texts
+        release_memory()
 
     return F.arrow_udf(by_chunk, returns)(text)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm.ragged import as_strings, offsets_of, run_bounds
-from closingbell.llm.tables import stored, write_table
-from closingbell.llm.texts import chunks
+from closingbell.llm.tables import BATCH_BYTES, stored, while_writing, write_table
+from closingbell.llm.texts import chunks, release_memory
 from closingbell.llm.token_files import SLOT, TokenStore, key_fingerprints
 from closingbell.llm.tokenizing import ENCODED_BYTES, Encoder, Vocabulary
 from closingbell.operators.ordered import look_back
@@ -61,7 +61,9 @@ def write_token_store(
     store = TokenStore(location, id_type, max(math.ceil(rows / keys_per_part), cores))
 
     shards = cores * max(math.ceil((size + rows) / shard_bytes / cores), 1)
-    placed = stored(_write_shards(docs, store, vocabulary, end_id, shards), "token-places")
+    # A batch is held several times over on its way to Python, so it should be no larger than what is encoded at once.
+    with while_writing(spark, BATCH_BYTES, str(ENCODED_BYTES)):
+        placed = stored(_write_shards(docs, store, vocabulary, end_id, shards), "token-places")
     keys = write_table(_keyed(placed), f"{location}/keys.parquet")
     _write_index(keys, store)
     store.finish()
@@ -121,6 +123,8 @@ def _write_shards(docs: DataFrame, store: TokenStore, vocabulary: Vocabulary, en
                     written = offsets[-1]
                     place = [np.full(len(lengths), shard, np.int32), offsets[:-1], lengths + 1]
                     yield pa.record_batch([batch["doc_id"][chunk], *place], ["doc_id", "shard", "offset", "n_tokens"])
+        del encoder
+        release_memory()
 
     # The source partition comes last in the order so that a mass of identical rows can fill several shards.
     order = ["doc_id", "version", "source"]

@@ -15,7 +15,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from closingbell.llm import queries
+from closingbell.llm import queries, token_store
+from closingbell.llm.tables import BATCH_BYTES
+from closingbell.llm.texts import chunks
 from closingbell.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from closingbell.llm.token_files import TokenStore
 from closingbell.llm.token_store import read_documents, stored_keys, write_token_store
@@ -126,6 +128,21 @@ def test_an_empty_store_has_no_keys_and_no_store_is_overwritten(spark, vocabular
         write_token_store(documents(spark, ["a"]), store.location, vocabulary, 2)
 
 
+def test_a_shard_gets_its_texts_in_small_batches(spark, vocabulary, encode, tmp_path, monkeypatch):
+    def checked_chunks(texts, size):
+        if texts.nbytes > 2 * size:
+            raise MemoryError(f"A batch of {texts.nbytes} bytes")
+        return chunks(texts, size)
+
+    monkeypatch.setattr(token_store, "ENCODED_BYTES", 4000)
+    monkeypatch.setattr(token_store, "chunks", checked_chunks)
+    texts, before = {n: prose(n, 2, 20) for n in range(800)}, spark.conf.get(BATCH_BYTES)
+    docs = documents(spark, [{"doc_id": n, "text": text} for n, text in texts.items()])
+    store = write_token_store(docs, str(tmp_path / "store"), vocabulary, 2)
+    assert all(store.get(doc_id).tolist() == [*encode(text), 2] for doc_id, text in texts.items())
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
 def test_the_queries_import_without_the_tokenizers_package():
     code = f"import sys; sys.path = {sys.path!r}; sys.modules['tokenizers'] = None; import closingbell.llm.queries"
     subprocess.run([sys.executable, "-c", code], check=True)
